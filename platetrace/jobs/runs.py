@@ -1,0 +1,44 @@
+"""Jobs that keep a single result current, run by run, without the ledger of the main job."""
+
+from collections.abc import Iterable
+from functools import partial
+
+from pyspark.sql import DataFrame
+
+from platetrace.intervals import Interval
+from platetrace.jobs.updates import Detector, write_flow, write_last_seen, write_warnings
+from platetrace.operators.passages import counted_passages, filter_ingest_interval, sightings
+from platetrace.operators.state import ARRIVAL_ORDER
+from platetrace.scale.parallelism import run_together
+from platetrace.scale.scratch import cached
+from platetrace.sinks.stores import Stores
+
+
+def detect_batch(stores: Stores, passages: DataFrame, batch: str, detector: Detector) -> None:
+    """Add a batch's warnings and move the plate state on."""
+    with cached(sightings(passages).select("plate", *ARRIVAL_ORDER)) as rows:
+        run_together(
+            stores.spark,
+            partial(write_warnings, stores, rows, batch, detector),
+            partial(write_last_seen, stores, rows, batch),
+        )
+
+
+def merge_flow_batch(stores: Stores, passages: DataFrame, batch: str) -> None:
+    """Merge a batch into the flow table, however late its rows are."""
+    with cached(counted_passages(passages).drop("pass_time_raw", "direction", "lane")) as rows:
+        write_flow(stores, rows, batch)
+
+
+def detect_in_runs(
+    stores: Stores, passages: DataFrame, intervals: Iterable[Interval], detector: Detector
+) -> None:
+    """Detect interval by interval; each run sees only its own passages and the stored state."""
+    for interval in intervals:
+        detect_batch(stores, filter_ingest_interval(passages, interval), interval.label, detector)
+
+
+def merge_flow_in_loads(stores: Stores, passages: DataFrame, intervals: Iterable[Interval]) -> None:
+    """Merge one load per interval into the flow table, without rereading earlier passages."""
+    for interval in intervals:
+        merge_flow_batch(stores, filter_ingest_interval(passages, interval), interval.label)

@@ -1,0 +1,34 @@
+"""The few file system calls that the tables need, on whatever storage Spark can reach."""
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on a Hadoop-compatible file system. Names are relative to it."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path.rstrip("/")
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __truediv__(self, name: str) -> str:
+        return f"{self.path}/{name}"
+
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._hadoop_path(self / name))
+
+    def partition_values(self, column: str, below: str = ".") -> list[str]:
+        """The values of the ``column=value`` subfolders, in ascending order."""
+        if not self.has(below):
+            return []
+        entries = self._files.listStatus(self._hadoop_path(self / below))
+        names = (entry.getPath().getName() for entry in entries)
+        prefix = f"{column}="
+        return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
+
+    def rename(self, old: str, new: str) -> None:
+        """Give a subfolder a name that is not yet taken."""
+        target = self._hadoop_path(self / new)
+        self._files.mkdirs(target.getParent())
+        if self.has(new) or not self._files.rename(self._hadoop_path(self / old), target):
+            raise OSError(f"cannot publish {self / new}; is another job writing this table?")
