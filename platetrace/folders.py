@@ -14,6 +14,10 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def create(self) -> None:
+        """Make the folder if it does not exist yet."""
+        self._files.mkdirs(self._hadoop_path(self.path))
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._hadoop_path(self / name))
 

@@ -1,11 +1,11 @@
 """The main job: bring all four stores up to date, one insert-time interval after another."""
 
 import logging
-from collections.abc import Callable
-from dataclasses import asdict, dataclass, fields
+from dataclasses import asdict, dataclass
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from platetrace.intervals import MINUTE, Interval, Moment, to_utc
@@ -13,9 +13,9 @@ from platetrace.jobs import updates
 from platetrace.jobs.updates import Detector
 from platetrace.operators.companions import BUCKET
 from platetrace.operators.health import control_totals
-from platetrace.operators.passages import filter_ingest_interval, ingest_intervals, typed_passages
+from platetrace.operators.passages import filter_ingest_interval, split_by_interval, typed_passages
 from platetrace.scale.parallelism import run_together
-from platetrace.scale.scratch import cached
+from platetrace.scale.scratch import materialize
 from platetrace.sinks.stores import Stores
 from platetrace.sinks.tables import AMENDMENT, FIRST_BATCH
 
@@ -24,15 +24,12 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Report:
-    """What an interval held and raised, and how large the stores were after it."""
+    """The control totals of an interval."""
 
     passages: int = 0
     sightings: int = 0
     device_pairs: int = 0
     warnings: int = 0
-    flow_rows: int = 0
-    companion_buckets: int = 0
-    state_plates: int = 0
 
 
 def process_interval(
@@ -40,8 +37,9 @@ def process_interval(
 ) -> Report:
     """Update flow, warnings, companions and plate state with one interval's passages.
 
-    The ledger row is written last and marks the interval as finished. Running a finished interval
-    again changes nothing; running a half-written one completes it.
+    The source is read once, so all stores see the same rows. The ledger row is written last and
+    marks the interval as finished. Running a finished interval again changes nothing; running a
+    half-written one completes it.
 
     Raises:
         ValueError: if the interval overlaps or precedes processed ones, or another is unfinished.
@@ -49,18 +47,11 @@ def process_interval(
     if interval.is_empty:
         return Report()
     if stores.ledger.has(interval.label):
-        return _saved_report(stores, interval.label)
+        saved = stores.ledger.read(interval.label).drop("interval_begin", "interval_end")
+        return Report(**saved.first().asDict())
     _check_is_next(stores, interval)
-
-    typed = typed_passages(filter_ingest_interval(passages, interval))
-    with cached(typed.drop("pass_time_raw", "lane")) as rows:
-        report = _update_stores(stores, rows, interval.label, detector)
-
-    entry = {"interval_begin": interval.begin, "interval_end": interval.end, **asdict(report)}
-    columns = (F.lit(value).alias(name) for name, value in entry.items())
-    stores.ledger.append(stores.spark.range(1, numPartitions=1).select(*columns), interval.label)
-    logger.info("finished %s: %s", interval.label, report)
-    return report
+    rows = materialize(_needed(filter_ingest_interval(passages, interval)), "interval")
+    return _update_stores(stores, rows, interval, detector)
 
 
 def catch_up(
@@ -69,27 +60,48 @@ def catch_up(
     detector: Detector,
     length: timedelta = MINUTE,
     until: Moment | None = None,
-) -> list[Interval]:
-    """Process every interval with passages that the ledger lacks, oldest first, and list them.
+) -> dict[Interval, Report]:
+    """Process every interval with passages after the last finished one, oldest first.
 
     Args:
         length: the length of an interval. It may change from one call to the next.
         until: the time up to which the log is complete; intervals that end later are left for
             the next call. Leave it out only for a log that no longer grows.
     """
-    processed = []
+    reports = {}
     if unfinished := _unfinished(stores):
-        process_interval(stores, passages, unfinished, detector)
-        processed.append(unfinished)
+        reports[unfinished] = process_interval(stores, passages, unfinished, detector)
 
     done = last_finished(stores)
-    waiting = passages.where(F.col("ingest_time") >= F.lit(done.end)) if done else passages
-    for interval in ingest_intervals(waiting, length):
+    backlog = passages.where(F.col("ingest_time") >= F.lit(done.end)) if done else passages
+    for interval, rows in split_by_interval(_needed(backlog), length):
         if until is not None and interval.end > to_utc(until):
             break
-        processed.append(Interval(max(interval.begin, done.end), interval.end) if done else interval)
-        process_interval(stores, passages, processed[-1], detector)
-    return processed
+        if done and interval.begin < done.end:
+            interval = Interval(done.end, interval.end)
+        reports[interval] = _update_stores(stores, rows, interval, detector)
+    return reports
+
+
+def ledger_with_store_sizes(stores: Stores) -> DataFrame:
+    """The ledger, with the number of flow rows, buckets and plates stored after each interval.
+
+    The sizes come from the stores' batches when asked for, which keeps counting out of the runs.
+    """
+    growth = {
+        "flow_rows": stores.flow.inserted_per_batch(),
+        "companion_buckets": stores.companions.inserted_per_batch(BUCKET),
+        "state_plates": stores.last_seen.inserted_per_batch(),
+    }
+    ledger = stores.ledger.read_parts(stores.ledger.batches())
+    steps = ledger.select(
+        "batch", F.lit(0).alias("inserted"), F.explode(F.lit(list(growth))).alias("store")
+    )
+    for store, inserted in growth.items():
+        steps = steps.unionByName(inserted.withColumn("store", F.lit(store)))
+    size = F.sum("inserted").over(Window.partitionBy("store").orderBy("batch"))
+    sizes = steps.withColumn("size", size).groupBy("batch").pivot("store", list(growth)).max("size")
+    return ledger.join(sizes, "batch").drop("batch")
 
 
 def last_finished(stores: Stores) -> Interval | None:
@@ -98,43 +110,26 @@ def last_finished(stores: Stores) -> Interval | None:
     return Interval.from_label(finished[-1]) if finished else None
 
 
-def _update_stores(stores: Stores, rows: DataFrame, batch: str, detector: Detector) -> Report:
-    """Write the four stores side by side; their sizes are carried forward, not recounted."""
-    previous = last_finished(stores)
-    before = _saved_report(stores, previous.label) if previous else Report()
-    totals = control_totals(rows, detector.locations).first()
+def _needed(passages: DataFrame) -> DataFrame:
+    return typed_passages(passages).drop("pass_time_raw", "lane")
 
-    def step(write: Callable[..., None], count: Callable[[], int], *extra) -> Callable[[], int]:
-        def write_and_count() -> int:
-            write(stores, rows, batch, *extra)
-            return count()
 
-        return write_and_count
-
-    warnings, new_flow_rows, new_buckets, new_plates = run_together(
+def _update_stores(stores: Stores, rows: DataFrame, interval: Interval, detector: Detector) -> Report:
+    batch = interval.label
+    totals, *_ = run_together(
         stores.spark,
-        step(updates.write_warnings, lambda: stores.warnings.written(batch).count(), detector),
-        step(updates.write_flow, lambda: stores.flow.count_inserted(batch)),
-        step(updates.write_companion_index, lambda: stores.companions.count_inserted(batch, BUCKET)),
-        step(updates.write_last_seen, lambda: stores.last_seen.count_inserted(batch)),
-    )
-    return Report(
-        **totals.asDict(),
-        warnings=warnings,
-        flow_rows=before.flow_rows + new_flow_rows,
-        companion_buckets=before.companion_buckets + new_buckets,
-        state_plates=(before.state_plates if previous else _seeded_plates(stores, batch))
-        + new_plates,
+        control_totals(rows, detector.locations).first,
+        partial(updates.write_warnings, stores, rows, batch, detector),
+        partial(updates.write_flow, stores, rows, batch),
+        partial(updates.write_companion_index, stores, rows, batch),
+        partial(updates.write_last_seen, stores, rows, batch),
     )
-
-
-def _seeded_plates(stores: Stores, first_batch: str) -> int:
-    return stores.last_seen.read(before=first_batch).count()
-
-
-def _saved_report(stores: Stores, batch: str) -> Report:
-    row = stores.ledger.read(batch).select(*(field.name for field in fields(Report))).first()
-    return Report(**row.asDict())
+    report = Report(**totals.asDict(), warnings=stores.warnings.written(batch).count())
+    entry = {"interval_begin": interval.begin, "interval_end": interval.end, **asdict(report)}
+    columns = (F.lit(value).alias(name) for name, value in entry.items())
+    stores.ledger.append(stores.spark.range(1, numPartitions=1).select(*columns), batch)
+    logger.info("finished %s: %s", batch, report)
+    return report
 
 
 def _unfinished(stores: Stores) -> Interval | None:

@@ -5,6 +5,7 @@ whatever the failed attempt had already written.
 """
 
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,8 @@ from platetrace.operators.companions import bucket_entries
 from platetrace.operators.detection import detect_cloned_plates
 from platetrace.operators.passages import counted_passages, filter_valid_plates
 from platetrace.operators.state import last_seen_per_plate
-from platetrace.scale.scratch import materialize
+from platetrace.scale.parallelism import run_together
+from platetrace.scale.scratch import cached, materialize
 from platetrace.settings import DEFAULT_RULE, DetectionRule
 from platetrace.sinks.stores import Stores
 from platetrace.sinks.tables import FIRST_BATCH
@@ -57,26 +59,27 @@ def seed_last_seen(stores: Stores, stored: DataFrame) -> None:
 
 def write_flow(stores: Stores, passages: DataFrame, batch: str) -> None:
     """Add the batch to the flow table: insert new minutes and add to those already there."""
-    counted = counted_passages(passages).withColumn("minute", flow.pass_minute())
-    load = counted.groupBy(*flow.FLOW_KEY).agg(
-        *flow.totals(), F.lit(1).alias("loads"), F.max("ingest_time").alias("last_ingest_time")
+    load = (
+        counted_passages(passages)
+        .groupBy("device_id", flow.pass_minute())
+        .agg(*flow.totals(), F.lit(1).alias("loads"), F.max("ingest_time").alias("last_ingest_time"))
     )
-    stored = stores.flow.lookup(counted.select(*flow.FLOW_KEY), before=batch)
-    merged = (
-        load.unionByName(stored)
-        .groupBy(*flow.FLOW_KEY)
-        .agg(
-            *flow.summed_totals(),
-            F.sum("loads").alias("loads"),
-            F.max("last_ingest_time").alias("last_ingest_time"),
+    added = (*flow.TOTAL_COLUMNS, "loads")
+    with cached(load):
+        stored = stores.flow.lookup(load.select(*flow.FLOW_KEY), before=batch)
+        earlier = stored.select(*flow.FLOW_KEY, F.struct(*added, "last_ingest_time").alias("was"))
+        merged = (
+            load.join(earlier, list(flow.FLOW_KEY), "left")
+            .withColumns({c: F.zeroifnull(c) + F.zeroifnull(f"was.{c}") for c in added})
+            .withColumn("last_ingest_time", F.greatest("last_ingest_time", "was.last_ingest_time"))
         )
-    )
-    stores.flow.upsert(merged, batch)
+        stores.flow.upsert(merged, batch)
 
 
 def write_warnings(stores: Stores, passages: DataFrame, batch: str, detector: Detector) -> None:
-    """Append the batch's warnings; each plate's first sighting meets its stored one."""
-    stored = stores.last_seen.lookup(filter_valid_plates(passages).select("plate"), before=batch)
+    """Add the batch's warnings; each plate's first sighting meets its stored one."""
+    plates = filter_valid_plates(passages).select("plate").distinct()
+    stored = stores.last_seen.lookup(plates, before=batch)
     warnings = detect_cloned_plates(
         passages, detector.locations, detector.names, stored, detector.rule
     )
@@ -91,3 +94,12 @@ def write_companion_index(stores: Stores, passages: DataFrame, batch: str) -> No
 def write_last_seen(stores: Stores, passages: DataFrame, batch: str) -> None:
     """Make each plate's last sighting of the batch its state, whether or not it warned."""
     stores.last_seen.upsert(last_seen_per_plate(passages), batch)
+
+
+def detect_batch(stores: Stores, passages: DataFrame, batch: str, detector: Detector) -> None:
+    """Detection on its own: add the batch's warnings and move the plate state on."""
+    run_together(
+        stores.spark,
+        partial(write_warnings, stores, passages, batch, detector),
+        partial(write_last_seen, stores, passages, batch),
+    )

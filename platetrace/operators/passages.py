@@ -1,5 +1,6 @@
 """Typing and filtering of the camera log."""
 
+from collections.abc import Iterator
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from platetrace.functions.clock import slot_number
 from platetrace.functions.parsing import has_plate, parse_number, parse_time
 from platetrace.intervals import SECOND, Interval
+from platetrace.scale.scratch import materialize_parts
 from platetrace.settings import UNMEASURED_SPEED
 
 
@@ -65,10 +67,14 @@ def speed_readings(passages: DataFrame) -> DataFrame:
     return usable_passages(passages).where(F.col("speed") > 0)
 
 
-def ingest_intervals(passages: DataFrame, length: timedelta) -> list[Interval]:
-    """The clock-aligned intervals of a given length in which passages arrived, oldest first."""
+def split_by_interval(passages: DataFrame, length: timedelta) -> Iterator[tuple[Interval, DataFrame]]:
+    """Each clock-aligned interval in which passages arrived, oldest first, with its passages.
+
+    The log is sorted into one folder per interval in a single pass, so working through a backlog
+    reads it twice in all, however many intervals it spans.
+    """
     if length < SECOND or length % SECOND:
         raise ValueError("the interval length must be a positive number of whole seconds")
     seconds = length // SECOND
-    slots = passages.select(slot_number("ingest_time", seconds)).distinct().collect()
-    return sorted(Interval.from_seconds(n * seconds, (n + 1) * seconds) for (n,) in slots)
+    for slot, rows in materialize_parts(passages, slot_number("ingest_time", seconds), "backlog"):
+        yield Interval.from_seconds(slot * seconds, (slot + 1) * seconds), rows

@@ -64,27 +64,21 @@ def speed_percentiles(passages: DataFrame) -> DataFrame:
 def frequent_plates(passages: DataFrame, one_in: int = 1000) -> DataFrame:
     """The plate values on at least one in ``one_in`` rows, and none on less than half as many."""
     counters = _COUNTERS_PER_SHARE * one_in
-    # Summaries are merged in two steps, so that no task receives one from every input split.
-    merge_group = F.spark_partition_id() % _MERGE_GROUPS
-    estimate = F.col("top.count")
-    return (
+    summarize = F.expr(f"approx_top_k_accumulate(plate, {counters})")
+    leaders = F.expr(f"approx_top_k_estimate(approx_top_k_combine(summary), {2 * one_in})")
+    # Summaries are merged in two steps, so that no task receives one from every input split. The
+    # second has a constant key, because Spark cannot combine the summaries of an empty partition.
+    overall = (
         passages.where(F.isnotnull("plate"))
-        .groupBy(merge_group)
-        .agg(
-            F.count("*").alias("rows"),
-            F.expr(f"approx_top_k_accumulate(plate, {counters})").alias("summary"),
-        )
-        .agg(
-            F.sum("rows").alias("rows"),
-            F.expr(f"approx_top_k_combine(summary, {counters})").alias("summary"),
-        )
-        .select("rows", F.explode(F.expr(f"approx_top_k_estimate(summary, {2 * one_in})")).alias("top"))
-        .where(estimate * one_in >= F.col("rows") * 0.75)
-        .select(
-            F.col("top.item").alias("plate"),
-            estimate.alias("rows_estimate"),
-            is_placeholder(F.col("top.item")).alias("is_placeholder"),
-        )
+        .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
+        .agg(F.count("*").alias("rows"), summarize.alias("summary"))
+        .groupBy(F.lit("all"))
+        .agg(F.sum("rows").alias("rows"), leaders.alias("leaders"))
+    )
+    return (
+        overall.select("rows", F.inline("leaders").alias("plate", "rows_estimate"))
+        .where(F.col("rows_estimate") * one_in >= F.col("rows") * 0.75)
+        .select("plate", "rows_estimate", is_placeholder(F.col("plate")).alias("is_placeholder"))
     )
 
 

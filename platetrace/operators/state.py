@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from platetrace.functions.clock import DAY_S, slot_start
 from platetrace.functions.parsing import is_placeholder, parse_time
 from platetrace.intervals import DAY
-from platetrace.operators.passages import ingest_intervals, sightings
+from platetrace.operators.passages import sightings
 
 # The order in which sightings are processed. It does not depend on where the log is cut into runs.
 ARRIVAL_ORDER = ("ingest_time", "pass_time", "device_id")
@@ -52,10 +52,11 @@ def last_seen_snapshots(passages: DataFrame, stored: DataFrame) -> DataFrame:
     The log is read once and reduced to one sighting per plate and day, which is then repeated
     for the midnights until the plate's next one.
     """
-    midnights = [F.lit(day.end) for day in ingest_intervals(passages, DAY)]
+    next_midnight = slot_start("ingest_time", DAY_S) + F.lit(DAY)
+    midnights = passages.agg(F.collect_set(next_midnight)).scalar()
     daily = (
         sightings(passages)
-        .groupBy("plate", (slot_start("ingest_time", DAY_S) + F.lit(DAY)).alias("valid_from"))
+        .groupBy("plate", next_midnight.alias("valid_from"))
         .agg(_last_arrival())
         .select("plate", "valid_from", "last.pass_time", "last.device_id")
     )
@@ -65,10 +66,11 @@ def last_seen_snapshots(passages: DataFrame, stored: DataFrame) -> DataFrame:
         begun = F.isnull("valid_from") | (midnight >= F.col("valid_from"))
         return begun & (F.isnull("valid_until") | (midnight < F.col("valid_until")))
 
-    as_of = F.explode(F.filter(F.array(*midnights).cast("array<timestamp>"), is_current))
+    as_of = F.explode(F.filter("midnights", is_current))
     return (
         daily.unionByName(stored.select(*STATE_COLUMNS), allowMissingColumns=True)
         .withColumn("valid_until", next_change)
+        .withColumn("midnights", midnights)
         .select(as_of.alias("as_of"), *STATE_COLUMNS)
     )
 

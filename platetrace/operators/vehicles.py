@@ -76,10 +76,9 @@ def _nearest_able(
     taker, least_metres = len(fleet), math.inf
     for index, (seen_second, seen_x, seen_y) in enumerate(fleet):
         km = (abs(seen_x - x) + abs(seen_y - y)) * math.pi * EARTH_RADIUS_KM / 180
-        gap_s = second - seen_second + pad_s if second != seen_second else zero_gap_s
-        if km > min_distance_km and km * 1000 / gap_s > max_speed_mps:
-            continue
-        metres = math.floor(km * 1000 + 0.5)
+        metres = (km * 1000 + 0.5) // 1
         if metres < least_metres:
-            taker, least_metres = index, metres
+            gap_s = second - seen_second + pad_s if second != seen_second else zero_gap_s
+            if km <= min_distance_km or km * 1000 / gap_s <= max_speed_mps:
+                taker, least_metres = index, metres
     return taker

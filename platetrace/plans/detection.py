@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from platetrace.functions.clock import DAY_S
 from platetrace.intervals import SECOND
 from platetrace.jobs.repair import repair_warnings
-from platetrace.jobs.runs import detect_in_runs
-from platetrace.jobs.updates import Detector, seed_last_seen, write_warnings
+from platetrace.jobs.updates import Detector, detect_batch, seed_last_seen, write_warnings
 from platetrace.operators import conflicts, detection, devices, hops, network, tracks, tuning
-from platetrace.operators.passages import ingest_intervals
+from platetrace.operators.passages import sightings, split_by_interval
+from platetrace.operators.state import ARRIVAL_ORDER
 from platetrace.plans.defaults import output_folder
 from platetrace.scale.scratch import materialize
 from platetrace.sinks.stores import Stores
@@ -33,8 +33,10 @@ def detect_cloned_plates_incremental(
     data = Dataset(spark, data_dir)
     stores = Stores(spark, output_folder(spark, out_dir))
     seed_last_seen(stores, data.last_seen)
-    runs = ingest_intervals(data.passages, interval_s * SECOND)
-    detect_in_runs(stores, data.passages, runs, Detector(data.locations, data.names).loaded())
+    detector = Detector(data.locations, data.names).loaded()
+    backlog = sightings(data.passages).select("plate", *ARRIVAL_ORDER)
+    for interval, rows in split_by_interval(backlog, interval_s * SECOND):
+        detect_batch(stores, rows, interval.label, detector)
     return stores.warnings.read().drop("detected_at")
 
 

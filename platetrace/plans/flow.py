@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platetrace.intervals import DAY, Interval, Moment
-from platetrace.jobs.runs import merge_flow_in_loads
+from platetrace.jobs.updates import write_flow
 from platetrace.operators import flow, flow_reports, turnover
-from platetrace.operators.passages import ingest_intervals
+from platetrace.operators.passages import counted_passages, split_by_interval
 from platetrace.plans.defaults import PERIOD_BEGIN, PERIOD_END, output_folder
 from platetrace.sinks.stores import Stores
 from platetrace.sinks.tables import write_table
@@ -23,9 +23,10 @@ def traffic_flow_per_minute(
 
 def merge_late_flow(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge daily loads into the flow table, so that late rows add to minutes already written."""
-    passages = Dataset(spark, data_dir).passages
+    counted = counted_passages(Dataset(spark, data_dir).passages)
     stores = Stores(spark, output_folder(spark, out_dir))
-    merge_flow_in_loads(stores, passages, ingest_intervals(passages, DAY))
+    for day, load in split_by_interval(counted.drop("pass_time_raw", "direction", "lane"), DAY):
+        write_flow(stores, load, day.label)
     last_load = F.to_date("last_ingest_time").alias("last_load")
     return stores.flow.read().select(
         *flow.FLOW_KEY, flow.avg_speed(), "vehicle_count", "loads", last_load

@@ -48,7 +48,7 @@ def catch_up_intervals(
     seed_last_seen(stores, data.last_seen)
     detector = Detector(data.locations, data.names).loaded()
     interval_job.catch_up(stores, data.passages, detector, interval_s * SECOND, until)
-    return stores.ledger.read().drop("device_pairs")
+    return interval_job.ledger_with_store_sizes(stores).drop("device_pairs")
 
 
 def run_counts(spark: SparkSession, data_dir: str) -> DataFrame:

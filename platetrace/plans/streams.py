@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platetrace.jobs.updates import Detector
+from platetrace.jobs.updates import Detector, seed_last_seen
 from platetrace.plans.defaults import output_folder
 from platetrace.sources.dataset import Dataset
 from platetrace.streaming.companions import CompanionStream
@@ -49,14 +49,16 @@ def stream_cloned_plates(spark: SparkSession, data_dir: str, out_dir: str | None
     """Raise cloned-plate warnings as passages arrive, starting from the stored plate state."""
     data = Dataset(spark, data_dir)
     detector = Detector(data.locations, data.names).loaded()
-    job = ClonedPlateStream(spark, output_folder(spark, out_dir), detector, data.last_seen)
+    job = ClonedPlateStream(spark, output_folder(spark, out_dir), detector)
+    seed_last_seen(job.stores, data.last_seen)
     return replay(job, data.passages)
 
 
 def stream_last_seen(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep a table of where each plate was last seen, for lookups while the stream runs."""
     data = Dataset(spark, data_dir)
-    job = LastSeenStream(spark, output_folder(spark, out_dir), data.last_seen)
+    job = LastSeenStream(spark, output_folder(spark, out_dir))
+    seed_last_seen(job.stores, data.last_seen)
     return replay(job, data.passages)
 
 

@@ -5,7 +5,9 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from platetrace.folders import Folder
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -26,6 +28,16 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_parts(rows: DataFrame, part: Column, purpose: str) -> Iterator[tuple[int, DataFrame]]:
+    """Like :func:`materialize`, with one table for each whole number ``part``, in ascending order."""
+    spark = rows.sparkSession
+    folder = Folder(spark, new_folder(spark, purpose))
+    numbered = rows.withColumn("part", part).hint("rebalance", "part")
+    numbered.write.partitionBy("part").parquet(folder.path)
+    for number in sorted(map(int, folder.partition_values("part"))):
+        yield number, spark.read.schema(rows.schema).parquet(folder / f"part={number}")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows while several writes share them. Blocks lost with an executor are recomputed."""

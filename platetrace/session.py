@@ -4,15 +4,23 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Camera times carry no zone and are read as UTC, so no daylight saving change can shift or drop
-# one. Microsecond timestamps, unlike Spark's default INT96, have statistics that scans can skip on.
 REQUIRED_SETTINGS = {
+    # Camera times carry no zone. In UTC no daylight saving change can shift or drop one.
     "spark.sql.session.timeZone": "UTC",
+    # Unlike the default INT96, these timestamps have statistics that let scans skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Joins on a plate or device rely on Spark to split the partition of a hot key.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# Interval jobs repeat the same few hundred small stages. Keeping their compiled code, and not
+# recording a Python stack trace for every expression, saves much of each run.
+_TUNING = {
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings that the library relies on to an existing session."""
@@ -28,4 +36,4 @@ def build_session(
     builder = SparkSession.builder.appName("platetrace").config("spark.ui.enabled", "false")
     if master is not None:
         builder = builder.master(master)
-    return configure(builder.config(map=dict(settings or {})).getOrCreate())
+    return configure(builder.config(map={**_TUNING, **(settings or {})}).getOrCreate())

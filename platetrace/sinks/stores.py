@@ -23,8 +23,7 @@ _COMPANIONS = "device_id string, direction string, minute timestamp, plate strin
 _LAST_SEEN = "plate string, pass_time timestamp, device_id string"
 _LEDGER = (
     "interval_begin timestamp, interval_end timestamp, passages bigint, sightings bigint, "
-    "warnings bigint, flow_rows bigint, companion_buckets bigint, state_plates bigint, "
-    "device_pairs bigint"
+    "device_pairs bigint, warnings bigint"
 )
 
 
@@ -59,5 +58,5 @@ class Stores:
 
     @cached_property
     def ledger(self) -> BatchTable:
-        """One row per finished interval: its control totals and the stores' sizes after it."""
+        """One row per finished interval, with its control totals."""
         return BatchTable(self.spark, f"{self.folder}/ledger", _LEDGER)

@@ -9,12 +9,11 @@ the order they are written, and a table has one writer at a time.
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from platetrace.scale.ranking import top_per_group
-from platetrace.sinks.folders import Folder
+from platetrace.folders import Folder
 
 # The name of a table's initial content; it sorts before every other batch.
 FIRST_BATCH = "0"
@@ -61,11 +60,18 @@ class BatchTable:
 
     def append(self, rows: DataFrame, batch: str) -> None:
         """Publish the rows as a batch, unless the table already has one of that name."""
-        if self.has(batch):
-            return
+        if not self.has(batch):
+            self.publish(self.draft(rows), batch)
+
+    def draft(self, rows: DataFrame) -> str:
+        """Write rows where readers do not see them, and return the draft's name."""
         draft = f"_drafts/{uuid.uuid4().hex}"
         partitions = [_DAY] if _DAY in self.schema.names else []
         rows.to(self.schema).write.partitionBy(*partitions).parquet(self.folder / draft)
+        return draft
+
+    def publish(self, draft: str, batch: str) -> None:
+        """Make a draft visible as a new batch."""
         self.folder.rename(draft, f"{_BATCH}={batch}")
 
     def read(self, batch: str | None = None) -> DataFrame:
@@ -156,12 +162,15 @@ class KeyedTable:
         """The rows that one batch inserted or replaced."""
         return self._present(self._changes.read(batch))
 
-    def count_inserted(self, batch: str, keys: Sequence[str] | None = None) -> int:
-        """How many values of the key, or of some of its columns, first appear in a batch."""
-        keys = keys or self.keys
-        written = self.written(batch).select(*keys)
-        known = self.lookup(written, before=batch).select(*keys)
-        return written.subtract(known).count()
+    def inserted_per_batch(self, keys: Sequence[str] | None = None) -> DataFrame:
+        """``batch, inserted``: how many keys, or values of some key columns, each batch added."""
+        return (
+            self._changes.read_parts(self.batches())
+            .groupBy(*(keys or self.keys))
+            .agg(F.min(_BATCH).alias(_BATCH))
+            .groupBy(_BATCH)
+            .agg(F.count("*").alias("inserted"))
+        )
 
     def _present(self, stored: DataFrame) -> DataFrame:
         return stored.where(~F.col(_REMOVED)).select(*self.columns)
@@ -188,7 +197,8 @@ class KeyedTable:
             versions = versions.alias("v").join(wanted.alias("w"), same_key, "left_semi")
         if len(batches) + bool(snapshots) <= 1:
             return versions
-        return top_per_group(versions, self.keys, [F.desc(_BATCH)], 1, "_age").drop("_age")
+        successor = F.lead(_BATCH).over(Window.partitionBy(*self.keys).orderBy(_BATCH))
+        return versions.withColumn("_next", successor).where(F.isnull("_next")).drop("_next")
 
     def _newest(self, snapshots: list[str]) -> list[str]:
         """The parts that make up the last snapshot: for each day, the last one that rewrote it."""

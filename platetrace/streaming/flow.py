@@ -1,11 +1,13 @@
 """Streams that keep traffic flow current."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from platetrace.intervals import SECOND
-from platetrace.jobs.runs import merge_flow_batch
+from platetrace.jobs.updates import write_flow
 from platetrace.operators.flow import avg_speed, flow_figures, totals
 from platetrace.operators.passages import counted_passages
 from platetrace.sinks.tables import KeyedTable
@@ -22,14 +24,11 @@ class FlowStream(StreamJob):
     """Flow per device and minute. No row is too late: it is added to its minute's totals."""
 
     def writers(self, passages: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"flow": each_batch(passages, self._apply)}
+        return {"flow": each_batch(passages, partial(write_flow, self.stores))}
 
     def read(self) -> DataFrame:
         return flow_figures(self.stores.flow.read())
 
-    def _apply(self, rows: DataFrame, batch: str) -> None:
-        merge_flow_batch(self.stores, rows, batch)
-
 
 class SlidingFlowStream(StreamJob):
     """Live flow over overlapping periods, with state only for the periods that are still open.

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from platetrace.jobs.runs import detect_batch
-from platetrace.jobs.updates import Detector, seed_last_seen
+from platetrace.jobs.updates import Detector, detect_batch
 from platetrace.operators.detection import WARNING_COLUMNS
 from platetrace.operators.passages import sightings
 from platetrace.operators.state import ARRIVAL_ORDER, last_seen_per_plate
@@ -24,27 +23,23 @@ _WATCH_STATE = "plate string, pass_time timestamp, device_id string, warnings_so
 class ClonedPlateStream(StreamJob):
     """Raises the warnings of the interval job as passages arrive.
 
-    Each plate's memory starts as its sighting in ``stored`` and never expires. Batches must follow
-    the insert time and keep equal times together.
+    Each plate's memory is its row of ``stores.last_seen``, which can be seeded beforehand, and
+    never expires. Batches must follow the insert time and keep equal times together.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, detector: Detector, stored: DataFrame | None = None
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str, detector: Detector) -> None:
         super().__init__(spark, folder)
         self.detector = detector
-        self._stored = stored
 
     def writers(self, passages: DataFrame) -> dict[str, DataStreamWriter]:
-        if self._stored is not None:
-            seed_last_seen(self.stores, self._stored)
-        return {"warnings": each_batch(passages, self._apply)}
+        return {"warnings": each_batch(_arrivals(passages), self._apply)}
 
     def read(self) -> DataFrame:
         return self.stores.warnings.read().select(*WARNING_COLUMNS)
 
     def _apply(self, rows: DataFrame, batch: str) -> None:
-        detect_batch(self.stores, rows, batch, self.detector)
+        with cached(rows):
+            detect_batch(self.stores, rows, batch, self.detector)
 
 
 class LastSeenStream(StreamJob):
@@ -53,13 +48,7 @@ class LastSeenStream(StreamJob):
     Give it a folder of its own: :class:`ClonedPlateStream` keeps a table of the same name.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, stored: DataFrame | None = None) -> None:
-        super().__init__(spark, folder)
-        self._stored = stored
-
     def writers(self, passages: DataFrame) -> dict[str, DataStreamWriter]:
-        if self._stored is not None:
-            seed_last_seen(self.stores, self._stored)
         changed = each_batch(last_seen_per_plate(passages), self.stores.last_seen.upsert)
         return {"last_seen": changed.outputMode("update")}
 
@@ -80,18 +69,21 @@ class SuspectAlertStream(StreamJob):
         self._plates = KeyedTable(spark, f"{self.folder}/watch_state", _WATCH_STATE, ["plate"])
 
     def writers(self, passages: DataFrame) -> dict[str, DataStreamWriter]:
-        seen = sightings(passages).select("plate", *ARRIVAL_ORDER)
-        return {"alerts": each_batch(seen, self._apply)}
+        return {"alerts": each_batch(_arrivals(passages), self._apply)}
 
     def read(self) -> DataFrame:
         return self._alerts.read()
 
     def _apply(self, rows: DataFrame, batch: str) -> None:
         with cached(rows):
-            before = self._plates.lookup(rows.select("plate"), before=batch)
+            before = self._plates.lookup(rows.select("plate").distinct(), before=batch)
             counted = count_warnings_so_far(rows, before, self.detector.locations, self.detector.rule)
             with cached(counted):
                 alerts = counted.where(F.col("warnings_so_far") > 0)
                 self._alerts.append(alerts.join(self.detector.names, "device_id", "left"), batch)
                 last = F.max(F.struct(*ARRIVAL_ORDER, "warnings_so_far")).alias("last")
                 self._plates.upsert(counted.groupBy("plate").agg(last).select("plate", "last.*"), batch)
+
+
+def _arrivals(passages: DataFrame) -> DataFrame:
+    return sightings(passages).select("plate", *ARRIVAL_ORDER)

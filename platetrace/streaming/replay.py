@@ -18,10 +18,9 @@ def replay(job: StreamJob, passages: DataFrame, batches: int = 3) -> DataFrame:
     landing = Landing(job.spark, f"{job.folder}/landing")
     second = F.unix_seconds("ingest_time")
     first, last = passages.agg(F.min(second), F.max(second)).first()
-    if first is None:
-        job.drain(landing.read_stream())
-        return job.read()
-    for interval in Interval.from_seconds(first, last + 1).split(batches):
-        landing.land(passages, interval)
+    if first is None or landing.intervals():
         job.drain(landing.read_stream())
+    if first is not None:
+        for _ in landing.land_in_turn(passages, Interval.from_seconds(first, last + 1), batches):
+            job.drain(landing.read_stream())
     return job.read()

@@ -1,5 +1,7 @@
 """Compare Spark results with DuckDB's, with each other, or with rows written out in a test."""
 
+import io
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -70,3 +72,10 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 def assert_matches_sql(actual: DataFrame, statement: str, folder: str | Path) -> int:
     """Equal to the statement's result over the folder's tables. Returns the number of rows."""
     return assert_same_rows(actual, run_sql(statement, folder))
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """What ``explain`` prints, in the formatted mode."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
