@@ -1,9 +1,11 @@
 """Tell apart the vehicles that carry one cloned plate."""
 
 import math
+from bisect import bisect_left, insort
 from collections.abc import Iterator
 from dataclasses import asdict
 from functools import partial
+from types import SimpleNamespace
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -37,7 +39,7 @@ def split_cloned_tracks(
         .repartition(shuffle_partitions(passages.sparkSession), "plate")
         .sortWithinPartitions("plate", "second", "device_id")
         .mapInPandas(
-            partial(_walk_tracks, **asdict(rule)),
+            partial(_walk_tracks, SimpleNamespace(**asdict(rule))),
             "plate string, second bigint, device_id string, vehicle_no int",
         ),
         "vehicles",
@@ -49,36 +51,41 @@ def split_cloned_tracks(
     )
 
 
-def _walk_tracks(chunks: Iterator[pd.DataFrame], **rule: float) -> Iterator[pd.DataFrame]:
-    current_plate, fleet = None, []
+def _walk_tracks(rule: SimpleNamespace, chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    current_plate = fleet = None
     for chunk in chunks:
         numbers = []
-        for plate, *point in zip(*(chunk[c].tolist() for c in ("plate", "second", "x", "y"))):
+        for plate, *point in zip(*(chunk[c].tolist() for c in ("plate", "x", "y", "second"))):
             if plate != current_plate:
                 current_plate, fleet = plate, []
-            taker = _nearest_able(fleet, *point, **rule)
-            fleet[taker : taker + 1] = [point]
-            numbers.append(taker + 1)
+            numbers.append(_assign(fleet, *point, rule))
         yield chunk[["plate", "second", "device_id"]].assign(vehicle_no=numbers)
 
 
-def _nearest_able(
-    fleet: list,
-    second: int,
-    x: float,
-    y: float,
-    max_speed_mps: float,
-    min_distance_km: float,
-    pad_s: int,
-    zero_gap_s: int,
-) -> int:
-    """The index of the vehicle that takes a point, or the next free index if none can."""
-    taker, least_metres = len(fleet), math.inf
-    for index, (seen_second, seen_x, seen_y) in enumerate(fleet):
-        km = (abs(seen_x - x) + abs(seen_y - y)) * math.pi * EARTH_RADIUS_KM / 180
-        metres = (km * 1000 + 0.5) // 1
-        if metres < least_metres:
-            gap_s = second - seen_second + pad_s if second != seen_second else zero_gap_s
-            if km <= min_distance_km or km * 1000 / gap_s <= max_speed_mps:
-                taker, least_metres = index, metres
-    return taker
+def _assign(fleet: list[tuple], x: float, y: float, second: int, rule: SimpleNamespace) -> int:
+    """Move the vehicle that takes a point there, or add one, and return its number.
+
+    The fleet is kept from west to east as ``(x, y, second, number)``, so the search can stop in
+    each direction once the east-west distance alone exceeds the best distance found.
+    """
+    best_metres, number, position = math.inf, len(fleet) + 1, None
+    here = bisect_left(fleet, (x,))
+    for direction in (range(here, len(fleet)), reversed(range(here))):
+        for index in direction:
+            seen_x, seen_y, seen_second, candidate = fleet[index]
+            if _km(abs(seen_x - x)) * 1000 > best_metres + 1:
+                break
+            km = _km(abs(seen_x - x) + abs(seen_y - y))
+            gap_s = second - seen_second + rule.pad_s if second != seen_second else rule.zero_gap_s
+            reaches = km <= rule.min_distance_km or km * 1000 / gap_s <= rule.max_speed_mps
+            metres = (km * 1000 + 0.5) // 1
+            if reaches and (metres, candidate) < (best_metres, number):
+                best_metres, number, position = metres, candidate, index
+    if position is not None:
+        del fleet[position]
+    insort(fleet, (x, y, second, number))
+    return number
+
+
+def _km(degrees: float) -> float:
+    return degrees * math.pi * EARTH_RADIUS_KM / 180
