@@ -57,9 +57,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
-    lines = Path(args.properties).read_text(encoding="utf-8").splitlines() if args.properties else []
-    properties = dict(line.split("=", 1) for line in lines if "=" in line and line[0] != "#")
-    source = PassageTable(args.url, args.table, args.columns, properties, args.connections)
+    source = PassageTable(args.url, args.table, args.columns, args.properties, args.connections)
     landing = Landing(spark, args.landing)
     if args.end is None:
         extract_new_passages(source, landing, args.begin)
@@ -116,6 +114,12 @@ def _detector(spark: SparkSession, args: argparse.Namespace) -> Detector:
     ).loaded()
 
 
+def _properties(path: str) -> dict[str, str]:
+    """Connection properties come from a file, which keeps passwords off the command line."""
+    lines = Path(path).read_text(encoding="utf-8").splitlines()
+    return dict(line.split("=", 1) for line in lines if "=" in line and not line.startswith("#"))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="platetrace", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -130,8 +134,12 @@ def _parser() -> argparse.ArgumentParser:
     extract = command("extract", _extract, "land passages from a database as files")
     extract.add_argument("--url", required=True, help="JDBC URL")
     extract.add_argument("--table", required=True)
-    extract.add_argument("--columns", nargs=len(LOG_COLUMNS), default=LOG_COLUMNS, metavar=LOG_COLUMNS)
-    extract.add_argument("--properties", help="file of key=value lines, such as user and password")
+    extract.add_argument(
+        "--columns", nargs=len(LOG_COLUMNS), default=LOG_COLUMNS, metavar=LOG_COLUMNS
+    )
+    extract.add_argument(
+        "--properties", type=_properties, default={}, help="file of key=value lines, such as user"
+    )
     extract.add_argument("--connections", type=int, default=PassageTable.connections)
     extract.add_argument("--landing", required=True, help="folder to land the passages in")
     extract.add_argument("--begin", type=to_utc, help="needed with --end, and for the first run")
@@ -166,7 +174,9 @@ def _add_queries(parser: argparse.ArgumentParser) -> None:
         for option in _options(query):
             read = {int: int, Moment: to_utc, Moment | None: to_utc}.get(option.annotation, str)
             flag = "--" + option.name.replace("_", "-")
-            subparser.add_argument(flag, type=read, default=option.default, help="default: %(default)s")
+            subparser.add_argument(
+                flag, type=read, default=option.default, help="default: %(default)s"
+            )
 
 
 def _options(query: Callable[..., DataFrame]) -> list[inspect.Parameter]:

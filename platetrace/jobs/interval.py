@@ -114,7 +114,9 @@ def _needed(passages: DataFrame) -> DataFrame:
     return typed_passages(passages).drop("pass_time_raw", "lane")
 
 
-def _update_stores(stores: Stores, rows: DataFrame, interval: Interval, detector: Detector) -> Report:
+def _update_stores(
+    stores: Stores, rows: DataFrame, interval: Interval, detector: Detector
+) -> Report:
     batch = interval.label
     totals, *_ = run_together(
         stores.spark,

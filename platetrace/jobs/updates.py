@@ -41,7 +41,8 @@ class Detector:
 
     def loaded(self) -> "Detector":
         """The same detector with its device tables worked out once, for use in many batches."""
-        locations, names = materialize(self.locations, "locations"), materialize(self.names, "names")
+        locations = materialize(self.locations, "locations")
+        names = materialize(self.names, "names")
         return replace(self, locations=locations, names=names)
 
     def stamped(self, warnings: DataFrame) -> DataFrame:
@@ -62,7 +63,9 @@ def write_flow(stores: Stores, passages: DataFrame, batch: str) -> None:
     load = (
         counted_passages(passages)
         .groupBy("device_id", flow.pass_minute())
-        .agg(*flow.totals(), F.lit(1).alias("loads"), F.max("ingest_time").alias("last_ingest_time"))
+        .agg(
+            *flow.totals(), F.lit(1).alias("loads"), F.max("ingest_time").alias("last_ingest_time")
+        )
     )
     added = (*flow.TOTAL_COLUMNS, "loads")
     with cached(load):

@@ -114,6 +114,8 @@ def _estimator(feature_names: list[str]) -> Pipeline:
             VectorAssembler(inputCols=feature_names, outputCol="counts"),
             StandardScaler(inputCol="counts", outputCol="scaled", withMean=True),
             PolynomialExpansion(inputCol="scaled", outputCol="features", degree=2),
-            LogisticRegression(labelCol="target", regParam=_REGULARISATION, maxIter=_MAX_ITERATIONS),
+            LogisticRegression(
+                labelCol="target", regParam=_REGULARISATION, maxIter=_MAX_ITERATIONS
+            ),
         ]
     )

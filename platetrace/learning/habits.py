@@ -18,7 +18,7 @@ _TOLERANCE = 1e-3
 
 
 def hourly_profiles(passages: DataFrame, min_points: int = 20) -> DataFrame:
-    """``plate, points, busiest_hour, profile``: the share of a plate's points in each hour of day."""
+    """``plate, points, busiest_hour, profile``: the share of its points in each hour of day."""
     counts = F.array(*(F.count_if(F.col("hour") == hour) for hour in _HOURS))
     busiest = F.array_position("counts", F.array_max("counts")) - 1
     return (

@@ -8,7 +8,7 @@ from platetrace.operators.tracks import ends_legs, track_steps
 
 
 def next_device_model(passages: DataFrame, cutoff: Moment) -> DataFrame:
-    """The most frequent continuation of each two devices before the cut-off, and how it fared after."""
+    """The usual next device after each two, learned before the cut-off and tested after it."""
     trains = F.col("pass_time") < F.lit(to_utc(cutoff))
     turns = (
         track_steps(passages, depth=2)

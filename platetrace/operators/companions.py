@@ -114,7 +114,9 @@ def follower_pairs(
             F.when(a_leads, F.col("plate_a")).otherwise(F.col("plate_b")).alias("leader_plate"),
             F.when(a_leads, F.col("plate_b")).otherwise(F.col("plate_a")).alias("follower_plate"),
         )
-        .agg(F.count("*").alias("encounters"), distinct_devices(), F.avg("gap_s").alias("avg_gap_s"))
+        .agg(
+            F.count("*").alias("encounters"), distinct_devices(), F.avg("gap_s").alias("avg_gap_s")
+        )
         .where(F.col("devices") >= min_devices)
     )
 

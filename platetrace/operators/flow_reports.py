@@ -21,7 +21,7 @@ from platetrace.intervals import Interval
 from platetrace.operators.flow import FLOW_KEY, avg_speed, flow_totals, pass_minute, summed_totals
 from platetrace.operators.passages import speed_readings
 from platetrace.scale.parallelism import shuffle_partitions
-from platetrace.scale.quantiles import FREQUENCY, percentiles
+from platetrace.scale.quantiles import FREQUENCY, percentiles, value_counts
 from platetrace.scale.scratch import materialize
 
 
@@ -113,7 +113,9 @@ def congestion_episodes(
     A quarter hour is congested if its median speed is below ``slow_share`` of the device's free
     speed, the ``free_percent``-th percentile of all its speeds.
     """
-    readings = speed_readings(passages).withColumn("slot", slot_number("pass_time", QUARTER_HOUR_S))
+    slot = slot_number("pass_time", QUARTER_HOUR_S).alias("slot")
+    readings = value_counts(speed_readings(passages), "device_id", slot, "speed")
+    readings = materialize(readings, "speed-counts")
     free = percentiles(readings, ["device_id"], "speed", {"free_speed": free_percent}, band_width=1)
     count = F.sum(FREQUENCY).alias("readings")
     quarters = percentiles(readings, ["device_id", "slot"], "speed", {"median": 50}, [count])

@@ -27,7 +27,8 @@ def control_totals(passages: DataFrame, locations: DataFrame, *groups: Column) -
 
 def run_counts(passages: DataFrame, locations: DataFrame) -> DataFrame:
     """The control totals of every one-minute run that had passages."""
-    return control_totals(passages, locations, slot_start("ingest_time", MINUTE_S).alias("run_begin"))
+    run_begin = slot_start("ingest_time", MINUTE_S).alias("run_begin")
+    return control_totals(passages, locations, run_begin)
 
 
 def device_quality_report(raw_passages: DataFrame) -> DataFrame:

@@ -67,7 +67,9 @@ def speed_readings(passages: DataFrame) -> DataFrame:
     return usable_passages(passages).where(F.col("speed") > 0)
 
 
-def split_by_interval(passages: DataFrame, length: timedelta) -> Iterator[tuple[Interval, DataFrame]]:
+def split_by_interval(
+    passages: DataFrame, length: timedelta
+) -> Iterator[tuple[Interval, DataFrame]]:
     """Each clock-aligned interval in which passages arrived, oldest first, with its passages.
 
     The log is sorted into one folder per interval in a single pass, so working through a backlog

@@ -29,7 +29,8 @@ def leg_statistics(legs: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def link_travel_times(legs: DataFrame) -> DataFrame:
     """Typical and bad-day driving times from one device to the next, by hour of departure."""
-    return leg_statistics(legs.withColumn("hour_of_day", F.hour("from_time")), [*LINK, "hour_of_day"])
+    by_hour = legs.withColumn("hour_of_day", F.hour("from_time"))
+    return leg_statistics(by_hour, [*LINK, "hour_of_day"])
 
 
 def frequent_routes(

@@ -11,6 +11,7 @@ from platetrace.scale.scratch import materialize
 _HASHES_PER_BAND = 3
 # The low bits of each MinHash value say which footprint member it came from.
 _MEMBER_BITS = 0xFFFF
+_BITMAP_WORDS = 8
 
 
 def similar_plates(
@@ -28,16 +29,9 @@ def similar_plates(
         .distinct(),
         "footprints",
     )
-    summaries = materialize(_summaries(footprints, min_footprint, bands), "minhashes")
-    sizes = summaries.select("plate", "size")
-    signatures = summaries.select("plate", F.explode("signatures").alias("signature"))
-    candidates = materialize(
-        pairs_with_equal_signature(signatures, "plate")
-        .join(sizes.toDF("plate_a", "size_a"), "plate_a")
-        .join(sizes.toDF("plate_b", "size_b"), "plate_b")
-        .where(F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= min_similarity),
-        "candidates",
-    )
+    signatures = materialize(_signatures(footprints, min_footprint, bands), "minhashes")
+    candidates = pairs_with_equal_signature(signatures, "plate")
+    candidates = materialize(_plausible(candidates, footprints, min_similarity), "candidates")
     union_size = F.col("size_a") + F.col("size_b") - F.col("shared")
     return (
         candidates.join(footprints.withColumnRenamed("plate", "plate_a"), "plate_a")
@@ -49,20 +43,49 @@ def similar_plates(
     )
 
 
-def _summaries(footprints: DataFrame, min_footprint: int, bands: int) -> DataFrame:
-    """``plate, size, signatures``, from running minima, so a footprint is never held whole."""
+def _plausible(pairs: DataFrame, footprints: DataFrame, min_similarity: float) -> DataFrame:
+    """The pairs that may be similar, with ``size_a`` and ``size_b``; no similar one is lost.
+
+    Each member flips one bit of its plate's bitmap, so two footprints differ in at least as many
+    members as their bitmaps do in bits (Sandes, Teodoro and Melo, Information Systems 2020).
+    """
+    words = [
+        F.expr(f"bit_xor(if(bit div 64 = {word}, shiftleft(1L, bit % 64), 0L))")
+        for word in range(_BITMAP_WORDS)
+    ]
+    outlines = materialize(
+        footprints.withColumn("bit", F.pmod(F.hash("device_id", "hour"), 64 * _BITMAP_WORDS))
+        .groupBy("plate")
+        .agg(F.count("*").alias("size"), F.array(*words).alias("bitmap")),
+        "bitmaps",
+    )
+    a, b = F.col("bitmap_a"), F.col("bitmap_b")
+    unshared = sum(F.bit_count(a[word].bitwiseXOR(b[word])) for word in range(_BITMAP_WORDS))
+    total = F.col("size_a") + F.col("size_b")
+    return (
+        pairs.join(outlines.toDF("plate_a", "size_a", "bitmap_a"), "plate_a")
+        .join(outlines.toDF("plate_b", "size_b", "bitmap_b"), "plate_b")
+        .where(F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= min_similarity)
+        .where((total - unshared) / (total + unshared) >= min_similarity)
+        .drop("bitmap_a", "bitmap_b")
+    )
+
+
+def _signatures(footprints: DataFrame, min_footprint: int, bands: int) -> DataFrame:
+    """``plate, signature``, from running minima, so that a footprint is never held whole."""
     names = [[f"min_{band}_{n}" for n in range(_HASHES_PER_BAND)] for band in range(bands)]
     minima = [
         F.expr(f"min(xxhash64(member, {seed}) & ~{_MEMBER_BITS} | member & {_MEMBER_BITS}) {name}")
         for seed, name in enumerate(name for band in names for name in band)
     ]
-    signatures = F.array_compact(F.array("whole", *map(_band_signature, names)))
+    signatures = F.array("whole", *map(_band_signature, names))
     return (
         footprints.select("plate", F.xxhash64("device_id", "hour").alias("member"))
         .groupBy("plate")
         .agg(F.count("*").alias("size"), F.bit_xor("member").alias("whole"), *minima)
         .where(F.col("size") >= min_footprint)
-        .select("plate", "size", signatures.alias("signatures"))
+        .select("plate", F.explode(signatures).alias("signature"))
+        .where(F.isnotnull("signature"))
     )
 
 

@@ -69,7 +69,8 @@ def count_warnings_so_far(
     timeline = arrival_timeline(passages)
     hops = timeline.distinct_with_previous(rows).withColumnRenamed("prev_pass_time", "prev_time")
     hops = measure_hops(hops, locations, rule)
-    suspects = before.select("plate", F.col("warnings_so_far").alias("earlier")).where("earlier > 0")
+    earlier = F.col("warnings_so_far")
+    suspects = before.where(earlier > 0).select("plate", earlier.alias("earlier"))
     total = F.col("raised") + F.coalesce("earlier", F.lit(0))
     return (
         timeline.with_running_total(hops, "raised", warns(rule).cast("int"))

@@ -1,7 +1,6 @@
 """How thresholds, faulty devices and corrected coordinates change the warnings."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +23,7 @@ def warning_threshold_sweep(
         rows = rows.withColumn("max_speed_mps", F.explode(F.lit(list(speeds_mps))))
         return rows.withColumn("min_distance_km", F.explode(F.lit(list(distances_km))))
 
-    loosest = replace(DEFAULT_RULE, max_speed_mps=min(speeds_mps), min_distance_km=min(distances_km))
+    loosest = DetectionRule(max_speed_mps=min(speeds_mps), min_distance_km=min(distances_km))
     counts = (
         with_thresholds(filter_impossible_travel(hops, loosest))
         .where(F.col("speed_mps") > F.col("max_speed_mps"))

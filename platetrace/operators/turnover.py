@@ -7,7 +7,7 @@ from platetrace.operators.passages import sightings
 
 
 def daily_plate_turnover(passages: DataFrame, stored: DataFrame) -> DataFrame:
-    """Per date: the plates seen, those never seen or stored before, and those seen the day before."""
+    """Per date: the plates seen, those neither seen nor stored before, and those seen a day ago."""
     seen = sightings(passages).select("plate", F.to_date("pass_time").alias("pass_date"))
     # A stored plate gets a row without a date, which sorts before its first day in the log.
     history = seen.unionByName(stored.select("plate"), allowMissingColumns=True).distinct()

@@ -17,7 +17,9 @@ from platetrace.sinks.tables import FIRST_BATCH, write_table
 from platetrace.sources.dataset import Dataset
 
 
-def detect_cloned_plates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def detect_cloned_plates(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Warn when a plate is seen at two devices too far apart for the time between."""
     data = Dataset(spark, data_dir)
     detector = Detector(data.locations, data.names)
@@ -85,7 +87,8 @@ def recheck_after_location_fix(
     """
     data = Dataset(spark, data_dir)
     stores = Stores(spark, output_folder(spark, out_dir))
-    original = devices.dedupe_devices(devices.location_entries(data.location_lines), keep_first=True)
+    entries = devices.location_entries(data.location_lines)
+    original = devices.dedupe_devices(entries, keep_first=True)
     if not stores.warnings.batches():
         write_warnings(stores, data.passages, FIRST_BATCH, Detector(original, data.names))
     changes = repair_warnings(stores, data.passages, original, Detector(data.locations, data.names))

@@ -27,15 +27,15 @@ def normalize_passages(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def load_plate_state(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Type the key/value plate state: readable cells go to ``last_seen``, others to ``quarantine``."""
+    """Type the state cells: readable ones go to ``last_seen``, the others to ``quarantine``."""
     folder = output_folder(spark, out_dir)
     cells = state.parse_state_cells(Dataset(spark, data_dir).state_cells)
     readable = F.isnull("reject_reason")
-    accepted = write_table(cells.where(readable).select(*state.STATE_COLUMNS), f"{folder}/last_seen")
-    rejected = write_table(
-        cells.where(~readable).select("plate", "cell_value", "reject_reason"), f"{folder}/quarantine"
-    )
-    return accepted.unionByName(rejected.drop("cell_value"), allowMissingColumns=True)
+    accepted = cells.where(readable).select(*state.STATE_COLUMNS)
+    rejected = cells.where(~readable).select("plate", "cell_value", "reject_reason")
+    table = write_table(accepted, f"{folder}/last_seen")
+    quarantine = write_table(rejected, f"{folder}/quarantine")
+    return table.unionByName(quarantine.drop("cell_value"), allowMissingColumns=True)
 
 
 def update_last_seen(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -47,7 +47,9 @@ def update_last_seen(spark: SparkSession, data_dir: str, out_dir: str | None = N
     before = table.read().select("plate", F.lit(True).alias("known"))
     batch = table.amend(state.last_seen_per_plate(data.passages))
     written = table.written(batch).select("plate", F.lit(True).alias("seen"))
-    outcome = F.when(F.isnull("seen"), "kept").when(F.col("known"), "replaced").otherwise("inserted")
+    outcome = (
+        F.when(F.isnull("seen"), "kept").when(F.col("known"), "replaced").otherwise("inserted")
+    )
     return (
         table.read()
         .join(before, "plate", "left")
@@ -56,7 +58,9 @@ def update_last_seen(spark: SparkSession, data_dir: str, out_dir: str | None = N
     )
 
 
-def last_seen_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def last_seen_snapshots(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Rebuild the plate state of every midnight, each in a folder of its own."""
     data = Dataset(spark, data_dir)
     snapshots = state.last_seen_snapshots(data.passages, data.last_seen)

@@ -14,7 +14,9 @@ from platetrace.sinks.tables import write_table
 from platetrace.sources.dataset import Dataset
 
 
-def forecast_hourly_flow(spark: SparkSession, data_dir: str, day: Moment = HELD_OUT_DAY) -> DataFrame:
+def forecast_hourly_flow(
+    spark: SparkSession, data_dir: str, day: Moment = HELD_OUT_DAY
+) -> DataFrame:
     """Each device's forecast vehicle count for every hour of a day, beside the true count."""
     passages = Dataset(spark, data_dir).passages
     forecast = flow_forecast.forecast_hourly_flow(passages, day)
@@ -27,7 +29,8 @@ def classify_cloned_plates(
     """Score every plate by how likely it is to be cloned, learning from officers' verdicts."""
     data = Dataset(spark, data_dir)
     features = clone_classifier.plate_features(data.passages, data.locations)
-    return clone_classifier.score_plates(features, clone_classifier.plate_labels(data.reviews, cutoff))
+    labels = clone_classifier.plate_labels(data.reviews, cutoff)
+    return clone_classifier.score_plates(features, labels)
 
 
 def predict_travel_time(

@@ -22,7 +22,7 @@ def device_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late each device's rows arrive, for choosing lateness limits and spotting wrong clocks."""
+    """How late each device's rows arrive, to choose lateness limits and spot wrong clocks."""
     return health.ingest_lag_profile(Dataset(spark, data_dir).passages)
 
 

@@ -30,7 +30,9 @@ SELECT
     min(median_speed) AS lowest_median,
     free_speed
 FROM (
-    SELECT *, count(*) FILTER (begins) OVER (PARTITION BY device_id ORDER BY quarter_start) AS episode
+    SELECT
+        *,
+        count(*) FILTER (begins) OVER (PARTITION BY device_id ORDER BY quarter_start) AS episode
     FROM congested
 )
 GROUP BY device_id, episode, free_speed

@@ -8,8 +8,9 @@ WITH hours AS (
 compared AS (
     SELECT
         *,
-        median(vehicle_count) OVER (PARTITION BY device_id, hour(hour_start), isodow(hour_start) > 5)
-            AS expected_count
+        median(vehicle_count) OVER (
+            PARTITION BY device_id, hour(hour_start), isodow(hour_start) > 5
+        ) AS expected_count
     FROM hours
 )
 SELECT

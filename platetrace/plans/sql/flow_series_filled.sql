@@ -10,7 +10,8 @@ FROM (
         count(plate) AS vehicle_count,
         avg(speed) AS avg_speed
     FROM (SELECT DISTINCT device_id FROM counted) d
-    CROSS JOIN range(TIMESTAMP '2024-02-26', TIMESTAMP '2024-03-05', INTERVAL 15 MINUTE) s(slot_start)
+    CROSS JOIN range(TIMESTAMP '2024-02-26', TIMESTAMP '2024-03-05', INTERVAL 15 MINUTE)
+        AS slots(slot_start)
     LEFT JOIN counted c
         ON c.device_id = d.device_id AND time_bucket(INTERVAL 15 MINUTE, pass_time) = slot_start
     GROUP BY ALL

@@ -1,6 +1,7 @@
 SELECT
     *,
-    vehicle_count / nullif(sum(vehicle_count) OVER (PARTITION BY device_id, pass_date, direction), 0)
+    vehicle_count
+        / nullif(sum(vehicle_count) OVER (PARTITION BY device_id, pass_date, direction), 0)
         AS lane_share
 FROM (
     SELECT

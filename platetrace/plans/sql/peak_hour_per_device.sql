@@ -11,4 +11,6 @@ FROM (
     FROM flow
     WINDOW d AS (PARTITION BY device_id, minute::DATE)
 )
-QUALIFY row_number() OVER (PARTITION BY device_id, pass_date ORDER BY peak_count DESC, peak_start) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY device_id, pass_date ORDER BY peak_count DESC, peak_start
+) = 1

@@ -5,7 +5,8 @@ compared AS (
         r.points,
         c.plate AS likely_plate,
         c.points AS likely_points,
-        list_filter(generate_series(1, length(r.plate)), lambda i: r.plate[i] <> c.plate[i]) AS differ
+        list_filter(generate_series(1, length(r.plate)), lambda i: r.plate[i] <> c.plate[i])
+            AS differ
     FROM plates r
     JOIN plates c ON length(c.plate) = length(r.plate)
     WHERE r.points <= 2 AND c.points >= 10

@@ -17,7 +17,8 @@ GROUP BY device_id, minute
 UNION ALL
 SELECT
     'warning', plate, device_id, NULL, pass_time,
-    km * 1000 / if(pass_time = prev_time, 10000000, abs(date_diff('second', prev_time, pass_time)) + 20)
+    km * 1000
+        / if(pass_time = prev_time, 10000000, abs(date_diff('second', prev_time, pass_time)) + 20)
         AS speed_mps,
     NULL
 FROM seen

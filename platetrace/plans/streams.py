@@ -19,19 +19,25 @@ def stream_passages(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return replay(job, Dataset(spark, data_dir).passages)
 
 
-def stream_drop_resends(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_drop_resends(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Remove the copies that devices send again within an hour."""
     job = ResendFilterStream(spark, output_folder(spark, out_dir))
     return replay(job, Dataset(spark, data_dir).passages)
 
 
-def stream_traffic_flow(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_traffic_flow(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Keep flow per device and minute current as passages arrive."""
     job = FlowStream(spark, output_folder(spark, out_dir))
     return replay(job, Dataset(spark, data_dir).passages)
 
 
-def stream_sliding_flow(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_sliding_flow(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Keep fifteen-minute flow current every five minutes, setting untimely rows aside."""
     job = SlidingFlowStream(spark, output_folder(spark, out_dir))
     return replay(job, Dataset(spark, data_dir).passages)
@@ -45,7 +51,9 @@ def stream_companion_index(
     return replay(job, Dataset(spark, data_dir).passages)
 
 
-def stream_cloned_plates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_cloned_plates(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Raise cloned-plate warnings as passages arrive, starting from the stored plate state."""
     data = Dataset(spark, data_dir)
     detector = Detector(data.locations, data.names).loaded()

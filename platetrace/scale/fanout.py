@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platetrace.scale.parallelism import shuffle_partitions
+from platetrace.scale.scratch import materialize
 
 _MIN_CHUNK_ROWS = 1000
 _TILE_SIDE_ROWS = 1000
@@ -78,7 +79,7 @@ def pairs_with_equal_signature(rows: DataFrame, member: str) -> DataFrame:
     dropped before the join, and a popular one is spread over tasks.
     """
     sizes = rows.groupBy("signature").agg(F.count("*").alias("_size")).where(F.col("_size") > 1)
-    shared = rows.join(sizes, "signature").select("signature", "_size", member)
+    shared = materialize(rows.select("signature", member).join(sizes, "signature"), "signatures")
     a, b = f"{member}_a", f"{member}_b"
     parts = tiles_for(F.col("_size"))
     pairs = tiled_join(

@@ -5,9 +5,17 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from platetrace.scale.scratch import materialize
+
 FREQUENCY = "frequency"
 
 
+def value_counts(rows: DataFrame, *columns: Column | str) -> DataFrame:
+    """The distinct values with their :data:`FREQUENCY`. Rows that have one count that often."""
+    count = F.sum(FREQUENCY) if FREQUENCY in rows.columns else F.count("*")
+    return rows.groupBy(*columns).agg(count.alias(FREQUENCY))
+
+
 def percentiles(
     rows: DataFrame,
     keys: Sequence[str],
@@ -19,13 +27,14 @@ def percentiles(
     """For each group of n non-null values, its ceil(percent * n / 100)-th smallest.
 
     Args:
+        rows: single values, or :func:`value_counts` of them.
         keys: the grouping columns, which must not be null.
         percents: the output columns and the percent for each.
         extra: further aggregates over the group's distinct values and their :data:`FREQUENCY`.
         band_width: for values that may have very many distinct ones. They are then sorted in
             bands of this width, in parallel, and only one total per band meets in a task.
     """
-    counts = rows.groupBy(*keys, value).agg(F.count("*").alias(FREQUENCY))
+    counts = value_counts(rows, *keys, value)
     if band_width is None:
         counts = _with_positions(counts, keys, value)
     else:
@@ -49,7 +58,7 @@ def _with_positions(counts: DataFrame, keys: Sequence[str], value: str) -> DataF
 def _with_positions_by_band(
     counts: DataFrame, keys: Sequence[str], value: str, band_width: float
 ) -> DataFrame:
-    counts = counts.withColumn("_band", F.rint(F.col(value) / band_width))
+    counts = materialize(counts.withColumn("_band", F.rint(F.col(value) / band_width)), "counts")
     band = [*keys, "_band"]
     totals = counts.groupBy(*band).agg(F.sum(FREQUENCY).alias(FREQUENCY))
     offsets = _with_positions(totals, keys, "_band").select(

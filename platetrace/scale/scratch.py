@@ -28,8 +28,10 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_parts(rows: DataFrame, part: Column, purpose: str) -> Iterator[tuple[int, DataFrame]]:
-    """Like :func:`materialize`, with one table for each whole number ``part``, in ascending order."""
+def materialize_parts(
+    rows: DataFrame, part: Column, purpose: str
+) -> Iterator[tuple[int, DataFrame]]:
+    """Like :func:`materialize`, with a table for each whole number ``part``, least first."""
     spark = rows.sparkSession
     folder = Folder(spark, new_folder(spark, purpose))
     numbered = rows.withColumn("part", part).hint("rebalance", "part")

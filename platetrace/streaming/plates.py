@@ -77,12 +77,15 @@ class SuspectAlertStream(StreamJob):
     def _apply(self, rows: DataFrame, batch: str) -> None:
         with cached(rows):
             before = self._plates.lookup(rows.select("plate").distinct(), before=batch)
-            counted = count_warnings_so_far(rows, before, self.detector.locations, self.detector.rule)
-            with cached(counted):
-                alerts = counted.where(F.col("warnings_so_far") > 0)
-                self._alerts.append(alerts.join(self.detector.names, "device_id", "left"), batch)
-                last = F.max(F.struct(*ARRIVAL_ORDER, "warnings_so_far")).alias("last")
-                self._plates.upsert(counted.groupBy("plate").agg(last).select("plate", "last.*"), batch)
+            locations, rule = self.detector.locations, self.detector.rule
+            with cached(count_warnings_so_far(rows, before, locations, rule)) as counted:
+                self._write(counted, batch)
+
+    def _write(self, counted: DataFrame, batch: str) -> None:
+        alerts = counted.where(F.col("warnings_so_far") > 0)
+        self._alerts.append(alerts.join(self.detector.names, "device_id", "left"), batch)
+        last = F.max(F.struct(*ARRIVAL_ORDER, "warnings_so_far")).alias("last")
+        self._plates.upsert(counted.groupBy("plate").agg(last).select("plate", "last.*"), batch)
 
 
 def _arrivals(passages: DataFrame) -> DataFrame:

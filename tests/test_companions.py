@@ -50,7 +50,9 @@ def test_suspect_companions_do_not_depend_on_what_counts_as_a_crowd(spark, odd_d
     data = Dataset(spark, odd_dir)
     suspects = impossible_hops(data.passages, data.locations)
 
-    found = companions.suspect_companions(companions.bucket_entries(data.passages), suspects, crowd=2)
+    found = companions.suspect_companions(
+        companions.bucket_entries(data.passages), suspects, crowd=2
+    )
 
     assert_matches_sql(found, sql.statement("suspect_companions"), odd_dir)
 
@@ -82,7 +84,9 @@ def test_a_convoy_forms_gains_a_member_splits_and_ends(spark):
         if device != " "
     ]
     overtaken = [read("slow", "A", 7), read("slow", "B", 900)]
-    one_link_only = [read(p, device, 5000 + 200 * n) for p in "xyz" for n, device in enumerate("AB")]
+    one_link_only = [
+        read(p, device, 5000 + 200 * n) for p in "xyz" for n, device in enumerate("AB")
+    ]
     passages = town.log(spark, together * 2 + overtaken + one_link_only)
 
     found = convoys.moving_convoys(tracks.legs(passages))

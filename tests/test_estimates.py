@@ -30,7 +30,8 @@ def test_distinct_plates_at_every_grain(spark, data_dir):
     rows = tuples(found.drop("grain"))
     assert [row[:3] for row in rows] == [row[:3] for row in exact]
     assert all(abs(row[3] - true[3]) <= max(0.05 * true[3], 1) for row, true in zip(rows, exact))
-    assert tuples(found.select("grain", F.isnull("device_id"), F.isnull("pass_date")).distinct()) == [
+    grains = found.select("grain", F.isnull("device_id"), F.isnull("pass_date")).distinct()
+    assert tuples(grains) == [
         ("all", True, True),
         ("day", True, False),
         ("device", False, True),
@@ -56,7 +57,9 @@ def test_speed_percentiles_stand_near_their_position(spark, data_dir):
 
 
 def test_frequent_plates_are_all_reported(spark, data_dir):
-    exact = dict(ask("SELECT plate, count(*) FROM passages WHERE plate NOT NULL GROUP BY 1", data_dir))
+    exact = dict(
+        ask("SELECT plate, count(*) FROM passages WHERE plate NOT NULL GROUP BY 1", data_dir)
+    )
     total = sum(exact.values())
 
     found = tuples(estimates.approx_frequent_plates(spark, data_dir))
@@ -104,7 +107,7 @@ def test_similar_plates_are_exact_and_nearly_complete(spark, medium_dir):
         """
         WITH footprints AS (
             SELECT *, count(*) OVER (PARTITION BY plate) AS size
-            FROM (SELECT DISTINCT plate, device_id, date_trunc('hour', pass_time) AS h FROM sightings)
+            FROM (SELECT DISTINCT plate, device_id, date_trunc('hour', pass_time) AS h FROM points)
             QUALIFY size >= 10
         )
         SELECT a.plate AS plate_a, b.plate AS plate_b, count(*) AS shared,
@@ -125,7 +128,9 @@ def test_similar_plates_are_exact_and_nearly_complete(spark, medium_dir):
 
 def test_equal_footprints_are_found_unless_they_are_too_small(spark):
     hours = {"": 10, "twin": 10, "small": 9, "small twin": 9, "null": 10}
-    passages = [town.read(plate, "A", 3600 * hour) for plate in hours for hour in range(hours[plate])]
+    passages = [
+        town.read(plate, "A", 3600 * hour) for plate in hours for hour in range(hours[plate])
+    ]
 
     found = similarity.similar_plates(town.log(spark, passages * 2), bands=1)
 

@@ -29,11 +29,15 @@ def minute_dir(tmp_path_factory):
 def test_flow_counts_plates_and_averages_speeds_separately(spark, minute_dir):
     minutes = flow.traffic_flow_per_minute(Dataset(spark, minute_dir).passages)
 
-    assert tuples(minutes) == [("B", at(0), 30.0, 4), ("B", at(60), -5.0, 1), ("B", at(120), None, 1)]
+    assert tuples(minutes) == [
+        ("B", at(0), 30.0, 4), ("B", at(60), -5.0, 1), ("B", at(120), None, 1)
+    ]
 
 
 def test_the_index_holds_real_plates_at_any_speed(spark, minute_dir):
-    index = companions.companion_index(companions.bucket_entries(Dataset(spark, minute_dir).passages))
+    index = companions.companion_index(
+        companions.bucket_entries(Dataset(spark, minute_dir).passages)
+    )
 
     assert tuples(index)[0] == ("B", "1", at(0), ["P1", "P2", "P3", "P4"], 4)
 

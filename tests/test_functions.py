@@ -44,7 +44,9 @@ def test_numbers_are_finite_ascii_decimals(spark):
 
 
 def test_only_exact_placeholders_are_no_plate(spark):
-    expected = {None: False, "00000000": False, "null": False, "NULL": True, "": True, "null ": True}
+    expected = {
+        None: False, "00000000": False, "null": False, "NULL": True, "": True, "null ": True
+    }
 
     assert evaluate(spark, has_plate, expected) == expected
 
@@ -88,7 +90,7 @@ def test_split_intervals_tile_the_whole_and_sort_by_label(begin, length, parts):
 
     pieces = whole.split(parts)
 
-    assert [piece.begin for piece in pieces] + [whole.end] == [whole.begin] + [p.end for p in pieces]
+    assert [p.begin for p in pieces] + [whole.end] == [whole.begin] + [p.end for p in pieces]
     assert len(pieces) == min(parts, length)
     assert [Interval.from_label(label) for label in sorted(p.label for p in pieces)] == pieces
 

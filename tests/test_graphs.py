@@ -102,9 +102,13 @@ def test_shortest_paths_prefer_fewer_edges_among_equal_costs(spark, task_edges):
         for a, b in ((a, b) for a in nodes for b in nodes if a != b):
             best[a, b] = min(best[a, b], tuple(np.add(best[a, via], best[via, b])))
 
-    paths = shortest_paths(table(spark, [(*pair, c) for pair, c in costs.items()], "cost"), task_edges)
+    paths = shortest_paths(
+        table(spark, [(*pair, c) for pair, c in costs.items()], "cost"), task_edges
+    )
 
-    assert tuples(paths) == sorted((*pair, *path) for pair, path in best.items() if path[0] < np.inf)
+    assert tuples(paths) == sorted(
+        (*pair, *path) for pair, path in best.items() if path[0] < np.inf
+    )
 
 
 @either_way
@@ -125,7 +129,8 @@ def test_device_importance_solves_the_pagerank_equations(spark, data_dir):
     found = tuples(movement.device_importance(spark, data_dir))
 
     assert [row[:3] for row in found] == list(zip(nodes, weights.sum(axis=0), weights.sum(axis=1)))
-    assert {row[0]: row[3] for row in found} == pytest.approx(solved_pagerank(edges, 0.85), rel=1e-9)
+    scores = {row[0]: row[3] for row in found}
+    assert scores == pytest.approx(solved_pagerank(edges, 0.85), rel=1e-9)
 
 
 def test_traffic_zones_are_connected_and_as_good_as_greedy_merging(spark, data_dir):

@@ -79,7 +79,9 @@ def test_an_interval_without_passages_leaves_only_the_state(stores, data, detect
 
     assert report == Report(device_pairs=16)
     assert tuples(stores.last_seen.read()) == tuples(data.last_seen)
-    assert all(table.read().isEmpty() for table in (stores.flow, stores.warnings, stores.companions))
+    assert all(
+        table.read().isEmpty() for table in (stores.flow, stores.warnings, stores.companions)
+    )
 
 
 @pytest.mark.parametrize("step", ["write_warnings", "write_last_seen"])

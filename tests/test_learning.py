@@ -20,7 +20,9 @@ def test_the_forecast_beats_last_week(spark, small_dir):
         small_dir,
     )
     true = {(device, hour): count for device, hour, count in counts}
-    devices = ask("SELECT DISTINCT device_id FROM counted WHERE ingest_time < '2024-03-04'", small_dir)
+    devices = ask(
+        "SELECT DISTINCT device_id FROM counted WHERE ingest_time < '2024-03-04'", small_dir
+    )
 
     found = tuples(models.forecast_hourly_flow(spark, small_dir))
 
@@ -40,7 +42,9 @@ def test_travel_times_beat_the_median_of_each_link(spark, small_dir):
             coalesce(typical, (SELECT median(duration_s) FROM training))
         FROM legs
         LEFT JOIN (
-            SELECT prev_device_id, device_id, median(duration_s) AS typical FROM training GROUP BY ALL
+            SELECT prev_device_id, device_id, median(duration_s) AS typical
+            FROM training
+            GROUP BY ALL
         ) USING (prev_device_id, device_id)
         WHERE prev_time >= '2024-03-04'
         """,
@@ -60,7 +64,8 @@ def test_cloned_plates_score_higher_on_unseen_verdicts(spark, medium_dir):
     assert [row[:1] for row in found] == ask("SELECT DISTINCT plate FROM sightings", medium_dir)
     assert all(0 <= row[3] <= 1 for row in found)
     cloned, genuine = (
-        np.array([row[3] for row in found if row[1:3] == ("test", label)]) for label in (True, False)
+        np.array([row[3] for row in found if row[1:3] == ("test", label)])
+        for label in (True, False)
     )
     area_under_curve = (np.sign(cloned[:, None] - genuine[None, :]).mean() + 1) / 2
     assert area_under_curve >= 0.88

@@ -31,7 +31,9 @@ def events(spark):
     seconds = [*(chance.randrange(-50, 150) for _ in range(500)), *range(200, 900, 17), None, None]
     rows = [(chance.choice("aabc"), second, chance.choice("xy")) for second in seconds]
     frame = spark.createDataFrame(rows, "key string, second bigint, place string")
-    return materialize(frame.select("key", F.timestamp_seconds("second").alias("time"), "place"), "t")
+    return materialize(
+        frame.select("key", F.timestamp_seconds("second").alias("time"), "place"), "t"
+    )
 
 
 @pytest.fixture(params=["", "a", "abc"], ids=["no hot key", "one hot key", "all keys hot"])
@@ -67,7 +69,9 @@ def test_running_totals_equal_those_of_a_plain_window(events, timeline):
     amount = F.ascii("place")
     expected = events.withColumn("total", F.sum(amount).over(whole_key()))
 
-    assert_same_rows(timeline.with_running_total(events, "total", amount)[expected.columns], expected)
+    assert_same_rows(
+        timeline.with_running_total(events, "total", amount)[expected.columns], expected
+    )
 
 
 def test_only_the_hot_key_is_found(skewed):
@@ -89,7 +93,9 @@ def test_no_sorted_group_grows_with_a_hot_key(skewed):
 @pytest.mark.parametrize("band_width", [None, 7])
 def test_percentiles_are_exact(spark, band_width):
     chance = random.Random(5)
-    groups = {size: sorted(chance.randrange(-40, 40) for _ in range(size)) for size in (1, 2, 20, 301)}
+    groups = {
+        size: sorted(chance.randrange(-40, 40) for _ in range(size)) for size in (1, 2, 20, 301)
+    }
     rows = spark.createDataFrame([(k, v) for k in groups for v in groups[k]], "key int, value int")
     percents = {"low": 1, "median": 50, "high": 85, "top": 100}
 

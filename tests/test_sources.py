@@ -29,11 +29,15 @@ PASSAGES = [
 def database(spark):
     """The passages in an embedded database that only this process sees."""
     java = spark._jvm.java
-    java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    java.lang.System.setProperty(
+        "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
+    )
     url = f"jdbc:derby:memory:log{uuid.uuid4().hex}"
     texts = ", ".join(f"{column} VARCHAR(2000)" for column in COLUMNS[:-1])
     with closing(java.sql.DriverManager.getConnection(f"{url};create=true")) as connection:
-        connection.createStatement().execute(f"CREATE TABLE camera_log ({texts}, inserted TIMESTAMP)")
+        connection.createStatement().execute(
+            f"CREATE TABLE camera_log ({texts}, inserted TIMESTAMP)"
+        )
         insert = connection.prepareStatement("INSERT INTO camera_log VALUES (?, ?, ?, ?, ?, ?, ?)")
         for *values, inserted in PASSAGES:
             for position, value in enumerate([*values, str(inserted)], start=1):
@@ -51,14 +55,11 @@ def test_device_files_have_no_header_or_quoting(spark, tmp_path):
     locations = ["id\tlon\tlat", "007\t1\t2\textra", "B\t1\t2", "", "B\t3\t4", "B\t5", "C 1 2"]
     names = ['007\t"Post 1', "B\t 东门|辅路 ", "B\t", "\tnobody"]
 
-    assert tuples(read_device_locations(spark, write_lines(tmp_path / "xy", locations, "\r\n"))) == [
-        ("007", 1.0, 2.0),
-        ("B", 3.0, 4.0),
-    ]
-    assert tuples(read_device_names(spark, write_lines(tmp_path / "names", names))) == [
-        ("007", '"Post 1'),
-        ("B", " 东门|辅路 "),
-    ]
+    located = read_device_locations(spark, write_lines(tmp_path / "xy", locations, "\r\n"))
+    named = read_device_names(spark, write_lines(tmp_path / "names", names))
+
+    assert tuples(located) == [("007", 1.0, 2.0), ("B", 3.0, 4.0)]
+    assert tuples(named) == [("007", '"Post 1'), ("B", " 东门|辅路 ")]
 
 
 def test_the_last_line_wins_however_the_file_is_split(spark, tmp_path):
@@ -67,7 +68,9 @@ def test_the_last_line_wins_however_the_file_is_split(spark, tmp_path):
     session.conf.set("spark.sql.files.maxPartitionBytes", "1500")
 
     assert read_lines(session, path).select("line_no.file_block_start").distinct().count() > 10
-    assert tuples(read_device_names(session, path)) == [("D0", "2997"), ("D1", "2998"), ("D2", "2999")]
+    assert tuples(read_device_names(session, path)) == [
+        ("D0", "2997"), ("D1", "2998"), ("D2", "2999")
+    ]
 
 
 def test_adjacent_intervals_land_every_row_once_and_unchanged(spark, database, tmp_path):
@@ -108,7 +111,8 @@ def test_live_operation_from_the_command_line(spark, database, tmp_path):
     cli.main(["stream", "cloned-plates", *landing, *devices, "--stores", str(tmp_path / "stream")])
 
     runs, stream = (Stores(spark, str(tmp_path / name)) for name in ("runs", "stream"))
-    assert tuples(runs.ledger.read().select("interval_end", "passages")) == [(at(60), 3), (at(120), 1)]
+    ledger = runs.ledger.read().select("interval_end", "passages")
+    assert tuples(ledger) == [(at(60), 3), (at(120), 1)]
     for stores in (runs, stream):
         assert tuples(stores.warnings.read().select("plate", "gap_s")) == [("岚 A'1 ", 80)]
 

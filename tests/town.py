@@ -158,7 +158,9 @@ def _crowds(chance: random.Random, plates: list[str]) -> list[tuple]:
 def _hot_plate(chance: random.Random, devices: list[str]) -> list[tuple]:
     seconds = [chance.randrange(_SPAN_S) for _ in range(1200)]
     wandering = [read("HOT", chance.choice(devices), s, s + chance.randrange(400)) for s in seconds]
-    resent = [read("HOT", "D1", 5000, 5000 + chance.choice([0, 0, 3600, 7201])) for _ in range(2500)]
+    resent = [
+        read("HOT", "D1", 5000, 5000 + chance.choice([0, 0, 3600, 7201])) for _ in range(2500)
+    ]
     return wandering + resent
 
 
