@@ -1,5 +1,7 @@
 """The few file system calls that the tables need, on whatever storage Spark can reach."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -8,7 +10,9 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._hadoop = spark._jvm.org.apache.hadoop
+        self._hadoop_path = self._hadoop.fs.Path
         self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> str:
@@ -21,14 +25,15 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._hadoop_path(self / name))
 
-    def partition_values(self, column: str, below: str = ".") -> list[str]:
-        """The values of the ``column=value`` subfolders, in ascending order."""
-        if not self.has(below):
-            return []
-        entries = self._files.listStatus(self._hadoop_path(self / below))
-        names = (entry.getPath().getName() for entry in entries)
-        prefix = f"{column}="
-        return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
+    def partition_values(self, *columns: str) -> list[str]:
+        """What follows ``<first column>=`` in each ``a=<value>/b=<value>`` subfolder, in order."""
+        pattern = "/".join(f"{column}=*" for column in columns)
+        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
+        found = self._files.globStatus(self._hadoop_path(f"{literal}/{pattern}"))
+        # The paths are joined in the JVM, since fetching them one by one is slow for long lists.
+        paths = self._hadoop.fs.FileUtil.stat2Paths(found)
+        lines = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\n").splitlines()
+        return sorted(line.rpartition(f"/{columns[0]}=")[2] for line in lines)
 
     def rename(self, old: str, new: str) -> None:
         """Give a subfolder a name that is not yet taken."""

@@ -17,7 +17,8 @@ MEASURE_COLUMNS = ("distance_km", "gap_s", "speed_mps")
 
 def arrival_timeline(passages: DataFrame) -> Timeline:
     """Each plate's sightings in the order the database received them."""
-    return Timeline.of(filter_valid_plates(passages), ["plate"], ARRIVAL_ORDER)
+    with_plates = filter_valid_plates(passages)
+    return Timeline.of(with_plates, ["plate"], ARRIVAL_ORDER).cutting_bursts(with_plates)
 
 
 def previous_sighting(passages: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from platetrace.scale.scratch import materialize
 _HLL_LOG_SIZE = 14
 # 2**13 hashes: about 64 KB per device, and exact up to that many plates.
 _THETA_LOG_SIZE = 13
+_SKETCHES_PER_TILE_SIDE = 64
 # Percentiles are within 1/1000 of a group's size of their true position.
 _PERCENTILE_ACCURACY = 1000
 # A frequency summary errs by at most 3.5 rows in as many as it has counters.
@@ -93,10 +94,12 @@ def device_overlap(passages: DataFrame) -> DataFrame:
         .agg(F.theta_sketch_agg(_plate_hash(), _THETA_LOG_SIZE).alias("sketch")),
         "device-sketches",
     )
+    parts = F.lit(sketches.count() // _SKETCHES_PER_TILE_SIDE + 1)
     pairs = tiled_join(
         sketches.toDF("device_a", "sketch_a"),
         sketches.toDF("device_b", "sketch_b"),
         ids=("device_a", "device_b"),
+        shape=(parts, parts),
     )
     shared = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
     return pairs.where(F.col("device_a") < F.col("device_b")).select(

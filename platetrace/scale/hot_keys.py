@@ -16,7 +16,7 @@ _FEWEST_PARTS = 16
 _MOST_PARTS = 20_000
 
 
-def hot_key_predicate(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def hot_key_predicate(rows: DataFrame, keys: Sequence[Column | str]) -> Column | None:
     """A predicate for keys that would fill over half a shuffle partition, or None without any.
 
     This scans only the key columns and shuffles one row in a hundred. The answer merely chooses
@@ -25,8 +25,7 @@ def hot_key_predicate(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     parts = min(max(2 * shuffle_partitions(rows.sparkSession), _FEWEST_PARTS), _MOST_PARTS)
     key_hash = F.xxhash64(*keys)
     hits = (
-        rows.select(*keys)
-        .sample(_PROBE_FRACTION, _PROBE_SEED)
+        rows.sample(_PROBE_FRACTION, _PROBE_SEED)
         .groupBy(key_hash.alias("key_hash"))
         .agg(F.count("*").alias("hits"))
     )

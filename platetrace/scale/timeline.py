@@ -7,7 +7,7 @@ the plain window: one shuffle and one sort.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import and_
 
@@ -19,7 +19,6 @@ from platetrace.scale.hot_keys import hot_key_predicate
 
 _SLICE = "_slice"
 _BORROWED = "_borrowed"
-_SLICE_OF_NULL_TIME = -(2**62)
 
 
 def previous_name(column: str, steps: int = 1) -> str:
@@ -37,12 +36,15 @@ class Timeline:
         keys: the columns that say whose row it is.
         order: the sort columns. The first is a timestamp, where null comes before every time.
         hot: a predicate for the keys to slice, or None to slice none.
+        bursts: a predicate for slices that are still too large, as after a bulk load. They are
+            cut again by the second sort column, which must then be a timestamp too.
         slice_s: the length of a slice.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
     hot: Column | None = None
+    bursts: Column | None = None
     slice_s: int = 300
 
     @classmethod
@@ -50,6 +52,12 @@ class Timeline:
         """A timeline that slices the keys that are hot in ``rows``."""
         return cls(keys, order, hot_key_predicate(rows, keys))
 
+    def cutting_bursts(self, rows: DataFrame) -> "Timeline":
+        """The same timeline, also cutting the slices that are hot in ``rows`` by themselves."""
+        if self.hot is None:
+            return self
+        return replace(self, bursts=hot_key_predicate(rows, [*self.keys, self._slot(0)]))
+
     @property
     def is_sliced(self) -> Column:
         """On the output of the methods below, whether the row belongs to a hot key."""
@@ -77,7 +85,7 @@ class Timeline:
         return self._own(self._arranged(rows, merge, 1).withColumns(self._lags([1])))
 
     def with_running_total(self, rows: DataFrame, name: str, amount: Column) -> DataFrame:
-        """Add the sum of ``amount`` over the key's rows up to this one, ties included."""
+        """Add the sum of ``amount`` up to each row, ties included. Keys must not be null."""
         so_far = F.sum(amount).over(self.window)
         if self.hot is None:
             return rows.withColumn(name, so_far)
@@ -113,8 +121,15 @@ class Timeline:
         window = self.window
         return {previous_name(c, n): F.lag(c, n).over(window) for n in steps for c in self.order}
 
+    def _slot(self, position: int) -> Column:
+        return slot_number(self.order[position], self.slice_s).alias("slot")
+
     def _slice(self) -> Column:
-        return F.coalesce(slot_number(self.order[0], self.slice_s), F.lit(_SLICE_OF_NULL_TIME))
+        """A label that is never null and sorts like the rows it covers."""
+        if self.bursts is None:
+            return F.struct(self._slot(0))
+        finer = F.when(self.bursts, F.struct(self.order[0], self._slot(1)))
+        return F.struct(self._slot(0), finer.alias("finer"))
 
     def _arranged(self, rows: DataFrame, merge: Sequence[Column], depth: int) -> DataFrame:
         """Slice the hot keys, and lend each slice the ``depth`` rows that precede it."""

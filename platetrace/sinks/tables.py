@@ -54,9 +54,10 @@ class BatchTable:
     def has(self, batch: str) -> bool:
         return self.folder.has(f"{_BATCH}={batch}")
 
-    def days(self, batch: str) -> list[str]:
-        """The days that a batch has rows for, in a table with a ``day`` column."""
-        return self.folder.partition_values(_DAY, below=f"{_BATCH}={batch}")
+    def dated_parts(self) -> list[tuple[str, str]]:
+        """Each batch with each day it has rows for, oldest first, if there is a ``day`` column."""
+        parts = self.folder.partition_values(_BATCH, _DAY)
+        return sorted(tuple(part.split(f"/{_DAY}=")) for part in parts)
 
     def append(self, rows: DataFrame, batch: str) -> None:
         """Publish the rows as a batch, unless the table already has one of that name."""
@@ -204,7 +205,7 @@ class KeyedTable:
         """The parts that make up the last snapshot: for each day, the last one that rewrote it."""
         if not self._dated_by:
             return snapshots[-1:]
-        newest = {day: name for name in snapshots for day in self._snapshots.days(name)}
+        newest = {day: name for name, day in self._snapshots.dated_parts() if name <= snapshots[-1]}
         return [f"{name}/{_DAY}={day}" for day, name in newest.items()]
 
     def _compact_if_due(self) -> None:
@@ -213,7 +214,7 @@ class KeyedTable:
             return
         days = None
         if self._dated_by:
-            days = {day for batch in batches for day in self._changes.days(batch)}
+            days = {day for batch, day in self._changes.dated_parts() if batch >= batches[0]}
         self._snapshots.append(self._latest(None, days), batches[-1])
 
 

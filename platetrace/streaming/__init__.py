@@ -1,7 +1,7 @@
 """Structured Streaming jobs over a stream of raw passages.
 
-A result that only recent rows can change keeps its state in Spark's state store, behind a
-watermark. One that any late row can change keeps it in the result table itself and merges each
-batch with the batch operators, so no state store grows without end and hot plates are split as
-they are in batch jobs.
+Sliding flow and last sightings are streaming aggregations in Spark's state store, with one entry
+per open period or per plate. The other results can be changed by a row of any age, or need a
+plate's rows in order. They keep their state in tables and merge each batch with the batch
+operators, so no row is too late and hot plates are split just as in batch jobs.
 """

@@ -24,6 +24,11 @@ def whole_key():
     return Window.partitionBy("key").orderBy(*ORDER)
 
 
+def largest_sorted_group(paired, timeline):
+    positions = paired.select(F.row_number().over(timeline.window).alias("position"))
+    return positions.agg(F.max("position")).first()[0]
+
+
 @pytest.fixture(scope="module")
 def events(spark):
     """Copies, ties, a null time, and slices with fewer rows than are looked back on."""
@@ -86,8 +91,20 @@ def test_no_sorted_group_grows_with_a_hot_key(skewed):
 
     paired = timeline.distinct_with_previous(skewed)
 
-    positions = paired.select(F.row_number().over(timeline.window).alias("position"))
-    assert positions.agg(F.max("position")).first()[0] <= timeline.slice_s
+    assert largest_sorted_group(paired, timeline) <= timeline.slice_s
+
+
+def test_a_bulk_load_of_a_hot_key_is_cut_by_its_second_clock(skewed):
+    loaded = F.timestamp_seconds(F.when(F.unix_seconds("time") % 100 == 3, 400).otherwise(7))
+    rows, order = skewed.select("key", loaded.alias("loaded"), "time"), ["loaded", "time"]
+    timeline = Timeline.of(rows, ["key"], order).cutting_bursts(rows)
+
+    paired = timeline.distinct_with_previous(rows)
+
+    plain = Window.partitionBy("key").orderBy(*order)
+    expected = rows.distinct().withColumn("prev_time", F.lag("time").over(plain))
+    assert_same_rows(paired[expected.columns], expected)
+    assert largest_sorted_group(paired, timeline) <= timeline.slice_s
 
 
 @pytest.mark.parametrize("band_width", [None, 7])
