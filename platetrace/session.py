@@ -12,6 +12,8 @@ REQUIRED_SETTINGS = {
     # Joins on a plate or device rely on Spark to split the partition of a hot key.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Otherwise a small cached batch is written as one file per shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 # Interval jobs repeat the same few hundred small stages. Keeping their compiled code, and not

@@ -90,6 +90,18 @@ def test_only_the_interval_leaves_the_database(spark, database):
     assert tuples(fetched.select("ingest_time")) == [(at(59),), (at(60),)]
 
 
+def test_insert_times_do_not_depend_on_the_zone_of_the_jvm(spark, database):
+    zones = spark._jvm.java.util.TimeZone
+    original = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("Asia/Shanghai"))
+    try:
+        fetched = tuples(read_passages_jdbc(spark, database, Interval.of(at(60), at(61))))
+    finally:
+        zones.setDefault(original)
+
+    assert fetched == [PASSAGES[3]]
+
+
 def test_a_failed_read_lands_nothing(spark, database, tmp_path):
     landing = Landing(spark, str(tmp_path))
 
