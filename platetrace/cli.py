@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,17 +67,19 @@ def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _interval(spark: SparkSession, args: argparse.Namespace) -> None:
-    interval = Interval.of(args.begin, args.end)
-    passages = Landing(spark, args.landing).read(after=interval.begin)
+    interval, landing = Interval.of(args.begin, args.end), Landing(spark, args.landing)
+    if interval.end > (landing.complete_until() or interval.begin):
+        raise SystemExit(f"not all passages up to {interval.end} have been extracted yet")
+    passages = landing.read(after=_processed_until(spark, args))
     print(process_interval(_stores(spark, args), passages, interval, _detector(spark, args)))
 
 
 def _catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
-    landing, stores = Landing(spark, args.landing), _stores(spark, args)
-    if landed := landing.intervals():
-        done = last_finished(stores)
-        passages = landing.read(after=done.end if done else None)
-        catch_up(stores, passages, _detector(spark, args), args.seconds * SECOND, landed[-1].end)
+    landing = Landing(spark, args.landing)
+    if until := landing.complete_until():
+        passages = landing.read(after=_processed_until(spark, args))
+        length = args.seconds * SECOND
+        catch_up(_stores(spark, args), passages, _detector(spark, args), length, until)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -104,6 +107,11 @@ def _stores(spark: SparkSession, args: argparse.Namespace) -> Stores:
     return stores
 
 
+def _processed_until(spark: SparkSession, args: argparse.Namespace) -> datetime | None:
+    done = last_finished(Stores(spark, args.stores))
+    return done.end if done else None
+
+
 def _detector(spark: SparkSession, args: argparse.Namespace) -> Detector:
     if not (args.locations and args.names):
         raise SystemExit("detection needs --locations and --names")

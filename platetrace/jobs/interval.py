@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from platetrace.intervals import MINUTE, Interval, Moment, to_utc
+from platetrace.intervals import MINUTE, Interval, Moment
 from platetrace.jobs import updates
 from platetrace.jobs.updates import Detector
 from platetrace.operators.companions import BUCKET
@@ -42,14 +42,15 @@ def process_interval(
     half-written one completes it.
 
     Raises:
-        ValueError: if the interval overlaps or precedes processed ones, or another is unfinished.
+        ValueError: if the interval is not the next in line, so that rows would be counted
+            twice, out of order or never.
     """
     if interval.is_empty:
         return Report()
     if stores.ledger.has(interval.label):
         saved = stores.ledger.read(interval.label).drop("interval_begin", "interval_end")
         return Report(**saved.first().asDict())
-    _check_is_next(stores, interval)
+    _check_is_next(stores, passages, interval)
     rows = materialize(_needed(filter_ingest_interval(passages, interval)), "interval")
     return _update_stores(stores, rows, interval, detector)
 
@@ -74,9 +75,7 @@ def catch_up(
 
     done = last_finished(stores)
     backlog = passages.where(F.col("ingest_time") >= F.lit(done.end)) if done else passages
-    for interval, rows in split_by_interval(_needed(backlog), length):
-        if until is not None and interval.end > to_utc(until):
-            break
+    for interval, rows in split_by_interval(_needed(backlog), length, until):
         if done and interval.begin < done.end:
             interval = Interval(done.end, interval.end)
         reports[interval] = _update_stores(stores, rows, interval, detector)
@@ -144,9 +143,11 @@ def _unfinished(stores: Stores) -> Interval | None:
     return Interval.from_label(newest)
 
 
-def _check_is_next(stores: Stores, interval: Interval) -> None:
+def _check_is_next(stores: Stores, passages: DataFrame, interval: Interval) -> None:
     unfinished, done = _unfinished(stores), last_finished(stores)
     if unfinished not in (None, interval):
         raise ValueError(f"finish the interval {unfinished.label} before {interval.label}")
     if done and interval.begin < done.end:
         raise ValueError(f"{interval.label} begins before the end of the finished {done.label}")
+    if done and not filter_ingest_interval(passages, Interval(done.end, interval.begin)).isEmpty():
+        raise ValueError(f"{interval.label} would skip passages inserted after {done.label}")

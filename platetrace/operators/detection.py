@@ -91,10 +91,7 @@ def detect_in_event_order(
 
 
 def detect_by_travel_time(
-    passages: DataFrame,
-    travel_times: DataFrame,
-    speedup: int = 3,
-    rule: DetectionRule = DEFAULT_RULE,
+    steps: DataFrame, travel_times: DataFrame, speedup: int = 3, rule: DetectionRule = DEFAULT_RULE
 ) -> DataFrame:
     """Track steps more than ``speedup`` times quicker than the usual drive between their devices.
 
@@ -106,11 +103,10 @@ def detect_by_travel_time(
         F.col("to_device").alias("device_id"),
         "fastest_s",
     )
-    steps = only_paired(track_steps(passages)).withColumn(
-        "gap_s", seconds_between("prev_time", "pass_time") + rule.pad_s
-    )
     return (
-        steps.join(fastest, ["prev_device_id", "device_id"])
+        only_paired(steps)
+        .withColumn("gap_s", seconds_between("prev_time", "pass_time") + rule.pad_s)
+        .join(fastest, ["prev_device_id", "device_id"])
         .where(F.col("gap_s") * speedup < F.col("fastest_s"))
         .select(*PAIR_COLUMNS, "gap_s", "fastest_s")
     )

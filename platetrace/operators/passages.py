@@ -6,9 +6,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platetrace.functions.clock import slot_number
+from platetrace.functions.clock import slot_number, slot_start
 from platetrace.functions.parsing import has_plate, parse_number, parse_time
-from platetrace.intervals import SECOND, Interval
+from platetrace.intervals import SECOND, Interval, Moment, to_utc
 from platetrace.scale.scratch import materialize_parts
 from platetrace.settings import UNMEASURED_SPEED
 
@@ -68,15 +68,21 @@ def speed_readings(passages: DataFrame) -> DataFrame:
 
 
 def split_by_interval(
-    passages: DataFrame, length: timedelta
+    passages: DataFrame, length: timedelta, until: Moment | None = None
 ) -> Iterator[tuple[Interval, DataFrame]]:
     """Each clock-aligned interval in which passages arrived, oldest first, with its passages.
 
     The log is sorted into one folder per interval in a single pass, so working through a backlog
     reads it twice in all, however many intervals it spans.
+
+    Args:
+        until: the time up to which the log is complete; intervals that end later are left out.
+            Omit it only for a log that no longer grows.
     """
     if length < SECOND or length % SECOND:
         raise ValueError("the interval length must be a positive number of whole seconds")
     seconds = length // SECOND
+    if until is not None:
+        passages = passages.where(F.col("ingest_time") < slot_start(F.lit(to_utc(until)), seconds))
     for slot, rows in materialize_parts(passages, slot_number("ingest_time", seconds), "backlog"):
         yield Interval.from_seconds(slot * seconds, (slot + 1) * seconds), rows

@@ -43,15 +43,16 @@ def ends_legs(count: int) -> Column:
 
 def legs(passages: DataFrame) -> DataFrame:
     """``plate, from_time, from_device, to_time, to_device, duration_s`` of every leg."""
-    return (
-        track_steps(passages)
-        .where(ends_legs(1))
-        .select(
-            "plate",
-            F.col("prev_pass_time").alias("from_time"),
-            F.col("prev_device_id").alias("from_device"),
-            F.col("pass_time").alias("to_time"),
-            F.col("device_id").alias("to_device"),
-            seconds_between("prev_pass_time", "pass_time").alias("duration_s"),
-        )
+    return legs_among(track_steps(passages))
+
+
+def legs_among(steps: DataFrame) -> DataFrame:
+    """:func:`legs` from track steps that are already worked out."""
+    return steps.where(ends_legs(1)).select(
+        "plate",
+        F.col("prev_pass_time").alias("from_time"),
+        F.col("prev_device_id").alias("from_device"),
+        F.col("pass_time").alias("to_time"),
+        F.col("device_id").alias("to_device"),
+        seconds_between("prev_pass_time", "pass_time").alias("duration_s"),
     )

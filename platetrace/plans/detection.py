@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platetrace.functions.clock import DAY_S
-from platetrace.intervals import SECOND
+from platetrace.intervals import SECOND, Moment
 from platetrace.jobs.repair import repair_warnings
 from platetrace.jobs.updates import Detector, detect_batch, seed_last_seen, write_warnings
 from platetrace.operators import conflicts, detection, devices, hops, network, tracks, tuning
@@ -29,7 +29,11 @@ def detect_cloned_plates(
 
 
 def detect_cloned_plates_incremental(
-    spark: SparkSession, data_dir: str, interval_s: int = DAY_S, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    interval_s: int = DAY_S,
+    until: Moment | None = None,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Detect run by run, each plate starting from the sighting that earlier runs stored."""
     data = Dataset(spark, data_dir)
@@ -37,7 +41,7 @@ def detect_cloned_plates_incremental(
     seed_last_seen(stores, data.last_seen)
     detector = Detector(data.locations, data.names).loaded()
     backlog = sightings(data.passages).select("plate", *ARRIVAL_ORDER)
-    for interval, rows in split_by_interval(backlog, interval_s * SECOND):
+    for interval, rows in split_by_interval(backlog, interval_s * SECOND, until):
         detect_batch(stores, rows, interval.label, detector)
     return stores.warnings.read().drop("detected_at")
 
@@ -50,9 +54,9 @@ def detect_cloned_plates_event_order(spark: SparkSession, data_dir: str) -> Data
 
 def detect_cloned_plates_by_travel_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect against the driving times observed on the roads, without any coordinates."""
-    passages = Dataset(spark, data_dir).passages
-    travel_times = materialize(network.fastest_travel_times(tracks.legs(passages)), "travel-times")
-    return detection.detect_by_travel_time(passages, travel_times)
+    steps = materialize(tracks.track_steps(Dataset(spark, data_dir).passages), "steps")
+    travel_times = network.fastest_travel_times(tracks.legs_among(steps))
+    return detection.detect_by_travel_time(steps, materialize(travel_times, "travel-times"))
 
 
 def plate_hops(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,11 +21,14 @@ def traffic_flow_per_minute(
     return write_table(minutes, f"{output_folder(spark, out_dir)}/flow", dated_by="minute")
 
 
-def merge_late_flow(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def merge_late_flow(
+    spark: SparkSession, data_dir: str, until: Moment | None = None, out_dir: str | None = None
+) -> DataFrame:
     """Merge daily loads into the flow table, so that late rows add to minutes already written."""
     counted = counted_passages(Dataset(spark, data_dir).passages)
+    backlog = counted.drop("pass_time_raw", "direction", "lane")
     stores = Stores(spark, output_folder(spark, out_dir))
-    for day, load in split_by_interval(counted.drop("pass_time_raw", "direction", "lane"), DAY):
+    for day, load in split_by_interval(backlog, DAY, until):
         write_flow(stores, load, day.label)
     last_load = F.to_date("last_ingest_time").alias("last_load")
     return stores.flow.read().select(

@@ -119,9 +119,6 @@ class KeyedTable:
         """The names of the published batches, oldest first."""
         return self._changes.batches()
 
-    def has(self, batch: str) -> bool:
-        return self._changes.has(batch)
-
     def upsert(self, rows: DataFrame, batch: str, remove: DataFrame | None = None) -> None:
         """Insert or replace ``rows``, one per key, and drop the other keys in ``remove``."""
         batches = self.batches()

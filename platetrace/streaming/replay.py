@@ -12,15 +12,17 @@ def replay(job: StreamJob, passages: DataFrame, batches: int = 3) -> DataFrame:
     """Feed the log to the job in order of insert time, and return the job's result.
 
     The log is landed in ``<job folder>/landing``, where live extraction can carry on afterwards.
-    The job stops after each of the ``batches`` and resumes from its checkpoint for the next, so
-    an interrupted backfill can simply be run again.
+    The job stops after each of the ``batches`` and resumes from its checkpoint for the next.
+    Running the backfill again goes on after the last landed interval.
     """
     landing = Landing(job.spark, f"{job.folder}/landing")
+    if resumed_at := landing.complete_until():
+        passages = passages.where(F.col("ingest_time") >= F.lit(resumed_at))
     second = F.unix_seconds("ingest_time")
     first, last = passages.agg(F.min(second), F.max(second)).first()
-    if first is None or landing.intervals():
+    if first is None:
         job.drain(landing.read_stream())
-    if first is not None:
+    else:
         for _ in landing.land_in_turn(passages, Interval.from_seconds(first, last + 1), batches):
             job.drain(landing.read_stream())
     return job.read()

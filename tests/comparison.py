@@ -69,7 +69,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     return len(actual)
 
 
-def assert_matches_sql(actual: DataFrame, statement: str, folder: str | Path) -> int:
+def assert_matches_sql(actual: DataFrame | pa.Table, statement: str, folder: str | Path) -> int:
     """Equal to the statement's result over the folder's tables. Returns the number of rows."""
     return assert_same_rows(actual, run_sql(statement, folder))
 

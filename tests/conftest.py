@@ -11,7 +11,11 @@ from tests import town
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    settings = {"spark.sql.shuffle.partitions": "4", "spark.ui.showConsoleProgress": "false"}
+    settings = {
+        "spark.sql.shuffle.partitions": "4",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "4g",
+    }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session

@@ -8,9 +8,10 @@ from platetrace import Dataset, Interval
 from platetrace.jobs import updates
 from platetrace.jobs.interval import Report, catch_up, ledger_with_store_sizes, process_interval
 from platetrace.operators.flow import flow_figures
+from platetrace.plans import catalog, sql
 from platetrace.sinks.stores import Stores
 from tests import town
-from tests.comparison import tuples
+from tests.comparison import assert_matches_sql, assert_same_rows, tuples
 from tests.town import at, read
 
 MIDNIGHT = 16 * 3600
@@ -116,3 +117,31 @@ def test_the_interval_length_may_change_between_calls(stores, data, detector):
     assert list(rest) == [Interval.of(at(MIDNIGHT + 60), at(MIDNIGHT + 3600))]
     assert catch_up(stores, data.passages, detector) == {}
     assert_complete(stores)
+
+
+def test_an_interval_may_not_skip_passages(stores, data, detector):
+    first, _, third = WHOLE.split(3)
+    process_interval(stores, data.passages, first, detector)
+
+    with pytest.raises(ValueError, match="would skip"):
+        process_interval(stores, data.passages, third, detector)
+
+
+@pytest.mark.parametrize("name", ["merge_late_flow", "detect_cloned_plates_incremental"])
+def test_daily_runs_go_on_without_counting_a_day_twice(spark, data, tmp_path, name):
+    query = catalog.queries()[name]
+
+    first_day = query(spark, data.folder, until=at(MIDNIGHT + 90), out_dir=str(tmp_path))
+    assert first_day.count() == 1
+    both_days = query(spark, data.folder, out_dir=str(tmp_path))
+
+    assert_matches_sql(both_days, sql.statement(name), data.folder)
+
+
+@pytest.mark.parametrize("name", ["update_last_seen", "upsert_state_cells"])
+def test_applying_the_log_twice_gives_the_same_state(spark, data, tmp_path, name):
+    query = catalog.queries()[name]
+
+    once, twice = (query(spark, data.folder, out_dir=str(tmp_path)) for _ in range(2))
+
+    assert assert_same_rows(once.drop("outcome"), twice.drop("outcome")) == 3

@@ -1,5 +1,7 @@
 """Every ready-made query against its SQL, on realistic, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from platetrace.plans import catalog, sql
@@ -8,17 +10,42 @@ from tests.comparison import assert_matches_sql, physical_plan
 QUERIES = catalog.queries()
 
 
+@pytest.fixture(scope="module")
+def runs(spark, request):
+    """The future rows and plan of each selected case.
+
+    On tables this small a query mostly waits for its many short stages, so several run at once.
+    Streams take turns, since Spark sets up their callbacks without a lock.
+    """
+
+    def run(name, folder):
+        result = QUERIES[name](spark, folder)
+        return result.toArrow(), physical_plan(result)
+
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    batch_pool, stream_pool = ThreadPoolExecutor(3), ThreadPoolExecutor(1)
+    futures = {}
+    for name, dataset in ((case["name"], case["dataset"]) for case in cases):
+        pool = stream_pool if name.startswith("stream_") else batch_pool
+        futures[name, dataset] = pool.submit(run, name, request.getfixturevalue(dataset))
+    yield futures
+    for pool in (batch_pool, stream_pool):
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("dataset", ["small_dir", "odd_dir"])
 @pytest.mark.parametrize("name", sql.names())
-def test_query_matches_its_sql(spark, data_dir, name):
-    result = QUERIES[name](spark, data_dir)
+def test_query_matches_its_sql(runs, request, name, dataset):
+    rows, plan = runs[name, dataset].result()
 
-    assert assert_matches_sql(result, sql.statement(name), data_dir) > 0
+    assert assert_matches_sql(rows, sql.statement(name), request.getfixturevalue(dataset)) > 0
     for unscalable in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert unscalable not in physical_plan(result)
+        assert unscalable not in plan
 
 
+@pytest.mark.parametrize("dataset", ["empty_dir"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_accepts_empty_tables(spark, empty_dir, name):
-    expected_rows = 30 if name == "warning_threshold_sweep" else 0
+def test_query_accepts_empty_tables(runs, name, dataset):
+    rows, _ = runs[name, dataset].result()
 
-    assert len(QUERIES[name](spark, empty_dir).collect()) == expected_rows
+    assert len(rows) == (30 if name == "warning_threshold_sweep" else 0)

@@ -51,6 +51,11 @@ def write_lines(path, lines, ending="\n"):
     return str(path)
 
 
+def device_options(folder):
+    locations = write_lines(folder / "xy", town.LOCATIONS)
+    return ["--locations", locations, "--names", write_lines(folder / "names", town.NAMES)]
+
+
 def test_device_files_have_no_header_or_quoting(spark, tmp_path):
     locations = ["id\tlon\tlat", "007\t1\t2\textra", "B\t1\t2", "", "B\t3\t4", "B\t5", "C 1 2"]
     names = ['007\t"Post 1', "B\t 东门|辅路 ", "B\t", "\tnobody"]
@@ -113,8 +118,7 @@ def test_a_failed_read_lands_nothing(spark, database, tmp_path):
 
 def test_live_operation_from_the_command_line(spark, database, tmp_path):
     landing = ["--landing", str(tmp_path / "landing")]
-    devices = ["--locations", write_lines(tmp_path / "xy", town.LOCATIONS)]
-    devices += ["--names", write_lines(tmp_path / "names", town.NAMES)]
+    devices = device_options(tmp_path)
     source = ["--url", database.url, "--table", database.table, "--columns", *COLUMNS]
 
     for _ in range(2):
@@ -129,6 +133,31 @@ def test_live_operation_from_the_command_line(spark, database, tmp_path):
         assert tuples(stores.warnings.read().select("plate", "gap_s")) == [("岚 A'1 ", 80)]
 
 
+def test_nothing_beyond_a_gap_in_the_landing_folder_is_processed(spark, tmp_path, capsys):
+    landing = Landing(spark, str(tmp_path / "landing"))
+    for begin, end in ((0, 60), (120, 180)):
+        landing.land(town.log(spark, PASSAGES), Interval.of(at(begin), at(end)))
+    options = ["--landing", str(tmp_path / "landing"), "--stores", str(tmp_path / "stores")]
+    options += device_options(tmp_path)
+
+    with pytest.raises(SystemExit, match="extracted yet"):
+        cli.main(["interval", str(at(0)), str(at(180)), *options])
+    cli.main(["interval", str(at(0)), str(at(60)), *options])
+    cli.main(["catch-up", *options])
+
+    assert "sightings=2, device_pairs=16" in capsys.readouterr().out
+    assert Stores(spark, str(tmp_path / "stores")).ledger.read().count() == 1
+
+
+def test_both_device_files_load_into_one_table(spark, tmp_path):
+    cli.main(["devices", *device_options(tmp_path), "--save", str(tmp_path / "devices")])
+
+    assert tuples(spark.read.parquet(str(tmp_path / "devices")))[2:] == [
+        ("C", 120.05, 30.05, "东门"),
+        ("N", 120.1, 30.1, None),
+    ]
+
+
 def test_a_query_takes_its_parameters_from_the_command_line(spark, tmp_path):
     data, saved = town.write_dataset(tmp_path / "data", PASSAGES), str(tmp_path / "result")
     bounds = ["--begin", str(at(59)), "--end", str(at(61))]

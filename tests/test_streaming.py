@@ -142,9 +142,10 @@ def test_a_running_stream_picks_up_new_intervals(spark, tmp_path):
         query.stop()
 
 
-def test_a_repeated_backfill_adds_nothing(spark, tmp_path):
-    passages = town.log(spark, [read("P1", "A", 0), read("P2", "A", 1, inserted=100)])
+def test_a_repeated_backfill_adds_only_what_is_new(spark, tmp_path):
+    passages = [read("P1", "A", 0), read("P2", "A", 1, inserted=100), read("P3", "A", 2, 200)]
+    job = FlowStream(spark, str(tmp_path))
 
-    results = [tuples(replay(FlowStream(spark, str(tmp_path)), passages, 2)) for _ in range(2)]
+    results = [tuples(replay(job, town.log(spark, passages[:size]), 2)) for size in (2, 2, 3)]
 
-    assert results == [[("A", at(0), 50.0, 2)]] * 2
+    assert results == [[("A", at(0), 50.0, vehicles)] for vehicles in (2, 2, 3)]
