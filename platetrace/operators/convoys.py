@@ -50,13 +50,12 @@ def moving_convoys(legs: DataFrame, rule: ConvoyRule = ConvoyRule()) -> DataFram
     continuations = materialize(
         moves.groupBy("prev_stage_id", "stage_id")
         .agg(F.count("*").alias("carried"))
-        .where(F.col("carried") >= rule.min_carried)
-        .drop("carried"),
+        .where(F.col("carried") >= rule.min_carried),
         "continuations",
     )
-    convoys = connected_components(continuations.toDF("a", "b")).toDF("stage_id", "convoy_id")
+    convoys = materialize(_convoy_stages(continuations, rule), "convoys")
     stays = moves.join(convoys, "stage_id").join(
-        convoys.toDF("prev_stage_id", "convoy_id"), ["prev_stage_id", "convoy_id"]
+        convoys.withColumnRenamed("stage_id", "prev_stage_id"), ["prev_stage_id", "convoy_id"]
     )
 
     def tally(rows: DataFrame, stage: str, name: str, *more: str) -> DataFrame:
@@ -87,6 +86,17 @@ def moving_convoys(legs: DataFrame, rule: ConvoyRule = ConvoyRule()) -> DataFram
     )
 
 
+def _convoy_stages(continuations: DataFrame, rule: ConvoyRule) -> DataFrame:
+    """``stage_id, convoy_id`` of the connected stages in which a full group goes on at least once.
+
+    Without that, ordinary queues in dense traffic would pass for convoys that keep changing.
+    """
+    edges = continuations.select("prev_stage_id", "stage_id").toDF("a", "b")
+    connected = connected_components(edges).toDF("stage_id", "convoy_id")
+    proven = continuations.where(F.col("carried") >= rule.min_vehicles).join(connected, "stage_id")
+    return connected.join(proven.select("convoy_id").distinct(), "convoy_id")
+
+
 def _stage_members(legs: DataFrame, rule: ConvoyRule) -> DataFrame:
     """Chain the legs of each link by departure, then each such chain by arrival."""
     legs = materialize(legs.select(*LINK, "from_time", "to_time", "plate"), "legs")

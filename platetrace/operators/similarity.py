@@ -9,6 +9,8 @@ from platetrace.scale.fanout import pairs_with_equal_signature
 from platetrace.scale.scratch import materialize
 
 _HASHES_PER_BAND = 3
+# Bands are aggregated in sets of this many, which is faster than in one very wide row.
+_BANDS_PER_SET = 8
 # The low bits of each MinHash value say which footprint member it came from.
 _MEMBER_BITS = 0xFFFF
 _BITMAP_WORDS = 8
@@ -21,7 +23,7 @@ def similar_plates(
 
     ``shared`` and the Jaccard ``similarity`` are exact. A pair of similarity s is found with
     probability about ``1 - (1 - s**3) ** bands``: 98% at 0.5 by default, and always if the
-    footprints are equal. Raise ``bands`` to search for lower similarities.
+    footprints are equal. Raise ``bands``, in steps of eight, to search for lower similarities.
     """
     footprints = materialize(
         sightings(passages)
@@ -72,16 +74,21 @@ def _plausible(pairs: DataFrame, footprints: DataFrame, min_similarity: float) -
 
 
 def _signatures(footprints: DataFrame, min_footprint: int, bands: int) -> DataFrame:
-    """``plate, signature``, from running minima, so that a footprint is never held whole."""
-    names = [[f"min_{band}_{n}" for n in range(_HASHES_PER_BAND)] for band in range(bands)]
+    """``plate, signature``: one for each band of MinHash values, and hashes of the whole footprint.
+
+    All are running aggregates, so no task holds a footprint.
+    """
+    names = [[f"min_{band}_{n}" for n in range(_HASHES_PER_BAND)] for band in range(_BANDS_PER_SET)]
     minima = [
         F.expr(f"min(xxhash64(member, {seed}) & ~{_MEMBER_BITS} | member & {_MEMBER_BITS}) {name}")
         for seed, name in enumerate(name for band in names for name in band)
     ]
+    band_sets = F.lit(list(range(0, bands, _BANDS_PER_SET)))
     signatures = F.array("whole", *map(_band_signature, names))
     return (
-        footprints.select("plate", F.xxhash64("device_id", "hour").alias("member"))
-        .groupBy("plate")
+        footprints.withColumn("band_set", F.explode(band_sets))
+        .withColumn("member", F.xxhash64("device_id", "hour", "band_set"))
+        .groupBy("plate", "band_set")
         .agg(F.count("*").alias("size"), F.bit_xor("member").alias("whole"), *minima)
         .where(F.col("size") >= min_footprint)
         .select("plate", F.explode(signatures).alias("signature"))

@@ -1,23 +1,16 @@
 WITH plates AS (SELECT plate, count(*) AS points FROM points GROUP BY plate),
-compared AS (
-    SELECT
-        r.plate,
-        r.points,
-        c.plate AS likely_plate,
-        c.points AS likely_points,
-        list_filter(generate_series(1, length(r.plate)), lambda i: r.plate[i] <> c.plate[i])
-            AS differ
-    FROM plates r
-    JOIN plates c ON length(c.plate) = length(r.plate)
-    WHERE r.points <= 2 AND c.points >= 10
+cuts AS (
+    SELECT *, left(plate, place - 1) AS head, substr(plate, place + 1) AS tail
+    FROM (SELECT *, unnest(generate_series(1, length(plate))) AS place FROM plates)
 )
 SELECT
-    plate,
-    points,
-    count(*) OVER (PARTITION BY plate) AS candidates,
-    likely_plate,
-    likely_points,
-    differ[1]::INT AS differs_at
-FROM compared
-WHERE len(differ) = 1
-QUALIFY row_number() OVER (PARTITION BY plate ORDER BY likely_points DESC, likely_plate) = 1
+    r.plate,
+    r.points,
+    count(*) OVER (PARTITION BY r.plate) AS candidates,
+    c.plate AS likely_plate,
+    c.points AS likely_points,
+    c.place::INT AS differs_at
+FROM cuts r
+JOIN cuts c USING (head, tail)
+WHERE r.points <= 2 AND c.points >= 10
+QUALIFY row_number() OVER (PARTITION BY r.plate ORDER BY c.points DESC, c.plate) = 1

@@ -149,7 +149,7 @@ class KeyedTable:
     def lookup(self, wanted: DataFrame, before: str | None = None) -> DataFrame:
         """The rows of :meth:`read` that match a row of ``wanted``, which has only key columns.
 
-        Other rows are dropped at the scan, before the versions of a key are compared.
+        Other rows are dropped before the versions of a key are compared.
         """
         days = None
         if self._dated_by in wanted.columns:

@@ -75,19 +75,23 @@ def test_every_suspect_in_huge_buckets_gets_its_companions(stadium):
     ]
 
 
-def test_a_convoy_forms_gains_a_member_splits_and_ends(spark):
-    routes = dict.fromkeys("abc", "ABCD") | dict.fromkeys("de", "ABCE") | {"f": " BCE", "g": "AB"}
-    together = [
+def in_file(routes):
+    """The plates pass the devices of their routes five seconds apart; a space skips a stop."""
+    return [
         read(plate, device, 200 * stop + 5 * place)
         for place, (plate, route) in enumerate(routes.items())
         for stop, device in enumerate(route)
         if device != " "
     ]
+
+
+def test_a_convoy_forms_gains_a_member_splits_and_ends(spark):
+    routes = dict.fromkeys("abc", "ABCD") | dict.fromkeys("de", "ABCE") | {"f": " BCE", "g": "AB"}
     overtaken = [read("slow", "A", 7), read("slow", "B", 900)]
     one_link_only = [
         read(p, device, 5000 + 200 * n) for p in "xyz" for n, device in enumerate("AB")
     ]
-    passages = town.log(spark, together * 2 + overtaken + one_link_only)
+    passages = town.log(spark, in_file(routes) * 2 + overtaken + one_link_only)
 
     found = convoys.moving_convoys(tracks.legs(passages))
 
@@ -119,6 +123,14 @@ def test_a_convoy_survives_a_missed_read(spark):
     ]
 
 
+def test_a_pair_with_changing_strangers_is_no_convoy(spark):
+    routes = {"a": "ABC", "b": "ABC", "first stranger": "AB", "second stranger": " BC"}
+
+    found = convoys.moving_convoys(tracks.legs(town.log(spark, in_file(routes))))
+
+    assert found.isEmpty()
+
+
 def test_convoys_cover_the_plates_that_often_drive_with_two_others(spark, medium_dir):
     steady = ask(
         "SELECT plate_a FROM companions WHERE buckets >= 15 GROUP BY ALL HAVING count(*) >= 2",
