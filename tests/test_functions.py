@@ -1,4 +1,4 @@
-"""Reading raw text, writing cell text, and intervals."""
+"""Reading raw text, writing cell text, and intervals. The bad values are made up for the test."""
 
 from datetime import UTC, datetime
 

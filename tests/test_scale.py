@@ -3,6 +3,7 @@
 import math
 import random
 from itertools import combinations
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import Window
@@ -155,6 +156,14 @@ def test_scratch_folders_lie_in_the_checkpoint_folder(spark):
     assert folder.startswith(root) and folder != new_folder(spark, "example")
 
 
+@pytest.mark.parametrize("master", ["yarn", "spark://master:7077", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
+    context = SimpleNamespace(master=master, applicationId="app", getCheckpointDir=lambda: None)
+
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        new_folder(SimpleNamespace(sparkContext=context, conf={}), "example")
+
+
 def test_a_failing_action_is_raised_after_the_others_finish(spark):
     finished = []
 

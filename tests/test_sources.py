@@ -16,6 +16,7 @@ from tests.comparison import tuples
 from tests.town import at, read
 
 COLUMNS = ["plate_no", "passed", "heading", "camera", "lane_no", "measured", "inserted"]
+# Made up for the test: an awkward plate, a repeated row, nulls and a very long value.
 PASSAGES = [
     read("岚 A'1 ", "A", 0, speed=""),
     read("岚 A'1 ", "A", 0, speed=""),
@@ -57,6 +58,7 @@ def device_options(folder):
 
 
 def test_device_files_have_no_header_or_quoting(spark, tmp_path):
+    # The malformed lines are made up for the test.
     locations = ["id\tlon\tlat", "007\t1\t2\textra", "B\t1\t2", "", "B\t3\t4", "B\t5", "C 1 2"]
     names = ['007\t"Post 1', "B\t 东门|辅路 ", "B\t", "\tnobody"]
 
@@ -149,6 +151,21 @@ def test_nothing_beyond_a_gap_in_the_landing_folder_is_processed(spark, tmp_path
     assert Stores(spark, str(tmp_path / "stores")).ledger.read().count() == 1
 
 
+def test_a_stream_starts_from_existing_state_cells(spark, database, tmp_path):
+    data = town.write_dataset(tmp_path / "data", [], state=[("P1", f"P1|{at(-5)}|B")])
+    properties = write_lines(tmp_path / "db.properties", ["# small batches", "", "fetchsize=2"])
+    source = ["--url", database.url, "--table", database.table, "--columns", *COLUMNS]
+    landing = ["--landing", str(tmp_path / "landing")]
+    bounds = ["--begin", str(at(60)), "--end", str(at(61))]
+    stores = ["--stores", str(tmp_path / "stores"), "--state", f"{data}/plate_state.parquet"]
+
+    cli.main(["extract", *source, "--properties", properties, *landing, *bounds])
+    cli.main(["stream", "last-seen", *landing, *stores])
+
+    last_seen = Stores(spark, str(tmp_path / "stores")).last_seen.read()
+    assert tuples(last_seen) == [("P1", at(-5), "B"), ("岚 A'1 ", at(60), "C")]
+
+
 def test_both_device_files_load_into_one_table(spark, tmp_path):
     cli.main(["devices", *device_options(tmp_path), "--save", str(tmp_path / "devices")])
 
