@@ -1,7 +1,7 @@
 """Each exact query restated as plain DuckDB SQL, written for clarity rather than scale.
 
 The tests compare the Spark jobs with these statements. They run over views named after the input
-tables and share the definitions in ``terms.sql``.
+tables, share the definitions in ``terms.sql`` and assume each query's default parameters.
 """
 
 from importlib.resources import files

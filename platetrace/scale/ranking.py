@@ -23,7 +23,10 @@ def top_per_group(
 
 
 def with_global_rank(rows: DataFrame, order: Sequence[Column | str], rank: str) -> DataFrame:
-    """Number all rows from 1: ranges are sorted in parallel and offset by the earlier ones."""
+    """Number all rows from 1: ranges are sorted in parallel and offset by the earlier ones.
+
+    Only the size of each range is collected.
+    """
     tasks = shuffle_partitions(rows.sparkSession)
     # Range bounds differ from one computation to the next, so the assignment is written down.
     ranges = materialize(

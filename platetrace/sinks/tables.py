@@ -153,6 +153,7 @@ class KeyedTable:
         """
         days = None
         if self._dated_by in wanted.columns:
+            # One value per date, however many rows are wanted.
             days = {row[0] for row in wanted.select(_day_of(self._dated_by)).distinct().collect()}
         return self._present(self._latest(before, days, wanted))
 
