@@ -18,6 +18,11 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    @property
+    def qualified(self) -> str:
+        """The path with its file system spelled out, for readers other than Spark's own."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toString()
+
     def create(self) -> None:
         """Make the folder if it does not exist yet."""
         self._files.mkdirs(self._hadoop_path(self.path))
