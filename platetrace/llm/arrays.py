@@ -1,0 +1,30 @@
+"""Array expressions that Spark lacks, built from its higher-order functions."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once for ``body``. Inside a lambda, Spark would do so for each element."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each element combined with all before it, such as running sums or maxima.
+
+    The reach doubles in each pass. Appending to an accumulator instead would take quadratic time.
+    """
+
+    def widen(partial: Column, reach: Column) -> Column:
+        return F.transform(
+            partial,
+            lambda own, n: F.when(n >= reach, combine(partial[n - reach], own)).otherwise(own),
+        )
+
+    def scan(own: Column) -> Column:
+        passes = F.sequence(F.lit(0), F.log2(F.size(own) + 1).cast("int"))
+        return F.aggregate(F.transform(passes, lambda n: F.pow(2, n).cast("int")), own, widen)
+
+    return bind(values, scan)
