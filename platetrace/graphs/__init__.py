@@ -1,10 +1 @@
-"""Graph algorithms on edge tables.
-
-The graph of devices is what remains after the log is aggregated, and its size follows the road
-network. Hundreds of Spark jobs over so few rows would be all overhead, so the iterative
-algorithms count the edges first: up to :data:`TASK_EDGES` they iterate inside tasks, and beyond
-it they iterate by joins, with the same meaning.
-"""
-
-# About 100 MB in a Python worker.
-TASK_EDGES = 500_000
+"""Graph algorithms on edge tables. Each iterates by joins, whatever the size of the graph."""

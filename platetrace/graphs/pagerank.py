@@ -2,64 +2,54 @@
 
 import math
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platetrace.graphs import TASK_EDGES
-from platetrace.scale.parallelism import ship_with_tasks
 from platetrace.scale.scratch import materialize
 
-ship_with_tasks(__name__)
+_STEPS_PER_WRITE = 6
 
 
-def pagerank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-13, task_edges: int = TASK_EDGES
-) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """``node, score`` for the edges ``source, target, weight``; the scores sum to 1.
 
     The walk follows an edge with probability ``damping`` and otherwise, or if there is none,
     jumps to any node. The errors of all scores together stay below ``tolerance``.
+
+    Jumps reach all nodes alike, so the scores are proportional to the solution of
+    ``visits = 1 + damping * visits that arrive over edges``. Iterating that needs no total between
+    steps, so several steps share one job, and the result is scaled once at the end.
     """
     if not 0 < damping < 1:
         raise ValueError("damping must be between 0 and 1")
-    # Each step shrinks the error by the damping factor at least.
-    steps = math.ceil(math.log(tolerance / 2, damping))
     leaving = edges.groupBy("source").agg(F.sum("weight").alias("leaving"))
     moves = edges.join(leaving, "source").select(
-        "source", "target", (damping * F.col("weight") / F.col("leaving")).alias("chance")
+        F.col("source").alias("node"), "target", damping * F.col("weight") / F.col("leaving")
     )
-    if edges.count() <= task_edges:
-        schema = "node string, score double"
-        return moves.groupBy().applyInPandas(lambda rows: _walk_in_task(rows, steps), schema)
-    return _walk_by_joins(materialize(moves, "moves"), steps, tolerance * (1 - damping))
-
-
-def _walk_in_task(moves: pd.DataFrame, steps: int) -> pd.DataFrame:
-    numbers, nodes = pd.factorize(pd.concat([moves["source"], moves["target"]]))
-    source, target = np.split(numbers, 2)
-    chance = moves["chance"].to_numpy()
-    score = np.full(len(nodes), 1 / len(nodes))
-    for _ in range(steps):
-        followed = np.bincount(target, weights=score[source] * chance, minlength=len(nodes))
-        score = followed + (1 - followed.sum()) / len(nodes)
-    return pd.DataFrame({"node": nodes, "score": score})
+    nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
+    # A loop that is never taken keeps a node without arriving edges in the table.
+    loops = nodes.select("node", "node", F.lit(0.0))
+    moves = materialize(moves.union(loops).toDF("node", "target", "chance"), "moves")
+
+    shrinking = damping**_STEPS_PER_WRITE
+    visits = nodes.withColumn("visits", F.lit(1 / (1 - damping)))
+    for _ in range(math.ceil(math.log(tolerance * (1 - damping) / 4, shrinking))):
+        visits = visits.withColumn("before", F.col("visits"))
+        for _ in range(_STEPS_PER_WRITE):
+            visits = _step(visits, moves)
+        visits = materialize(visits, "visits")
+        change = F.sum(F.abs(F.col("visits") - F.col("before")))
+        total, change = visits.agg(F.sum("visits"), change).first()
+        if total is None or 2 * change * shrinking <= tolerance * total * (1 - shrinking):
+            break
+    return visits.select("node", (F.col("visits") / total).alias("score"))
 
 
-def _walk_by_joins(moves: DataFrame, steps: int, settled_below: float) -> DataFrame:
-    nodes = moves.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    node_count = nodes.count()
-    scores = nodes.withColumn("score", F.lit(1 / node_count))
-    for _ in range(steps):
-        followed = (
-            moves.join(scores.toDF("source", "score"), "source")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(F.col("score") * F.col("chance")).alias("followed"))
-        )
-        step = materialize(scores.join(followed, "node", "left").fillna(0.0), "scores")
-        score = F.col("followed") + (1 - step.agg(F.sum("followed")).first()[0]) / node_count
-        scores = step.select("node", score.alias("score"))
-        if step.agg(F.sum(F.abs(score - F.col("score")))).first()[0] < settled_below:
-            break
-    return scores
+def _step(visits: DataFrame, moves: DataFrame) -> DataFrame:
+    stays = F.col("node") == F.col("target")
+    return (
+        visits.join(moves, "node")
+        .groupBy("target")
+        .agg(1 + F.sum(F.col("visits") * F.col("chance")), F.max(F.when(stays, F.col("before"))))
+        .toDF("node", "visits", "before")
+    )

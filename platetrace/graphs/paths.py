@@ -1,82 +1,50 @@
-"""Shortest paths between all connected nodes."""
+"""Shortest paths between all connected nodes, by Bellman-Ford from all sources at once."""
 
-import heapq
-from collections import defaultdict
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platetrace.graphs import TASK_EDGES
-from platetrace.scale.parallelism import ship_with_tasks, shuffle_partitions
 from platetrace.scale.scratch import materialize
 
-ship_with_tasks(__name__)
-
-_PATH_COLUMNS = ["source", "target", "cost", "edges"]
-_PATH_SCHEMA = "source string, target string, cost bigint, edges int"
-_SOURCES_PER_SHARD = 32
+_STEPS_PER_WRITE = 4
+# A path's cost and number of edges share one number, which adds up and compares as the pair does.
+_EDGE_BITS = 24
 
 
-def shortest_paths(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
+def shortest_paths(edges: DataFrame) -> DataFrame:
     """``source, target, cost, edges`` for every two different nodes that a path connects.
 
     The input has one row per ``source, target``, with a positive whole ``cost``. ``edges`` is the
     length of the shortest among the cheapest paths.
     """
-    edge_count, sources = edges.agg(F.count("*"), F.count_distinct("source")).first()
-    if edge_count > task_edges:
-        return _relax_by_joins(edges)
-    # Every shard gets all edges and searches from its own share of the sources.
-    shards = sources // _SOURCES_PER_SHARD + 1
-    return (
-        edges.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-        .withColumn("is_own", F.pmod(F.xxhash64("source"), shards) == F.col("shard"))
-        .repartition(shuffle_partitions(edges.sparkSession), "shard")
-        .groupBy("shard")
-        .applyInPandas(_search_shard, _PATH_SCHEMA)
+    weight = F.col("cost").cast("bigint") * (1 << _EDGE_BITS) + 1
+    edges = edges.where(F.col("source") != F.col("target"))
+    edges = edges.select("source", "target", weight.alias("weight"))
+    # A free step on the spot carries each known path over, so a pass reads its input only once.
+    stays = edges.select("target").distinct().select("target", "target", F.lit(0))
+    steps = materialize(edges.union(stays).toDF("target", "next", "step"), "steps")
+
+    paths = edges.withColumn("improved", F.lit(True))
+    while not paths.where("improved").isEmpty():
+        for _ in range(_STEPS_PER_WRITE):
+            paths = _extend(paths, steps)
+        paths = materialize(paths, "paths")
+    return paths.select(
+        "source",
+        "target",
+        F.shiftright("weight", _EDGE_BITS).alias("cost"),
+        (F.col("weight") % (1 << _EDGE_BITS)).cast("int").alias("edges"),
     )
 
 
-def _search_shard(edges: pd.DataFrame) -> pd.DataFrame:
-    """Dijkstra's algorithm from each of the shard's own sources."""
-    onward = defaultdict(list)
-    for source, target, cost in edges[["source", "target", "cost"]].itertuples(index=False):
-        onward[source].append((target, cost))
-    paths = []
-    for source in edges.loc[edges["is_own"], "source"].unique():
-        reached, queue = set(), [(0, 0, source)]
-        while queue:
-            cost, length, node = heapq.heappop(queue)
-            if node in reached:
-                continue
-            reached.add(node)
-            if node != source:
-                paths.append((source, node, cost, length))
-            for target, step_cost in onward[node]:
-                if target not in reached:
-                    heapq.heappush(queue, (cost + step_cost, length + 1, target))
-    return pd.DataFrame(paths, columns=_PATH_COLUMNS)
-
-
-def _relax_by_joins(edges: DataFrame) -> DataFrame:
-    """Bellman-Ford from all sources at once, extending only the paths that just improved."""
-    steps = edges.select("source", "target", "cost").toDF("target", "next", "step_cost")
-    paths = edges.where(F.col("source") != F.col("target")).select(
-        "source", "target", "cost", F.lit(1).alias("edges"), F.lit(True).alias("improved")
+def _extend(paths: DataFrame, steps: DataFrame) -> DataFrame:
+    """Add an edge to each path that just improved, and keep the best path of every pair."""
+    stays = F.col("step") == 0
+    best = F.min(F.col("weight") + F.col("step"))
+    known = F.min(F.when(stays, F.col("weight")))
+    return (
+        paths.join(steps, "target")
+        .where((stays | F.col("improved")) & (F.col("next") != F.col("source")))
+        .groupBy("source", "next")
+        .agg(best, ~best.eqNullSafe(known))
+        .toDF("source", "target", "weight", "improved")
     )
-    while not paths.where("improved").isEmpty():
-        extended = (
-            paths.where("improved")
-            .join(steps, "target")
-            .where(F.col("next") != F.col("source"))
-            .select(
-                "source", "next", F.col("cost") + F.col("step_cost"), F.col("edges") + 1, "improved"
-            )
-        )
-        # False sorts first, so an extension that only ties with a known path is no improvement.
-        best = F.min(F.struct("cost", "edges", "improved")).alias("best")
-        known = paths.withColumn("improved", F.lit(False))
-        paths = known.union(extended).groupBy("source", "target").agg(best)
-        paths = materialize(paths.select("source", "target", "best.*"), "paths")
-    return paths.select(*_PATH_COLUMNS)

@@ -1,4 +1,4 @@
-"""Graph algorithms against direct computations, both inside tasks and by joins."""
+"""Graph algorithms against direct computations."""
 
 import random
 from collections import Counter, defaultdict
@@ -6,7 +6,6 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from platetrace.graphs import TASK_EDGES
 from platetrace.graphs.communities import modularity_communities
 from platetrace.graphs.components import connected_components
 from platetrace.graphs.pagerank import pagerank
@@ -17,8 +16,6 @@ from tests.comparison import ask, tuples
 
 LEG_COUNTS = "SELECT prev_device_id, device_id, count(*) FROM legs GROUP BY ALL"
 
-either_way = pytest.mark.parametrize("task_edges", [TASK_EDGES, 0], ids=["in tasks", "by joins"])
-
 
 def table(spark, edges, value="weight"):
     rows = spark.createDataFrame(edges, f"source string, target string, {value} bigint")
@@ -82,17 +79,15 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     assert tuples(found) == sorted(least_connected_node(nodes, edges).items())
 
 
-@either_way
-def test_pagerank_with_a_dead_end_and_an_unreached_node(spark, task_edges):
+def test_pagerank_with_a_dead_end_and_an_unreached_node(spark):
     edges = [("a", "b", 3), ("a", "c", 1), ("b", "a", 2), ("start", "a", 5), ("b", "end", 1)]
 
-    scores = pagerank(table(spark, edges), damping=0.5, tolerance=1e-4, task_edges=task_edges)
+    scores = pagerank(table(spark, edges), damping=0.5, tolerance=1e-4)
 
     assert dict(tuples(scores)) == pytest.approx(solved_pagerank(edges, 0.5), abs=1e-4)
 
 
-@either_way
-def test_shortest_paths_prefer_fewer_edges_among_equal_costs(spark, task_edges):
+def test_shortest_paths_prefer_fewer_edges_among_equal_costs(spark):
     chance = random.Random(11)
     nodes = [f"n{n}" for n in range(12)]
     costs = {tuple(chance.sample(nodes, 2)): chance.randint(1, 3) for _ in range(24)}
@@ -102,22 +97,19 @@ def test_shortest_paths_prefer_fewer_edges_among_equal_costs(spark, task_edges):
         for a, b in ((a, b) for a in nodes for b in nodes if a != b):
             best[a, b] = min(best[a, b], tuple(np.add(best[a, via], best[via, b])))
 
-    paths = shortest_paths(
-        table(spark, [(*pair, c) for pair, c in costs.items()], "cost"), task_edges
-    )
+    paths = shortest_paths(table(spark, [(*pair, c) for pair, c in costs.items()], "cost"))
 
     assert tuples(paths) == sorted(
         (*pair, *path) for pair, path in best.items() if path[0] < np.inf
     )
 
 
-@either_way
-def test_communities_part_dense_groups_at_their_weak_bridges(spark, task_edges):
+def test_communities_part_dense_groups_at_their_weak_bridges(spark):
     groups = [[f"{name}{n}" for n in range(4)] for name in "abc"]
     edges = [(a, b, 10) for group in groups for a in group for b in group if a < b]
     edges += [("a0", "b1", 1), ("b2", "c3", 1)]
 
-    found = modularity_communities(table(spark, edges), task_edges)
+    found = modularity_communities(table(spark, edges))
 
     assert tuples(found) == [(node, group[0]) for group in groups for node in group]
 
