@@ -5,34 +5,31 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platetrace.functions.clock import DAY_S, HOUR_S, is_weekend, slot_start
+from platetrace.functions.clock import HOUR_S, is_weekend, slot_start
 from platetrace.intervals import DAY, Interval, Moment, to_utc
 from platetrace.operators.flow import flow_totals
 from platetrace.operators.flow_reports import flow_series
 from platetrace.operators.passages import typed_passages
 
 
-def forecast_hourly_flow(passages: DataFrame, day: Moment, history_days: int = 28) -> DataFrame:
-    """``device_id, hour_start, predicted_count`` from the rows inserted before ``day``.
+def forecast_hourly_flow(passages: DataFrame, day: Moment) -> DataFrame:
+    """``device_id, hour_start, predicted_count`` from all rows inserted before ``day``.
 
-    The forecast is the device's median count for that hour over recent days of the same kind,
-    working day or weekend, or over all recent days if there is none. The median minimises the
+    The forecast is the device's median count for that hour over all days of the same kind, working
+    day or weekend, since the log began, or over all days if there is none. The median minimises the
     absolute error and shrugs off outages and one-off surges.
     """
     day = to_utc(day)
     known = passages.where(F.col("ingest_time") < F.lit(day))
-    first_day = known.agg(slot_start(F.min("ingest_time"), DAY_S)).scalar()
-    history = flow_series(known, Interval(day - history_days * DAY, day), HOUR_S)
+    (days_known,) = known.agg(F.date_diff(F.lit(day), F.min("ingest_time"))).first()
+    history = flow_series(known, Interval(day - (days_known or 1) * DAY, day), HOUR_S)
     same_kind = is_weekend("slot_start") == is_weekend(F.lit(day))
     typical = F.coalesce(
         F.median(F.when(same_kind, F.col("vehicle_count"))), F.median("vehicle_count")
     )
     hour_start = F.timestamp_add("hour", F.hour("slot_start"), F.lit(day))
-    return (
-        history.where(F.col("slot_start") >= first_day)
-        .groupBy("device_id", hour_start.alias("hour_start"))
-        .agg(typical.alias("predicted_count"))
-    )
+    hours = history.groupBy("device_id", hour_start.alias("hour_start"))
+    return hours.agg(typical.alias("predicted_count"))
 
 
 def with_actual_counts(forecast: DataFrame, passages: DataFrame, day: datetime) -> DataFrame:

@@ -102,6 +102,20 @@ def test_later_verdicts_change_no_score(spark, odd_dir, tmp_path):
     assert tuples(scores[0]) == tuples(scores[1])
 
 
+def test_a_row_of_any_age_counts_for_the_forecast(spark, tmp_path):
+    """Of the thirty working days since the oldest row, the latest fourteen had a vehicle."""
+    monday = 2 * 86_400
+    recent = [town.read("P1", "A", monday - days * 86_400) for days in range(1, 21)]
+    forecasts = []
+    for device in "AB":
+        oldest = town.read("P1", device, monday - 42 * 86_400)
+        folder = town.write_dataset(tmp_path / device, [oldest, *recent])
+        forecast = models.forecast_hourly_flow(spark, folder)
+        forecasts.append(forecast.where("device_id = 'A' AND hour(hour_start) = 8").first())
+
+    assert [row.predicted_count for row in forecasts] == [0.5, 0.0]
+
+
 def test_later_inserts_change_no_forecast(spark, odd_dir, tmp_path):
     tables = town.odd_tables()
     tables["passages"] = [row for row in tables["passages"] if row[-1] < CUTOFF]
