@@ -1,6 +1,7 @@
 """The few file system calls that the tables need, on whatever storage Spark can reach."""
 
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -27,9 +28,22 @@ class Folder:
         """Make the folder if it does not exist yet."""
         self._files.mkdirs(self._hadoop_path(self.path))
 
+    def remove(self) -> None:
+        """Delete the folder. Only for scratch folders that this run has made itself."""
+        self._files.delete(self._hadoop_path(self.path), True)
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._hadoop_path(self / name))
 
+    def read_text(self, name: str) -> str:
+        with closing(self._files.open(self._hadoop_path(self / name))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Write a small new file."""
+        with closing(self._files.create(self._hadoop_path(self / name), False)) as stream:
+            stream.write(text.encode())
+
     def partition_values(self, *columns: str) -> list[str]:
         """What follows ``<first column>=`` in each ``a=<value>/b=<value>`` subfolder, in order."""
         pattern = "/".join(f"{column}=*" for column in columns)
@@ -41,7 +55,7 @@ class Folder:
         return sorted(line.rpartition(f"/{columns[0]}=")[2] for line in lines)
 
     def rename(self, old: str, new: str) -> None:
-        """Give a subfolder a name that is not yet taken."""
+        """Give a file or subfolder a name that is not yet taken."""
         target = self._hadoop_path(self / new)
         self._files.mkdirs(target.getParent())
         if self.has(new) or not self._files.rename(self._hadoop_path(self / old), target):

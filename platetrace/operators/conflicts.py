@@ -67,30 +67,29 @@ def _screened_points(
     located = sightings(passages).join(locations, "device_id", "left_semi")
     steps = timeline.with_running_total(timeline.distinct_with_previous(located), "no", F.lit(1))
     steps = measure_hops(steps.withColumnRenamed("prev_pass_time", "prev_time"), locations, rule)
-    return steps.join(locations, "device_id").select(
+    terms = _screening_terms(rule)
+    too_soon = (F.col(name) >= term + rule.pad_s - _SLACK_S for name, term in terms.items())
+    return timeline.with_earlier_maxima(steps.join(locations, "device_id"), terms).select(
         *PAIR_COLUMNS,
         "x",
         "y",
         F.floor(F.col("no") / block_points).alias("block"),
         warns(rule).alias("settled"),
-        (~warns(rule) & _may_be_too_fast(timeline, rule)).alias("open"),
+        (~warns(rule) & reduce(or_, too_soon)).alias("open"),
     )
 
 
-def _may_be_too_fast(timeline: Timeline, rule: DetectionRule) -> Column:
-    """False only if the point can be reached in time from every earlier one.
+def _screening_terms(rule: DetectionRule) -> dict[str, Column]:
+    """A point is in time from all earlier ones if each of its terms exceeds all of theirs.
 
     Grid distance is the greatest of the four signed sums of the coordinate differences. For each
-    sign, the condition splits into one term per point, and the earlier point's has a running
-    maximum. The slices of a hot plate do not see their past, so their points all stay open.
+    sign, the speed limit splits into one term per point: its time plus the drive from the origin.
     """
-    earlier = timeline.window.rowsBetween(Window.unboundedPreceding, -1)
-    x, y = F.col("x"), F.col("y")
-    checks = [timeline.is_sliced]
-    for position in (x + y, x - y, y - x, -x - y):
-        term = F.unix_seconds("pass_time") + degrees_to_km(position) * 1000 / rule.max_speed_mps
-        checks.append(F.max(term).over(earlier) >= term + rule.pad_s - _SLACK_S)
-    return reduce(or_, checks)
+    x, y, second = F.col("x"), F.col("y"), F.unix_seconds("pass_time")
+    return {
+        f"_latest_{number}": second + degrees_to_km(position) * 1000 / rule.max_speed_mps
+        for number, position in enumerate((x + y, x - y, y - x, -x - y))
+    }
 
 
 def _last_conflicts(points: DataFrame, rule: DetectionRule) -> DataFrame:

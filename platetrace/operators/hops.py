@@ -17,8 +17,7 @@ MEASURE_COLUMNS = ("distance_km", "gap_s", "speed_mps")
 
 def arrival_timeline(passages: DataFrame) -> Timeline:
     """Each plate's sightings in the order the database received them."""
-    with_plates = filter_valid_plates(passages)
-    return Timeline.of(with_plates, ["plate"], ARRIVAL_ORDER).cutting_bursts(with_plates)
+    return Timeline.cutting_bursts(filter_valid_plates(passages), ["plate"], ARRIVAL_ORDER)
 
 
 def previous_sighting(passages: DataFrame) -> DataFrame:

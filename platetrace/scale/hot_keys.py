@@ -22,14 +22,20 @@ def hot_key_predicate(rows: DataFrame, keys: Sequence[Column | str]) -> Column |
     This scans only the key columns and shuffles one row in a hundred. The answer merely chooses
     how a key's rows are spread over tasks; results are the same whichever keys it names.
     """
+    return hot_key_predicates(rows, keys)[0]
+
+
+def hot_key_predicates(rows: DataFrame, *groupings: Sequence[Column | str]) -> list[Column | None]:
+    """:func:`hot_key_predicate` for several choices of key, from a single scan."""
     parts = min(max(2 * shuffle_partitions(rows.sparkSession), _FEWEST_PARTS), _MOST_PARTS)
-    key_hash = F.xxhash64(*keys)
+    key_hashes = [F.xxhash64(*keys) for keys in groupings]
     hits = (
         rows.sample(_PROBE_FRACTION, _PROBE_SEED)
-        .groupBy(key_hash.alias("key_hash"))
+        .select(F.posexplode(F.array(key_hashes)).alias("choice", "key_hash"))
+        .groupBy("choice", "key_hash")
         .agg(F.count("*").alias("hits"))
     )
-    all_hits = hits.agg(F.sum("hits")).scalar()
-    hot = hits.where((F.col("hits") * parts > all_hits) & (F.col("hits") >= _MIN_HITS))
-    hashes = sorted(row.key_hash for row in hot.collect())
-    return key_hash.isin(hashes) if hashes else None
+    all_hits = hits.agg(F.sum("hits") / len(groupings)).scalar()
+    hot = hits.where((F.col("hits") * parts > all_hits) & (F.col("hits") >= _MIN_HITS)).collect()
+    found = (sorted(row.key_hash for row in hot if row.choice == n) for n in range(len(groupings)))
+    return [key_hash.isin(own) if own else None for key_hash, own in zip(key_hashes, found)]

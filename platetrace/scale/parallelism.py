@@ -3,6 +3,7 @@
 import sys
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -22,10 +23,12 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     If one fails, the others still finish before its error is raised.
     """
     with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        targets = [inheritable_thread_target(spark)(action) for action in actions]
+        futures = [pool.submit(copy_context().run, target) for target in targets]
     return [future.result() for future in futures]
 
 
-def ship_with_tasks(module_name: str) -> None:
-    """Send a module's functions along with their tasks, so executors need not install them."""
-    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+def ship_with_tasks(*module_names: str) -> None:
+    """Send the modules' functions along with their tasks, so executors need not install them."""
+    for name in module_names:
+        cloudpickle.register_pickle_by_value(sys.modules[name])

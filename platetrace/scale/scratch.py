@@ -4,11 +4,14 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from platetrace.folders import Folder
 
+_SCOPE: ContextVar[list[Folder]] = ContextVar("scratch_scope")
+
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path below ``spark.checkpoint.dir``, grouped by application for retention."""
@@ -23,18 +26,23 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     only when they are small.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, purpose)
+    path = _scratch_folder(spark, purpose).path
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 def materialize_parts(
-    rows: DataFrame, part: Column, purpose: str
+    rows: DataFrame, part: Column, purpose: str, gathered: bool = True
 ) -> Iterator[tuple[int, DataFrame]]:
-    """Like :func:`materialize`, with a table for each whole number ``part``, least first."""
+    """Like :func:`materialize`, with a table for each whole number ``part``, least first.
+
+    Unless the parts are ``gathered`` by a shuffle, each task writes a file for every part it has.
+    """
     spark = rows.sparkSession
-    folder = Folder(spark, new_folder(spark, purpose))
-    numbered = rows.withColumn("part", part).hint("rebalance", "part")
+    folder = _scratch_folder(spark, purpose)
+    numbered = rows.withColumn("part", part)
+    if gathered:
+        numbered = numbered.hint("rebalance", "part")
     numbered.write.partitionBy("part").parquet(folder.path)
     for number in sorted(map(int, folder.partition_values("part"))):
         yield number, spark.read.schema(rows.schema).parquet(folder / f"part={number}")
@@ -49,6 +57,28 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Delete the tables that are materialized inside the block when it ends.
+
+    Jobs that run for months put each batch in one, so that its intermediate tables do not pile up.
+    """
+    made: list[Folder] = []
+    outer = _SCOPE.set(made)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(outer)
+        for folder in made:
+            folder.remove()
+
+
+def _scratch_folder(spark: SparkSession, purpose: str) -> Folder:
+    folder = Folder(spark, new_folder(spark, purpose))
+    _SCOPE.get([]).append(folder)
+    return folder
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -6,8 +6,8 @@ sorted in parallel, and stitched together from a few rows per slice. Without hot
 the plain window: one shuffle and one sort.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from platetrace.functions.clock import seconds_between, slot_number
-from platetrace.scale.hot_keys import hot_key_predicate
+from platetrace.scale.hot_keys import hot_key_predicate, hot_key_predicates
+from platetrace.scale.scratch import materialize_parts
 
 _SLICE = "_slice"
 _BORROWED = "_borrowed"
@@ -52,11 +53,13 @@ class Timeline:
         """A timeline that slices the keys that are hot in ``rows``."""
         return cls(keys, order, hot_key_predicate(rows, keys))
 
-    def cutting_bursts(self, rows: DataFrame) -> "Timeline":
-        """The same timeline, also cutting the slices that are hot in ``rows`` by themselves."""
-        if self.hot is None:
-            return self
-        return replace(self, bursts=hot_key_predicate(rows, [*self.keys, self._slot(0)]))
+    @classmethod
+    def cutting_bursts(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]
+    ) -> "Timeline":
+        """Like :meth:`of`, also cutting the slices that are hot in ``rows`` by themselves."""
+        slices = [*keys, slot_number(order[0], cls.slice_s)]
+        return cls(keys, order, *hot_key_predicates(rows, keys, slices))
 
     @property
     def is_sliced(self) -> Column:
@@ -86,28 +89,19 @@ class Timeline:
 
     def with_running_total(self, rows: DataFrame, name: str, amount: Column) -> DataFrame:
         """Add the sum of ``amount`` up to each row, ties included. Keys must not be null."""
-        so_far = F.sum(amount).over(self.window)
         if self.hot is None:
-            return rows.withColumn(name, so_far)
-        if _SLICE not in rows.columns:
-            rows = rows.withColumn(_SLICE, F.when(self.hot, self._slice()))
-        earlier_slices = (
-            Window.partitionBy(*self.keys)
-            .orderBy(_SLICE)
-            .rowsBetween(Window.unboundedPreceding, -1)
-        )
-        offsets = (
-            rows.where(self.is_sliced)
-            .groupBy(*self.keys, _SLICE)
-            .agg(F.sum(amount).alias("_amount"))
-            .select(*self.keys, _SLICE, F.sum("_amount").over(earlier_slices).alias("_offset"))
-        )
-        return (
-            rows.withColumn(name, so_far)
-            .join(offsets, [*self.keys, _SLICE], "left")
-            .withColumn(name, F.col(name) + F.coalesce("_offset", F.lit(0)))
-            .drop("_offset")
-        )
+            return rows.withColumn(name, F.sum(amount).over(self.window))
+        rows = self._with_earlier_slices(rows, F.sum, {name: amount})
+        return rows.withColumn(name, F.sum(amount).over(self.window) + F.zeroifnull(name))
+
+    def with_earlier_maxima(self, rows: DataFrame, values: dict[str, Column]) -> DataFrame:
+        """Add each value's maximum over the rows before, by name. Keys must not be null."""
+        earlier = self.window.rowsBetween(Window.unboundedPreceding, -1)
+        maxima = {name: F.max(value).over(earlier) for name, value in values.items()}
+        if self.hot is None:
+            return rows.withColumns(maxima)
+        rows = self._with_earlier_slices(rows, F.max, values)
+        return rows.withColumns({name: F.greatest(own, name) for name, own in maxima.items()})
 
     def with_run_number(self, paired: DataFrame, name: str, max_gap_s: int) -> DataFrame:
         """Number each key's runs from 1, on rows that have their previous row's time.
@@ -117,6 +111,22 @@ class Timeline:
         gap = seconds_between(previous_name(self.order[0]), self.order[0])
         return self.with_running_total(paired, name, F.when(gap <= max_gap_s, 0).otherwise(1))
 
+    def _with_earlier_slices(
+        self, rows: DataFrame, combine: Callable[[Column | str], Column], values: dict[str, Column]
+    ) -> DataFrame:
+        """Add each value combined over the key's earlier slices, or null if there are none."""
+        if _SLICE not in rows.columns:
+            rows = rows.withColumn(_SLICE, F.when(self.hot, self._slice()))
+        in_order = Window.partitionBy(*self.keys).orderBy(_SLICE)
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+        carried = (
+            rows.where(self.is_sliced)
+            .groupBy(*self.keys, _SLICE)
+            .agg(*(combine(value).alias(name) for name, value in values.items()))
+            .withColumns({name: combine(name).over(earlier) for name in values})
+        )
+        return rows.join(carried, [*self.keys, _SLICE], "left")
+
     def _lags(self, steps: Sequence[int]) -> dict[str, Column]:
         window = self.window
         return {previous_name(c, n): F.lag(c, n).over(window) for n in steps for c in self.order}
@@ -132,13 +142,17 @@ class Timeline:
         return F.struct(self._slot(0), finer.alias("finer"))
 
     def _arranged(self, rows: DataFrame, merge: Sequence[Column], depth: int) -> DataFrame:
-        """Slice the hot keys, and lend each slice the ``depth`` rows that precede it."""
+        """Slice the hot keys, and lend each slice the ``depth`` rows that precede it.
+
+        Stitching goes over the hot rows several times, so one pass over the input sets them apart.
+        """
         if self.hot is None:
             return rows
-        hot = rows.where(self.hot)
+        parts = dict(materialize_parts(rows, self.hot.cast("int"), "timeline", gathered=False))
+        ordinary, hot = (parts.get(number, rows.limit(0)) for number in (0, 1))
         hot = hot.groupBy(*self.keys, *self.order).agg(*merge) if merge else hot.distinct()
         hot = hot.withColumn(_SLICE, self._slice())
-        own = hot.unionByName(rows.where(~self.hot), allowMissingColumns=True)
+        own = hot.unionByName(ordinary, allowMissingColumns=True)
         borrowed = self._borrowed(hot, depth).withColumn(_BORROWED, F.lit(True))
         return own.withColumn(_BORROWED, F.lit(False)).unionByName(borrowed)
 

@@ -9,12 +9,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from platetrace.folders import Folder
 from platetrace.scale.fanout import explode_range, pairs_with_equal_signature
 from platetrace.scale.hot_keys import hot_key_predicate
 from platetrace.scale.parallelism import run_together
 from platetrace.scale.quantiles import percentiles
 from platetrace.scale.ranking import with_global_rank
-from platetrace.scale.scratch import materialize, new_folder
+from platetrace.scale.scratch import materialize, new_folder, scratch_scope
 from platetrace.scale.timeline import Timeline, previous_name
 from tests.comparison import assert_same_rows, tuples
 
@@ -80,6 +81,16 @@ def test_running_totals_equal_those_of_a_plain_window(events, timeline):
     )
 
 
+def test_earlier_maxima_equal_those_of_a_plain_window(events, timeline):
+    rows, value = events.distinct(), F.hash(*ORDER)
+    earlier = whole_key().rowsBetween(Window.unboundedPreceding, -1)
+    expected = rows.withColumn("most", F.max(value).over(earlier))
+
+    found = timeline.with_earlier_maxima(rows, {"most": value})
+
+    assert_same_rows(found[expected.columns], expected)
+
+
 def test_only_the_hot_key_is_found(skewed):
     hot = hot_key_predicate(skewed, ["key"])
 
@@ -98,7 +109,7 @@ def test_no_sorted_group_grows_with_a_hot_key(skewed):
 def test_a_bulk_load_of_a_hot_key_is_cut_by_its_second_clock(skewed):
     loaded = F.timestamp_seconds(F.when(F.unix_seconds("time") % 100 == 3, 400).otherwise(7))
     rows, order = skewed.select("key", loaded.alias("loaded"), "time"), ["loaded", "time"]
-    timeline = Timeline.of(rows, ["key"], order).cutting_bursts(rows)
+    timeline = Timeline.cutting_bursts(rows, ["key"], order)
 
     paired = timeline.distinct_with_previous(rows)
 
@@ -156,6 +167,17 @@ def test_scratch_folders_lie_in_the_checkpoint_folder(spark):
     assert folder.startswith(root) and folder != new_folder(spark, "example")
 
 
+def test_a_scope_deletes_only_the_tables_made_inside_it(spark):
+    outside = materialize(spark.range(3), "outside")
+
+    with scratch_scope():
+        [inside] = run_together(spark, lambda: materialize(outside, "inside"))
+        folder, _, file = inside.inputFiles()[0].rpartition("/")
+        assert Folder(spark, folder).has(file)
+
+    assert not Folder(spark, folder).has(file) and outside.count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://master:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, applicationId="app", getCheckpointDir=lambda: None)
