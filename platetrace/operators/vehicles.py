@@ -3,89 +3,107 @@
 import math
 from bisect import bisect_left, insort
 from collections.abc import Iterator
-from dataclasses import asdict
 from functools import partial
-from types import SimpleNamespace
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platetrace.functions.travel import EARTH_RADIUS_KM
+from platetrace.functions.travel import degrees_to_km, implied_speed_mps, is_impossible
 from platetrace.operators.detection import impossible_steps
 from platetrace.operators.suspects import sightings_of
 from platetrace.operators.tracks import TRACK_ORDER
+from platetrace.scale.hot_keys import hot_key_predicate
 from platetrace.scale.parallelism import ship_with_tasks, shuffle_partitions
 from platetrace.scale.scratch import materialize
 from platetrace.settings import DEFAULT_RULE, DetectionRule
 
-ship_with_tasks(__name__)
+ship_with_tasks(__name__, degrees_to_km.__module__, DetectionRule.__module__)
+
+# About two metres: a vehicle that much farther away can no longer tie after rounding.
+_TIE_DEGREES = 2e-5
 
 
 def split_cloned_tracks(
-    passages: DataFrame, locations: DataFrame, rule: DetectionRule = DEFAULT_RULE
+    passages: DataFrame,
+    locations: DataFrame,
+    rule: DetectionRule = DEFAULT_RULE,
+    by_day: bool = False,
 ) -> DataFrame:
     """Give each located point of a plate with impossible steps to one of several vehicles.
 
     A point goes to the nearest vehicle that could have reached it, or else opens a new one. Each
     choice depends on all earlier ones, so a track is walked in order. It streams through the
-    walk, which remembers only each vehicle's latest point, at most one per device.
+    walk, which remembers only each vehicle's latest point, at most one per device. The longest
+    tracks get tasks apart from the others, and those start first.
+
+    With ``by_day`` every ``pass_date`` starts without vehicles, so that even one plate's track is
+    spread over tasks.
     """
+    track = ["plate", "pass_date"] if by_day else ["plate"]
     suspects = materialize(impossible_steps(passages, locations, rule).select("plate"), "suspects")
     points = sightings_of(passages, suspects).select("plate", *TRACK_ORDER).distinct()
-    assigned = materialize(
-        points.join(locations, "device_id")
-        .select("plate", F.unix_seconds("pass_time").alias("second"), "device_id", "x", "y")
-        .repartition(shuffle_partitions(passages.sparkSession), "plate")
-        .sortWithinPartitions("plate", "second", "device_id")
-        .mapInPandas(
-            partial(_walk_tracks, SimpleNamespace(**asdict(rule))),
-            "plate string, second bigint, device_id string, vehicle_no int",
-        ),
-        "vehicles",
-    )
-    fleets = assigned.groupBy("plate").agg(F.max("vehicle_no").alias("vehicles"))
+    points = points.join(locations, "device_id").withColumn("pass_date", F.to_date("pass_time"))
+    second = F.unix_seconds("pass_time").alias("second")
+    points = materialize(points.select(*track, second, "device_id", "x", "y"), "points")
+
+    def walk(tracks: DataFrame) -> DataFrame:
+        schema = tracks.withColumn("vehicle_no", F.lit(None).cast("int")).schema
+        return (
+            tracks.repartition(shuffle_partitions(passages.sparkSession), *track)
+            .sortWithinPartitions(*track, "second", "device_id")
+            .mapInArrow(partial(_walk_tracks, rule, track), schema)
+        )
+
+    hot = hot_key_predicate(points, track)
+    walked = walk(points) if hot is None else walk(points[hot]).union(walk(points[~hot]))
+    assigned = materialize(walked, "vehicles")
+    fleets = assigned.groupBy(track).agg(F.max("vehicle_no").alias("vehicles"))
     pass_time = F.timestamp_seconds("second").alias("pass_time")
-    return assigned.join(fleets, "plate").select(
-        "plate", pass_time, "device_id", "vehicle_no", "vehicles"
+    return assigned.join(fleets, track).select(
+        *track, pass_time, "device_id", "vehicle_no", "vehicles"
     )
 
 
-def _walk_tracks(rule: SimpleNamespace, chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    current_plate = fleet = None
-    for chunk in chunks:
+def _walk_tracks(
+    rule: DetectionRule, track: list[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    current = fleet = None
+    for batch in batches:
         numbers = []
-        for plate, *point in zip(*(chunk[c].tolist() for c in ("plate", "x", "y", "second"))):
-            if plate != current_plate:
-                current_plate, fleet = plate, []
-            numbers.append(_assign(fleet, *point, rule))
-        yield chunk[["plate", "second", "device_id"]].assign(vehicle_no=numbers)
+        columns = (batch[c].to_numpy(zero_copy_only=False) for c in ("x", "y", "second", *track))
+        for x, y, second, *own in zip(*(column.tolist() for column in columns)):
+            if own != current:
+                current, fleet = own, []
+            numbers.append(_assign(fleet, x, y, second, rule))
+        yield batch.append_column("vehicle_no", pa.array(numbers, pa.int32()))
 
 
-def _assign(fleet: list[tuple], x: float, y: float, second: int, rule: SimpleNamespace) -> int:
+def _assign(fleet: list[tuple], x: float, y: float, second: int, rule: DetectionRule) -> int:
     """Move the vehicle that takes a point there, or add one, and return its number.
 
-    The fleet is kept from west to east as ``(x, y, second, number)``, so the search can stop in
-    each direction once the east-west distance alone exceeds the best distance found.
+    The fleet is kept from west to east as ``(x, y, second, number)``. Once a vehicle can take the
+    point, the others need one subtraction to be ruled out, and the search stops in each direction
+    where the east-west distance alone is too great.
     """
     best_metres, number, position = math.inf, len(fleet) + 1, None
-    here = bisect_left(fleet, (x,))
+    reach = math.inf
+    here = bisect_left(fleet, (x, y))
     for direction in (range(here, len(fleet)), reversed(range(here))):
         for index in direction:
             seen_x, seen_y, seen_second, candidate = fleet[index]
-            if _km(abs(seen_x - x)) * 1000 > best_metres + 1:
+            if (across := abs(seen_x - x)) > reach:
                 break
-            km = _km(abs(seen_x - x) + abs(seen_y - y))
+            if (degrees := across + abs(seen_y - y)) > reach:
+                continue
+            km = degrees_to_km(degrees)
             gap_s = second - seen_second + rule.pad_s if second != seen_second else rule.zero_gap_s
-            reaches = km <= rule.min_distance_km or km * 1000 / gap_s <= rule.max_speed_mps
             metres = (km * 1000 + 0.5) // 1
-            if reaches and (metres, candidate) < (best_metres, number):
+            is_better = (metres, candidate) < (best_metres, number)
+            if is_better and not is_impossible(km, implied_speed_mps(km, gap_s), rule):
                 best_metres, number, position = metres, candidate, index
+                reach = degrees + _TIE_DEGREES
     if position is not None:
         del fleet[position]
     insort(fleet, (x, y, second, number))
     return number
-
-
-def _km(degrees: float) -> float:
-    return degrees * math.pi * EARTH_RADIUS_KM / 180

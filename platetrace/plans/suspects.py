@@ -24,6 +24,12 @@ def split_cloned_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     return vehicles.split_cloned_tracks(data.passages, data.locations)
 
 
+def split_cloned_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Divide each suspected plate's sightings among vehicles afresh on every date."""
+    data = Dataset(spark, data_dir)
+    return vehicles.split_cloned_tracks(data.passages, data.locations, by_day=True)
+
+
 def suspect_companions(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
     """The vehicles most often seen with each suspected plate."""
     data = Dataset(spark, data_dir)
