@@ -5,22 +5,26 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from platetrace import schemas
 from platetrace.intervals import SECOND, Interval, Moment, to_utc
-from platetrace.jobs.interval import catch_up, last_finished, process_interval
+from platetrace.jobs.backfill import backfill
+from platetrace.jobs.exports import CellStores
+from platetrace.jobs.interval import Export, catch_up, process_interval
 from platetrace.jobs.loading import extract_new_passages, extract_passages, load_devices
+from platetrace.jobs.progress import Progress
 from platetrace.jobs.updates import Detector, seed_last_seen
 from platetrace.operators.state import read_last_seen
 from platetrace.plans import catalog
+from platetrace.scale.scratch import scratch_scope
 from platetrace.session import build_session
 from platetrace.settings import DEFAULT_RULE, DetectionRule
-from platetrace.sinks.stores import Stores
+from platetrace.sinks.stores import Stores, overview
 from platetrace.sources.database import LOG_COLUMNS, PassageTable
-from platetrace.sources.device_files import read_device_locations, read_device_names
 from platetrace.sources.landing import Landing
 from platetrace.streaming.companions import CompanionStream
 from platetrace.streaming.flow import FlowStream, SlidingFlowStream
@@ -45,7 +49,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("platetrace").setLevel(logging.INFO)
-    args.command(build_session(), args)
+    with scratch_scope():
+        args.command(build_session(), args)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -71,15 +76,37 @@ def _interval(spark: SparkSession, args: argparse.Namespace) -> None:
     if interval.end > (landing.complete_until() or interval.begin):
         raise SystemExit(f"not all passages up to {interval.end} have been extracted yet")
     passages = landing.read(after=_processed_until(spark, args))
-    print(process_interval(_stores(spark, args), passages, interval, _detector(spark, args)))
+    stores, detector = _stores(spark, args), _detector(spark, args)
+    print(process_interval(stores, passages, interval, detector, _export(stores, args)))
 
 
 def _catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
     landing = Landing(spark, args.landing)
     if until := landing.complete_until():
         passages = landing.read(after=_processed_until(spark, args))
-        length = args.seconds * SECOND
-        catch_up(_stores(spark, args), passages, _detector(spark, args), length, until)
+        stores, length = _stores(spark, args), args.seconds * SECOND
+        catch_up(stores, passages, _detector(spark, args), length, until, _export(stores, args))
+
+
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    missed = [Interval.of(*bounds) for bounds in args.missed]
+    landing = Landing(spark, args.landing)
+    for interval in missed:
+        if not any(c.begin <= interval.begin and interval.end <= c.end for c in landing.covered()):
+            raise SystemExit(f"not all passages of {interval.label} have been extracted yet")
+    changes = backfill(_stores(spark, args), landing.read(), missed, _detector(spark, args))
+    overview(changes, "outcome").groupBy("store", "outcome").count().show()
+
+
+def _lookup(spark: SparkSession, args: argparse.Namespace) -> None:
+    Stores(spark, args.stores).whereabouts(args.plate).show(truncate=False)
+
+
+def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
+    stores = Stores(spark, args.stores)
+    for table in (*stores.named.values(), CellStores(stores)):
+        for folder in table.superseded():
+            print(folder)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -87,7 +114,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.name in _PLAIN_STREAMS:
         job = _PLAIN_STREAMS[args.name](spark, folder)
     else:
-        job = _DETECTING_STREAMS[args.name](spark, folder, _detector(spark, args))
+        job = _DETECTING_STREAMS[args.name](spark, folder, _detector_loader(spark, args))
     passages = Landing(spark, args.landing).read_stream()
     if args.every is None:
         job.drain(passages)
@@ -107,19 +134,29 @@ def _stores(spark: SparkSession, args: argparse.Namespace) -> Stores:
     return stores
 
 
+def _export(stores: Stores, args: argparse.Namespace) -> Export | None:
+    if not args.cells:
+        return None
+    cells = CellStores(stores)
+    if args.state:
+        cells.state.seed(stores.spark.read.schema(schemas.CELLS).parquet(args.state))
+    return cells.export
+
+
 def _processed_until(spark: SparkSession, args: argparse.Namespace) -> datetime | None:
-    done = last_finished(Stores(spark, args.stores))
+    done = Progress(Stores(spark, args.stores)).finished()
     return done.end if done else None
 
 
 def _detector(spark: SparkSession, args: argparse.Namespace) -> Detector:
+    return _detector_loader(spark, args)()
+
+
+def _detector_loader(spark: SparkSession, args: argparse.Namespace) -> Callable[[], Detector]:
     if not (args.locations and args.names):
         raise SystemExit("detection needs --locations and --names")
-    return Detector(
-        read_device_locations(spark, args.locations),
-        read_device_names(spark, args.names),
-        DetectionRule(args.max_speed_mps, args.min_distance_km),
-    ).loaded()
+    rule = DetectionRule(args.max_speed_mps, args.min_distance_km)
+    return partial(Detector.from_files, spark, args.locations, args.names, rule)
 
 
 def _properties(path: str) -> dict[str, str]:
@@ -159,6 +196,19 @@ def _parser() -> argparse.ArgumentParser:
 
     backlog = _add_job_options(command("catch-up", _catch_up, "process all unfinished intervals"))
     backlog.add_argument("--seconds", type=int, default=60, help="length of an interval")
+    for job in (interval, backlog):
+        job.add_argument("--cells", action="store_true", help="keep key/value cells current too")
+
+    repair = _add_job_options(command("backfill", _backfill, "add intervals that runs missed"))
+    repair.add_argument(
+        "--missed", nargs=2, type=to_utc, action="append", required=True, metavar=("BEGIN", "END")
+    )
+
+    lookup = command("lookup", _lookup, "tell where and when a plate was last seen")
+    lookup.add_argument("plate")
+    upkeep = command("superseded", _superseded, "list the folders that the stores no longer need")
+    for reader in (lookup, upkeep):
+        reader.add_argument("--stores", required=True, help="folder of the result tables")
 
     stream = _add_job_options(command("stream", _stream, "run a streaming job"))
     stream.add_argument("name", choices=[*_PLAIN_STREAMS, *_DETECTING_STREAMS])

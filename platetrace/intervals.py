@@ -1,5 +1,6 @@
 """Half-open spans of time, the unit in which the camera log is extracted and processed."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 from itertools import pairwise
@@ -12,6 +13,7 @@ Moment = datetime | str
 SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
 DAY = timedelta(days=1)
+_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
 def to_utc(moment: Moment) -> datetime:
@@ -72,6 +74,12 @@ class Interval:
         """A predicate on a timestamp column that sources can push down."""
         return (F.col(column) >= F.lit(self.begin)) & (F.col(column) < F.lit(self.end))
 
+    def widened(self, length: timedelta) -> "Interval":
+        """The whole clock-aligned slots of this length that the interval touches."""
+        return Interval(
+            self.begin - (self.begin - _EPOCH) % length, self.end + (_EPOCH - self.end) % length
+        )
+
     def split(self, parts: int) -> list["Interval"]:
         """Cut at whole seconds into at most ``parts`` adjacent, non-empty intervals."""
         if parts < 1:
@@ -79,3 +87,21 @@ class Interval:
         seconds = max((self.end - self.begin) // SECOND, 0)
         cuts = sorted({self.begin + seconds * part // parts * SECOND for part in range(parts + 1)})
         return [Interval(begin, end) for begin, end in pairwise(cuts)]
+
+
+def in_any(intervals: Sequence[Interval], column: str) -> Column:
+    """Whether a time is in one of several sorted intervals that do not overlap.
+
+    Sources can push down their overall span. Within that, each row makes a binary search.
+    """
+
+    def search(among: Sequence[Interval]) -> Column:
+        if len(among) == 1:
+            return among[0].contains(column)
+        half = len(among) // 2
+        is_early = F.col(column) < F.lit(among[half].begin)
+        return F.when(is_early, search(among[:half])).otherwise(search(among[half:]))
+
+    if not intervals:
+        return F.lit(False)
+    return Interval(intervals[0].begin, intervals[-1].end).contains(column) & search(intervals)

@@ -1,37 +1,120 @@
-"""Keep key/value tables current for readers that expect that layout."""
+"""Keep key/value tables current, as plain Parquet, for readers that expect that layout."""
+
+from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platetrace import schemas
+from platetrace.intervals import SECOND, Interval
+from platetrace.operators.flow import flow_figures
 from platetrace.operators.state import last_seen_per_plate
-from platetrace.sinks.cells import flow_cells, state_cell_value
-from platetrace.sinks.tables import FIRST_BATCH, KeyedTable
+from platetrace.scale.parallelism import run_together
+from platetrace.sinks import cells
+from platetrace.sinks.keyed import FIRST_BATCH, KeyedTable
+from platetrace.sinks.stores import Stores
+from platetrace.sinks.tables import DAY, BatchTable, PublishedTable, day_of
 
 
-def export_flow(flow: DataFrame, path: str) -> KeyedTable:
-    """Write one cell per flow row. Exporting a minute again replaces its cell."""
-    table = KeyedTable(flow.sparkSession, path, schemas.CELLS, ["row_key"])
-    table.amend(flow_cells(flow))
-    return table
+class CellTable:
+    """``<folder>/<name>`` with one cell per key, and beside it the history it is derived from.
+
+    Plain Parquet cannot be changed in place, so each write publishes all cells anew.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, name: str, schema: str = schemas.CELLS
+    ) -> None:
+        self._history = KeyedTable(spark, f"{folder}/_history/{name}", schema, ["row_key"])
+        self._published = PublishedTable(spark, folder, name, schema)
+
+    def seed(self, rows: DataFrame) -> None:
+        """Start an unused table from existing cells, which appear with the first write."""
+        if self._history.last_batch() is None:
+            self._history.upsert(rows, FIRST_BATCH)
+
+    def write(self, rows: DataFrame) -> None:
+        """Insert or replace cells, one per key."""
+        self._history.amend(rows)
+        self.publish()
+
+    def publish(self) -> None:
+        self._published.replace(self._history.read())
+
+    def read(self) -> DataFrame:
+        """The cells as any Parquet reader sees them, until the next write."""
+        return self._published.read()
+
+    def snapshot(self) -> DataFrame:
+        """The same cells, from files that later writes leave in place."""
+        return self._history.read()
+
+    def superseded(self) -> list[str]:
+        """The folders that may be deleted while no job is using the table."""
+        return self._history.superseded() + self._published.superseded()
+
 
+class CellStores:
+    """The four stores as cells under ``<stores>/cells``. Pass :meth:`export` to the interval job.
 
-def state_cell_table(spark: SparkSession, path: str) -> KeyedTable:
-    """Plate state cells; ``writes`` counts the sightings in the load that last wrote each."""
-    return KeyedTable(spark, path, f"{schemas.CELLS}, writes bigint", ["row_key"])
+    Args:
+        length: the job's interval length. A run's detection time is the end of its interval, even
+            if the log ends sooner.
+    """
 
+    def __init__(self, stores: Stores, length: timedelta = SECOND) -> None:
+        spark, folder = stores.spark, f"{stores.folder}/cells"
+        self._stores, self._length = stores, length
+        self.flow = PublishedTable(spark, folder, "flow", schemas.CELLS)
+        self.warnings = BatchTable(spark, f"{folder}/warnings", schemas.CELLS)
+        self.companions = BatchTable(spark, f"{folder}/companions", schemas.CELLS)
+        self.state = CellTable(spark, folder, "state")
 
-def seed_state_cells(table: KeyedTable, cells: DataFrame) -> None:
-    """Start the table from existing cells, exactly as they are, malformed ones too."""
-    table.upsert(cells.withColumn("writes", F.lit(0)), FIRST_BATCH)
+    def export(self, interval: Interval) -> None:
+        """Bring the cells up to date from what one interval wrote to the stores. Safe to repeat."""
+        steps = (self._flow, self._warnings, self._companions, self._state)
+        run_together(self._stores.spark, *(partial(step, interval) for step in steps))
 
+    def superseded(self) -> list[str]:
+        """The folders that may be deleted while no job is using the cells."""
+        return self.flow.superseded() + self.state.superseded()
 
-def upsert_state_cells(table: KeyedTable, passages: DataFrame) -> None:
-    """Write sightings over the cells. Only each plate's last one is stored, since it would win."""
-    table.amend(
-        last_seen_per_plate(passages).select(
-            F.col("plate").alias("row_key"),
-            state_cell_value().alias("cell_value"),
-            F.col("sightings").alias("writes"),
-        )
-    )
+    def _flow(self, interval: Interval) -> None:
+        table = self._stores.flow
+        changed_days = flow_figures(table.read_parts_of(table.written(interval.label)))
+        self.flow.replace_days(cells.flow_cells(changed_days, day_of("minute").alias(DAY)))
+
+    def _warnings(self, interval: Interval) -> None:
+        raised = self._stores.warnings.written(interval.label)
+        detected_at = interval.widened(self._length).end
+        self.warnings.append(cells.warning_cells(raised, detected_at), interval.label)
+
+    def _companions(self, interval: Interval) -> None:
+        """Different buckets can spell the same key, so cells are compared, not buckets."""
+        table, batch = self._stores.companions, interval.label
+        filed = table.written(batch)
+        known = table.lookup(filed.select("minute", "plate"), before=batch)
+        new = cells.companion_cells(filed).subtract(cells.companion_cells(known))
+        self.companions.append(new, batch)
+
+    def _state(self, interval: Interval) -> None:
+        self.state.write(cells.state_cells(self._stores.last_seen.written(interval.label)))
+
+
+def export_flow(flow: DataFrame, folder: str) -> CellTable:
+    """Write one cell per flow row to ``flow_cells``. Exporting a minute again replaces its cell."""
+    table = CellTable(flow.sparkSession, folder, "flow_cells")
+    table.write(cells.flow_cells(flow))
+    return table
+
+
+def upsert_state_cells(existing: DataFrame, passages: DataFrame, folder: str) -> CellTable:
+    """Write sightings over ``state_cells``, which start as the existing ones, malformed or not.
+
+    Only each plate's last sighting is stored, since it would win; ``writes`` counts them all.
+    """
+    table = CellTable(passages.sparkSession, folder, "state_cells", f"{schemas.CELLS}, writes long")
+    table.seed(existing.withColumn("writes", F.lit(0)))
+    table.write(cells.state_cells(last_seen_per_plate(passages), F.expr("sightings AS writes")))
+    return table

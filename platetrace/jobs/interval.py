@@ -1,6 +1,7 @@
 """The main job: bring all four stores up to date, one insert-time interval after another."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from datetime import timedelta
 from functools import partial
@@ -10,17 +11,19 @@ from pyspark.sql import functions as F
 
 from platetrace.intervals import MINUTE, Interval, Moment
 from platetrace.jobs import updates
+from platetrace.jobs.progress import Progress, resume
 from platetrace.jobs.updates import Detector
 from platetrace.operators.companions import BUCKET
 from platetrace.operators.health import control_totals
-from platetrace.operators.passages import filter_ingest_interval, split_by_interval, typed_passages
+from platetrace.operators.passages import filter_ingest_interval, typed_passages
 from platetrace.scale.parallelism import run_together
 from platetrace.scale.scratch import materialize
 from platetrace.sinks.stores import Stores
-from platetrace.sinks.tables import AMENDMENT, FIRST_BATCH
 
 logger = logging.getLogger(__name__)
 
+Export = Callable[[Interval], None]
+
 
 @dataclass(frozen=True)
 class Report:
@@ -33,13 +36,17 @@ class Report:
 
 
 def process_interval(
-    stores: Stores, passages: DataFrame, interval: Interval, detector: Detector
+    stores: Stores,
+    passages: DataFrame,
+    interval: Interval,
+    detector: Detector,
+    export: Export | None = None,
 ) -> Report:
     """Update flow, warnings, companions and plate state with one interval's passages.
 
-    The source is read once, so all stores see the same rows. The ledger row is written last and
-    marks the interval as finished. Running a finished interval again changes nothing; running a
-    half-written one completes it.
+    The source is read once, so all stores see the same rows. ``export`` runs after the updates and
+    is retried with them. Running a finished interval again changes nothing; running a half-written
+    one completes it.
 
     Raises:
         ValueError: if the interval is not the next in line, so that rows would be counted
@@ -47,12 +54,14 @@ def process_interval(
     """
     if interval.is_empty:
         return Report()
-    if stores.ledger.has(interval.label):
+    progress = Progress(stores)
+    if stores.ledger.has(interval.label) and progress.unfinished() != interval:
         saved = stores.ledger.read(interval.label).drop("interval_begin", "interval_end")
         return Report(**saved.first().asDict())
-    _check_is_next(stores, passages, interval)
-    rows = materialize(_needed(filter_ingest_interval(passages, interval)), "interval")
-    return _update_stores(stores, rows, interval, detector)
+    _check_is_next(progress, passages, interval)
+    with progress.running(interval):
+        rows = materialize(_needed(filter_ingest_interval(passages, interval)), "interval")
+        return _update_stores(stores, detector, export, rows, interval)
 
 
 def catch_up(
@@ -61,38 +70,27 @@ def catch_up(
     detector: Detector,
     length: timedelta = MINUTE,
     until: Moment | None = None,
+    export: Export | None = None,
 ) -> dict[Interval, Report]:
     """Process every interval with passages after the last finished one, oldest first.
 
-    Args:
-        length: the length of an interval. It may change from one call to the next.
-        until: the time up to which the log is complete; intervals that end later are left for
-            the next call. Leave it out only for a log that no longer grows.
+    See :func:`platetrace.jobs.progress.resume` for ``length`` and ``until``.
     """
-    reports = {}
-    if unfinished := _unfinished(stores):
-        reports[unfinished] = process_interval(stores, passages, unfinished, detector)
-
-    done = last_finished(stores)
-    backlog = passages.where(F.col("ingest_time") >= F.lit(done.end)) if done else passages
-    for interval, rows in split_by_interval(_needed(backlog), length, until):
-        if done and interval.begin < done.end:
-            interval = Interval(done.end, interval.end)
-        reports[interval] = _update_stores(stores, rows, interval, detector)
-    return reports
+    update = partial(_update_stores, stores, detector, export)
+    return resume(Progress(stores), passages, _needed, update, length, until)
 
 
 def ledger_with_store_sizes(stores: Stores) -> DataFrame:
     """The ledger, with the number of flow rows, buckets and plates stored after each interval.
 
-    The sizes come from the stores' batches when asked for, which keeps counting out of the runs.
+    The sizes come from the stores when asked for, which keeps counting out of the runs.
     """
     growth = {
         "flow_rows": stores.flow.inserted_per_batch(),
         "companion_buckets": stores.companions.inserted_per_batch(BUCKET),
         "state_plates": stores.last_seen.inserted_per_batch(),
     }
-    ledger = stores.ledger.read_parts(stores.ledger.batches())
+    ledger = stores.ledger.read_batches(stores.ledger.batches())
     steps = ledger.select(
         "batch", F.lit(0).alias("inserted"), F.explode(F.lit(list(growth))).alias("store")
     )
@@ -103,18 +101,12 @@ def ledger_with_store_sizes(stores: Stores) -> DataFrame:
     return ledger.join(sizes, "batch").drop("batch")
 
 
-def last_finished(stores: Stores) -> Interval | None:
-    """The newest interval in the ledger."""
-    finished = stores.ledger.batches()
-    return Interval.from_label(finished[-1]) if finished else None
-
-
 def _needed(passages: DataFrame) -> DataFrame:
     return typed_passages(passages).drop("pass_time_raw", "lane")
 
 
 def _update_stores(
-    stores: Stores, rows: DataFrame, interval: Interval, detector: Detector
+    stores: Stores, detector: Detector, export: Export | None, rows: DataFrame, interval: Interval
 ) -> Report:
     batch = interval.label
     totals, *_ = run_together(
@@ -125,6 +117,8 @@ def _update_stores(
         partial(updates.write_companion_index, stores, rows, batch),
         partial(updates.write_last_seen, stores, rows, batch),
     )
+    if export:
+        export(interval)
     report = Report(**totals.asDict(), warnings=stores.warnings.written(batch).count())
     entry = {"interval_begin": interval.begin, "interval_end": interval.end, **asdict(report)}
     columns = (F.lit(value).alias(name) for name, value in entry.items())
@@ -133,21 +127,12 @@ def _update_stores(
     return report
 
 
-def _unfinished(stores: Stores) -> Interval | None:
-    """The interval that some store has but the ledger lacks, left by a run that stopped."""
-    tables = (stores.flow, stores.warnings, stores.companions, stores.last_seen)
-    batches = (batch for table in tables for batch in table.batches() if AMENDMENT not in batch)
-    newest = max(batches, default=FIRST_BATCH)
-    if newest == FIRST_BATCH or stores.ledger.has(newest):
-        return None
-    return Interval.from_label(newest)
-
-
-def _check_is_next(stores: Stores, passages: DataFrame, interval: Interval) -> None:
-    unfinished, done = _unfinished(stores), last_finished(stores)
+def _check_is_next(progress: Progress, passages: DataFrame, interval: Interval) -> None:
+    unfinished, done = progress.unfinished(), progress.finished()
     if unfinished not in (None, interval):
         raise ValueError(f"finish the interval {unfinished.label} before {interval.label}")
     if done and interval.begin < done.end:
         raise ValueError(f"{interval.label} begins before the end of the finished {done.label}")
     if done and not filter_ingest_interval(passages, Interval(done.end, interval.begin)).isEmpty():
         raise ValueError(f"{interval.label} would skip passages inserted after {done.label}")
+    progress.check_nothing_was_missed(passages)

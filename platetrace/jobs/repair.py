@@ -8,24 +8,22 @@ from platetrace.operators.detection import attach_device_names
 from platetrace.operators.hops import hops_from_state
 from platetrace.operators.tuning import recheck_hops
 from platetrace.scale.scratch import materialize
+from platetrace.sinks.keyed import FIRST_BATCH
 from platetrace.sinks.stores import Stores
 
 
 def repair_warnings(
-    stores: Stores,
-    passages: DataFrame,
-    old_locations: DataFrame,
-    detector: Detector,
-    stored: DataFrame | None = None,
+    stores: Stores, passages: DataFrame, old_locations: DataFrame, detector: Detector
 ) -> DataFrame:
     """Withdraw, add and remeasure warnings as the detector's locations demand; return the changes.
 
+    If the plate state was seeded, warnings against those sightings are rechecked too.
+
     Args:
         passages: the passages from which the stored warnings came.
         old_locations: the locations by which they were measured.
-        stored: the plate state that preceded those passages, if there was one.
     """
-    hops = hops_from_state(passages, stored)
+    hops = hops_from_state(passages, stores.last_seen.written(FIRST_BATCH))
     changes = recheck_hops(hops, old_locations, detector.locations, detector.rule)
     changes = materialize(changes, "rechecked")
     withdrawn = F.col("outcome") == "withdrawn"

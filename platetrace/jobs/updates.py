@@ -7,7 +7,7 @@ whatever the failed attempt had already written.
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platetrace.intervals import Moment, to_utc
@@ -17,10 +17,11 @@ from platetrace.operators.detection import detect_cloned_plates
 from platetrace.operators.passages import counted_passages, filter_valid_plates
 from platetrace.operators.state import last_seen_per_plate
 from platetrace.scale.parallelism import run_together
-from platetrace.scale.scratch import cached, materialize
+from platetrace.scale.scratch import materialize
 from platetrace.settings import DEFAULT_RULE, DetectionRule
+from platetrace.sinks.keyed import FIRST_BATCH
 from platetrace.sinks.stores import Stores
-from platetrace.sinks.tables import FIRST_BATCH
+from platetrace.sources.device_files import read_device_locations, read_device_names
 
 
 @dataclass(frozen=True)
@@ -39,10 +40,25 @@ class Detector:
     rule: DetectionRule = DEFAULT_RULE
     detected_at: Moment | None = None
 
+    @classmethod
+    def from_files(
+        cls,
+        spark: SparkSession,
+        location_file: str,
+        name_file: str,
+        rule: DetectionRule = DEFAULT_RULE,
+    ) -> "Detector":
+        """A detector for the two device files as they stand now, whatever happens to them later."""
+        tables = read_device_locations(spark, location_file), read_device_names(spark, name_file)
+        return cls(*tables, rule).loaded()
+
     def loaded(self) -> "Detector":
         """The same detector with its device tables worked out once, for use in many batches."""
-        locations = materialize(self.locations, "locations")
-        names = materialize(self.names, "names")
+        locations, names = run_together(
+            self.locations.sparkSession,
+            partial(materialize, self.locations, "locations"),
+            partial(materialize, self.names, "names"),
+        )
         return replace(self, locations=locations, names=names)
 
     def stamped(self, warnings: DataFrame) -> DataFrame:
@@ -54,29 +70,35 @@ class Detector:
 
 def seed_last_seen(stores: Stores, stored: DataFrame) -> None:
     """Start an unused plate state from the sightings that an earlier system stored."""
-    if not stores.last_seen.batches():
+    if stores.last_seen.last_batch() is None:
         stores.last_seen.upsert(stored, FIRST_BATCH)
 
 
-def write_flow(stores: Stores, passages: DataFrame, batch: str) -> None:
-    """Add the batch to the flow table: insert new minutes and add to those already there."""
+def merged_flow(stores: Stores, passages: DataFrame, before: str | None = None) -> DataFrame:
+    """The flow rows that the passages change, each with what it ``was`` if it is already stored."""
+    dates = F.collect_set(F.to_date("ingest_time")).alias("dates")
     load = (
         counted_passages(passages)
         .groupBy("device_id", flow.pass_minute())
-        .agg(
-            *flow.totals(), F.lit(1).alias("loads"), F.max("ingest_time").alias("last_ingest_time")
-        )
+        .agg(*flow.totals(), dates, F.max("ingest_time").alias("last_ingest_time"))
     )
+    load = materialize(load, "flow-load")
     added = (*flow.TOTAL_COLUMNS, "loads")
-    with cached(load):
-        stored = stores.flow.lookup(load.select(*flow.FLOW_KEY), before=batch)
-        earlier = stored.select(*flow.FLOW_KEY, F.struct(*added, "last_ingest_time").alias("was"))
-        merged = (
-            load.join(earlier, list(flow.FLOW_KEY), "left")
-            .withColumns({c: F.zeroifnull(c) + F.zeroifnull(f"was.{c}") for c in added})
-            .withColumn("last_ingest_time", F.greatest("last_ingest_time", "was.last_ingest_time"))
-        )
-        stores.flow.upsert(merged, batch)
+    stored = stores.flow.lookup(load.select(*flow.FLOW_KEY), before)
+    earlier = stored.select(*flow.FLOW_KEY, F.struct(*added, "last_ingest_time").alias("was"))
+    # The rest of a date that was merged in part is no further load.
+    new_dates = F.array_except("dates", F.array(F.to_date("was.last_ingest_time")))
+    return (
+        load.join(earlier, list(flow.FLOW_KEY), "left")
+        .withColumn("loads", F.size(new_dates))
+        .withColumns({c: F.zeroifnull(c) + F.zeroifnull(f"was.{c}") for c in added})
+        .withColumn("last_ingest_time", F.greatest("last_ingest_time", "was.last_ingest_time"))
+    )
+
+
+def write_flow(stores: Stores, passages: DataFrame, batch: str) -> None:
+    """Add the batch to the flow table: insert new minutes and add to those already there."""
+    stores.flow.upsert(merged_flow(stores, passages, before=batch), batch)
 
 
 def write_warnings(stores: Stores, passages: DataFrame, batch: str, detector: Detector) -> None:

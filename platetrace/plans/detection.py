@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from platetrace.functions.clock import DAY_S
 from platetrace.intervals import SECOND, Moment
+from platetrace.jobs.progress import Progress, resume
 from platetrace.jobs.repair import repair_warnings
 from platetrace.jobs.updates import Detector, detect_batch, seed_last_seen, write_warnings
 from platetrace.operators import conflicts, detection, devices, hops, network, tracks, tuning
@@ -12,8 +13,9 @@ from platetrace.operators.passages import sightings, split_by_interval
 from platetrace.operators.state import ARRIVAL_ORDER
 from platetrace.plans.defaults import output_folder
 from platetrace.scale.scratch import materialize
+from platetrace.sinks.keyed import FIRST_BATCH
 from platetrace.sinks.stores import Stores
-from platetrace.sinks.tables import FIRST_BATCH, write_table
+from platetrace.sinks.tables import write_table
 from platetrace.sources.dataset import Dataset
 
 
@@ -40,9 +42,14 @@ def detect_cloned_plates_incremental(
     stores = Stores(spark, output_folder(spark, out_dir))
     seed_last_seen(stores, data.last_seen)
     detector = Detector(data.locations, data.names).loaded()
-    backlog = sightings(data.passages).select("plate", *ARRIVAL_ORDER)
-    for interval, rows in split_by_interval(backlog, interval_s * SECOND, until):
-        detect_batch(stores, rows, interval.label, detector)
+    resume(
+        Progress(stores),
+        data.passages,
+        prepare=lambda rows: sightings(rows).select("plate", *ARRIVAL_ORDER),
+        apply=lambda rows, interval: detect_batch(stores, rows, interval.label, detector),
+        length=interval_s * SECOND,
+        until=until,
+    )
     return stores.warnings.read().drop("detected_at")
 
 
@@ -56,7 +63,7 @@ def detect_cloned_plates_by_travel_time(spark: SparkSession, data_dir: str) -> D
     """Detect against the driving times observed on the roads, without any coordinates."""
     steps = materialize(tracks.track_steps(Dataset(spark, data_dir).passages), "steps")
     travel_times = network.fastest_travel_times(tracks.legs_among(steps))
-    return detection.detect_by_travel_time(steps, materialize(travel_times, "travel-times"))
+    return detection.detect_by_travel_time(steps, travel_times)
 
 
 def plate_hops(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +100,7 @@ def recheck_after_location_fix(
     stores = Stores(spark, output_folder(spark, out_dir))
     entries = devices.location_entries(data.location_lines)
     original = devices.dedupe_devices(entries, keep_first=True)
-    if not stores.warnings.batches():
+    if stores.warnings.last_batch() is None:
         write_warnings(stores, data.passages, FIRST_BATCH, Detector(original, data.names))
     changes = repair_warnings(stores, data.passages, original, Detector(data.locations, data.names))
     return changes.where(F.col("outcome") != "remeasured").select(

@@ -1,20 +1,28 @@
 """Queries that export results as key/value cells, and return the cells as read back."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from platetrace.intervals import Moment
+from platetrace import schemas
+from platetrace.functions.clock import DAY_S
+from platetrace.intervals import SECOND, Moment
 from platetrace.jobs import exports
+from platetrace.jobs.interval import catch_up
+from platetrace.jobs.updates import Detector, seed_last_seen
 from platetrace.operators import companions, detection, flow
 from platetrace.plans.defaults import PERIOD_END, output_folder
 from platetrace.sinks import cells
-from platetrace.sinks.tables import write_table
+from platetrace.sinks.stores import Stores
+from platetrace.sinks.tables import PublishedTable
 from platetrace.sources.dataset import Dataset
 
 
 def export_flow_cells(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export flow as one cell per device and minute; a repeated export replaces its cells."""
     minutes = flow.traffic_flow_per_minute(Dataset(spark, data_dir).passages)
-    table = exports.export_flow(minutes, f"{output_folder(spark, out_dir)}/flow_cells")
+    table = exports.export_flow(minutes, output_folder(spark, out_dir))
     return cells.parse_flow_cells(table.read())
 
 
@@ -24,8 +32,8 @@ def export_warning_cells(
     """Export each cloned-plate warning as a cell for the suspect display."""
     data = Dataset(spark, data_dir)
     warnings = detection.detect_cloned_plates(data.passages, data.locations, data.names)
-    path = f"{output_folder(spark, out_dir)}/warning_cells"
-    return cells.parse_warning_cells(write_table(cells.warning_cells(warnings, detected_at), path))
+    exported = _published(cells.warning_cells(warnings, detected_at), out_dir, "warning_cells")
+    return cells.parse_warning_cells(exported)
 
 
 def export_companion_cells(
@@ -33,14 +41,44 @@ def export_companion_cells(
 ) -> DataFrame:
     """Export the companion index as one cell per bucket and plate."""
     entries = companions.bucket_entries(Dataset(spark, data_dir).passages)
-    path = f"{output_folder(spark, out_dir)}/companion_cells"
-    return write_table(cells.companion_cells(entries), path)
+    return _published(cells.companion_cells(entries), out_dir, "companion_cells")
 
 
 def upsert_state_cells(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the log's sightings over the key/value plate state, where the last write wins."""
     data = Dataset(spark, data_dir)
-    table = exports.state_cell_table(spark, f"{output_folder(spark, out_dir)}/state_cells")
-    exports.seed_state_cells(table, data.state_cells)
-    exports.upsert_state_cells(table, data.passages)
+    folder = output_folder(spark, out_dir)
+    return exports.upsert_state_cells(data.state_cells, data.passages, folder).snapshot()
+
+
+def update_cell_stores(
+    spark: SparkSession,
+    data_dir: str,
+    interval_s: int = DAY_S,
+    until: Moment | None = None,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Keep the flow, warning, companion and state cells current, run by run; show them all."""
+    data, length = Dataset(spark, data_dir), interval_s * SECOND
+    stores = Stores(spark, output_folder(spark, out_dir))
+    exported = exports.CellStores(stores, length)
+    seed_last_seen(stores, data.last_seen)
+    exported.state.seed(data.state_cells)
+    detector = Detector(data.locations, data.names).loaded()
+    if not catch_up(stores, data.passages, detector, length, until, exported.export):
+        exported.state.publish()
+    tables = {
+        "flow": cells.with_speed_apart(exported.flow.read(), cells.FLOW_SPEED),
+        "warning": cells.with_speed_apart(exported.warnings.read(), cells.WARNING_SPEED),
+        "companion": cells.with_speed_apart(exported.companions.read()),
+        "state": cells.with_speed_apart(exported.state.read()),
+    }
+    labelled = (rows.select(F.lit(name).alias("store"), "*") for name, rows in tables.items())
+    return reduce(DataFrame.unionByName, labelled)
+
+
+def _published(rows: DataFrame, out_dir: str | None, name: str) -> DataFrame:
+    spark = rows.sparkSession
+    table = PublishedTable(spark, output_folder(spark, out_dir), name, schemas.CELLS)
+    table.replace(rows)
     return table.read()

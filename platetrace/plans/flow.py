@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platetrace.intervals import DAY, Interval, Moment
+from platetrace.jobs.progress import Progress, resume
 from platetrace.jobs.updates import write_flow
 from platetrace.operators import flow, flow_reports, turnover
-from platetrace.operators.passages import counted_passages, split_by_interval
+from platetrace.operators.passages import counted_passages
 from platetrace.plans.defaults import PERIOD_BEGIN, PERIOD_END, output_folder
 from platetrace.sinks.stores import Stores
 from platetrace.sinks.tables import write_table
@@ -25,11 +26,15 @@ def merge_late_flow(
     spark: SparkSession, data_dir: str, until: Moment | None = None, out_dir: str | None = None
 ) -> DataFrame:
     """Merge daily loads into the flow table, so that late rows add to minutes already written."""
-    counted = counted_passages(Dataset(spark, data_dir).passages)
-    backlog = counted.drop("pass_time_raw", "direction", "lane")
     stores = Stores(spark, output_folder(spark, out_dir))
-    for day, load in split_by_interval(backlog, DAY, until):
-        write_flow(stores, load, day.label)
+    resume(
+        Progress(stores),
+        Dataset(spark, data_dir).passages,
+        prepare=lambda rows: counted_passages(rows).drop("pass_time_raw", "direction", "lane"),
+        apply=lambda rows, day: write_flow(stores, rows, day.label),
+        length=DAY,
+        until=until,
+    )
     last_load = F.to_date("last_ingest_time").alias("last_load")
     return stores.flow.read().select(
         *flow.FLOW_KEY, flow.avg_speed(), "vehicle_count", "loads", last_load

@@ -1,16 +1,14 @@
 """Queries that type the inputs and keep the plate state."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platetrace.jobs.updates import seed_last_seen
 from platetrace.operators import devices, passages, state
 from platetrace.plans.defaults import output_folder
-from platetrace.scale.parallelism import run_together
+from platetrace.sinks.keyed import FIRST_BATCH
 from platetrace.sinks.stores import Stores
-from platetrace.sinks.tables import write_table
+from platetrace.sinks.tables import write_table, write_tables
 from platetrace.sources.dataset import Dataset
 
 
@@ -18,12 +16,8 @@ def normalize_passages(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Type the raw log: usable rows go to ``passages``, the others to ``quarantine``."""
     folder = output_folder(spark, out_dir)
     rows = passages.normalize_passages(Dataset(spark, data_dir).passages)
-    usable, rejected = run_together(
-        spark,
-        partial(write_table, rows.where(F.isnull("reject_reason")), f"{folder}/passages"),
-        partial(write_table, rows.where(F.isnotnull("reject_reason")), f"{folder}/quarantine"),
-    )
-    return usable.unionByName(rejected)
+    usable = F.isnull("reject_reason")
+    return write_tables(rows, folder, {"passages": usable, "quarantine": ~usable})
 
 
 def load_plate_state(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -44,20 +38,34 @@ def update_last_seen(spark: SparkSession, data_dir: str, out_dir: str | None = N
     stores = Stores(spark, output_folder(spark, out_dir))
     seed_last_seen(stores, data.last_seen)
     table = stores.last_seen
-    before = table.read().select("plate", F.lit(True).alias("known"))
+    sighting = F.struct("pass_time", "device_id")
+    before = table.read().select("plate", sighting.alias("old"))
     batch = table.amend(state.last_seen_per_plate(data.passages))
-    written = table.written(batch).select("plate", F.lit(True).alias("seen"))
-    outcome = (
-        F.when(F.isnull("seen"), "kept").when(F.col("known"), "replaced").otherwise("inserted")
-    )
+    written = table.written(batch).select("plate", sighting.alias("new"))
+    outcome = F.when(F.isnull("new"), "kept").when(F.isnull("old"), "inserted")
     return (
-        table.read()
-        .join(before, "plate", "left")
-        .join(written, "plate", "left")
-        .select(*state.STATE_COLUMNS, outcome.alias("outcome"))
+        before.join(written, "plate", "full")
+        .withColumn("now", F.coalesce("new", "old"))
+        .select("plate", "now.*", outcome.otherwise("replaced").alias("outcome"))
     )
 
 
+def lookup_plate_state(
+    spark: SparkSession, data_dir: str, plate: str | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Where and when one plate, or by default every reviewed plate, was last seen.
+
+    The answer comes from the stored plate state alone, which is first built if it holds no log yet.
+    """
+    data = Dataset(spark, data_dir)
+    stores = Stores(spark, output_folder(spark, out_dir))
+    if stores.last_seen.last_batch() in (None, FIRST_BATCH):
+        seed_last_seen(stores, data.last_seen)
+        stores.last_seen.amend(state.last_seen_per_plate(data.passages))
+        stores.last_seen.compact()
+    return stores.whereabouts(data.reviews if plate is None else plate)
+
+
 def last_seen_snapshots(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

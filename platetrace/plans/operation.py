@@ -1,22 +1,17 @@
 """Queries that run the main job and report on its runs."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platetrace.functions.clock import DAY_S
+from platetrace.functions.clock import DAY_S, slot_start
 from platetrace.intervals import SECOND, Interval, Moment
 from platetrace.jobs import interval as interval_job
 from platetrace.jobs.updates import Detector, seed_last_seen
 from platetrace.operators import health
-from platetrace.operators.flow import flow_figures
 from platetrace.plans.defaults import INTERVAL_END, PERIOD_BEGIN, output_folder
-from platetrace.sinks.stores import Stores
+from platetrace.sinks.stores import Stores, overview
 from platetrace.sources.dataset import Dataset
 
-_OVERVIEW = ("store", "plate", "device_id", "direction", "event_time", "speed", "vehicle_count")
-
 
 def process_interval(
     spark: SparkSession,
@@ -32,7 +27,7 @@ def process_interval(
     seed_last_seen(stores, data.last_seen)
     detector = Detector(data.locations, data.names)
     interval_job.process_interval(stores, data.passages, interval, detector)
-    return _overview(stores)
+    return overview({name: table.read() for name, table in stores.named.items()})
 
 
 def catch_up_intervals(
@@ -42,38 +37,28 @@ def catch_up_intervals(
     until: Moment | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Work through the log interval by interval, resuming after any stop; show the ledger."""
+    """Work through the log interval by interval, resuming after any stop; show the ledger.
+
+    An interval that the log reached in several steps is shown as one row.
+    """
     data = Dataset(spark, data_dir)
     stores = Stores(spark, output_folder(spark, out_dir))
     seed_last_seen(stores, data.last_seen)
     detector = Detector(data.locations, data.names).loaded()
     interval_job.catch_up(stores, data.passages, detector, interval_s * SECOND, until)
-    return interval_job.ledger_with_store_sizes(stores).drop("device_pairs")
+    last_slot = slot_start(F.max("interval_end") - F.lit(SECOND), interval_s)
+    return (
+        interval_job.ledger_with_store_sizes(stores)
+        .groupBy(slot_start("interval_begin", interval_s).alias("interval_begin"))
+        .agg(
+            (last_slot + F.lit(interval_s * SECOND)).alias("interval_end"),
+            *(F.sum(c).alias(c) for c in ("passages", "sightings", "warnings")),
+            *(F.max(c).alias(c) for c in ("flow_rows", "companion_buckets", "state_plates")),
+        )
+    )
 
 
 def run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control totals for every minute of insert time: rows, sightings and known device pairs."""
     data = Dataset(spark, data_dir)
     return health.run_counts(data.passages, data.locations)
-
-
-def _overview(stores: Stores) -> DataFrame:
-    """The four stores stacked under common column names."""
-    tables = {
-        "flow": flow_figures(stores.flow.read()),
-        "warning": stores.warnings.read(),
-        "companion": stores.companions.read(),
-        "state": stores.last_seen.read(),
-    }
-    common = {
-        "minute": "event_time",
-        "pass_time": "event_time",
-        "avg_speed": "speed",
-        "speed_mps": "speed",
-    }
-    parts = (
-        rows.withColumnsRenamed(common).withColumn("store", F.lit(name))
-        for name, rows in tables.items()
-    )
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    return stacked.select(*_OVERVIEW)

@@ -15,13 +15,17 @@ from platetrace.functions.text import (
 )
 from platetrace.intervals import Moment, to_utc
 
+# Where the speed stands in a cell: before the last hyphen, or after the last pipe.
+FLOW_SPEED = r"^.*(?=-[^-]*\z)"
+WARNING_SPEED = r"(?<=\|)[^|]*\z"
 
-def flow_cells(flow: DataFrame) -> DataFrame:
+
+def flow_cells(flow: DataFrame, *extra: Column) -> DataFrame:
     """``<device>-<minute>`` to ``<average speed>-<vehicle count>``, such as ``30.0-4``."""
     value = join_fields(
         "-", decimal_text(F.col("avg_speed")), F.col("vehicle_count").cast("string")
     )
-    return _cells(flow, device_minute_key(F.col("device_id"), F.col("minute")), value)
+    return _cells(flow, device_minute_key(F.col("device_id"), F.col("minute")), value, *extra)
 
 
 def parse_flow_cells(cells: DataFrame) -> DataFrame:
@@ -68,13 +72,23 @@ def companion_cells(entries: DataFrame) -> DataFrame:
     return _cells(entries, key, F.col("plate")).distinct()
 
 
-def state_cell_value() -> Column:
-    """A stored sighting as ``<plate>|<time>|<device>``; its key is the plate."""
-    return join_fields("|", F.col("plate"), _time_text(F.col("pass_time")), F.col("device_id"))
+def state_cells(last_seen: DataFrame, *extra: Column) -> DataFrame:
+    """A plate to its stored sighting as ``<plate>|<time>|<device>``."""
+    value = join_fields("|", F.col("plate"), _time_text(F.col("pass_time")), F.col("device_id"))
+    return _cells(last_seen, F.col("plate"), value, *extra)
+
+
+def with_speed_apart(cells: DataFrame, place: str | None = None) -> DataFrame:
+    """Add the ``speed`` at a place in the value, if any, and the rest as ``cell_text``."""
+    if place is None:
+        return cells.withColumns({"cell_text": cells.cell_value, "speed": F.expr("double(NULL)")})
+    speed = F.regexp_extract("cell_value", place, 0).try_cast("double")
+    rest = F.regexp_replace("cell_value", place, "")
+    return cells.withColumns({"cell_text": rest, "speed": speed})
 
 
-def _cells(rows: DataFrame, key: Column, value: Column) -> DataFrame:
-    return rows.select(key.alias("row_key"), value.alias("cell_value"))
+def _cells(rows: DataFrame, key: Column, value: Column, *extra: Column) -> DataFrame:
+    return rows.select(key.alias("row_key"), value.alias("cell_value"), *extra)
 
 
 def _time_text(time: Column) -> Column:

@@ -1,14 +1,17 @@
 """The tables that the interval jobs and the streams keep current, all under one folder."""
 
-from functools import cached_property
+from functools import cached_property, reduce
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from platetrace.operators.companions import BUCKET
-from platetrace.operators.flow import FLOW_KEY
+from platetrace.operators.flow import FLOW_KEY, avg_speed
 from platetrace.operators.state import ARRIVAL_ORDER
 from platetrace.session import configure
-from platetrace.sinks.tables import BatchTable, KeyedTable
+from platetrace.sinks.journal import Journal
+from platetrace.sinks.keyed import KeyedTable
+from platetrace.sinks.tables import BatchTable
 
 _FLOW = (
     "device_id string, minute timestamp, speed_sum double, speed_count bigint, "
@@ -25,6 +28,7 @@ _LEDGER = (
     "interval_begin timestamp, interval_end timestamp, passages bigint, sightings bigint, "
     "device_pairs bigint, warnings bigint"
 )
+_OVERVIEW = ("store", "plate", "device_id", "direction", "event_time", "speed", "vehicle_count")
 
 
 class Stores:
@@ -36,7 +40,7 @@ class Stores:
 
     @cached_property
     def flow(self) -> KeyedTable:
-        """Flow totals per device and minute, with the number of loads that brought them."""
+        """Flow totals per device and minute, with the number of insert dates that brought them."""
         return KeyedTable(self.spark, f"{self.folder}/flow", _FLOW, FLOW_KEY, dated_by="minute")
 
     @cached_property
@@ -60,3 +64,43 @@ class Stores:
     def ledger(self) -> BatchTable:
         """One row per finished interval, with its control totals."""
         return BatchTable(self.spark, f"{self.folder}/ledger", _LEDGER)
+
+    @cached_property
+    def backfills(self) -> Journal:
+        """The intervals that were added afterwards, and whether a backfill is half-applied."""
+        return Journal(self.spark, f"{self.folder}/_backfills")
+
+    @property
+    def named(self) -> dict[str, KeyedTable]:
+        """The four stores, by what one of their rows is."""
+        return {
+            "flow": self.flow,
+            "warning": self.warnings,
+            "companion": self.companions,
+            "state": self.last_seen,
+        }
+
+    def whereabouts(self, plates: DataFrame | str) -> DataFrame:
+        """``plate, found, pass_time, device_id`` for one plate, or each ``plate`` of a table."""
+        if isinstance(plates, str):
+            plates = self.spark.range(1).select(F.lit(plates).alias("plate"))
+        asked = plates.select("plate").distinct()
+        return asked.join(self.last_seen.lookup(asked), "plate", "left").select(
+            "plate", F.isnotnull("pass_time").alias("found"), "pass_time", "device_id"
+        )
+
+
+def overview(tables: dict[str, DataFrame], *extra: str) -> DataFrame:
+    """Rows of the four stores, by their names in :attr:`Stores.named`, under common columns."""
+    common = {
+        "minute": "event_time",
+        "pass_time": "event_time",
+        "avg_speed": "speed",
+        "speed_mps": "speed",
+    }
+    parts = (
+        rows.withColumnsRenamed(common).withColumn("store", F.lit(name))
+        for name, rows in (tables | {"flow": tables["flow"].select("*", avg_speed())}).items()
+    )
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return stacked.select(*_OVERVIEW, *extra)

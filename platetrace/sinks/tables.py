@@ -1,29 +1,34 @@
-"""Parquet tables that are safe to retry.
+"""Plain Parquet tables whose writes are safe to retry.
 
-A job adds to a table in named batches. A batch is written to a hidden folder and then renamed to
-``batch=<name>``, so readers see all of it or nothing, a failed write leaves the table as it was,
-and a repeated one is skipped. Nothing is ever overwritten or deleted. Batch names must sort in
-the order they are written, and a table has one writer at a time.
+Rows are written to a hidden folder and then renamed into place, so readers see all of a write or
+nothing, and a failed write leaves the table as it was. Nothing is ever overwritten or deleted. A
+table has one writer at a time.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from platetrace.folders import Folder
+from platetrace.sinks.journal import Journal
 
-# The name of a table's initial content; it sorts before every other batch.
-FIRST_BATCH = "0"
-# Separates a batch's name from the number of an amendment to it; it sorts before every digit.
-AMENDMENT = "."
+BATCH = "batch"
+DAY = "day"
+_REPLACED = "_replaced"
 
-_BATCH = "batch"
-_DAY = "day"
-_REMOVED = "removed"
-_SNAPSHOTS = "_snapshots"
+
+def day_of(time: str) -> Column:
+    """The name of the date partition that holds a time."""
+    return F.to_date(time).cast("string")
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    return spark.range(1).select(*nulls).limit(0)
 
 
 def write_table(rows: DataFrame, path: str, dated_by: str | None = None) -> DataFrame:
@@ -34,30 +39,48 @@ def write_table(rows: DataFrame, path: str, dated_by: str | None = None) -> Data
     if dated_by is None:
         rows.write.parquet(path)
     else:
-        dated = rows.withColumn(_DAY, _day_of(dated_by)).hint("rebalance", _DAY)
-        dated.write.partitionBy(_DAY).parquet(path)
+        dated = rows.withColumn(DAY, day_of(dated_by)).hint("rebalance", DAY)
+        dated.write.partitionBy(DAY).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
+def write_tables(rows: DataFrame, folder: str, conditions: dict[str, Column]) -> DataFrame:
+    """Divide rows among new tables in one pass, each row to the first whose condition it meets.
+
+    Returns the rows of all the tables, as read back.
+    """
+    target, draft = Folder(rows.sparkSession, folder), _draft_name()
+    name = F.coalesce(*(F.when(condition, name) for name, condition in conditions.items()))
+    rows.withColumn("table", name).write.partitionBy("table").parquet(target / draft)
+    for name in conditions:
+        Folder(rows.sparkSession, target / f"{draft}/table={name}").create()
+        target.rename(f"{draft}/table={name}", name)
+    return rows.sparkSession.read.schema(rows.schema).parquet(*(target / n for n in conditions))
+
+
 class BatchTable:
-    """A table that grows by whole batches, each exactly once."""
+    """A table that grows by whole batches, each exactly once, in subfolders ``batch=<name>``."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = StructType.fromDDL(schema)
+        self._journal = Journal(spark, self.folder / "_journal")
 
     def batches(self) -> list[str]:
-        """The names of the published batches, oldest first."""
-        return self.folder.partition_values(_BATCH)
+        """The names of all published batches, in order."""
+        return self.folder.partition_values(BATCH)
 
-    def has(self, batch: str) -> bool:
-        return self.folder.has(f"{_BATCH}={batch}")
+    def newest_first(self) -> Iterator[tuple[str, dict]]:
+        """The batches and their notes. The cost follows how many are taken, not how many exist."""
+        seen = set()
+        for entry in reversed(self._journal):
+            if entry[BATCH] not in seen and self.has(entry[BATCH]):
+                seen.add(entry[BATCH])
+                yield entry.pop(BATCH), entry
 
-    def dated_parts(self) -> list[tuple[str, str]]:
-        """Each batch with each day it has rows for, oldest first, if there is a ``day`` column."""
-        parts = self.folder.partition_values(_BATCH, _DAY)
-        return sorted(tuple(part.split(f"/{_DAY}=")) for part in parts)
+    def has(self, batch: str) -> bool:
+        return self.folder.has(f"{BATCH}={batch}")
 
     def append(self, rows: DataFrame, batch: str) -> None:
         """Publish the rows as a batch, unless the table already has one of that name."""
@@ -66,155 +89,75 @@ class BatchTable:
 
     def draft(self, rows: DataFrame) -> str:
         """Write rows where readers do not see them, and return the draft's name."""
-        draft = f"_drafts/{uuid.uuid4().hex}"
-        partitions = [_DAY] if _DAY in self.schema.names else []
-        rows.to(self.schema).write.partitionBy(*partitions).parquet(self.folder / draft)
+        draft = _draft_name()
+        rows.to(self.schema).write.parquet(self.folder / draft)
         return draft
 
-    def publish(self, draft: str, batch: str) -> None:
-        """Make a draft visible as a new batch."""
-        self.folder.rename(draft, f"{_BATCH}={batch}")
+    def publish(self, draft: str, batch: str, **notes: object) -> None:
+        """Make a draft visible as a new batch. The journal comes first, so it never misses one."""
+        self._journal.append({BATCH: batch, **notes})
+        self.folder.rename(draft, f"{BATCH}={batch}")
 
     def read(self, batch: str | None = None) -> DataFrame:
         """The rows of one batch, or of all."""
-        return self.read_parts(self.batches() if batch is None else [batch]).drop(_BATCH)
-
-    def read_parts(self, parts: Sequence[str]) -> DataFrame:
-        """The rows of the given ``<batch>`` or ``<batch>/day=<day>`` parts, with their batch."""
-        schema = StructType([*self.schema.fields, StructField(_BATCH, StringType())])
-        if not parts:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-            return self.spark.range(1).select(*nulls).limit(0)
+        return self.read_batches(self.batches() if batch is None else [batch]).drop(BATCH)
+
+    def read_batches(self, batches: Sequence[str]) -> DataFrame:
+        """The rows of the given batches, each with its ``batch``."""
+        schema = StructType([*self.schema.fields, StructField(BATCH, StringType())])
+        if not batches:
+            return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
-        return reader.parquet(*(self.folder / f"{_BATCH}={part}" for part in parts))
+        return reader.parquet(*(self.folder / f"{BATCH}={batch}" for batch in batches))
 
 
-class KeyedTable:
-    """A table with one row per key, where the last write to a key wins.
+class PublishedTable:
+    """``<folder>/<name>`` with only current rows, for readers that know nothing of this library.
 
-    A batch holds only the rows it changes, so its cost follows its own size, not the table's.
-    Every ``compact_every`` batches the current rows are saved as a snapshot, and readers start
-    from there. With ``dated_by``, a time column of the key, files are partitioned by its date:
-    lookups open only the days they ask for, and a snapshot rewrites only the days that changed.
+    New files take the place of old ones by two renames, between which that place is empty for an
+    instant. Earlier versions are kept in ``<folder>/_replaced``.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        keys: Sequence[str],
-        dated_by: str | None = None,
-        compact_every: int = 30,
-    ) -> None:
-        self.keys = list(keys)
-        self.columns = StructType.fromDDL(schema).names
-        self._dated_by = dated_by
-        self._compact_every = compact_every
-        stored = f"{schema}, {_REMOVED} boolean" + (f", {_DAY} string" if dated_by else "")
-        self._changes = BatchTable(spark, path, stored)
-        self._snapshots = BatchTable(spark, self._changes.folder / _SNAPSHOTS, stored)
-
-    def batches(self) -> list[str]:
-        """The names of the published batches, oldest first."""
-        return self._changes.batches()
-
-    def upsert(self, rows: DataFrame, batch: str, remove: DataFrame | None = None) -> None:
-        """Insert or replace ``rows``, one per key, and drop the other keys in ``remove``."""
-        batches = self.batches()
-        if batch in batches:
-            return
-        if batches and batch < batches[-1]:
-            raise ValueError(f"batch {batch} comes before {batches[-1]}, which is already written")
-        changes = rows.select(*self.columns).withColumn(_REMOVED, F.lit(False))
-        if remove is not None:
-            removals = remove.select(*self.keys).withColumn(_REMOVED, F.lit(True))
-            changes = changes.unionByName(removals, allowMissingColumns=True)
-        if self._dated_by:
-            changes = changes.withColumn(_DAY, _day_of(self._dated_by))
-        self._changes.append(changes, batch)
-        self._compact_if_due()
-
-    def amend(self, rows: DataFrame, remove: DataFrame | None = None) -> str:
-        """Upsert between a job's last batch and its next, and return the name this was given."""
-        last, _, number = max(self.batches(), default=FIRST_BATCH).partition(AMENDMENT)
-        batch = f"{last}{AMENDMENT}{int(number or 0) + 1:09d}"
-        self.upsert(rows, batch, remove)
-        return batch
-
-    def read(self, before: str | None = None) -> DataFrame:
-        """The current rows, or the rows as they stood before a batch."""
-        return self._present(self._latest(before))
-
-    def lookup(self, wanted: DataFrame, before: str | None = None) -> DataFrame:
-        """The rows of :meth:`read` that match a row of ``wanted``, which has only key columns.
-
-        Other rows are dropped before the versions of a key are compared.
-        """
-        days = None
-        if self._dated_by in wanted.columns:
-            # One value per date, however many rows are wanted.
-            days = {row[0] for row in wanted.select(_day_of(self._dated_by)).distinct().collect()}
-        return self._present(self._latest(before, days, wanted))
-
-    def written(self, batch: str) -> DataFrame:
-        """The rows that one batch inserted or replaced."""
-        return self._present(self._changes.read(batch))
-
-    def inserted_per_batch(self, keys: Sequence[str] | None = None) -> DataFrame:
-        """``batch, inserted``: how many keys, or values of some key columns, each batch added."""
-        return (
-            self._changes.read_parts(self.batches())
-            .groupBy(*(keys or self.keys))
-            .agg(F.min(_BATCH).alias(_BATCH))
-            .groupBy(_BATCH)
-            .agg(F.count("*").alias("inserted"))
-        )
-
-    def _present(self, stored: DataFrame) -> DataFrame:
-        return stored.where(~F.col(_REMOVED)).select(*self.columns)
-
-    def _history(self, before: str | None) -> tuple[list[str], list[str]]:
-        """The snapshots taken before a batch, and the batches since the last of them."""
-        snapshots, batches = (
-            [name for name in table.batches() if before is None or name < before]
-            for table in (self._snapshots, self._changes)
-        )
-        return snapshots, [name for name in batches if not snapshots or name > snapshots[-1]]
-
-    def _latest(
-        self, before: str | None, days: set[str] | None = None, wanted: DataFrame | None = None
-    ) -> DataFrame:
-        snapshots, batches = self._history(before)
-        versions = self._changes.read_parts(batches)
-        if snapshots:
-            versions = versions.unionByName(self._snapshots.read_parts(self._newest(snapshots)))
-        if days is not None:
-            versions = versions.where(F.col(_DAY).isin(sorted(days)))
-        if wanted is not None:
-            same_key = [F.col(f"v.{c}").eqNullSafe(F.col(f"w.{c}")) for c in wanted.columns]
-            versions = versions.alias("v").join(wanted.alias("w"), same_key, "left_semi")
-        if len(batches) + bool(snapshots) <= 1:
-            return versions
-        successor = F.lead(_BATCH).over(Window.partitionBy(*self.keys).orderBy(_BATCH))
-        return versions.withColumn("_next", successor).where(F.isnull("_next")).drop("_next")
-
-    def _newest(self, snapshots: list[str]) -> list[str]:
-        """The parts that make up the last snapshot: for each day, the last one that rewrote it."""
-        if not self._dated_by:
-            return snapshots[-1:]
-        newest = {day: name for name, day in self._snapshots.dated_parts() if name <= snapshots[-1]}
-        return [f"{name}/{_DAY}={day}" for day, name in newest.items()]
-
-    def _compact_if_due(self) -> None:
-        _, batches = self._history(None)
-        if len(batches) < self._compact_every:
-            return
-        days = None
-        if self._dated_by:
-            days = {day for batch, day in self._changes.dated_parts() if batch >= batches[0]}
-        self._snapshots.append(self._latest(None, days), batches[-1])
-
-
-def _day_of(time: str) -> Column:
-    return F.to_date(time).cast("string")
+    def __init__(self, spark: SparkSession, folder: str, name: str, schema: str) -> None:
+        self.spark = spark
+        self.schema = StructType.fromDDL(schema)
+        self._folder, self._name = Folder(spark, folder), name
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make these the table's only rows."""
+        draft = _draft_name()
+        rows.to(self.schema).write.parquet(self._folder / draft)
+        self._swap(draft, self._name)
+
+    def replace_days(self, rows: DataFrame) -> None:
+        """Make these the only rows of each ``day`` that they have. Other days stay."""
+        draft = _draft_name()
+        dated = rows.select(*self.schema.names, DAY).hint("rebalance", DAY)
+        dated.write.partitionBy(DAY).parquet(self._folder / draft)
+        for day in Folder(self.spark, self._folder / draft).partition_values(DAY):
+            self._swap(f"{draft}/{DAY}={day}", f"{self._name}/{DAY}={day}")
+
+    def read(self) -> DataFrame:
+        """The rows as any Parquet reader sees them."""
+        if not self._folder.has(self._name):
+            return no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(self._folder / self._name).drop(DAY)
+
+    def superseded(self) -> list[str]:
+        """The folders of earlier versions, which nothing reads any more."""
+        history = Folder(self.spark, self._folder / f"{_REPLACED}/{self._name}")
+        return [history / f"id={name}" for name in history.partition_values("id")]
+
+    def _swap(self, draft: str, place: str) -> None:
+        earlier = f"{_REPLACED}/{self._name}/id={uuid.uuid4().hex}"
+        try:
+            if self._folder.has(place):
+                self._folder.rename(place, earlier)
+            self._folder.rename(draft, place)
+        finally:
+            if self._folder.has(earlier) and not self._folder.has(place):
+                self._folder.rename(earlier, place)
+
+
+def _draft_name() -> str:
+    return f"_drafts/{uuid.uuid4().hex}"

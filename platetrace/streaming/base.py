@@ -6,6 +6,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from platetrace.scale.scratch import scratch_scope
+from platetrace.sinks.keyed import KeyedTable
 from platetrace.sinks.stores import Stores
 
 
@@ -51,6 +53,20 @@ def each_batch(stream: DataFrame, apply: Callable[[DataFrame, str], None]) -> Da
     """Call ``apply(rows, batch)`` per micro-batch. A retried batch has the same rows and name."""
 
     def run(rows: DataFrame, batch_id: int) -> None:
-        apply(rows, f"{batch_id:012d}")
+        with scratch_scope():
+            apply(rows, f"{batch_id:012d}")
 
     return stream.writeStream.foreachBatch(run)
+
+
+def upsert_changes(aggregated: DataFrame, table: KeyedTable) -> DataStreamWriter:
+    """Keep a table equal to a streaming aggregation, by writing what each batch changed."""
+
+    def write(rows: DataFrame, batch: str) -> None:
+        if table.has(batch):
+            # Spark saves an aggregation's state only once its output has been read to the end.
+            rows.write.format("noop").mode("append").save()
+        else:
+            table.upsert(rows, batch)
+
+    return each_batch(aggregated, write).outputMode("update")

@@ -10,8 +10,8 @@ from platetrace.intervals import SECOND
 from platetrace.jobs.updates import write_flow
 from platetrace.operators.flow import avg_speed, flow_figures, totals
 from platetrace.operators.passages import counted_passages
-from platetrace.sinks.tables import KeyedTable
-from platetrace.streaming.base import StreamJob, each_batch
+from platetrace.sinks.keyed import KeyedTable
+from platetrace.streaming.base import StreamJob, each_batch, upsert_changes
 from platetrace.streaming.intake import append_typed, read_typed
 
 _PERIODS = (
@@ -72,7 +72,7 @@ class SlidingFlowStream(StreamJob):
             )
         )
         return {
-            "sliding_flow": each_batch(changed, self._periods.upsert).outputMode("update"),
+            "sliding_flow": upsert_changes(changed, self._periods),
             "untimely": append_typed(counted.where(~timely), f"{self.folder}/untimely"),
         }
 

@@ -1,5 +1,7 @@
 """Streams that clean the raw feed."""
 
+from itertools import takewhile
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -56,8 +58,9 @@ class ResendFilterStream(StreamJob):
         wait = self.within_s * SECOND
         # Reads left behind are named after their latest insert time, so old ones are never opened.
         name = f"{time_label(span.end)}-{batch}"
-        parts = [p for p in self._recent.batches() if time_label(span.begin - wait) <= p < name]
-        earlier = self._recent.read_parts(parts).select(*rows.columns)
+        names = (earlier for earlier, _ in self._recent.newest_first() if earlier < name)
+        recent = takewhile(lambda earlier: earlier >= time_label(span.begin - wait), names)
+        earlier = self._recent.read_batches(list(recent)).select(*rows.columns)
 
         kept = drop_resends(rows.union(earlier), self.within_s).where(micros >= first)
         self._kept.append(kept, batch)

@@ -1,5 +1,7 @@
 """Streams that remember every plate: warnings, last sightings and alerts on suspects."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -10,14 +12,20 @@ from platetrace.operators.passages import sightings
 from platetrace.operators.state import ARRIVAL_ORDER, last_seen_per_plate
 from platetrace.operators.suspects import count_warnings_so_far
 from platetrace.scale.scratch import cached
-from platetrace.sinks.tables import BatchTable, KeyedTable
-from platetrace.streaming.base import StreamJob, each_batch
+from platetrace.sinks.keyed import KeyedTable
+from platetrace.sinks.tables import BatchTable
+from platetrace.streaming.base import StreamJob, each_batch, upsert_changes
 
 _ALERTS = (
     "plate string, ingest_time timestamp, pass_time timestamp, device_id string, "
     "device_name string, warnings_so_far bigint"
 )
 _WATCH_STATE = "plate string, pass_time timestamp, device_id string, warnings_so_far bigint"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+# A fixed detector, or a function that loads it anew at the start of every batch.
+DetectorSource = Detector | Callable[[], Detector]
 
 
 class ClonedPlateStream(StreamJob):
@@ -27,7 +35,7 @@ class ClonedPlateStream(StreamJob):
     never expires. Batches must follow the insert time and keep equal times together.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, detector: Detector) -> None:
+    def __init__(self, spark: SparkSession, folder: str, detector: DetectorSource) -> None:
         super().__init__(spark, folder)
         self.detector = detector
 
@@ -39,18 +47,20 @@ class ClonedPlateStream(StreamJob):
 
     def _apply(self, rows: DataFrame, batch: str) -> None:
         with cached(rows):
-            detect_batch(self.stores, rows, batch, self.detector)
+            detect_batch(self.stores, rows, batch, _current(self.detector))
 
 
 class LastSeenStream(StreamJob):
     """Keeps each plate's last sighting readable, in whatever order batches arrive.
 
+    Its state has an entry for every plate, so it is kept in RocksDB unless the session chooses.
     Give it a folder of its own: :class:`ClonedPlateStream` keeps a table of the same name.
     """
 
     def writers(self, passages: DataFrame) -> dict[str, DataStreamWriter]:
-        changed = each_batch(last_seen_per_plate(passages), self.stores.last_seen.upsert)
-        return {"last_seen": changed.outputMode("update")}
+        settings = passages.sparkSession.conf
+        settings.set(_STATE_STORE, settings.get(_STATE_STORE, _ROCKSDB))
+        return {"last_seen": upsert_changes(last_seen_per_plate(passages), self.stores.last_seen)}
 
     def read(self) -> DataFrame:
         return self.stores.last_seen.read()
@@ -62,7 +72,7 @@ class SuspectAlertStream(StreamJob):
     Batches must follow the insert time and keep equal times together.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, detector: Detector) -> None:
+    def __init__(self, spark: SparkSession, folder: str, detector: DetectorSource) -> None:
         super().__init__(spark, folder)
         self.detector = detector
         self._alerts = BatchTable(spark, f"{self.folder}/alerts", _ALERTS)
@@ -75,18 +85,23 @@ class SuspectAlertStream(StreamJob):
         return self._alerts.read()
 
     def _apply(self, rows: DataFrame, batch: str) -> None:
+        detector = _current(self.detector)
         with cached(rows):
             before = self._plates.lookup(rows.select("plate").distinct(), before=batch)
-            locations, rule = self.detector.locations, self.detector.rule
+            locations, rule = detector.locations, detector.rule
             with cached(count_warnings_so_far(rows, before, locations, rule)) as counted:
-                self._write(counted, batch)
+                self._write(counted, detector.names, batch)
 
-    def _write(self, counted: DataFrame, batch: str) -> None:
+    def _write(self, counted: DataFrame, names: DataFrame, batch: str) -> None:
         alerts = counted.where(F.col("warnings_so_far") > 0)
-        self._alerts.append(alerts.join(self.detector.names, "device_id", "left"), batch)
+        self._alerts.append(alerts.join(names, "device_id", "left"), batch)
         last = F.max(F.struct(*ARRIVAL_ORDER, "warnings_so_far")).alias("last")
         self._plates.upsert(counted.groupBy("plate").agg(last).select("plate", "last.*"), batch)
 
 
+def _current(source: DetectorSource) -> Detector:
+    return source if isinstance(source, Detector) else source()
+
+
 def _arrivals(passages: DataFrame) -> DataFrame:
     return sightings(passages).select("plate", *ARRIVAL_ORDER)

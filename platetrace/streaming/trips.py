@@ -1,18 +1,16 @@
 """The stream that keeps trips current."""
 
-from datetime import UTC, datetime
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from platetrace.functions.clock import DAY_S, slot_start
+from platetrace.functions.clock import HOUR_S, slot_start
 from platetrace.intervals import SECOND
 from platetrace.operators.tracks import TRACK_ORDER, track_points
 from platetrace.operators.trips import TRIP_COLUMNS, extend_trips
-from platetrace.scale.scratch import cached
+from platetrace.scale.scratch import cached, materialize
 from platetrace.settings import TRIP_GAP_S
-from platetrace.sinks.tables import KeyedTable
+from platetrace.sinks.keyed import KeyedTable
 from platetrace.streaming.base import StreamJob, each_batch
 
 _POINTS = "plate string, pass_time timestamp, device_id string"
@@ -20,15 +18,13 @@ _TRIPS = (
     "plate string, filed_under timestamp, start_time timestamp, end_time timestamp, "
     "origin_device_id string, destination_device_id string, points bigint"
 )
-# Trips are filed under their date. The few that span midnight share this one, which every batch
-# consults, so a new point finds its trip however long ago that began.
-_OVERNIGHT = datetime(1970, 1, 1, tzinfo=UTC)
 
 
 class TripStream(StreamJob):
     """Extends, fills and joins trips as sightings arrive, however late and in any order.
 
-    The points already counted are kept, so that a sighting sent again changes nothing.
+    The points already counted are kept, so that a sighting sent again changes nothing. A trip is
+    filed under every hour that it touches, so a batch reads only the hours around its own points.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -41,7 +37,8 @@ class TripStream(StreamJob):
         return {"trips": each_batch(passages, self._apply)}
 
     def read(self) -> DataFrame:
-        return self._trips.read().select("plate", *TRIP_COLUMNS)
+        first_copy = F.col("filed_under") == slot_start("start_time", HOUR_S)
+        return self._trips.read().where(first_copy).select("plate", *TRIP_COLUMNS)
 
     def _apply(self, rows: DataFrame, batch: str) -> None:
         with cached(track_points(rows)) as points:
@@ -49,21 +46,20 @@ class TripStream(StreamJob):
             self._points.upsert(points.join(known, self._points.keys, "left_anti"), batch)
         new_points = self._points.written(batch)
 
-        nearby = self._trips.lookup(_files_in_reach(new_points), before=batch)
-        trips = extend_trips(nearby, new_points).withColumn("filed_under", _file_of_trip())
-        with cached(trips):
-            superseded = nearby.join(trips, self._trips.keys, "left_anti")
-            self._trips.upsert(trips.where("changed"), batch, remove=superseded)
-
-
-def _file_of_trip() -> Column:
-    day = slot_start("start_time", DAY_S)
-    return F.when(day == slot_start("end_time", DAY_S), day).otherwise(F.lit(_OVERNIGHT))
-
-
-def _files_in_reach(points: DataFrame) -> DataFrame:
-    """``plate, filed_under`` for every file that may hold a trip that one of the points touches."""
-    reach = F.lit(TRIP_GAP_S * SECOND)
-    days = [slot_start(F.col("pass_time") + shift, DAY_S) for shift in (-reach, reach)]
-    files = F.explode(F.array(*days, F.lit(_OVERNIGHT)))
-    return points.select("plate", files.alias("filed_under")).distinct()
+        time, reach = F.col("pass_time"), F.lit(TRIP_GAP_S * SECOND)
+        in_reach = _filed(new_points, time - reach, time + reach).select("plate", "filed_under")
+        copies = self._trips.lookup(materialize(in_reach.distinct(), "hours"), before=batch)
+        nearby = materialize(copies.drop("filed_under").distinct(), "nearby-trips")
+        with cached(extend_trips(nearby, new_points)) as trips:
+            superseded = nearby.join(trips, ["plate", "start_time"], "left_anti")
+            changed, removed = (
+                _filed(rows, F.col("start_time"), F.col("end_time"))
+                for rows in (trips.where("changed"), superseded)
+            )
+            self._trips.upsert(changed, batch, remove=removed)
+
+
+def _filed(rows: DataFrame, begin: Column, end: Column) -> DataFrame:
+    """A copy of each row ``filed_under`` every hour that its span touches."""
+    hours = F.sequence(slot_start(begin, HOUR_S), end, F.lit(HOUR_S * SECOND))
+    return rows.withColumn("filed_under", F.explode(hours))

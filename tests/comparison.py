@@ -1,7 +1,5 @@
 """Compare Spark results with DuckDB's, with each other, or with rows written out in a test."""
 
-import io
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -75,7 +73,7 @@ def assert_matches_sql(actual: DataFrame | pa.Table, statement: str, folder: str
 
 
 def physical_plan(rows: DataFrame) -> str:
-    """What ``explain`` prints, in the formatted mode."""
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain("formatted")
-    return printed.getvalue()
+    """What ``explain`` would print in the formatted mode."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(
+        rows._jdf.queryExecution(), "formatted"
+    )

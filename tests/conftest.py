@@ -1,12 +1,14 @@
 """The Spark session and the datasets that the tests share."""
 
 import os
+from collections.abc import Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from platetrace import build_session
 from tests import town
+from tests.comparison import physical_plan
 
 
 @pytest.fixture(scope="session")
@@ -15,6 +17,7 @@ def spark() -> SparkSession:
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
+        "spark.sql.maxMetadataStringLength": "1000",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
@@ -48,3 +51,18 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(params=["small_dir", "odd_dir"])
 def data_dir(request: pytest.FixtureRequest) -> str:
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def written_plans() -> Iterator[list[tuple[str | None, str]]]:
+    """The plan of every Parquet write, with the ``test.case`` property of its thread."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, path: str) -> None:
+        case = writer._spark.sparkContext.getLocalProperty("test.case")
+        plans.append((case, physical_plan(writer._df)))
+        write(writer, path)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", recording)
+        yield plans

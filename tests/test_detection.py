@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from platetrace import Dataset, DetectionRule
 from platetrace.operators import conflicts, detection, hops
+from platetrace.plans import catalog, sql
 from platetrace.plans import detection as detection_plans
-from platetrace.plans import sql
-from platetrace.plans.suspects import split_cloned_tracks
+from platetrace.plans.suspects import split_cloned_days, split_cloned_tracks
 from platetrace.sinks.stores import Stores
 from tests import town
 from tests.comparison import ask, assert_matches_sql, physical_plan, tuples
@@ -120,7 +120,21 @@ def test_repaired_warnings_equal_a_fresh_detection(spark, odd_dir, tmp_path):
     assert_matches_sql(repaired, sql.statement("detect_cloned_plates"), odd_dir)
 
 
-def test_split_tracks_equal_a_plain_walk(spark, data_dir):
+def test_a_location_fix_withdraws_a_warning_against_the_seeded_state(spark, tmp_path):
+    log, state = [town.read("P1", "B", 10)], [("P1", f"P1|{town.at(0)}|A")]
+    wrong, stores = ["A\t120.00\t30.00", "B\t121.02\t30.00"], str(tmp_path / "stores")
+    before = town.write_dataset(tmp_path / "before", log, wrong, state=state)
+    after = town.write_dataset(tmp_path / "after", log, [*wrong, *town.LOCATIONS], state=state)
+    raised = detection_plans.detect_cloned_plates_incremental(spark, before, out_dir=stores)
+
+    changes = detection_plans.recheck_after_location_fix(spark, after, stores)
+
+    assert raised.count() == 1 and tuples(changes.select("outcome")) == [("withdrawn",)]
+    assert Stores(spark, stores).warnings.read().isEmpty()
+
+
+@pytest.mark.parametrize("query", [split_cloned_tracks, split_cloned_days])
+def test_split_tracks_equal_a_plain_walk(spark, data_dir, query):
     suspects = sql.statement("detect_cloned_plates_event_order")
     points = ask(
         "SELECT plate, pass_time, device_id, x, y FROM points JOIN locations USING (device_id) "
@@ -129,20 +143,21 @@ def test_split_tracks_equal_a_plain_walk(spark, data_dir):
     )
     fleets, assigned = defaultdict(dict), []
     for plate, time, device, x, y in points:
+        track = (plate, time.date()) if query is split_cloned_days else (plate,)
         offers = []
-        for number, (seen, seen_x, seen_y) in fleets[plate].items():
+        for number, (seen, seen_x, seen_y) in fleets[track].items():
             metres = (abs(x - seen_x) + abs(y - seen_y)) * math.pi * 6371 / 180 * 1000
             seconds = (time - seen).total_seconds()
             if metres <= 3000 or seconds == 0 or metres / (seconds + 20) <= 30:
                 offers.append((int(metres + 0.5), number))
-        _, number = min(offers, default=(0, len(fleets[plate]) + 1))
-        fleets[plate][number] = (time, x, y)
-        assigned.append((plate, time, device, number))
+        _, number = min(offers, default=(0, len(fleets[track]) + 1))
+        fleets[track][number] = (time, x, y)
+        assigned.append((*track, time, device, number))
 
-    found = tuples(split_cloned_tracks(spark, data_dir))
+    found = tuples(query(spark, data_dir))
 
-    assert found == [(*row, len(fleets[row[0]])) for row in assigned]
-    assert min(map(len, fleets.values())) >= 2
+    assert found == [(*row, len(fleets[row[:-3]])) for row in assigned]
+    assert min(map(len, fleets.values())) >= (2 if query is split_cloned_tracks else 1)
 
 
 def test_detection_prunes_the_scan_and_shuffles_the_log_once(spark, medium_dir):
@@ -154,3 +169,17 @@ def test_detection_prunes_the_scan_and_shuffles_the_log_once(spark, medium_dir):
     assert "<plate:string,pass_time_raw:string,device_id:string,ingest_time:timestamp>" in plan
     assert plan.count("hashpartitioning(plate") == 1
     assert plan.count("RLIKE(pass_time_raw") == 1
+
+
+@pytest.mark.parametrize("name", ["detect_cloned_plates", "plate_hops", "plate_trips"])
+def test_the_log_is_scanned_once_when_a_plate_is_hot(spark, tmp_path, written_plans, name):
+    log = [town.read(f"P{n % 3 and n}", "ABC"[n % 7 % 3], 40 * n) for n in range(9000)]
+    folder, session = town.write_dataset(tmp_path, log), spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "200")
+    written_plans.clear()
+
+    result = catalog.queries()[name](session, folder)
+
+    plans = "".join([*(plan for _, plan in written_plans), physical_plan(result)])
+    assert "_slice" in plans and plans.count("/passages.parquet") == 1
+    assert_matches_sql(result, sql.statement(name), folder)

@@ -71,6 +71,7 @@ def test_a_repeated_flow_export_replaces_its_cells(spark, minute_dir, tmp_path):
         ("B-2024-03-02-08-02", "-1", None, 1),
     ]
     assert second == [*first[:2], ("B-2024-03-02-08-02", "7.5-1", 7.5, 1)]
+    assert tuples(spark.read.parquet(str(tmp_path / "flow_cells"))) == [row[:2] for row in second]
 
 
 def test_flow_cells_read_back_as_the_flow(spark, data_dir):

@@ -6,12 +6,14 @@ import pytest
 
 from platetrace import Dataset, Interval
 from platetrace.jobs import updates
+from platetrace.jobs.backfill import backfill
+from platetrace.jobs.exports import CellStores
 from platetrace.jobs.interval import Report, catch_up, ledger_with_store_sizes, process_interval
 from platetrace.operators.flow import flow_figures
 from platetrace.plans import catalog, sql
 from platetrace.sinks.stores import Stores
 from tests import town
-from tests.comparison import assert_matches_sql, assert_same_rows, tuples
+from tests.comparison import ask, assert_matches_sql, assert_same_rows, tuples
 from tests.town import at, read
 
 MIDNIGHT = 16 * 3600
@@ -98,7 +100,7 @@ def test_catching_up_completes_a_half_written_interval(stores, data, detector, m
     with pytest.raises(ValueError, match="finish the interval"):
         process_interval(stores, data.passages, WHOLE.split(3)[2], detector)
 
-    resumed = catch_up(stores, data.passages, detector)
+    resumed = catch_up(stores, data.passages, detector, until=WHOLE.end)
 
     assert list(resumed) == WHOLE.split(3)[1:]
     assert_complete(stores)
@@ -112,7 +114,7 @@ def test_catching_up_completes_a_half_written_interval(stores, data, detector, m
 def test_the_interval_length_may_change_between_calls(stores, data, detector):
     catch_up(stores, data.passages, detector, until=at(MIDNIGHT + 90))
 
-    rest = catch_up(stores, data.passages, detector, timedelta(hours=1))
+    rest = catch_up(stores, data.passages, detector, timedelta(hours=1), at(MIDNIGHT + 3600))
 
     assert list(rest) == [Interval.of(at(MIDNIGHT + 60), at(MIDNIGHT + 3600))]
     assert catch_up(stores, data.passages, detector) == {}
@@ -138,6 +140,110 @@ def test_daily_runs_go_on_without_counting_a_day_twice(spark, data, tmp_path, na
     assert_matches_sql(both_days, sql.statement(name), data.folder)
 
 
+def test_an_hour_and_then_days_raise_the_warnings_of_one_run(spark, tmp_path):
+    log = [read("P1", "A", 0), read("P1", "C", 60), read("P1", "C", 5000), read("P2", "A", 90_000)]
+    folder, stores = town.write_dataset(tmp_path / "data", log), str(tmp_path / "stores")
+    query = catalog.queries()["detect_cloned_plates_incremental"]
+
+    query(spark, folder, interval_s=3600, until=at(3600), out_dir=stores)
+    warnings = query(spark, folder, out_dir=stores)
+
+    assert tuples(warnings.select("prev_device_id", "device_id")) == [("A", "C")]
+
+
+@pytest.mark.parametrize(
+    "name", ["merge_late_flow", "detect_cloned_plates_incremental", "catch_up_intervals"]
+)
+def test_rows_added_to_an_unfinished_day_are_merged_or_refused(
+    spark, tmp_path, written_plans, name
+):
+    log = [read("P1", "A", 0), read("P1", "C", 50), read("P2", "A", 9, 50), read("P3", "A", 9, 50)]
+    early, grown, crowded = (town.write_dataset(tmp_path / str(n), log[:n]) for n in (1, 3, 4))
+    query, stores = catalog.queries()[name], str(tmp_path / "stores")
+    query(spark, early, out_dir=stores)
+    written_plans.clear()
+
+    assert_matches_sql(query(spark, grown, out_dir=stores), sql.statement(name), grown)
+
+    [scan] = (plan for _, plan in written_plans if "/passages.parquet" in plan)
+    assert "GreaterThanOrEqual(ingest_time," in scan
+    with pytest.raises(ValueError, match="rows were added"):
+        query(spark, crowded, out_dir=stores)
+
+
+@pytest.mark.parametrize("minute", range(3))
+def test_an_interrupted_backfill_is_completed_and_counts_once(
+    stores, data, detector, monkeypatch, minute
+):
+    def fail(*_, **__):
+        raise OSError("disk full")
+
+    missed = WHOLE.split(3)[minute]
+    process_interval(stores, data.passages.where(~missed.contains("ingest_time")), WHOLE, detector)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(stores.companions, "amend", fail)
+        backfill(stores, data.passages, [missed], detector)
+    later = Interval.of(WHOLE.end, at(MIDNIGHT + 180))
+    with pytest.raises(ValueError, match="interrupted backfill"):
+        process_interval(stores, data.passages, later, detector)
+
+    changes, again = (backfill(stores, data.passages, [missed], detector) for _ in range(2))
+
+    assert_complete(stores)
+    assert changes["flow"].count() == 1 and all(rows.isEmpty() for rows in again.values())
+    for interval, complaint in ((WHOLE, "overlaps"), (later, "only intervals before")):
+        with pytest.raises(ValueError, match=complaint):
+            backfill(stores, data.passages, [interval], detector)
+
+
+def test_a_retried_run_neither_loses_nor_doubles_a_cell(spark, data, tmp_path, monkeypatch):
+    query = catalog.queries()["update_cell_stores"]
+    query(spark, data.folder, until=at(MIDNIGHT), out_dir=str(tmp_path))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(CellStores, "_state", lambda *_: 1 / 0)
+        query(spark, data.folder, out_dir=str(tmp_path))
+
+    cells = query(spark, data.folder, out_dir=str(tmp_path))
+
+    hops = (
+        f"{at(MIDNIGHT - 100)}|N||{at(MIDNIGHT - 1)}|A|West Gate|",
+        f"{at(MIDNIGHT - 1)}|A|West Gate|{at(MIDNIGHT)}|C|东门|",
+    )
+    assert tuples(cells.select("store", "row_key", "cell_text")) == [
+        ("companion", "A-1-2024-03-02 23:59", "P1"),
+        ("companion", "A-1-2024-03-02 23:59", "P2"),
+        ("companion", "C-1-2024-03-03 00:00", "P1"),
+        ("flow", "A-2024-03-02-23-59", "-2"),
+        ("flow", "C-2024-03-03-00-00", "-1"),
+        ("state", "P1", f"P1|{at(MIDNIGHT)}|C"),
+        ("state", "P2", f"P2|{at(MIDNIGHT - 2)}|A"),
+        ("state", "P3", f"P3|{at(0)}|B"),
+        ("warning", "2024-03-03 00:00:00-P1", hops[0]),
+        ("warning", "2024-03-04 00:00:00-P1", hops[1]),
+    ]
+    sizes = {"flow": 2, "warnings": 2, "companions": 3, "state": 3}
+    assert {n: spark.read.parquet(f"{tmp_path}/cells/{n}").count() for n in sizes} == sizes
+
+
+def test_cells_kept_run_by_run_equal_those_exported_at_once(spark, odd_dir):
+    queries = catalog.queries()
+
+    cells = queries["update_cell_stores"](spark, odd_dir, interval_s=3 * 86_400)
+
+    def store(name, *columns):
+        return cells.where(cells.store == name).select(*columns)
+
+    flow = queries["export_flow_cells"](spark, odd_dir).selectExpr(
+        "row_key", "'-' || vehicle_count AS cell_text", "avg_speed AS speed"
+    )
+    assert_same_rows(store("flow", *flow.columns), flow)
+    for name, query in (("companion", "export_companion_cells"), ("state", "upsert_state_cells")):
+        expected = queries[query](spark, odd_dir).select("row_key", "cell_value")
+        assert_same_rows(store(name, *expected.columns), expected)
+    speeds = ask("SELECT speed_mps FROM hops_with_state WHERE warns", odd_dir)
+    assert tuples(store("warning", "speed")) == speeds
+
+
 @pytest.mark.parametrize("name", ["update_last_seen", "upsert_state_cells"])
 def test_applying_the_log_twice_gives_the_same_state(spark, data, tmp_path, name):
     query = catalog.queries()[name]

@@ -11,16 +11,18 @@ QUERIES = catalog.queries()
 
 
 @pytest.fixture(scope="module")
-def runs(spark, request):
-    """The future rows and plan of each selected case.
+def runs(spark, request, written_plans):
+    """The future rows of each selected case, and the plans of all that it wrote and returned.
 
     On tables this small a query mostly waits for its many short stages, so several run at once.
     Streams take turns, since Spark sets up their callbacks without a lock.
     """
 
     def run(name, folder):
+        spark.sparkContext.setLocalProperty("test.case", name + folder)
         result = QUERIES[name](spark, folder)
-        return result.toArrow(), physical_plan(result)
+        plans = [plan for case, plan in written_plans if case == name + folder]
+        return result.toArrow(), "".join([*plans, physical_plan(result)])
 
     cases = [item.callspec.params for item in request.session.items if item.path == request.path]
     batch_pool, stream_pool = ThreadPoolExecutor(3), ThreadPoolExecutor(1)
@@ -39,6 +41,7 @@ def test_query_matches_its_sql(runs, request, name, dataset):
     rows, plan = runs[name, dataset].result()
 
     assert assert_matches_sql(rows, sql.statement(name), request.getfixturevalue(dataset)) > 0
+    assert "Scan parquet" in plan
     for unscalable in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert unscalable not in plan
 

@@ -91,6 +91,25 @@ def test_adjacent_intervals_land_every_row_once_and_unchanged(spark, database, t
         extract_passages(database, Interval.of(at(30), at(90)), landing)
 
 
+def test_an_interval_that_is_not_over_is_refused(spark, database, tmp_path):
+    landing = Landing(spark, str(tmp_path))
+
+    with pytest.raises(ValueError, match="not over"):
+        extract_passages(database, Interval.of(at(0), "2999-01-01"), landing)
+
+    assert landing.covered() == []
+
+
+def test_a_gap_in_the_landing_folder_can_be_filled_later(spark, tmp_path):
+    landing, log = Landing(spark, str(tmp_path)), town.log(spark, PASSAGES)
+
+    for begin in (0, 120, 60):
+        landing.land(log, Interval.of(at(begin), at(begin + 60)))
+
+    assert landing.covered() == [Interval.of(at(0), at(180))]
+    assert [landing.read(after=at(second)).count() for second in (0, 60, 150, 180)] == [5, 2, 1, 0]
+
+
 def test_only_the_interval_leaves_the_database(spark, database):
     fetched = read_passages_jdbc(spark, database, Interval.of(at(1), at(120)))
 
@@ -115,7 +134,7 @@ def test_a_failed_read_lands_nothing(spark, database, tmp_path):
     with pytest.raises(Exception, match="MISSING"):
         extract_passages(PassageTable(database.url, "missing"), Interval.of(at(0), at(60)), landing)
 
-    assert landing.intervals() == []
+    assert landing.covered() == []
 
 
 def test_live_operation_from_the_command_line(spark, database, tmp_path):
@@ -135,6 +154,26 @@ def test_live_operation_from_the_command_line(spark, database, tmp_path):
         assert tuples(stores.warnings.read().select("plate", "gap_s")) == [("岚 A'1 ", 80)]
 
 
+def test_backfill_lookup_and_upkeep_from_the_command_line(spark, tmp_path, capsys):
+    landing, log = Landing(spark, str(tmp_path / "landing")), town.log(spark, PASSAGES)
+    stores = ["--stores", str(tmp_path / "stores")]
+    options = ["--landing", str(tmp_path / "landing"), *stores, *device_options(tmp_path)]
+    landing.land(log, Interval.of(at(60), at(180)))
+    cli.main(["catch-up", "--cells", *options])
+    backfill = ["backfill", "--missed", str(at(0)), str(at(60)), *options]
+
+    with pytest.raises(SystemExit, match="extracted yet"):
+        cli.main(backfill)
+    landing.land(log, Interval.of(at(0), at(60)))
+    cli.main(backfill)
+    cli.main(["lookup", "岚 A'1 ", *stores])
+    cli.main(["superseded", *stores])
+
+    printed = capsys.readouterr().out
+    assert f"|true |{at(60)}|C" in printed and "/cells/_replaced/state/" in printed
+    assert tuples(Stores(spark, stores[1]).warnings.read().select("gap_s")) == [(80,)]
+
+
 def test_nothing_beyond_a_gap_in_the_landing_folder_is_processed(spark, tmp_path, capsys):
     landing = Landing(spark, str(tmp_path / "landing"))
     for begin, end in ((0, 60), (120, 180)):

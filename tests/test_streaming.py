@@ -1,12 +1,15 @@
 """Streams handle late rows, resends and retried batches. Every batch here follows a restart."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from platetrace import Interval
-from platetrace.sinks.tables import BatchTable
+from platetrace.folders import Folder
+from platetrace.jobs.updates import Detector
 from platetrace.sources.landing import Landing
+from platetrace.streaming.companions import CompanionStream
 from platetrace.streaming.flow import FlowStream, SlidingFlowStream
 from platetrace.streaming.intake import ResendFilterStream
 from platetrace.streaming.plates import ClonedPlateStream, LastSeenStream, SuspectAlertStream
@@ -33,7 +36,7 @@ def feed(job, *passages):
 @pytest.fixture
 def feed_with_crash(monkeypatch):
     """Feed a batch whose first attempt dies just after it has published to some table."""
-    publish = BatchTable.publish
+    publish = Folder.rename
 
     def publish_and_crash(*arguments):
         publish(*arguments)
@@ -42,7 +45,7 @@ def feed_with_crash(monkeypatch):
     def run(job, *passages):
         stream = land(job, *passages)
         with monkeypatch.context() as patch, pytest.raises(Exception, match="connection lost"):
-            patch.setattr(BatchTable, "publish", publish_and_crash)
+            patch.setattr(Folder, "rename", publish_and_crash)
             job.drain(stream)
         job.drain(stream)
 
@@ -82,11 +85,11 @@ def test_a_suspect_stays_one_for_good(spark, tmp_path, feed_with_crash):
     ]
 
 
-def test_last_seen_does_not_go_back_for_a_batch_out_of_order(spark, tmp_path):
+def test_last_seen_does_not_go_back_for_a_batch_out_of_order(spark, tmp_path, feed_with_crash):
     job = LastSeenStream(spark, str(tmp_path))
 
     feed(job, read("P1", "B", 10, inserted=500))
-    feed(job, read("P1", "A", 20), read("P2", "A", 20))
+    feed_with_crash(job, read("P1", "A", 20), read("P2", "A", 20))
 
     assert tuples(job.read()) == [("P1", at(10), "B"), ("P2", at(20), "A")]
 
@@ -117,6 +120,48 @@ def test_every_resend_renews_the_wait(spark, tmp_path, feed_with_crash):
     assert tuples(job.read().select("ingest_time")) == [(at(0),), (at(14_401),)]
 
 
+def test_a_retried_batch_files_its_plates_once(spark, tmp_path, feed_with_crash):
+    job = CompanionStream(spark, str(tmp_path))
+
+    feed(job, read("P2", "A", 0))
+    feed_with_crash(job, read("P1", "A", 59, inserted=900), read("P2", "A", 30, inserted=900))
+
+    assert tuples(job.read()) == [("A", "1", at(0), ["P1", "P2"], 2)]
+
+
+def test_a_retried_batch_counts_once_in_sliding_flow(spark, tmp_path, feed_with_crash):
+    job = SlidingFlowStream(spark, str(tmp_path))
+
+    feed_with_crash(job, read("P1", "A", 0, speed="40"))
+    feed(job, read("P2", "A", 30, speed="60"))
+
+    assert tuples(job.read().select("avg_speed", "vehicle_count")) == [(50.0, 2)] * 3
+
+
+def test_a_running_stream_takes_up_a_corrected_coordinate(spark, tmp_path):
+    locations, names = tmp_path / "locations", tmp_path / "names"
+    locations.write_text("A\t120.00\t30.00\nB\t121.02\t30.00\nC\t120.05\t30.05")
+    names.write_text("A\tOld Gate")
+    load = partial(Detector.from_files, spark, str(locations), str(names))
+    job = ClonedPlateStream(spark, str(tmp_path / "job"), load)
+    stream = land(job, read("P1", "A", 0), read("P1", "B", 9), read("P2", "A", 0))
+    [query] = job.start(stream, every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        locations.write_text("\n".join(town.LOCATIONS))
+        names.write_text("A\tNew Gate")
+        land(job, read("P1", "A", 20), read("P2", "C", 20))
+        while query.isActive and not job.stores.warnings.has(f"{1:012d}"):
+            query.processAllAvailable()
+    finally:
+        query.stop()
+
+    assert tuples(job.read().select("plate", "prev_device_name", "device_id")) == [
+        ("P1", "Old Gate", "B"),
+        ("P2", "New Gate", "C"),
+    ]
+
+
 def test_sliding_flow_keeps_timely_rows_and_forgets_closed_periods(spark, tmp_path):
     job = SlidingFlowStream(spark, str(tmp_path))
     wrong_year = read("P0", "A", 300_000_000, inserted=0)

@@ -1,14 +1,17 @@
 """Tables take each batch once, survive failed writes and read the same after compaction."""
 
 import random
+import shutil
 from datetime import datetime
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from platetrace.sinks.tables import BatchTable, KeyedTable, write_table
-from tests.comparison import tuples
+from platetrace.folders import Folder
+from platetrace.sinks.keyed import KeyedTable
+from platetrace.sinks.tables import BatchTable, PublishedTable, write_table
+from tests.comparison import physical_plan, tuples
 
 SCHEMA = "key string, value bigint"
 
@@ -87,7 +90,74 @@ def test_compaction_changes_no_answer(spark, tmp_path, dated_by):
     assert [tuples(table.read(before=f"{batch:03d}")) for batch in range(6)] == expected
     wanted = frame({key: 0 for key in keys[:2]}).drop("value")
     assert tuples(table.lookup(wanted)) == [row for row in expected[-1] if row[:2] in keys[:2]]
-    assert all("_snapshots" in path or "batch=004" in path for path in table.read().inputFiles())
+    assert all("/snapshots/" in path or "id=004" in path for path in table.read().inputFiles())
+
+
+@pytest.fixture(scope="module")
+def aged_dir(spark, tmp_path_factory):
+    """A table of a thousand keys after a hundred batches that each changed one."""
+    folder = str(tmp_path_factory.mktemp("aged"))
+    table = KeyedTable(spark, folder, SCHEMA, ["key"])
+    table.upsert(spark.range(1000).selectExpr("string(id) AS key", "-1 AS value"), "0")
+    for batch in range(100):
+        table.upsert(spark.sql(f"SELECT '{batch}' AS key, {batch} AS value"), f"{batch:03d}")
+    return folder
+
+
+def test_a_lookup_in_an_old_table_opens_one_bucket_and_lists_nothing(spark, aged_dir, monkeypatch):
+    probes, has = [], Folder.has
+    monkeypatch.setattr(Folder, "has", lambda *call: probes.append(call) or has(*call))
+    monkeypatch.delattr(Folder, "partition_values")
+
+    found = KeyedTable(spark, aged_dir, SCHEMA, ["key"]).lookup(spark.sql("SELECT '7' AS key"))
+
+    assert tuples(found) == [("7", 7)]
+    assert len(probes) < 20
+    assert len(found.inputFiles()) == 12
+    assert sum("/snapshots/" in path for path in found.inputFiles()) == 1
+    assert "PushedFilters: [EqualNullSafe(key,7)]" in physical_plan(found)
+
+
+def test_a_lookup_shuffles_only_the_rows_that_match(spark, aged_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    wanted = session.range(0, 2000, 10).selectExpr("string(id) AS key")
+
+    found = KeyedTable(session, aged_dir, SCHEMA, ["key"]).lookup(wanted)
+
+    tree = physical_plan(found).partition("\n\n")[0]
+    assert " Exchange" not in tree[tree.index("BroadcastHashJoin LeftSemi") :]
+    assert "GreaterThanOrEqual(key," in physical_plan(found) and found.count() == 100
+
+
+def test_superseded_folders_are_not_needed(spark, aged_dir, tmp_path):
+    table = KeyedTable(spark, str(shutil.copytree(aged_dir, tmp_path / "t")), SCHEMA, ["key"])
+
+    def answers():
+        return [tuples(r) for r in (table.read(), table.read("099"), table.inserted_per_batch())]
+
+    before, superseded = answers(), table.superseded()
+    for folder in superseded:
+        shutil.rmtree(folder)
+
+    assert len(superseded) > 100 and table.superseded() == []
+    assert answers() == before and before[2] == [("0", 1000)]
+
+
+def test_a_published_table_survives_a_failed_replacement(spark, tmp_path, monkeypatch):
+    table, rename = PublishedTable(spark, str(tmp_path), "cells", SCHEMA), Folder.rename
+    table.replace(rows(spark, ("a", 1)))
+
+    def fail_for_drafts(folder, old, new):
+        if old.startswith("_drafts"):
+            raise OSError("connection lost")
+        rename(folder, old, new)
+
+    monkeypatch.setattr(Folder, "rename", fail_for_drafts)
+    with pytest.raises(OSError):
+        table.replace(rows(spark, ("a", 2)))
+
+    assert tuples(spark.read.parquet(str(tmp_path / "cells"))) == [("a", 1)]
 
 
 def test_an_existing_table_is_never_overwritten(spark, tmp_path):
