@@ -34,6 +34,7 @@ _FURNITURE_WORDS = frozenset(
     "recommended related replies reply respond share sharing side sidebar signup social sponsor "
     "sponsored subscribe toolbar topbar widget".split()
 )
+_ARTICLE_TAGS = frozenset(("article", "main"))
 _ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
 # Classes such as has-sidebar or tag-cookies say something about an element, not what it is.
 _MODIFIER = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_]\S*")
@@ -47,7 +48,10 @@ _ROW_TAGS = frozenset("tbody tfoot thead tr".split())
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _COMMAS = ",،、，"
 _FULL_PARAGRAPH_CHARS = 25
+# Text that stands in a container without any paragraph markup is more often a label or a slogan.
+_BARE_TEXT_SHARE = 0.5
 _ARTICLE_FACTOR = 1.5
+_ARTICLE_TAG_POINTS = 3
 _SIBLING_SHARE = 0.2
 _MAX_LINK_DENSITY = 0.5
 
@@ -102,10 +106,12 @@ class _ScoredPage:
         for run, text in _blocks(self.runs):
             earned = min(len(text) / _FULL_PARAGRAPH_CHARS, 1) + min(len(text) / 100, 3)
             earned += sum(map(text.count, _COMMAS))
+            if run.element is self._container[run.element]:
+                earned *= _BARE_TEXT_SHARE
             for ancestor, share in zip(self._containers_of(run.element), _ANCESTOR_SHARES):
                 points[ancestor] += earned * share
         self.scores = {
-            element: points[element]
+            element: (points[element] + _ARTICLE_TAG_POINTS * (element.tag in _ARTICLE_TAGS))
             * (1 - self.link_density(element))
             * (_ARTICLE_FACTOR if _marks_article(element) else 1)
             for element in self.elements
@@ -150,7 +156,7 @@ class _ScoredPage:
         if self.link_density(sibling) > _MAX_LINK_DENSITY:
             return False
         alike = sibling.tag == best.tag
-        if best.tag in ("article", "main"):
+        if best.tag in _ARTICLE_TAGS:
             return alike and self.scores.get(sibling, 0) >= needed
         own_class = best.attributes.get("class")
         if alike and (best.tag == "section" or own_class == sibling.attributes.get("class", "")):
@@ -187,7 +193,7 @@ def _without_furniture(page: Page) -> set[Element]:
                 if parent not in in_article or element not in with_heading:
                     continue
                 in_header.add(element)
-        if parent in in_article or element.tag in ("article", "main"):
+        if parent in in_article or element.tag in _ARTICLE_TAGS:
             in_article.add(element)
         shown.add(element)
     return shown
@@ -223,11 +229,13 @@ def _is_header(element: Element) -> bool:
 
 
 def _marks_article(element: Element) -> bool:
-    return element.tag in ("article", "main") or not _ARTICLE_WORDS.isdisjoint(_name_words(element))
+    return element.tag in _ARTICLE_TAGS or not _ARTICLE_WORDS.isdisjoint(_name_words(element))
 
 
 def _name_words(element: Element) -> list[str]:
-    if not element.attributes:
+    """The words of class and id, except where they name a heading's topic or highlight code."""
+    if not element.attributes or element.parent.tag in ("code", "pre"):
         return []
-    names = " ".join(element.attributes.get(key, "") for key in ("class", "id"))
+    keys = ("class",) if element.tag in HEADINGS else ("class", "id")
+    names = " ".join(element.attributes.get(key, "") for key in keys)
     return re.findall("[a-z]+", _MODIFIER.sub("", names))

@@ -68,6 +68,16 @@ def test_layouts(page):
     assert main_text(page) == f"Title\n{A}\n{B}\n{C}"
 
 
+def test_a_tiny_article_beats_an_unmarked_slogan():
+    assert main_text(f"<div>{A}</div><article><p>Yes.</p></article><div>{B}</div>") == "Yes."
+
+
+def test_topics_and_code_are_not_mistaken_for_furniture():
+    page = f'{STORY}<h2 id="related-work">More</h2><pre>x <span class="comment"># y</span></pre>'
+
+    assert main_text(page) == f"Title\n{A}\n{B}\nMore\nx # y"
+
+
 def test_references_white_space_and_inline_markup():
     page = '<p title="a>b"> 1 &lt; 2 < 3,\n&amp;amp;&nbsp;<b>bo</b>ld<br>&#x1F600; <a>link</a> </p>'
 
