@@ -38,6 +38,8 @@ def slices(values: pa.Array) -> Iterator[pa.Array]:
     starts = np.flatnonzero(np.diff(runs, prepend=-1)).tolist()
     for start, end in pairwise([*starts, len(values)]):
         yield values[start:end]
+    # Workers outlive their tasks, and Arrow's allocator would hold on to their peak memory.
+    pa.default_memory_pool().release_unused()
 
 
 def map_slices(compute: Callable[[pa.Array], pa.Array], values: Column, returns: str) -> Column:

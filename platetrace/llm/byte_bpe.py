@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from platetrace.llm.batches import as_lists, map_slices, text_or_empty, unused_name
 from platetrace.llm.piece_cache import PieceCache
+from platetrace.llm.words import Words
 
 # Contractions, then runs of letters, digits or other signs with their leading space, then spaces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -135,7 +136,7 @@ class _Encoder:
 
     def encode_texts(self, texts: pa.Array) -> pa.ListArray:
         split = regex.compile(self.vocabulary.pattern).findall
-        return _id_lists(self._packed_ids(split(text)) for text in texts.to_pylist())
+        return self._encode(map(split, texts.to_pylist()))
 
     def piece_lengths(self, chunks: pa.Array) -> pa.Array:
         split = regex.compile(self.vocabulary.pattern).findall
@@ -143,8 +144,9 @@ class _Encoder:
         return pa.array(lengths, pa.binary())
 
     def encode_chunks(self, documents: pa.ListArray) -> pa.ListArray:
-        runs = (self._stitch(chunks.as_py()) for chunks in documents)
-        return _id_lists(b"".join(map(self._packed_ids, pieces)) for pieces in runs)
+        by_chunk = self._encode(run for chunks in documents for run in self._stitch(chunks.as_py()))
+        first_chunks = np.append(0, np.cumsum(documents.value_lengths()))
+        return pa.ListArray.from_arrays(by_chunk.offsets.take(first_chunks), by_chunk.values)
 
     def _stitch(self, chunks: list[dict]) -> Iterator[list[str]]:
         """The text's true pre-tokens, chunk by chunk.
@@ -169,14 +171,8 @@ class _Encoder:
                 bounds.append(pattern.match(text, bounds[-1]).end())
             yield [text[begin:end] for begin, end in pairwise(bounds)]
 
-    def _packed_ids(self, pieces: list[str]) -> bytes:
-        return self.cache.encode(pieces, self._merge_all)
+    def _encode(self, pieces: Iterable[list[str]]) -> pa.ListArray:
+        return self.cache.encode(Words.of(pieces), self._merge_all)
 
-    def _merge_all(self, pieces: list[str]) -> Iterator[bytes]:
-        ranks = self.vocabulary.ranks
-        return (array("i", merge_bytes(piece.encode(), ranks)).tobytes() for piece in pieces)
-
-
-def _id_lists(packed: Iterable[bytes]) -> pa.ListArray:
-    lists = [np.frombuffer(ids, np.int32) for ids in packed]
-    return as_lists(np.concatenate(lists), [len(ids) for ids in lists])
+    def _merge_all(self, pieces: list[str]) -> Iterator[list[int]]:
+        return (merge_bytes(piece.encode(), self.vocabulary.ranks) for piece in pieces)

@@ -1,25 +1,48 @@
 """Remember the token ids of words, so that a worker encodes a frequent word only once."""
 
 from collections.abc import Callable, Iterable
-from itertools import filterfalse
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
-_MAX_PIECES = 1 << 20
+from platetrace.llm.batches import as_lists
+from platetrace.llm.words import Words
+
+_IDS = pa.list_(pa.int32())
+_MAX_BYTES = 40 << 20
+_ENCODED_AT_ONCE = 256
 
 
 class PieceCache:
-    """Packed ids by piece of text. It starts afresh whenever it has grown to a million pieces."""
+    """Ids by piece of text, in Arrow arrays. It starts afresh whenever it has grown to 40 MB."""
 
     def __init__(self, spark: SparkSession) -> None:
         # A worker keeps its own copy of a broadcast value from one task of a stage to the next.
         self._per_worker = spark.sparkContext.broadcast({})
 
-    def encode(self, pieces: list, encode_new: Callable[[list], Iterable[bytes]]) -> bytes:
-        """The packed ids of all pieces in order; ``encode_new`` supplies those not yet known."""
-        known = self._per_worker.value
-        if len(known) > _MAX_PIECES:
-            known.clear()
-        if new := list(set(filterfalse(known.__contains__, pieces))):
-            known.update(zip(new, encode_new(new)))
-        return b"".join(map(known.__getitem__, pieces))
+    def encode(
+        self, pieces: Words, encode_new: Callable[[list[str]], Iterable[list[int]]]
+    ) -> pa.ListArray:
+        """The ids of each text's pieces in order; ``encode_new`` supplies those not yet known."""
+        known, distinct = self._per_worker.value, pieces.vocabulary
+        if not known or known["pieces"].nbytes + known["ids"].nbytes > _MAX_BYTES:
+            known.update(pieces=distinct[:0], ids=pa.array([], _IDS))
+
+        # Hashing the few pieces at hand and probing with the many known ones is the cheaper way.
+        matches = pc.index_in(known["pieces"], distinct)
+        rows = np.full(len(distinct), -1)
+        rows[matches.drop_null()] = pc.indices_nonzero(matches.is_valid())
+        new = distinct.filter(rows < 0)
+        rows[rows < 0] = len(known["pieces"]) + np.arange(len(new))
+
+        texts = new.to_numpy(zero_copy_only=False).tolist()
+        groups = (texts[n : n + _ENCODED_AT_ONCE] for n in range(0, len(texts), _ENCODED_AT_ONCE))
+        new_ids = [pa.array(list(encode_new(group)), _IDS) for group in groups]
+        known.update(
+            pieces=pa.concat_arrays([known["pieces"], new]),
+            ids=pa.concat_arrays([known["ids"], *new_ids]),
+        )
+        ids = known["ids"].take(rows).take(pieces.ids)
+        return as_lists(ids.flatten(), pieces.totals(ids.value_lengths()))

@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 
 from platetrace.llm.batches import as_struct, map_slices, text_or_empty
 from platetrace.llm.isolation_forest import IsolationForest
-from platetrace.llm.words import Words, hash_runs, split_words
+from platetrace.llm.words import WHITE_SPACE, Words, hash_runs, split_words
 from platetrace.scale.scratch import materialize
 
-_WHITE_SPACE = b" \t\n\v\f\r"
 _WINDOW_WORDS = 5
 _SCORE_STEPS = 10_000
 _SMOOTHING = 0.15
@@ -146,7 +145,7 @@ def _anomaly_score(forest: IsolationForest) -> Column:
 
 
 def _count(texts: pa.Array) -> pa.StructArray:
-    words = split_words(texts, _WHITE_SPACE)
+    words = split_words(texts)
 
     def total(per_distinct_word: pa.Array) -> np.ndarray:
         return words.totals(per_distinct_word.to_numpy(zero_copy_only=False)[words.ids])
@@ -167,7 +166,7 @@ def _count(texts: pa.Array) -> pa.StructArray:
 
 
 def _duplicate_lines(text: bytes) -> int:
-    lines = [line for line in text.split(b"\n") if line.strip(_WHITE_SPACE)]
+    lines = [line for line in text.split(b"\n") if line.strip(WHITE_SPACE)]
     return len(lines) - len(set(lines))
 
 

@@ -1,14 +1,11 @@
 """Each operator applied to a whole table of a corpus folder, with digests of its bulky results."""
 
 import os
-import zlib
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platetrace.llm import byte_bpe, language, pii, token_files, warc
-from platetrace.llm.batches import map_slices
 from platetrace.llm.corpus import Corpus
 from platetrace.llm.decontamination import find_contamination
 from platetrace.llm.html_text import extract_main_text
@@ -113,11 +110,6 @@ def token_shards(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Write all documents as binary token shards; read back each one's place and checksum."""
-
-    def checksums(lists: pa.ListArray) -> pa.Array:
-        ids = (own.values.to_numpy().astype("<u4") for own in lists)
-        return pa.array(map(zlib.crc32, ids), pa.int64())
-
     folder = out_dir or new_folder(spark, "token-shards")
     token_files.write_token_files(
         Corpus(spark, data_dir).documents,
@@ -126,9 +118,8 @@ def token_shards(
         _END_OF_DOCUMENT,
         by_words=True,
     )
-    checksum = map_slices(checksums, F.col("token_ids"), "bigint")
-    return token_files.read_token_files(spark, folder).select(
-        "doc_id", "start", "n_tokens", checksum.alias("ids_crc32")
+    return token_files.read_token_files(spark, folder, packed=True).select(
+        "doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32")
     )
 
 

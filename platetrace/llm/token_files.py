@@ -10,7 +10,7 @@ A shard is, in this order:
 
 import os
 import struct
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain
@@ -23,17 +23,17 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from platetrace.folders import Folder
-from platetrace.llm.batches import as_lists, text_or_empty
+from platetrace.llm.batches import as_lists, slices, text_or_empty
 from platetrace.llm.elias_fano import SortedSequence, pack_sorted
 from platetrace.llm.piece_cache import PieceCache
 from platetrace.llm.task_files import FILES, MANIFEST, commit_files, open_file, stage_file
+from platetrace.llm.words import split_words
 from platetrace.scale.parallelism import shuffle_partitions
 
 _MAGIC = b"TOKENS01"
 _FOOTER = "<QQQqB8s"
 _FOOTER_BYTES = struct.calcsize(_FOOTER)
 _LISTING = "file string, n_docs bigint, n_tokens bigint, index_bytes bigint"
-_DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint, token_ids array<int>"
 _MAX_SHARD_DOCS = 1 << 20
 _READ_DOCS = 4096
 _READ_TOKENS = 1 << 20
@@ -69,7 +69,7 @@ def write_token_files(
     writer = _ShardWriter(
         folder=target.qualified,
         definition=definition,
-        id_format="H" if largest_id < 1 << 16 else "I",
+        width=2 if largest_id < 1 << 16 else 4,
         end_id=end_id,
         shard_tokens=shard_tokens,
         words=PieceCache(spark) if by_words else None,
@@ -84,19 +84,24 @@ def write_token_files(
     return commit_files(rows.mapInArrow(writer.write, _LISTING), target)
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``doc_id, start, n_tokens, token_ids`` of each document; ``start`` counts across shards."""
+def read_token_files(spark: SparkSession, folder: str, packed: bool = False) -> DataFrame:
+    """``doc_id, start, n_tokens, token_ids`` of each document; ``start`` counts across shards.
+
+    The ids are an array, or if ``packed`` the bytes of little-endian unsigned 32-bit numbers.
+    """
     source = Folder(spark, folder)
     if not source.has(f"{FILES}/_SUCCESS"):
         raise FileNotFoundError(f"{folder} holds no finished set of token files")
     # The running total is over one row per shard, not per document.
     first_token = F.sum("n_tokens").over(Window.orderBy("file")) - F.col("n_tokens")
+    ids = "binary" if packed else "array<int>"
+    documents = f"doc_id bigint, start bigint, n_tokens bigint, token_ids {ids}"
     return (
         spark.read.schema(_LISTING)
         .parquet(source / MANIFEST)
         .select("file", first_token.alias("first_token"))
         .repartition(shuffle_partitions(spark))
-        .mapInArrow(partial(_read_shards, f"{source.qualified}/{FILES}"), _DOCUMENTS)
+        .mapInArrow(partial(_read_shards, f"{source.qualified}/{FILES}", packed), documents)
     )
 
 
@@ -139,47 +144,45 @@ class TokenShard:
 class _ShardWriter:
     folder: str
     definition: str
-    id_format: str
+    width: int
     end_id: int
     shard_tokens: int
     words: PieceCache | None
 
     def write(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = self._encoder(), self._pack([self.end_id])
-        rows = chain.from_iterable(
-            zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()) for batch in batches
-        )
+        rows = self._encoded(batches)
         for number, first_row in enumerate(rows):
             name, stream = stage_file(self.folder, number, ".tokens")
             doc_ids, bounds = [], [0]
             with stream:
-                for doc_id, text in chain([first_row], rows):
-                    bounds.append(bounds[-1] + stream.write(encode(text) + end) // len(end))
+                for doc_id, ids in chain([first_row], rows):
+                    stream.write(np.append(ids, self.end_id).astype(f"<u{self.width}").tobytes())
+                    bounds.append(bounds[-1] + len(ids) + 1)
                     doc_ids.append(doc_id)
                     if bounds[-1] >= self.shard_tokens or len(doc_ids) == _MAX_SHARD_DOCS:
                         break
-                index_bytes = stream.write(_index(bounds, doc_ids, width=len(end)))
+                index_bytes = stream.write(_index(bounds, doc_ids, self.width))
             sizes = {"n_docs": len(doc_ids), "n_tokens": bounds[-1], "index_bytes": index_bytes}
             yield pa.RecordBatch.from_pylist([{"file": name, **sizes}])
 
-    def _encoder(self) -> Callable[[str], bytes]:
+    def _encoded(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, pa.Array]]:
         # Spark already runs one task on each core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
 
-        def encode_each(pieces: list[bytes]) -> list[bytes]:
-            texts = [piece.decode() for piece in pieces]
-            encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            return [self._pack(encoding.ids) for encoding in encodings]
+        def encode_each(texts: list[str]) -> list[list[int]]:
+            return [own.ids for own in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-        if self.words is None:
-            return lambda text: encode_each([text.encode()])[0]
-        return lambda text: self.words.encode(text.encode().split(), encode_each)
+        def encode(texts: pa.Array) -> pa.ListArray:
+            if self.words is None:
+                return pa.array(encode_each(texts.to_pylist()), pa.list_(pa.int32()))
+            return self.words.encode(split_words(texts), encode_each)
 
-    def _pack(self, ids: list[int]) -> bytes:
-        return struct.pack(f"<{len(ids)}{self.id_format}", *ids)
+        for batch in batches:
+            ids = (own.values for texts in slices(batch["text"]) for own in encode(texts))
+            yield from zip(batch["doc_id"].to_pylist(), ids, strict=True)
 
 
 def _index(bounds: list[int], doc_ids: list[int | None], width: int) -> bytes:
@@ -190,7 +193,9 @@ def _index(bounds: list[int], doc_ids: list[int | None], width: int) -> bytes:
     return b"".join(parts) + footer
 
 
-def _read_shards(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_shards(
+    folder: str, packed: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
         with open_file(f"{folder}/{entry['file']}") as file:
             shard, first = TokenShard(file), 0
@@ -198,12 +203,16 @@ def _read_shards(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
                 offsets = shard.offsets(first, min(first + _READ_DOCS, len(shard)))
                 offsets = offsets[: np.searchsorted(offsets, offsets[0] + _READ_TOKENS) + 1]
                 sizes = np.diff(offsets)
-                ids = shard.tokens(offsets[0], offsets[-1]).astype(np.int32)
+                ids = shard.tokens(offsets[0], offsets[-1]).astype("<i4")
                 columns = {
                     "doc_id": shard.doc_ids(first, first + len(sizes)),
                     "start": entry["first_token"] + offsets[:-1],
                     "n_tokens": sizes,
-                    "token_ids": as_lists(ids, sizes),
+                    "token_ids": (_as_bytes if packed else as_lists)(ids, sizes),
                 }
                 yield pa.record_batch(columns)
                 first += len(sizes)
+
+
+def _as_bytes(ids: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    return pa.array([own.tobytes() for own in np.split(ids, np.cumsum(sizes[:-1]))], pa.binary())

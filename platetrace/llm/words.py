@@ -1,11 +1,14 @@
 """Split many texts into numbered words at once, without a Python object for each word."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+WHITE_SPACE = b" \t\n\v\f\r"
+
 
 @dataclass(frozen=True)
 class Words:
@@ -15,6 +18,13 @@ class Words:
     vocabulary: pa.Array
     bounds: np.ndarray
 
+    @classmethod
+    def of(cls, texts: Iterable[list[str]]) -> "Words":
+        """Number the words of one or more texts that are already split."""
+        arrays = [pa.array(words, pa.large_string()) for words in texts]
+        words = pa.concat_arrays(arrays).dictionary_encode()
+        return cls(words.indices.to_numpy(), words.dictionary, np.cumsum([0, *map(len, arrays)]))
+
     def counts(self) -> np.ndarray:
         """The number of words in each text."""
         return np.diff(self.bounds)
@@ -32,7 +42,7 @@ class Words:
         return np.repeat(self.bounds[1:], self.counts()) - np.arange(len(self.ids))
 
 
-def split_words(texts: pa.Array, separators: bytes) -> Words:
+def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> Words:
     """The runs between the ASCII ``separators`` in texts that are not null."""
     offsets = np.append(0, np.cumsum(pc.binary_length(texts)))
     data = np.frombuffer(pa.concat_arrays([texts]).buffers()[2] or b"", np.uint8)[: offsets[-1]]
