@@ -107,7 +107,8 @@ def fit_language_model(
 
     Rows with a null language or without a letter are ignored. Each text also gives two short
     snippets as examples, which teach the machines about short texts. Every machine is fitted in a
-    task of its own. Languages that ``families`` does not list form one further family.
+    task of its own, where the languages of a family share one quota of that size, so no task grows
+    with the number of languages. Those that ``families`` does not list form one further family.
     """
     spark = docs.sparkSession
     labelled = docs.select(F.col(lang).cast("string"), text_or_empty(text)).toDF("lang", "text")
@@ -123,15 +124,16 @@ def fit_language_model(
     if sum(math.comb(len(vote), 2) for vote in votes.values()) * 4 << _SLOT_BITS > _MAX_MODEL_BYTES:
         raise ValueError("the model would be too large to send to tasks; use smaller families")
     roles = [
-        (vote, pair, language, sign)
+        (vote, pair, language, sign, math.ceil(docs_per_language / len(side)))
         for vote, classes in votes.items()
         for pair, sides in enumerate(combinations(classes.values(), 2))
         for side, sign in zip(sides, (1, -1))
         for language in side
     ]
     machines = (
-        spark.createDataFrame(roles, "vote string, pair int, label string, sign int")
+        spark.createDataFrame(roles, "vote string, pair int, label string, sign int, quota int")
         .join(examples, "label")
+        .where(F.col("place") <= F.col("quota"))
         .repartition(shuffle_partitions(spark), "vote", "pair")
         .groupBy("vote", "pair")
         .applyInArrow(_fit_machine, "vote string, pair int, weights binary")
@@ -196,14 +198,14 @@ def _examples(sample: DataFrame) -> DataFrame:
         snippets.append(F.substr("text", start + 1, size))
     views = F.posexplode(F.array("text", *snippets)).alias("view", "text")
     features = map_slices(featurize, F.col("text"), "slots array<int>, values array<float>")
-    return sample.select("label", "draw", views).select(
-        "label", "draw", "view", *(features[name].alias(name) for name in ("slots", "values"))
+    return sample.select("label", "place", views).select(
+        "label", "place", "view", *(features[name].alias(name) for name in ("slots", "values"))
     )
 
 
 def _fit_machine(examples: pa.Table) -> pa.Table:
     """A squared-hinge machine by dual coordinate descent (Hsieh et al., 2008), sides balanced."""
-    examples = examples.sort_by([(name, "ascending") for name in ("draw", "view", "label")])
+    examples = examples.sort_by([(name, "ascending") for name in ("place", "view", "label")])
     signs = examples["sign"].to_numpy()
     slots = [row.values.to_numpy() for row in examples["slots"]]
     values = [row.values.to_numpy() for row in examples["values"]]

@@ -9,7 +9,7 @@ _MAX_LABELS = 1000
 
 
 def sample_per_label(rows: DataFrame, label: str, text: str, limit: int) -> DataFrame:
-    """``label, text, draw`` for at most ``limit`` distinct texts of each label, and at least one.
+    """``label, text, place`` for at most ``limit`` distinct texts of each label, at least one.
 
     Texts are drawn by their hash, so the sample depends on nothing but labels and texts. A first
     scan estimates each label's size; the second shuffles hardly more texts than are wanted.
@@ -22,4 +22,4 @@ def sample_per_label(rows: DataFrame, label: str, text: str, limit: int) -> Data
         raise ValueError(f"{label} has more than {_MAX_LABELS} different values")
     by_label = F.create_map(*(F.lit(value) for entry in cutoffs for value in entry))
     drawn = rows.where(F.col("draw") <= by_label.cast("map<string, double>")[F.col("label")])
-    return top_per_group(drawn.distinct(), ["label"], ["draw"], limit, "place").drop("place")
+    return top_per_group(drawn.distinct(), ["label"], ["draw"], limit, "place").drop("draw")
