@@ -40,10 +40,9 @@ def boilerplate_lines(
 
     certain = F.col("n_sites") > min_sites + doubt
     counted = (
-        sightings.distinct()
-        .join(spread.where(~certain), "line_hash", "left_semi")
+        sightings.join(spread.where(~certain), "line_hash", "left_semi")
         .groupBy("line_hash")
-        .agg(F.count("*").alias("n_sites"))
+        .agg(F.count_distinct("site").alias("n_sites"))
         .where(F.col("n_sites") >= min_sites)
     )
     estimated = spread.where(certain).withColumn("exact", F.lit(False))
