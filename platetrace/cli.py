@@ -17,6 +17,7 @@ from platetrace.jobs.exports import CellStores
 from platetrace.jobs.interval import Export, catch_up, process_interval
 from platetrace.jobs.loading import extract_new_passages, extract_passages, load_devices
 from platetrace.jobs.progress import Progress
+from platetrace.jobs.retention import held_plates, purge
 from platetrace.jobs.updates import Detector, seed_last_seen
 from platetrace.operators.state import read_last_seen
 from platetrace.plans import catalog
@@ -104,9 +105,14 @@ def _lookup(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
     stores = Stores(spark, args.stores)
-    for table in (*stores.named.values(), CellStores(stores)):
-        for folder in table.superseded():
-            print(folder)
+    for folder in stores.superseded() + CellStores(stores).superseded():
+        print(folder)
+
+
+def _purge(spark: SparkSession, args: argparse.Namespace) -> None:
+    reviews = spark.read.schema(schemas.PLATE_REVIEWS).parquet(args.reviews)
+    for folder in purge(Stores(spark, args.stores), args.cutoff, held_plates(reviews)):
+        print(folder)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -207,8 +213,11 @@ def _parser() -> argparse.ArgumentParser:
     lookup = command("lookup", _lookup, "tell where and when a plate was last seen")
     lookup.add_argument("plate")
     upkeep = command("superseded", _superseded, "list the folders that the stores no longer need")
-    for reader in (lookup, upkeep):
-        reader.add_argument("--stores", required=True, help="folder of the result tables")
+    erasure = command("purge", _purge, "erase old plate records and list the folders to delete")
+    erasure.add_argument("cutoff", type=to_utc)
+    erasure.add_argument("--reviews", required=True, help="Parquet table of officers' verdicts")
+    for job in (lookup, upkeep, erasure):
+        job.add_argument("--stores", required=True, help="folder of the result tables")
 
     stream = _add_job_options(command("stream", _stream, "run a streaming job"))
     stream.add_argument("name", choices=[*_PLAIN_STREAMS, *_DETECTING_STREAMS])

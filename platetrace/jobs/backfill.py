@@ -54,7 +54,7 @@ def backfill(
     if not done or progress.unfinished() or any(i.end > done.end for i in intervals):
         raise ValueError("only intervals before the end of the finished runs can be backfilled")
 
-    folder = f"{stores.folder}/_backfilled/{uuid.uuid4().hex}"
+    folder = f"{stores.folder}/_backfilled/id={uuid.uuid4().hex}"
     log = passages.where(F.col("ingest_time") < F.lit(done.end))
     with scratch_scope():
         changes = _changes(stores, log, intervals, detector)

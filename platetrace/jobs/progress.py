@@ -51,7 +51,10 @@ class Progress:
         if seen is None or self.unfinished():
             return
         if filter_ingest_interval(passages, Interval(done.end - SECOND, done.end)).count() > seen:
-            raise ValueError(f"rows were added to the last second of the finished {done.label}")
+            raise ValueError(
+                f"rows were added to the last second of the finished {done.label}; "
+                "process a log that is being written to with an until time"
+            )
 
     def _interval(self, name: str) -> Interval | None:
         label = self._journal.newest().get(name)

@@ -7,6 +7,7 @@ from platetrace.scale.scratch import new_folder
 PERIOD_BEGIN = "2024-02-26 00:00:00"
 PERIOD_END = "2024-03-05 00:00:00"
 INTERVAL_END = "2024-03-04 08:00:00"
+RETENTION_CUTOFF = "2024-03-01 00:00:00"
 # Models learn from the traffic before this day and from the verdicts before the review cut-off.
 HELD_OUT_DAY = "2024-03-04"
 REVIEW_CUTOFF = "2024-03-12"

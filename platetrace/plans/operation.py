@@ -4,14 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platetrace.functions.clock import DAY_S, slot_start
-from platetrace.intervals import SECOND, Interval, Moment
+from platetrace.intervals import DAY, SECOND, Interval, Moment
 from platetrace.jobs import interval as interval_job
+from platetrace.jobs import retention
 from platetrace.jobs.updates import Detector, seed_last_seen
 from platetrace.operators import health
-from platetrace.plans.defaults import INTERVAL_END, PERIOD_BEGIN, output_folder
+from platetrace.plans.defaults import INTERVAL_END, PERIOD_BEGIN, RETENTION_CUTOFF, output_folder
 from platetrace.sinks.stores import Stores, overview
 from platetrace.sources.dataset import Dataset
 
+_CENTURY = 36_525 * DAY
+
 
 def process_interval(
     spark: SparkSession,
@@ -58,6 +61,31 @@ def catch_up_intervals(
     )
 
 
+def purge_expired_records(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: Moment = RETENTION_CUTOFF,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Erase plate records from before the cut-off, except those of confirmed clones; show the rest.
+
+    The stores first take in whatever they lack of the log, as one interval.
+    """
+    data = Dataset(spark, data_dir)
+    stores = Stores(spark, output_folder(spark, out_dir))
+    seed_last_seen(stores, data.last_seen)
+    interval_job.catch_up(stores, data.passages, Detector(data.locations, data.names), _CENTURY)
+    held = retention.held_plates(data.reviews)
+    retention.purge(stores, cutoff, held)
+    return (
+        overview({name: table.read() for name, table in stores.named.items()})
+        .where(F.col("store") != "flow")
+        .join(held, "plate", "left")
+        .select("store", "plate", "device_id", "direction", "event_time", "held")
+        .fillna(False, ["held"])
+    )
+
+
 def run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control totals for every minute of insert time: rows, sightings and known device pairs."""
     data = Dataset(spark, data_dir)

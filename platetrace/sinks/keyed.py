@@ -8,7 +8,7 @@ write changes nothing, a repeated one is skipped, and nothing ever lists the tab
 
 import uuid
 from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from operator import itemgetter, or_
@@ -35,11 +35,21 @@ _MAX_RANGES = 32
 
 @dataclass(frozen=True)
 class _Version:
-    """The last batch, the folders of the batches since the snapshot, and that of each part."""
+    """One entry of a table's journal.
+
+    Attributes:
+        batch: the name of the last batch.
+        changes: the folders of the batches since the snapshot.
+        snapshot: the folder of each part.
+        initial: the folder of the initial content, which repairs start from.
+        retriable: whether a retry of the last batch may still need the version before.
+    """
 
     batch: str = ""
     changes: list[str] = field(default_factory=list)
     snapshot: dict[str, str] = field(default_factory=dict)
+    initial: str | None = None
+    retriable: bool = True
 
 
 class KeyedTable:
@@ -91,10 +101,9 @@ class KeyedTable:
         if remove is not None:
             removals = remove.select(*self.keys).withColumn(_REMOVED, F.lit(True))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        changes = changes.withColumn(BATCH, F.lit(batch)).to(self._stored)
-        folder = f"changes/id={batch}-{uuid.uuid4().hex}"
-        changes.sortWithinPartitions(self._sorted_by).write.parquet(self._folder / folder)
-        self._commit(replace(current, batch=batch, changes=[*current.changes, folder]))
+        folder = self._write(changes, batch)
+        initial = folder if batch == FIRST_BATCH else current.initial
+        self._commit(_Version(batch, [*current.changes, folder], current.snapshot, initial))
         if len(current.changes) + 1 >= self._compact_every:
             self.compact()
 
@@ -126,6 +135,18 @@ class KeyedTable:
         snapshot |= {part: f"{folder}/{_PART}={part}" for part in written}
         self._commit(replace(current, changes=[], snapshot=snapshot))
 
+    def erase(self, unwanted: Callable[[DataFrame], DataFrame]) -> None:
+        """Remove the rows that ``unwanted`` selects from all but the :meth:`superseded` folders."""
+        rows = self.read()
+        self.amend(rows.limit(0), remove=unwanted(rows))
+        self.compact()
+        current = replace(self._version(), retriable=False)
+        if current.initial:
+            rows = self._scan([current.initial])
+            staying = rows.subtract(unwanted(rows).select(rows.columns))
+            current = replace(current, initial=self._write(staying, FIRST_BATCH))
+        self._commit(current)
+
     def read(self, before: str | None = None) -> DataFrame:
         """The current rows, or the rows as they stood before a batch."""
         version = self._version(before)
@@ -183,8 +204,10 @@ class KeyedTable:
         What stays serves the current rows, a retry of the last batch and the initial content.
         """
         current = self._version()
-        needed = {*self._folders(current), *self._folders(self._version(before=current.batch))}
-        needed |= {self._written_by(FIRST_BATCH), self._written_by(current.batch)}
+        needed = {*self._folders(current), current.initial}
+        if current.retriable:
+            needed.update(self._folders(self._version(before=current.batch)))
+            needed.add(self._written_by(current.batch))
         stored = [
             f"{kind}/id={name}"
             for kind, levels in (("changes", ["id"]), ("snapshots", ["id", _PART]))
@@ -192,6 +215,12 @@ class KeyedTable:
         ]
         return [self._folder / folder for folder in stored if folder not in needed]
 
+    def _write(self, changes: DataFrame, batch: str) -> str:
+        folder = f"changes/id={batch}-{uuid.uuid4().hex}"
+        changes = changes.withColumn(BATCH, F.lit(batch)).to(self._stored)
+        changes.sortWithinPartitions(self._sorted_by).write.parquet(self._folder / folder)
+        return folder
+
     def _commit(self, version: _Version) -> None:
         self._journal.append(asdict(version))
 
@@ -201,6 +230,8 @@ class KeyedTable:
 
     def _written_by(self, batch: str) -> str | None:
         """The folder of a batch's own rows, if there is such a batch."""
+        if batch == FIRST_BATCH:
+            return self._version().initial
         if (place := self._entries_before(batch)) == len(self._journal):
             return None
         version = _Version(**self._journal[place])

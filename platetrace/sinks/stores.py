@@ -5,6 +5,7 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platetrace.folders import Folder
 from platetrace.operators.companions import BUCKET
 from platetrace.operators.flow import FLOW_KEY, avg_speed
 from platetrace.operators.state import ARRIVAL_ORDER
@@ -80,6 +81,13 @@ class Stores:
             "state": self.last_seen,
         }
 
+    def superseded(self) -> list[str]:
+        """The folders that may be deleted while no job is using the stores."""
+        folders = [folder for table in self.named.values() for folder in table.superseded()]
+        saved = Folder(self.spark, f"{self.folder}/_backfilled")
+        applied = {saved / f"id={name}" for name in saved.partition_values("id")}
+        return folders + sorted(applied - {self.backfills.newest().get("begun")})
+
     def whereabouts(self, plates: DataFrame | str) -> DataFrame:
         """``plate, found, pass_time, device_id`` for one plate, or each ``plate`` of a table."""
         if isinstance(plates, str):

@@ -1,7 +1,9 @@
 """The main job gives the same stores however the log is cut, repeated or interrupted."""
 
+import shutil
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
 from platetrace import Dataset, Interval
@@ -9,6 +11,7 @@ from platetrace.jobs import updates
 from platetrace.jobs.backfill import backfill
 from platetrace.jobs.exports import CellStores
 from platetrace.jobs.interval import Report, catch_up, ledger_with_store_sizes, process_interval
+from platetrace.jobs.retention import purge
 from platetrace.operators.flow import flow_figures
 from platetrace.plans import catalog, sql
 from platetrace.sinks.stores import Stores
@@ -196,6 +199,27 @@ def test_an_interrupted_backfill_is_completed_and_counts_once(
             backfill(stores, data.passages, [interval], detector)
 
 
+def test_purged_records_remain_only_in_the_listed_folders(
+    spark, stores, data, detector, tmp_path, monkeypatch
+):
+    catch_up(stores, data.passages, detector, until=WHOLE.end)
+    held = spark.sql("SELECT 'P1' AS plate")
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(stores.companions, "compact", lambda: 1 / 0)
+        purge(stores, at(MIDNIGHT), held)
+
+    for folder in purge(stores, at(MIDNIGHT), held):
+        shutil.rmtree(folder)
+
+    files = (pq.ParquetFile(path).read().to_pydict() for path in tmp_path.rglob("*.parquet"))
+    assert {plate for columns in files for plate in columns.get("plate", [])} == {"P1"}
+    later = [read("P1", "A", MIDNIGHT + 130), read("P2", "C", MIDNIGHT + 130)]
+    catch_up(stores, town.log(spark, later), detector)
+    assert tuples(stores.warnings.read().select("plate")) == [("P1",)] * 3
+    assert tuples(stores.whereabouts("P2")) == [("P2", True, at(MIDNIGHT + 130), "C")]
+    assert tuples(stores.whereabouts("P3")) == [("P3", False, None, None)]
+
+
 def test_a_retried_run_neither_loses_nor_doubles_a_cell(spark, data, tmp_path, monkeypatch):
     query = catalog.queries()["update_cell_stores"]
     query(spark, data.folder, until=at(MIDNIGHT), out_dir=str(tmp_path))
