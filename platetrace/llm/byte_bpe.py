@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platetrace.llm.batches import as_lists, map_slices, text_or_empty, unused_name
-from platetrace.llm.piece_cache import PieceCache
+from platetrace.llm.piece_cache import ID_LISTS, PieceCache
 from platetrace.llm.words import Words
 
 # Contractions, then runs of letters, digits or other signs with their leading space, then spaces.
@@ -174,5 +174,6 @@ class _Encoder:
     def _encode(self, pieces: Iterable[list[str]]) -> pa.ListArray:
         return self.cache.encode(Words.of(pieces), self._merge_all)
 
-    def _merge_all(self, pieces: list[str]) -> Iterator[list[int]]:
-        return (merge_bytes(piece.encode(), self.vocabulary.ranks) for piece in pieces)
+    def _merge_all(self, pieces: list[str]) -> pa.ListArray:
+        ranks = self.vocabulary.ranks
+        return pa.array([merge_bytes(piece.encode(), ranks) for piece in pieces], ID_LISTS)

@@ -1,6 +1,6 @@
 """Remember the token ids of words, so that a worker encodes a frequent word only once."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -10,25 +10,28 @@ from pyspark.sql import SparkSession
 from platetrace.llm.batches import as_lists
 from platetrace.llm.words import Words
 
-_IDS = pa.list_(pa.int32())
+ID_LISTS = pa.list_(pa.int32())
 _MAX_BYTES = 40 << 20
 _ENCODED_AT_ONCE = 256
 
 
 class PieceCache:
-    """Ids by piece of text, in Arrow arrays. It starts afresh whenever it has grown to 40 MB."""
+    """Ids by piece of text, in Arrow arrays.
+
+    At 40 MB the newer half is dropped, since frequent pieces are among the first to be met.
+    """
 
     def __init__(self, spark: SparkSession) -> None:
         # A worker keeps its own copy of a broadcast value from one task of a stage to the next.
         self._per_worker = spark.sparkContext.broadcast({})
 
-    def encode(
-        self, pieces: Words, encode_new: Callable[[list[str]], Iterable[list[int]]]
-    ) -> pa.ListArray:
+    def encode(self, pieces: Words, encode_new: Callable[[list[str]], pa.Array]) -> pa.ListArray:
         """The ids of each text's pieces in order; ``encode_new`` supplies those not yet known."""
         known, distinct = self._per_worker.value, pieces.vocabulary
-        if not known or known["pieces"].nbytes + known["ids"].nbytes > _MAX_BYTES:
-            known.update(pieces=distinct[:0], ids=pa.array([], _IDS))
+        if not known:
+            known.update(pieces=distinct[:0], ids=pa.array([], ID_LISTS))
+        if known["pieces"].nbytes + known["ids"].nbytes > _MAX_BYTES:
+            known.update({name: values[: len(values) // 2] for name, values in known.items()})
 
         # Hashing the few pieces at hand and probing with the many known ones is the cheaper way.
         matches = pc.index_in(known["pieces"], distinct)
@@ -39,10 +42,9 @@ class PieceCache:
 
         texts = new.to_numpy(zero_copy_only=False).tolist()
         groups = (texts[n : n + _ENCODED_AT_ONCE] for n in range(0, len(texts), _ENCODED_AT_ONCE))
-        new_ids = [pa.array(list(encode_new(group)), _IDS) for group in groups]
         known.update(
             pieces=pa.concat_arrays([known["pieces"], new]),
-            ids=pa.concat_arrays([known["ids"], *new_ids]),
+            ids=pa.concat_arrays([known["ids"], *map(encode_new, groups)]),
         )
         ids = known["ids"].take(rows).take(pieces.ids)
         return as_lists(ids.flatten(), pieces.totals(ids.value_lengths()))

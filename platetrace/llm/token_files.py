@@ -25,7 +25,7 @@ from tokenizers import Tokenizer
 from platetrace.folders import Folder
 from platetrace.llm.batches import as_lists, slices, text_or_empty
 from platetrace.llm.elias_fano import SortedSequence, pack_sorted
-from platetrace.llm.piece_cache import PieceCache
+from platetrace.llm.piece_cache import ID_LISTS, PieceCache
 from platetrace.llm.task_files import FILES, MANIFEST, commit_files, open_file, stage_file
 from platetrace.llm.words import split_words
 from platetrace.scale.parallelism import shuffle_partitions
@@ -34,6 +34,7 @@ _MAGIC = b"TOKENS01"
 _FOOTER = "<QQQqB8s"
 _FOOTER_BYTES = struct.calcsize(_FOOTER)
 _LISTING = "file string, n_docs bigint, n_tokens bigint, index_bytes bigint"
+_WORD_MARK = "\x01"
 _MAX_SHARD_DOCS = 1 << 20
 _READ_DOCS = 4096
 _READ_TOKENS = 1 << 20
@@ -172,19 +173,31 @@ class _ShardWriter:
         tokenizer.no_truncation()
         tokenizer.no_padding()
 
-        def encode_each(texts: list[str]) -> list[list[int]]:
-            return [own.ids for own in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
         def encode(texts: pa.Array) -> pa.ListArray:
             if self.words is None:
-                return pa.array(encode_each(texts.to_pylist()), pa.list_(pa.int32()))
-            return self.words.encode(split_words(texts), encode_each)
+                return _encode_texts(tokenizer, texts.to_pylist())
+            return self.words.encode(split_words(texts), partial(_encode_words, tokenizer))
 
         for batch in batches:
             ids = (own.values for texts in slices(batch["text"]) for own in encode(texts))
             yield from zip(batch["doc_id"].to_pylist(), ids, strict=True)
 
 
+def _encode_texts(tokenizer: Tokenizer, texts: list[str]) -> pa.ListArray:
+    encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    return pa.array([encoding.ids for encoding in encodings], ID_LISTS)
+
+
+def _encode_words(tokenizer: Tokenizer, words: list[str]) -> pa.ListArray:
+    """One text of many words is encoded faster than many texts, so a mark is put between them."""
+    mark, joined = _encode_texts(tokenizer, [_WORD_MARK, f" {_WORD_MARK} ".join([*words, ""])])
+    is_mark = np.isin(joined.values, mark.values)
+    if len(mark) != 1 or is_mark.sum() != len(words):
+        return _encode_texts(tokenizer, words)
+    sizes = np.diff(np.flatnonzero(is_mark), prepend=-1) - 1
+    return as_lists(joined.values.filter(~is_mark), sizes)
+
+
 def _index(bounds: list[int], doc_ids: list[int | None], width: int) -> bytes:
     named = np.array([doc_id for doc_id in doc_ids if doc_id is not None], np.int64)
     first = int(named[0]) if len(named) else 0

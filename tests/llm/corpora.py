@@ -32,6 +32,7 @@ ODD_TEXTS = [
     "﻿nul\x00byte 😀😀 é ́ 中文没有空格",
     "it's they'll I'D <|endoftext|> x<|startoftext|>y",
     "same line\r\nsame line\r\nsame line\n \n \n",
+    "control \x01 sign\x01",
     "a b c d e a b c d e f",
     "x" * 70_000,
     "echo " * 20_000,

@@ -4,16 +4,18 @@ import zlib
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
-from platetrace.llm import queries
+from platetrace.llm import piece_cache, queries
 from platetrace.llm.elias_fano import SortedSequence, pack_sorted
 from platetrace.llm.task_files import open_file
 from platetrace.llm.token_files import TokenShard, read_token_files, write_token_files
+from platetrace.llm.words import split_words
 from tests.comparison import tuples
 from tests.llm import corpora
 
@@ -50,6 +52,22 @@ def test_unsorted_numbers_and_indices_out_of_range_are_refused():
         SortedSequence(pack_sorted(np.array([1, 2]))).select(np.array([2]))
 
 
+def test_a_full_cache_forgets_its_newer_words_and_changes_no_id(spark, monkeypatch):
+    def encode_new(words):
+        asked.extend(words)
+        return pa.array([list(word.encode()) for word in words], piece_cache.ID_LISTS)
+
+    monkeypatch.setattr(piece_cache, "_MAX_BYTES", 5000)
+    cache, asked = piece_cache.PieceCache(spark), []
+    for seed in [*range(10), 5]:
+        texts = ["", f"the {corpora.prose(100, seed)} the"]
+
+        ids = cache.encode(split_words(pa.array(texts)), encode_new)
+
+        assert ids.to_pylist() == [list(text.replace(" ", "").encode()) for text in texts]
+    assert asked.count("the") == 1 and len(asked) > len(set(asked))
+
+
 def test_shards_hold_what_the_tokenizer_gives_for_whole_texts(spark, odd_corpus, word_bpe):
     doc_ids, texts = zip(*sorted(corpora.texts_by_id(odd_corpus).items()))
     ids = plain_ids(word_bpe, list(texts), end_id=1)
