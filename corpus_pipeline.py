@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platetrace.llm import byte_bpe, language
-from platetrace.llm.batches import text_or_empty
+from platetrace.llm.columns import text_or_empty
 from platetrace.llm.corpus import Corpus, configure_for_texts
 from platetrace.llm.decontamination import find_contamination
 from platetrace.llm.line_dedup import remove_boilerplate

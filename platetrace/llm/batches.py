@@ -1,4 +1,4 @@
-"""Hand texts to Python in slices of bounded size, and name working columns safely."""
+"""Hand texts to Python in slices of bounded size."""
 
 from collections.abc import Callable, Iterator
 from itertools import pairwise
@@ -6,30 +6,12 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _SLICE_SIZE = 1 << 21
 
 
-def text_or_empty(text: Column | str) -> Column:
-    """The text with null as empty, and with U+FFFD in place of bytes that are not UTF-8."""
-    return F.coalesce(F.make_valid_utf8(text), F.lit(""))
-
-
-def unused_name(rows: DataFrame, name: str) -> str:
-    """A name for a working column that none of the caller's columns has."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name += "_"
-    return name
-
-
-def row_key(doc_id: str, text: str) -> Column:
-    """A never-null join key that rows share when they agree in id and text."""
-    return F.concat_ws(":", F.col(doc_id), F.hex(F.xxhash64(text_or_empty(text))))
-
-
 def slices(values: pa.Array) -> Iterator[pa.Array]:
     """Cut texts or lists into runs of about two million bytes or elements. No value is split."""
     nested = pa.types.is_nested(values.type)

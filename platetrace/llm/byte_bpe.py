@@ -16,7 +16,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platetrace.llm.batches import as_lists, map_slices, text_or_empty, unused_name
+from platetrace.llm.batches import as_lists, map_slices
+from platetrace.llm.columns import text_or_empty, unused_name
 from platetrace.llm.piece_cache import ID_LISTS, PieceCache
 from platetrace.llm.words import Words
 

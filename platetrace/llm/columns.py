@@ -1,11 +1,29 @@
-"""Array expressions that Spark lacks, built from its higher-order functions."""
+"""Spark SQL expressions that the operators share, and safe names for their working columns."""
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def text_or_empty(text: Column | str) -> Column:
+    """The text with null as empty, and with U+FFFD in place of bytes that are not UTF-8."""
+    return F.coalesce(F.make_valid_utf8(text), F.lit(""))
+
+
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that none of the caller's columns has."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def row_key(doc_id: str, text: str) -> Column:
+    """A never-null join key that rows share when they agree in id and text."""
+    return F.concat_ws(":", F.col(doc_id), F.hex(F.xxhash64(text_or_empty(text))))
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once for ``body``. Inside a lambda, Spark would do so for each element."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -10,7 +10,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platetrace.llm.batches import as_lists, as_struct, map_slices, text_or_empty, unused_name
+from platetrace.llm.batches import as_lists, as_struct, map_slices
+from platetrace.llm.columns import text_or_empty, unused_name
 from platetrace.llm.words import Words, split_words
 from platetrace.llm.wu_manber import PatternSet
 from platetrace.scale.scratch import materialize

@@ -15,7 +15,8 @@ from itertools import accumulate, groupby
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from platetrace.llm.batches import map_slices, text_or_empty
+from platetrace.llm.batches import map_slices
+from platetrace.llm.columns import text_or_empty
 from platetrace.llm.html_tree import HEADINGS, Element, Page, Run, is_block
 
 _FURNITURE_TAGS = frozenset(

@@ -16,7 +16,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platetrace.llm.batches import as_lists, as_struct, map_slices, text_or_empty
+from platetrace.llm.batches import as_lists, as_struct, map_slices
+from platetrace.llm.columns import text_or_empty
 from platetrace.llm.sampling import sample_per_label
 from platetrace.scale.parallelism import shuffle_partitions
 from platetrace.scale.scratch import materialize

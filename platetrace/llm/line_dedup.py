@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platetrace.llm.batches import row_key, unused_name
+from platetrace.llm.columns import row_key, unused_name
 from platetrace.scale.scratch import materialize
 
 # A HyperLogLog estimate with m registers has a relative standard error of 1.04 / sqrt(m).

@@ -10,9 +10,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platetrace.llm.arrays import bind, running
-from platetrace.llm.batches import text_or_empty, unused_name
 from platetrace.llm.boosting import BoostedTrees
+from platetrace.llm.columns import bind, running, text_or_empty, unused_name
 from platetrace.llm.pii_candidates import KINDS, features, propose
 
 _HELD_OUT_EVERY = 3

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from platetrace.llm.arrays import bind, running
+from platetrace.llm.columns import bind, running
 
 # The kinds in their order of precedence, with the words that announce each in English, German,
 # French and Spanish.

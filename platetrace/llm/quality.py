@@ -9,7 +9,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platetrace.llm.batches import as_struct, map_slices, text_or_empty
+from platetrace.llm.batches import as_struct, map_slices
+from platetrace.llm.columns import text_or_empty
 from platetrace.llm.isolation_forest import IsolationForest
 from platetrace.llm.words import WHITE_SPACE, Words, hash_runs, split_words
 from platetrace.scale.scratch import materialize

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platetrace.graphs.components import connected_components
-from platetrace.llm.batches import map_slices, row_key, slices, text_or_empty, unused_name
+from platetrace.llm.batches import map_slices, slices
+from platetrace.llm.columns import row_key, text_or_empty, unused_name
 from platetrace.scale.scratch import materialize
 
 _BITS = 64

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from platetrace.folders import Folder
-from platetrace.llm.batches import as_lists, slices, text_or_empty
+from platetrace.llm.batches import as_lists, slices
+from platetrace.llm.columns import text_or_empty
 from platetrace.llm.elias_fano import SortedSequence, pack_sorted
 from platetrace.llm.piece_cache import ID_LISTS, PieceCache
 from platetrace.llm.task_files import FILES, MANIFEST, commit_files, open_file, stage_file

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from platetrace.folders import Folder
-from platetrace.llm.batches import text_or_empty
+from platetrace.llm.columns import text_or_empty
 from platetrace.llm.task_files import commit_files, open_file, stage_file
 from platetrace.llm.warc_records import (
     Record,
