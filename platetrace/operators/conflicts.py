@@ -29,7 +29,6 @@ from platetrace.operators.passages import sightings
 from platetrace.operators.tracks import TRACK_ORDER, track_timeline
 from platetrace.scale.fanout import explode_range
 from platetrace.scale.scratch import materialize
-from platetrace.scale.timeline import Timeline
 from platetrace.settings import DEFAULT_RULE, DetectionRule
 
 # Covers rounding in the running maxima, which may only ever err towards checking a point.
