@@ -62,14 +62,14 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     configure_for_texts(spark)
     vocabulary = byte_bpe.Vocabulary.from_file(tokenizer_path(BYTE_BPE_FILE))
     others = F.struct("*").dropFields("text").alias("row")
-    digest = F.xxhash64(text_or_empty("text")).alias("expected")
-    encoded = byte_bpe.encode(docs.select(others, "text", digest), vocabulary).drop("text")
-    ids = F.when(F.xxhash64("decoded") == F.col("expected"), F.col("token_ids")).otherwise(
+    encoded = byte_bpe.encode(docs.select(others, "text"), vocabulary, round_trip=True)
+    is_faithful = F.col("decoded") == text_or_empty("text").cast("binary")
+    ids = F.when(is_faithful, F.col("token_ids")).otherwise(
         F.raise_error(F.format_string("document %s does not decode to its text", "row.doc_id"))
     )
     row = F.col("row").withField("token_ids", ids)
     row = row.withField("n_tokens", F.size("token_ids").cast("bigint"))
-    return byte_bpe.decode(encoded, vocabulary).select(row.alias("row")).select("row.*")
+    return encoded.select(row.alias("row")).select("row.*")
 
 
 STAGES = [

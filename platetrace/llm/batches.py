@@ -24,15 +24,20 @@ def slices(values: pa.Array) -> Iterator[pa.Array]:
     pa.default_memory_pool().release_unused()
 
 
-def map_slices(compute: Callable[[pa.Array], pa.Array], values: Column, returns: str) -> Column:
-    """Apply ``compute`` slice by slice, so its working memory does not follow the batch size."""
+def map_slices(
+    compute: Callable[[pa.Array], pa.Array], values: Column, returns: str, pinned: bool = False
+) -> Column:
+    """Apply ``compute`` slice by slice, so its working memory does not follow the batch size.
+
+    Unless it is ``pinned``, Spark may run it again inside a later function that takes its result.
+    """
 
     @F.arrow_udf(returns)
     def by_slice(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(compute, slices(batch))
 
-    return by_slice(values)
+    return (by_slice.asNondeterministic() if pinned else by_slice)(values)
 
 
 def as_lists(values: np.ndarray | pa.Array, sizes: np.ndarray | list[int]) -> pa.ListArray:

@@ -4,8 +4,9 @@ import base64
 import heapq
 from array import array
 from bisect import bisect_left
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate, pairwise
 from pathlib import Path
 
@@ -13,10 +14,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platetrace.llm.batches import as_lists, map_slices
+from platetrace.llm.batches import as_lists, as_struct, map_slices
 from platetrace.llm.columns import text_or_empty, unused_name
 from platetrace.llm.piece_cache import ID_LISTS, PieceCache
 from platetrace.llm.words import Words
@@ -45,6 +46,11 @@ class Vocabulary:
         lines = (line.split() for line in Path(path).read_bytes().splitlines() if line)
         return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
 
+    def tokens(self) -> pa.Array:
+        """The bytes of each id, null for an id that is not in use."""
+        by_id = {rank: token for token, rank in self.ranks.items()}
+        return pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
+
 
 def encode(
     docs: DataFrame,
@@ -52,19 +58,30 @@ def encode(
     text: str = "text",
     chunk_chars: int = 32_768,
     overlap_chars: int = 256,
+    round_trip: bool = False,
 ) -> DataFrame:
     """Add ``token_ids`` to every row. The names of special tokens are ordinary text.
 
     A text of one chunk is encoded where it is read. The chunks of a longer one are spread over
     tasks, pre-tokenised there and stitched together, once for all copies of that text. The ids
     never depend on the chunk sizes. A null or empty text has no ids, and repeated rows all stay.
+
+    With ``round_trip`` the ids are also ``decoded``, as by :func:`decode` but in the same worker.
     """
     if not 0 <= overlap_chars <= chunk_chars or chunk_chars < 1:
         raise ValueError("chunks must not be empty or shorter than their overlap")
     encoder = _Encoder(vocabulary, chunk_chars, PieceCache(docs.sparkSession))
     content = text_or_empty(text)
     is_long = F.length(content) > chunk_chars
-    short_ids = map_slices(encoder.encode_texts, content, "array<int>")
+    tokens = vocabulary.tokens() if round_trip else None
+
+    def encoded(method: Callable[[pa.Array], pa.ListArray], source: Column) -> Column:
+        def compute(values: pa.Array) -> pa.StructArray:
+            lists = method(values)
+            decoded = _concatenate(tokens, lists) if round_trip else pa.nulls(len(lists), "binary")
+            return as_struct(token_ids=lists, decoded=decoded)
+
+        return map_slices(compute, source, "token_ids array<int>, decoded binary", pinned=True)
 
     digest, ids = unused_name(docs, "digest"), unused_name(docs, "ids")
     long = docs.where(is_long).withColumn(digest, F.unhex(F.sha2(content, 256)))
@@ -82,10 +99,12 @@ def encode(
         .withColumn("lengths", map_slices(encoder.piece_lengths, F.col("chunk"), "binary"))
         .groupBy(digest)
         .agg(in_order.alias("chunks"))
-        .select(digest, map_slices(encoder.encode_chunks, F.col("chunks"), "array<int>").alias(ids))
+        .select(digest, encoded(encoder.encode_chunks, F.col("chunks")).alias(ids))
     )
-    long = long.join(long_ids, digest).withColumn("token_ids", F.col(ids)).drop(digest, ids)
-    return docs.where(~is_long).withColumn("token_ids", short_ids).union(long)
+    short = docs.where(~is_long).withColumn(ids, encoded(encoder.encode_texts, content))
+    rows = short.union(long.join(long_ids, digest).drop(digest))
+    added = ("token_ids", "decoded") if round_trip else ("token_ids",)
+    return rows.withColumns({name: F.col(ids)[name] for name in added}).drop(ids)
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids") -> DataFrame:
@@ -93,16 +112,7 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids") -> D
 
     It is null if the list is null or holds a null or an id that is not in the vocabulary.
     """
-    by_id = {rank: token for token, rank in vocabulary.ranks.items()}
-    tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
-
-    def concatenate(lists: pa.ListArray) -> pa.Array:
-        flat = lists.flatten()
-        in_range = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(tokens)))
-        pieces = tokens.take(pc.if_else(in_range, flat, None))
-        joined = pc.binary_join(as_lists(pieces, lists.value_lengths().fill_null(0)), b"")
-        return pc.if_else(lists.is_valid(), joined, None)
-
+    concatenate = partial(_concatenate, vocabulary.tokens())
     return rows.withColumn("decoded", map_slices(concatenate, F.col(ids), "binary"))
 
 
@@ -129,6 +139,14 @@ def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[piece[start : ends[start]]] for start in range(size) if ends[start]]
 
 
+def _concatenate(tokens: pa.Array, lists: pa.ListArray) -> pa.Array:
+    flat = lists.flatten()
+    in_range = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(tokens)))
+    pieces = tokens.take(pc.if_else(in_range, flat, None))
+    joined = pc.binary_join(as_lists(pieces, lists.value_lengths().fill_null(0)), b"")
+    return pc.if_else(lists.is_valid(), joined, None)
+
+
 @dataclass(frozen=True)
 class _Encoder:
     vocabulary: Vocabulary

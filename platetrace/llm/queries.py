@@ -90,9 +90,9 @@ def byte_bpe_round_trip(
 ) -> DataFrame:
     """Encode every document and decode it again; give digests of the ids and of the bytes."""
     vocabulary = byte_bpe.Vocabulary.from_file(tokenizer_path(BYTE_BPE_FILE, tokenizer_dir))
-    encoded = byte_bpe.encode(Corpus(spark, data_dir).documents, vocabulary)
+    encoded = byte_bpe.encode(Corpus(spark, data_dir).documents, vocabulary, round_trip=True)
     ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
-    return byte_bpe.decode(encoded, vocabulary).select(
+    return encoded.select(
         "doc_id",
         _count(F.col("token_ids")).alias("n_tokens"),
         F.sha2(ids, 256).alias("ids_sha256"),

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from platetrace.llm import byte_bpe, queries
-from tests.comparison import tuples
+from tests.comparison import physical_plan, tuples
 from tests.llm import corpora
 
 
@@ -52,6 +52,15 @@ def test_ids_do_not_depend_on_where_chunks_are_cut(
     corpora.assert_clashing_columns_kept(encoded)
 
 
+def test_decoding_afterwards_does_not_encode_again(spark, vocabulary):
+    docs = corpora.frame(spark, ["é 😀", None])
+
+    both = byte_bpe.decode(byte_bpe.encode(docs, vocabulary), vocabulary)
+
+    assert physical_plan(both).count("by_slice(coalesce(") == 1
+    assert tuples(both.select("decoded")) == [(b"",), ("é 😀".encode(),)]
+
+
 def test_decoding_gives_raw_bytes_and_null_for_unknown_ids(spark, vocabulary):
     half = vocabulary.ranks[b"\xc3"]
     lists = [[half], [], None, [half, None], [-1], [len(vocabulary.ranks)]]
