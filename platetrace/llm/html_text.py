@@ -27,13 +27,15 @@ _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation "
     "search toolbar".split()
 )
-# Words in a class or id that mark furniture, and words that mark the article.
+# Words in a class or id that mark furniture: some only whole, the others also in a compound.
 _FURNITURE_WORDS = frozenset(
-    "ad ads adsense advert advertisement advertising adverts aside banner breadcrumb breadcrumbs "
-    "comment commentlist comments consent cookie cookies copyright disqus foot footer gdpr login "
-    "masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
-    "recommended related replies reply respond share sharing side sidebar signup social sponsor "
-    "sponsored subscribe toolbar topbar widget".split()
+    "ad adbox ads adsense adslot aside consent foot gdpr login modal notice pager promo "
+    "recommended related replies reply respond share sharing side social".split()
+)
+_FURNITURE_STEMS = re.compile(
+    "advert|banner|breadcrumb|comment(?!ary)|cookie|copyright|disqus|footer|masthead|menu|nav$|"
+    "navbar|navigation|newsletter|pagination|popup|sidebar|signup|sponsor|subscribe$|toolbar|"
+    "topbar|widget"
 )
 _ARTICLE_TAGS = frozenset(("article", "main"))
 _ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
@@ -90,8 +92,9 @@ class _ScoredPage:
     """What is left of a page without its furniture, and the score of each container in that."""
 
     def __init__(self, page: Page) -> None:
-        shown = _without_furniture(page)
-        self.elements = [element for element in page.elements if element in shown]
+        remaining, headers = _without_furniture(page)
+        shown = remaining - headers
+        self.elements = [element for element in page.elements if element in remaining]
         self.runs = [run for run in page.runs if run.element in shown]
         sizes = [len(run.text.strip()) * (run.element in shown) for run in page.runs]
         self._chars = [0, *accumulate(sizes)]
@@ -172,8 +175,8 @@ def _blocks(runs: list[Run]) -> list[tuple[Run, str]]:
     return [(run, text) for run, text in blocks if text]
 
 
-def _without_furniture(page: Page) -> set[Element]:
-    """The elements outside all furniture. Of an article's own header, only the headings are."""
+def _without_furniture(page: Page) -> tuple[set[Element], set[Element]]:
+    """The elements outside furniture, and the article headers that stay only for their headings."""
     chars = [0, *accumulate(len(run.text.strip()) for run in page.runs)]
     with_heading = _holding(page, HEADINGS)
     with_article = _holding(page, {"h1", "main"}) & _holding(page, {"p"})
@@ -194,10 +197,10 @@ def _without_furniture(page: Page) -> set[Element]:
                 if parent not in in_article or element not in with_heading:
                     continue
                 in_header.add(element)
-        if parent in in_article or element.tag in _ARTICLE_TAGS:
+        if parent in in_article or _marks_article(element):
             in_article.add(element)
         shown.add(element)
-    return shown
+    return shown, in_header
 
 
 def _holding(page: Page, tags: Set[str]) -> set[Element]:
@@ -222,7 +225,9 @@ def _is_furniture(element: Element) -> bool:
 
 def _seems_furniture(element: Element) -> bool:
     """Signs that are also found on the wrapper of a whole page."""
-    return element.tag == "form" or not _FURNITURE_WORDS.isdisjoint(_name_words(element))
+    return element.tag == "form" or any(
+        word in _FURNITURE_WORDS or _FURNITURE_STEMS.search(word) for word in _name_words(element)
+    )
 
 
 def _is_header(element: Element) -> bool:

@@ -157,12 +157,12 @@ def _member(
     http_head = header_block("HTTP/1.1 200 OK", http)
     if refers_to is None:
         return pack_record(headers, http_head + payload)
-    reference = {
+    original = {
         "WARC-Profile": _REVISIT_PROFILE,
         "WARC-Refers-To": record_id(refers_to),
         "WARC-Refers-To-Page-ID": refers_to,
     }
-    return pack_record(headers | reference, http_head)
+    return pack_record(headers | original, http_head)
 
 
 def _read_archives(

@@ -34,6 +34,7 @@ def test_realistic_pages_give_exactly_their_article(spark, medium_dir):
     [
         *(f"<{tag}>{NOISE}</{tag}>" for tag in ("nav", "aside", "header", "footer", "form")),
         *(f'<div class="{name}">{NOISE}</div>' for name in ("ad", "cookie-notice", "sideBar")),
+        *(f'<div id="{name}">{NOISE}</div>' for name in ("topnav", "userComments2")),
         f'<section id="comments"><article>{NOISE}</article><article>{NOISE}</article></section>',
         f'<div role="navigation">{NOISE}</div>',
         f'<div style="display: none">{NOISE}</div><div hidden>{NOISE}</div>',
@@ -57,12 +58,13 @@ def test_furniture_is_dropped_around_and_inside_the_article(container, furniture
         f"<div><h1>Title</h1><div id=story><p>{A}<p>{B}</div><p>{C}</p><div>Print</div></div>",
         f"<article><section>{STORY}</section><section><p>{C}</p></section></article><p>Else</p>",
         f"<article><header><h1>Title</h1><p>By me</p></header><p>{A}<p>{B}<ul><li>{C}</article>",
+        f'<div id=post><div class="post-header"><h1>Title</h1>By me</div><p>{A}<p>{B}<p>{C}</div>',
         f"<table><tr><td><ul>{LINKS}</ul><td>{STORY}<p>{C}<tr><td>(c) 1999</table>",
         f'<form><div class="has-sidebar">{STORY}<blockquote>{C}</blockquote></div></form>',
         f"<div>Title<br><br>{A}<br> <br>{B}<hr>{C}</div>",
         f"<HEAD><TITLE>Not this</TITLE><H1>Title<P><B>{A}<P>{B}</B></I></DIV><P>{C}<a href='",
     ],
-    ids=range(9),
+    ids=range(10),
 )
 def test_layouts(page):
     assert main_text(page) == f"Title\n{A}\n{B}\n{C}"
