@@ -5,12 +5,13 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platetrace.llm.columns import row_key, unused_name
+from platetrace.llm.columns import bind, row_key, unused_name
 from platetrace.scale.scratch import materialize
 
 # A HyperLogLog estimate with m registers has a relative standard error of 1.04 / sqrt(m).
 _ERROR_FACTOR = 1.04
 _DOUBTFUL_ERRORS = 8
+_ARTICLE_PERCENT = 90
 
 
 def boilerplate_lines(
@@ -49,48 +50,76 @@ def boilerplate_lines(
     return materialize(estimated.union(counted.withColumn("exact", F.lit(True))), "boilerplate")
 
 
-def remove_lines(
-    docs: DataFrame, unwanted: DataFrame, doc_id: str = "doc_id", text: str = "text"
+def remove_boilerplate(
+    docs: DataFrame,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    site: str = "source",
+    min_sites: int = 5,
+    min_article_chars: int | None = 100,
 ) -> DataFrame:
-    """Cut every line with an unwanted ``line_hash`` from the texts, and add ``n_removed_lines``.
+    """Cut the documents' own :func:`boilerplate_lines` from them, and add ``n_removed_lines``.
 
-    All rows stay, also repeated ones and those without an id, and other lines are untouched. A null
-    text stays null, and a text that loses all its lines becomes empty. Lines travel only as hashes
-    and numbers; a text is shuffled at most once, whole.
+    Shared lines that make up nine tenths of a text's line characters, and at least
+    ``min_article_chars``, are an article that many sites carry. Of the documents that would lose
+    the same article, the one with the least id stays whole, so that the corpus keeps it once. A
+    null id counts as greatest, and the hash of the text breaks ties. With None, nothing is spared.
+
+    All rows stay, also those without an id, and repeated rows get equal results. Other lines are
+    untouched. A null text stays null, and a text that loses all its lines becomes empty. Lines
+    travel only as hashes and numbers; a text is shuffled at most once, whole.
     """
-    key, cuts = unused_name(docs, "row_key"), unused_name(docs, "cuts")
+    key, numbers = unused_name(docs, "row_key"), unused_name(docs, "cuts")
+    cuts = _cuts(docs, boilerplate_lines(docs, text, site, min_sites), doc_id, text)
+    if min_article_chars is not None:
+        cuts = cuts.join(_first_carriers(cuts, min_article_chars), "row_key", "left_anti")
+
     lines = F.split(text, "\n")
-    keyed = docs.withColumn(key, row_key(doc_id, text))
-    numbers = (
-        keyed.select(key, F.posexplode(F.transform(lines, _line_hash)).alias("number", "line_hash"))
-        .join(unwanted, "line_hash", "left_semi")
-        .groupBy(key)
-        .agg(F.collect_set("number").alias(cuts))
-    )
-    staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(cuts))
-    # Passing the lines in as a variable keeps Spark from splitting the text again for each one.
-    kept = F.transform(F.array(lines), lambda own: F.transform(staying, lambda n: own[n]))[0]
-    cleaned = F.when(F.col(cuts).isNull(), F.col(text)).otherwise(F.array_join(kept, "\n"))
-    removed = F.coalesce(F.array_size(cuts), F.lit(0)).cast("bigint")
+    staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(numbers))
+    kept = bind(lines, lambda own: F.transform(staying, lambda n: own[n]))
+    cleaned = F.when(F.col(numbers).isNull(), F.col(text)).otherwise(F.array_join(kept, "\n"))
+    removed = F.coalesce(F.array_size(numbers), F.lit(0)).cast("bigint")
     return (
-        keyed.join(numbers, key, "left")
+        docs.withColumn(key, row_key(doc_id, text))
+        .join(cuts.select("row_key", "numbers").toDF(key, numbers), key, "left")
         .withColumns({text: cleaned, "n_removed_lines": removed})
-        .drop(key, cuts)
+        .drop(key, numbers)
     )
 
 
-def remove_boilerplate(
-    docs: DataFrame,
-    doc_id: str = "doc_id",
-    text: str = "text",
-    site: str = "source",
-    min_sites: int = 5,
-) -> DataFrame:
-    """Apply :func:`remove_lines` to the documents' own :func:`boilerplate_lines`.
+def _cuts(docs: DataFrame, unwanted: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """For each text with unwanted lines: their ``numbers``, joint ``passage`` hash and size."""
+    owner = ("row_key", "doc_id", "all_chars")
+    all_chars = F.length(F.replace(text, F.lit("\n"))).cast("bigint")
+    # In the same select as the lines, these columns would be worked out anew for each line.
+    texts = docs.select(row_key(doc_id, text), doc_id, all_chars, text).toDF(*owner, "text")
+    lines = F.transform(
+        F.split("text", "\n"),
+        lambda line, number: F.struct(number, _line_hash(line), F.length(line)),
+    )
+    cuts = (
+        texts.select(*owner, F.inline(lines).alias("number", "line_hash", "chars"))
+        .join(unwanted, "line_hash", "left_semi")
+        .withColumn("line", F.struct("number", "chars", F.xxhash64("line_hash").alias("hash")))
+        .groupBy(*owner)
+        .agg(F.sort_array(F.collect_set("line")).alias("lines"))
+    )
+    chars = F.aggregate("lines.chars", F.lit(0).cast("bigint"), lambda total, own: total + own)
+    described = cuts.select(
+        *owner,
+        F.col("lines.number").alias("numbers"),
+        F.xxhash64("lines.hash").alias("passage"),
+        chars.alias("chars"),
+    )
+    return materialize(described, "line-cuts")
 
-    No occurrence is spared, so a document that ``min_sites`` sites carry whole is emptied on all.
-    """
-    return remove_lines(docs, boilerplate_lines(docs, text, site, min_sites), doc_id, text)
+
+def _first_carriers(cuts: DataFrame, min_article_chars: int) -> DataFrame:
+    """One ``row_key`` for each passage that is nearly all of a text."""
+    nearly_all = 100 * F.col("chars") >= _ARTICLE_PERCENT * F.col("all_chars")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))
+    articles = cuts.where(nearly_all & (F.col("chars") >= min_article_chars))
+    return articles.groupBy("passage").agg(first["row_key"].alias("row_key"))
 
 
 def _line_hash(line: Column) -> Column:

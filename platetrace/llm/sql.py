@@ -61,13 +61,21 @@ WITH lines AS (
         FROM (SELECT *, coalesce(string_split(text, chr(10)), [NULL]) AS own FROM documents)
     )
 ), boilerplate AS (
-    SELECT content, true AS cut FROM lines
+    SELECT content, true AS shared FROM lines
     WHERE content <> '' GROUP BY content HAVING count(DISTINCT source) >= 5
+), articles AS (
+    SELECT doc_id, list(content ORDER BY number) FILTER (shared) AS passage
+    FROM lines LEFT JOIN boilerplate USING (content)
+    GROUP BY doc_id
+    HAVING sum(length(line)) FILTER (shared) >= greatest(100, 0.9 * sum(length(line)))
+), marked AS (
+    SELECT *, shared IS NOT NULL
+        AND doc_id NOT IN (SELECT min(doc_id) FROM articles GROUP BY passage) AS cut
+    FROM lines LEFT JOIN boilerplate USING (content)
 )
 SELECT doc_id,
-    if(count(cut) = count(*), '',
-        string_agg(line, chr(10) ORDER BY number) FILTER (cut IS NULL)) AS text,
-    count(cut) AS n_removed_lines
-FROM lines LEFT JOIN boilerplate USING (content)
+    if(bool_and(cut), '', string_agg(line, chr(10) ORDER BY number) FILTER (NOT cut)) AS text,
+    count(*) FILTER (cut) AS n_removed_lines
+FROM marked
 GROUP BY doc_id
 """

@@ -26,6 +26,40 @@ def test_sites_count_and_repeats_do_not(spark):
     corpora.assert_clashing_columns_kept(cleaned)
 
 
+def test_an_article_that_many_sites_carry_stays_once(spark):
+    copied, framed = (f"{corpora.prose(20, n)}\n\n{corpora.prose(20, n + 2)}" for n in range(2))
+    rows = [(n, copied, f"s{n}") for n in (None, 1, 1, 2, 3, 4)]
+    rows += [(10 + n, f"From site {n}\n{framed}", f"s{n}") for n in range(5)]
+    rows += [(0, f"{corpora.prose(20, 9)}\n{copied}", "quoting")]
+    docs = spark.createDataFrame(rows, SCHEMA)
+
+    cleaned = remove_boilerplate(docs)
+
+    assert tuples(cleaned.select("doc_id", "text", "n_removed_lines")) == [
+        (None, "", 2),
+        (0, f"{corpora.prose(20, 9)}\n", 2),
+        *[(1, copied, 0)] * 2,
+        *[(n, "", 2) for n in (2, 3, 4)],
+        (10, f"From site 0\n{framed}", 0),
+        *[(10 + n, f"From site {n}\n", 2) for n in range(1, 5)],
+    ]
+    unsparing = remove_boilerplate(docs, min_article_chars=None)
+    assert tuples(unsparing.select("n_removed_lines").distinct()) == [(2,)]
+
+
+def test_an_article_needs_a_hundred_characters_and_nine_tenths_of_its_text(spark):
+    cases = [("a" * 99, 0), ("b" * 100, 0), ("c" * 180, 20), ("d" * 179, 20)]
+    rows = [
+        (10 * case + n, f"{shared}\n{str(10 * case + n).ljust(own, '.')[:own]}", f"s{n}")
+        for case, (shared, own) in enumerate(cases)
+        for n in range(5)
+    ]
+
+    cleaned = remove_boilerplate(spark.createDataFrame(rows, SCHEMA))
+
+    assert tuples(cleaned.where("n_removed_lines = 0").select("doc_id")) == [(10,), (20,)]
+
+
 def test_lines_near_the_threshold_are_counted_exactly(spark):
     spreads = [50, *range(990, 1011), 3000]
     rows = [(n, "\n".join(f"on {k}" for k in spreads if n < k), f"s{n}") for n in range(3000)]

@@ -13,6 +13,7 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, small_dir, tmp_
     realistic = corpora.read(small_dir, "documents")
     words = [word for _, text, lang, *_ in realistic if lang == "en" for word in text.split()]
     clean, copied, near, item, *own = (" ".join(words[n::11][:2500]) for n in range(9))
+    syndicated = " ".join(words[10::11][:300])
     planted = {
         1000: clean,
         1001: "12345 67890",
@@ -25,6 +26,7 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, small_dir, tmp_
         1008: f"{item[:400]} {' '.join(words[9::11][:200])}",
         1009: "Accept all the cookies",
         **{1010 + n: f"Accept all the cookies\n{text}" for n, text in enumerate(own)},
+        **dict.fromkeys(range(1020, 1027), syndicated),
     }
     rows = realistic + [(n, text, None, f"site{n}", 0) for n, text in planted.items()]
     folder = corpora.write(tmp_path, documents=rows, benchmark=[(1, item)])
@@ -33,7 +35,8 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, small_dir, tmp_
     kept = corpus_pipeline.run(spark, folder).where("doc_id >= 1000").collect()
 
     texts = {row.doc_id: b"".join(map(tokens.get, row.token_ids)).decode() for row in kept}
-    assert texts == {1000: clean, 1004: copied, 1006: near, **dict(enumerate(own, 1010))}
+    whole = {1000: clean, 1004: copied, 1006: near, 1020: syndicated}
+    assert texts == whole | dict(enumerate(own, 1010))
     assert all(row.n_chars == len(texts[row.doc_id]) for row in kept)
     assert all(row.n_tokens == len(row.token_ids) for row in kept)
 
