@@ -35,7 +35,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut cross-site boilerplate lines, update ``n_chars`` and drop texts that had nothing else."""
+    """Cut cross-site boilerplate lines, update ``n_chars`` and drop texts that had nothing else.
+
+    Of an article that many sites carry, one document stays whole.
+    """
     configure_for_texts(spark)
     others = F.struct("*").withField("text", F.lit("")).alias("row")
     cleaned = remove_boilerplate(docs.select(others, "doc_id", "text", "source"))
