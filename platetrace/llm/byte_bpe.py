@@ -1,7 +1,6 @@
 """Byte-level byte-pair encoding, with long texts pre-tokenised in overlapping chunks."""
 
 import base64
-import heapq
 from array import array
 from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator
@@ -19,7 +18,8 @@ from pyspark.sql import functions as F
 
 from platetrace.llm.batches import as_lists, as_struct, map_slices
 from platetrace.llm.columns import text_or_empty, unused_name
-from platetrace.llm.piece_cache import ID_LISTS, PieceCache
+from platetrace.llm.merges import Merges
+from platetrace.llm.piece_cache import PieceCache
 from platetrace.llm.words import Words
 
 # Contractions, then runs of letters, digits or other signs with their leading space, then spaces.
@@ -70,7 +70,8 @@ def encode(
     """
     if not 0 <= overlap_chars <= chunk_chars or chunk_chars < 1:
         raise ValueError("chunks must not be empty or shorter than their overlap")
-    encoder = _Encoder(vocabulary, chunk_chars, PieceCache(docs.sparkSession))
+    merges, cache = Merges(vocabulary.ranks), PieceCache(docs.sparkSession)
+    encoder = _Encoder(vocabulary.pattern, chunk_chars, merges, cache)
     content = text_or_empty(text)
     is_long = F.length(content) > chunk_chars
     tokens = vocabulary.tokens() if round_trip else None
@@ -116,29 +117,6 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids") -> D
     return rows.withColumn("decoded", map_slices(concatenate, F.col(ids), "binary"))
 
 
-def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """The ids of one pre-token: merge the adjacent pair of lowest rank, leftmost first, repeatedly.
-
-    A heap of candidate merges keeps this fast for a piece of any length.
-    """
-    if piece in ranks:
-        return [ranks[piece]]
-    size = len(piece)
-    ends, previous = list(range(1, size + 2)), list(range(-1, size))
-    pairs = ((ranks.get(piece[n : n + 2]), n, n + 1, n + 2) for n in range(size - 1))
-    heap = sorted(pair for pair in pairs if pair[0] is not None)
-    while heap:
-        _, start, middle, end = heapq.heappop(heap)
-        if ends[start] != middle or ends[middle] != end:
-            continue
-        ends[start], ends[middle], previous[end] = end, 0, start
-        if start and (rank := ranks.get(piece[previous[start] : end])) is not None:
-            heapq.heappush(heap, (rank, previous[start], start, end))
-        if end < size and (rank := ranks.get(piece[start : ends[end]])) is not None:
-            heapq.heappush(heap, (rank, start, end, ends[end]))
-    return [ranks[piece[start : ends[start]]] for start in range(size) if ends[start]]
-
-
 def _concatenate(tokens: pa.Array, lists: pa.ListArray) -> pa.Array:
     flat = lists.flatten()
     in_range = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(tokens)))
@@ -149,16 +127,17 @@ def _concatenate(tokens: pa.Array, lists: pa.ListArray) -> pa.Array:
 
 @dataclass(frozen=True)
 class _Encoder:
-    vocabulary: Vocabulary
+    pattern: str
     chunk_chars: int
+    merges: Merges
     cache: PieceCache
 
     def encode_texts(self, texts: pa.Array) -> pa.ListArray:
-        split = regex.compile(self.vocabulary.pattern).findall
+        split = regex.compile(self.pattern).findall
         return self._encode(map(split, texts.to_pylist()))
 
     def piece_lengths(self, chunks: pa.Array) -> pa.Array:
-        split = regex.compile(self.vocabulary.pattern).findall
+        split = regex.compile(self.pattern).findall
         lengths = (array("i", map(len, split(chunk))).tobytes() for chunk in chunks.to_pylist())
         return pa.array(lengths, pa.binary())
 
@@ -174,7 +153,7 @@ class _Encoder:
         true scan, the two are the same. Where the overlap was too short to reach such a boundary,
         the true scan is carried on until it does.
         """
-        pattern = regex.compile(self.vocabulary.pattern)
+        pattern = regex.compile(self.pattern)
         text = "".join(chunk["chunk"][: self.chunk_chars] for chunk in chunks)
         bounds = [0]
         for chunk in chunks:
@@ -191,8 +170,4 @@ class _Encoder:
             yield [text[begin:end] for begin, end in pairwise(bounds)]
 
     def _encode(self, pieces: Iterable[list[str]]) -> pa.ListArray:
-        return self.cache.encode(Words.of(pieces), self._merge_all)
-
-    def _merge_all(self, pieces: list[str]) -> pa.ListArray:
-        ranks = self.vocabulary.ranks
-        return pa.array([merge_bytes(piece.encode(), ranks) for piece in pieces], ID_LISTS)
+        return self.cache.encode(Words.of(pieces), self.merges.encode)

@@ -12,7 +12,6 @@ from platetrace.llm.words import Words
 
 ID_LISTS = pa.list_(pa.int32())
 _MAX_BYTES = 40 << 20
-_ENCODED_AT_ONCE = 256
 
 
 class PieceCache:
@@ -25,7 +24,7 @@ class PieceCache:
         # A worker keeps its own copy of a broadcast value from one task of a stage to the next.
         self._per_worker = spark.sparkContext.broadcast({})
 
-    def encode(self, pieces: Words, encode_new: Callable[[list[str]], pa.Array]) -> pa.ListArray:
+    def encode(self, pieces: Words, encode_new: Callable[[pa.Array], pa.Array]) -> pa.ListArray:
         """The ids of each text's pieces in order; ``encode_new`` supplies those not yet known."""
         known, distinct = self._per_worker.value, pieces.vocabulary
         if not known:
@@ -40,11 +39,10 @@ class PieceCache:
         new = distinct.filter(rows < 0)
         rows[rows < 0] = len(known["pieces"]) + np.arange(len(new))
 
-        texts = new.to_numpy(zero_copy_only=False).tolist()
-        groups = (texts[n : n + _ENCODED_AT_ONCE] for n in range(0, len(texts), _ENCODED_AT_ONCE))
-        known.update(
-            pieces=pa.concat_arrays([known["pieces"], new]),
-            ids=pa.concat_arrays([known["ids"], *map(encode_new, groups)]),
-        )
+        if len(new):
+            known.update(
+                pieces=pa.concat_arrays([known["pieces"], new]),
+                ids=pa.concat_arrays([known["ids"], encode_new(new)]),
+            )
         ids = known["ids"].take(rows).take(pieces.ids)
         return as_lists(ids.flatten(), pieces.totals(ids.value_lengths()))

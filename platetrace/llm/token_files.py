@@ -36,6 +36,7 @@ _FOOTER = "<QQQqB8s"
 _FOOTER_BYTES = struct.calcsize(_FOOTER)
 _LISTING = "file string, n_docs bigint, n_tokens bigint, index_bytes bigint"
 _WORD_MARK = "\x01"
+_WORDS_AT_ONCE = 256
 _MAX_SHARD_DOCS = 1 << 20
 _READ_DOCS = 4096
 _READ_TOKENS = 1 << 20
@@ -189,7 +190,13 @@ def _encode_texts(tokenizer: Tokenizer, texts: list[str]) -> pa.ListArray:
     return pa.array([encoding.ids for encoding in encodings], ID_LISTS)
 
 
-def _encode_words(tokenizer: Tokenizer, words: list[str]) -> pa.ListArray:
+def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
+    texts = words.to_numpy(zero_copy_only=False).tolist()
+    groups = (texts[n : n + _WORDS_AT_ONCE] for n in range(0, len(texts), _WORDS_AT_ONCE))
+    return pa.concat_arrays([_encode_group(tokenizer, group) for group in groups])
+
+
+def _encode_group(tokenizer: Tokenizer, words: list[str]) -> pa.ListArray:
     """One text of many words is encoded faster than many texts, so a mark is put between them."""
     mark, joined = _encode_texts(tokenizer, [_WORD_MARK, f" {_WORD_MARK} ".join([*words, ""])])
     is_mark = np.isin(joined.values, mark.values)

@@ -3,12 +3,14 @@
 from hashlib import sha256
 from random import Random
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from platetrace.llm import byte_bpe, queries
+from platetrace.llm.merges import Merges, merge_bytes
 from tests.comparison import physical_plan, tuples
 from tests.llm import corpora
 
@@ -33,7 +35,23 @@ def test_ids_and_decoded_bytes_of_every_document(spark, odd_corpus, library):
 @settings(deadline=None, database=None)
 @given(piece=st.text("aaabentsé中", min_size=1, max_size=80))
 def test_merges_follow_the_ranks(vocabulary, library, piece):
-    assert byte_bpe.merge_bytes(piece.encode(), vocabulary.ranks) == library.encode_ordinary(piece)
+    assert merge_bytes(piece.encode(), vocabulary.ranks) == library.encode_ordinary(piece)
+
+
+def test_many_pieces_of_every_length_are_merged_at_once(vocabulary, library):
+    random = Random(0)
+    pieces = ["".join(random.choices("aaabentsé中", k=1 + n % 40)) for n in range(4000)]
+    pieces += [sign * n for sign in "a-0 " for n in range(1, 40)]
+
+    ids = Merges(vocabulary.ranks).encode(pa.array(["skipped", *pieces])[1:])
+
+    assert ids.to_pylist() == list(map(library.encode_ordinary, pieces))
+
+
+def test_a_piece_that_is_a_token_needs_no_merges_that_lead_to_it():
+    ranks = {bytes([byte]): byte for byte in range(256)} | {b"abc": 256}
+
+    assert Merges(ranks).encode(pa.array(["abc", "abca"])).to_pylist() == [[256], [97, 98, 99, 97]]
 
 
 @pytest.mark.parametrize("chunk_chars, overlap_chars", [(1, 0), (2, 2), (7, 3), (64, 16)])
