@@ -1,15 +1,14 @@
 """Extract the article from a web page by scoring the containers of its paragraphs.
 
 1. Page furniture is set aside: menus, headers, footers, sidebars, notices, adverts, forms, reader
-   comments and hidden elements, recognised by tag, role, class or id.
+   comments and hidden elements, recognised by tag, role, class, id or the title they open with.
 2. Every paragraph earns points for its length and commas, and passes them to its ancestors in
    shrinking shares. A container's points are discounted by the share of its text that is links.
 3. The best container is kept, with those siblings that continue it, less any lists of links.
 """
 
-import re
 from collections import defaultdict
-from collections.abc import Iterator, Set
+from collections.abc import Iterator
 from itertools import accumulate, groupby
 
 import pyarrow as pa
@@ -17,32 +16,9 @@ from pyspark.sql import DataFrame
 
 from platetrace.llm.batches import map_slices
 from platetrace.llm.columns import text_or_empty
+from platetrace.llm.html_furniture import ARTICLE_TAGS, marks_article, without_furniture
 from platetrace.llm.html_tree import HEADINGS, Element, Page, Run, is_block
 
-_FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer label menu nav object search select svg template "
-    "video".split()
-)
-_FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation "
-    "search toolbar".split()
-)
-# Words in a class or id that mark furniture: some only whole, the others also in a compound.
-_FURNITURE_WORDS = frozenset(
-    "ad adbox ads adsense adslot aside consent foot gdpr login modal notice pager promo "
-    "recommended related replies reply respond share sharing side social".split()
-)
-_FURNITURE_STEMS = re.compile(
-    "advert|banner|breadcrumb|comment(?!ary)|cookie|copyright|disqus|footer|masthead|menu|nav$|"
-    "navbar|navigation|newsletter|pagination|popup|sidebar|signup|sponsor|subscribe$|toolbar|"
-    "topbar|widget"
-)
-_ARTICLE_TAGS = frozenset(("article", "main"))
-_ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
-# Classes such as has-sidebar or tag-cookies say something about an element, not what it is.
-_MODIFIER = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_]\S*")
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
-
 # These are parts of running text, so their points go to the container that holds them.
 _PROSE_TAGS = HEADINGS | frozenset(
     "address blockquote caption dd dl dt figcaption figure hgroup li ol p pre ul".split()
@@ -92,7 +68,7 @@ class _ScoredPage:
     """What is left of a page without its furniture, and the score of each container in that."""
 
     def __init__(self, page: Page) -> None:
-        remaining, headers = _without_furniture(page)
+        remaining, headers = without_furniture(page)
         shown = remaining - headers
         self.elements = [element for element in page.elements if element in remaining]
         self.runs = [run for run in page.runs if run.element in shown]
@@ -115,9 +91,9 @@ class _ScoredPage:
             for ancestor, share in zip(self._containers_of(run.element), _ANCESTOR_SHARES):
                 points[ancestor] += earned * share
         self.scores = {
-            element: (points[element] + _ARTICLE_TAG_POINTS * (element.tag in _ARTICLE_TAGS))
+            element: (points[element] + _ARTICLE_TAG_POINTS * (element.tag in ARTICLE_TAGS))
             * (1 - self.link_density(element))
-            * (_ARTICLE_FACTOR if _marks_article(element) else 1)
+            * (_ARTICLE_FACTOR if marks_article(element) else 1)
             for element in self.elements
             if element in points and self.link_density(element) < 1
         }
@@ -160,7 +136,7 @@ class _ScoredPage:
         if self.link_density(sibling) > _MAX_LINK_DENSITY:
             return False
         alike = sibling.tag == best.tag
-        if best.tag in _ARTICLE_TAGS:
+        if best.tag in ARTICLE_TAGS:
             return alike and self.scores.get(sibling, 0) >= needed
         own_class = best.attributes.get("class")
         if alike and (best.tag == "section" or own_class == sibling.attributes.get("class", "")):
@@ -173,75 +149,3 @@ def _blocks(runs: list[Run]) -> list[tuple[Run, str]]:
     groups = (list(group) for _, group in groupby(runs, key=lambda run: run.block))
     blocks = ((own[0], " ".join("".join(run.text for run in own).split())) for own in groups)
     return [(run, text) for run, text in blocks if text]
-
-
-def _without_furniture(page: Page) -> tuple[set[Element], set[Element]]:
-    """The elements outside furniture, and the article headers that stay only for their headings."""
-    chars = [0, *accumulate(len(run.text.strip()) for run in page.runs)]
-    with_heading = _holding(page, HEADINGS)
-    with_article = _holding(page, {"h1", "main"}) & _holding(page, {"p"})
-
-    def wraps_page(element: Element) -> bool:
-        size = chars[element.end] - chars[element.first]
-        return element in with_article and 2 * size > chars[-1]
-
-    shown, in_article, in_header = {page.elements[0]}, set(), set()
-    for element in page.elements[1:]:
-        parent = element.parent
-        if parent not in shown or _is_furniture(element):
-            continue
-        if not wraps_page(element):
-            if _seems_furniture(element):
-                continue
-            if element.tag not in HEADINGS and (parent in in_header or _is_header(element)):
-                if parent not in in_article or element not in with_heading:
-                    continue
-                in_header.add(element)
-        if parent in in_article or _marks_article(element):
-            in_article.add(element)
-        shown.add(element)
-    return shown, in_header
-
-
-def _holding(page: Page, tags: Set[str]) -> set[Element]:
-    """The elements with one of these tags, and their ancestors."""
-    found = set()
-    for element in reversed(page.elements):
-        if element.tag in tags or element in found:
-            found |= {element, element.parent}
-    return found
-
-
-def _is_furniture(element: Element) -> bool:
-    attributes = element.attributes
-    return (
-        element.tag in _FURNITURE_TAGS
-        or attributes.get("role") in _FURNITURE_ROLES
-        or "hidden" in attributes
-        or attributes.get("aria-hidden") == "true"
-        or bool(_INVISIBLE.search(attributes.get("style", "")))
-    )
-
-
-def _seems_furniture(element: Element) -> bool:
-    """Signs that are also found on the wrapper of a whole page."""
-    return element.tag == "form" or any(
-        word in _FURNITURE_WORDS or _FURNITURE_STEMS.search(word) for word in _name_words(element)
-    )
-
-
-def _is_header(element: Element) -> bool:
-    return element.tag == "header" or "header" in _name_words(element)
-
-
-def _marks_article(element: Element) -> bool:
-    return element.tag in _ARTICLE_TAGS or not _ARTICLE_WORDS.isdisjoint(_name_words(element))
-
-
-def _name_words(element: Element) -> list[str]:
-    """The words of class and id, except where they name a heading's topic or highlight code."""
-    if not element.attributes or element.parent.tag in ("code", "pre"):
-        return []
-    keys = ("class",) if element.tag in HEADINGS else ("class", "id")
-    names = " ".join(element.attributes.get(key, "") for key in keys)
-    return re.findall("[a-z]+", _MODIFIER.sub("", names))

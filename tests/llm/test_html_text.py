@@ -40,6 +40,9 @@ def test_realistic_pages_give_exactly_their_article(spark, medium_dir):
         f'<div style="display: none">{NOISE}</div><div hidden>{NOISE}</div>',
         f'<script>var x = "{NOISE}";</script><style>p {{}}</style><!-- {NOISE} -->',
         f"<div><ul>{LINKS}</ul></div>",
+        f"<div> <h3>12 Comments</h3><div>{NOISE}</div><div>{NOISE}</div></div>",
+        f"<section><h2>Kommentare (2)</h2>{NOISE}{NOISE}</section>",
+        "<div><span>Advertisement</span></div>",
     ],
     ids=lambda furniture: furniture[:22],
 )
@@ -70,6 +73,39 @@ def test_layouts(page):
     assert main_text(page) == f"Title\n{A}\n{B}\n{C}"
 
 
+@pytest.mark.parametrize(
+    "frame",
+    [
+        '<div class="page sidebar-left"><article>{}</article></div>',
+        "<form><div><article>{}</article></div></form>",
+        '<div class="content-with-sidebar"><div>{}</div></div>',
+        f'<article class="post comments-open">{{}}</article><div id=comments>{NOISE}</div>',
+        f'<div class="widget"><div itemprop="articleBody">{{}}</div></div><aside>{NOISE}</aside>',
+        f'<div class="ad-layout"><div role="main">{{}}</div><div class="ad">{NOISE}</div></div>',
+        f'<div>{{}}</div><div id="comments"><article>{NOISE}</article></div>',
+        f'<main>{{}}</main><div class="sidebar"><article>{NOISE}</article></div>',
+        f'<div class="post">{{}}</div><div class="sidebar"><article>{NOISE}</article></div>',
+        "<div><div>Advertisement</div>{}</div>",
+    ],
+    ids=range(10),
+)
+def test_the_frame_of_an_article_is_not_furniture_whatever_its_name(frame):
+    assert main_text(frame.format(f"<h2>Title</h2><p>{A}</p><p>{B}</p>")) == f"Title\n{A}\n{B}"
+
+
+@pytest.mark.parametrize(
+    "opening, text",
+    [
+        ("<h2>Comments on the draft</h2>", "Comments on the draft"),
+        ("<h2>Comments <i>in C</i></h2>", "Comments in C"),
+        ("<p><b>Advertisement</b> pays.</p>", "Advertisement pays."),
+        ("<h1>Advertisement</h1>", "Advertisement"),
+    ],
+)
+def test_prose_may_open_with_a_furniture_word(opening, text):
+    assert main_text(f"<section>{opening}<p>{A}</p></section>") == f"{text}\n{A}"
+
+
 def test_a_tiny_article_beats_an_unmarked_slogan():
     assert main_text(f"<div>{A}</div><article><p>Yes.</p></article><div>{B}</div>") == "Yes."
 
