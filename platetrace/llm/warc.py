@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from platetrace.folders import Folder
 from platetrace.llm.columns import text_or_empty
+from platetrace.llm.http_bodies import body_text
 from platetrace.llm.task_files import commit_files, open_file, stage_file
 from platetrace.llm.warc_records import (
     Record,
@@ -25,6 +26,7 @@ from platetrace.llm.warc_records import (
     parse_digest,
     read_records,
 )
+from platetrace.scale.parallelism import shuffle_partitions
 from platetrace.scale.scratch import materialize
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -42,6 +44,7 @@ _RECORDS = pa.schema(
         "refers_to_record": pa.string(),
         "refers_to": pa.int64(),
         "content_type": pa.string(),
+        "codings": pa.string(),
         "payload": pa.binary(),
         "payload_bytes": pa.int64(),
         "payload_digest": pa.string(),
@@ -100,9 +103,9 @@ def read_warc(
     """One row per record of the ``*.warc.gz`` files at or below ``path``.
 
     Archives are divided among tasks and each is streamed from start to end. ``payload`` is the
-    block without its HTTP head, as stored; ``payload_digest`` is its hexadecimal SHA-1. A revisit
-    has a null payload, with the length and digest that it states for the original. ``page_id`` and
-    ``refers_to`` are null in archives that :func:`write_warc` did not write.
+    block without its HTTP head, still in its HTTP ``codings``; ``payload_digest`` is its hexadecimal
+    SHA-1. A revisit has a null payload, with the length and digest that it states for the original.
+    ``page_id`` and ``refers_to`` are null in archives that :func:`write_warc` did not write.
 
     Args:
         strict: fail at a damaged record. Otherwise its row has an ``error`` and no payload.
@@ -115,6 +118,47 @@ def read_warc(
     return files.select("path").mapInArrow(read, from_arrow_schema(_RECORDS))
 
 
+def archived_pages(records: DataFrame, max_page_bytes: int = 1 << 28) -> DataFrame:
+    """``page_id, url, content_type, html`` of each response and revisit from :func:`read_warc`.
+
+    A revisit gets the html of a response with its SHA-1 payload digest. The html is null if there
+    is none, if the record is damaged, or if :func:`~platetrace.llm.http_bodies.body_text` cannot
+    decode the body within ``max_page_bytes``. Repeated records give repeated rows.
+    """
+
+    @F.arrow_udf("string")
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # One page at a time, since a small batch of bodies may inflate to a huge one.
+        for payload, *headers in (body.as_py().values() for batch in batches for body in batch):
+            html = None if payload is None else body_text(payload, *headers, max_page_bytes)
+            yield pa.array([html], pa.string())
+
+    page = ("page_id", "url", "content_type")
+    salt = F.pmod(F.xxhash64("archive", "offset"), shuffle_partitions(records.sparkSession))
+    pages = records.where(F.col("record_type").isin("response", "revisit")).select(
+        *page,
+        "record_type",
+        "payload_digest",
+        salt.alias("salt"),
+        decode(F.struct("payload", "codings", "content_type")).alias("html"),
+    )
+    pages = materialize(pages, "archived-pages")
+    responses = pages.where(F.col("record_type") == "response")
+    revisits = pages.where(F.col("record_type") == "revisit").drop("html")
+
+    # A page goes once to each salt that asks for it, so no one task makes all its copies.
+    key = ["payload_digest", "salt"]
+    wanted = revisits.select(key).distinct()
+    originals = (
+        responses.join(wanted, "payload_digest", "left_semi")
+        .groupBy("payload_digest")
+        .agg(F.min("html").alias("html"))
+        .join(wanted, "payload_digest")
+    )
+    copies = revisits.join(originals, key, "left")
+    return responses.select(*page, "html").union(copies.select(*page, "html"))
+
+
 def _write_archives(
     folder: str, date: str, archive_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -189,6 +233,7 @@ def _row(archive: str, record: Record) -> dict:
     elif not record.error and "warc-payload-digest" in headers:
         length = _whole_number(record.http_headers.get("content-length"))
         digest = parse_digest(headers["warc-payload-digest"])[1].hex()
+    codings = map(record.http_headers.get, ("content-encoding", "transfer-encoding"))
     return {
         "archive": archive,
         "offset": record.offset,
@@ -200,6 +245,7 @@ def _row(archive: str, record: Record) -> dict:
         "refers_to_record": headers.get("warc-refers-to"),
         "refers_to": _whole_number(headers.get("warc-refers-to-page-id")),
         "content_type": record.http_headers.get("content-type", headers.get("content-type")),
+        "codings": ", ".join(filter(None, codings)) or None,
         "payload": record.payload,
         "payload_bytes": length,
         "payload_digest": digest,

@@ -3,13 +3,15 @@
 import gzip
 import hashlib
 import io
+import zlib
 from datetime import UTC, datetime
 from random import Random
 
 import pytest
 from pyspark.errors import PythonException
 
-from platetrace.llm.warc import read_warc, write_warc
+from platetrace.llm.http_bodies import body_text
+from platetrace.llm.warc import archived_pages, read_warc, write_warc
 from platetrace.llm.warc_records import pack_record, read_records
 from tests.comparison import tuples
 from tests.llm import corpora
@@ -97,3 +99,70 @@ def test_archives_roll_over_and_revisits_name_their_response(spark, tmp_path):
     assert revisits == {(records[5].record_id, None)}
     for path in folder.glob("files/*.warc.gz"):
         assert gzip.decompress(path.read_bytes()).startswith(b"WARC/1.1\r\n")
+
+
+def chunked(body):
+    parts = [body[:3], body[3:], b""]
+    return b"".join(b"%x;name=value\r\n%s\r\n" % (len(part), part) for part in parts)
+
+
+@pytest.mark.parametrize(
+    "body, codings, content_type, text",
+    [
+        (b"", None, None, ""),
+        (b"caf\xc3\xa9 \xff", "identity", "text/html", "café \ufffd"),
+        (chunked(b"0\r\n\r\nrest"), "Chunked", None, "0\r\n\r\nrest"),
+        (b"already joined", "chunked", None, "already joined"),
+        (chunked(gzip.compress(b"both")), "gzip, chunked", None, "both"),
+        (zlib.compress(b"wrapped"), "deflate", None, "wrapped"),
+        (zlib.compress(b"bare", wbits=-15), "deflate", None, "bare"),
+        (b"\x80\xe9", None, 'text/html; Charset="ISO-8859-1"', "€é"),
+        ("<meta charset=gbk>中".encode("gbk"), None, "a; charset=hex", "<meta charset=gbk>中"),
+        ("é".encode("utf-16"), None, "text/html; charset=utf-8", "é"),
+        (b"+2AA-", None, "text/html; charset=utf-7", "+2AA-"),
+        (chunked(b"cut off")[:-20], "chunked", None, None),
+        (gzip.compress(b"cut off")[:-4], "gzip", None, None),
+        (gzip.compress(b"x" * 100), "gzip", None, "x" * 100),
+        (gzip.compress(b"x" * 101), "gzip", None, None),
+        (b"anything", "br", None, None),
+    ],
+    ids=range(16),
+)
+def test_http_bodies_become_text(body, codings, content_type, text):
+    assert body_text(body, codings, content_type, max_bytes=100) == text
+
+
+def test_every_page_comes_back_from_its_archive(spark, odd_corpus, tmp_path):
+    rows = corpora.read(odd_corpus, "pages")
+    rows += [(10**6 + n % 50, "http://example.org/", corpora.prose(300, 3)) for n in range(90)]
+    write_warc(spark.createDataFrame(rows, PAGES), str(tmp_path / "crawl"))
+
+    pages = archived_pages(read_warc(spark, str(tmp_path / "crawl")))
+
+    expected = sorted((page_id, html or "") for page_id, _, html in rows)
+    assert tuples(pages.select("page_id", "html")) == expected
+
+
+def test_pages_of_another_crawler_are_decoded_and_its_revisits_resolved(spark, tmp_path):
+    body = chunked(gzip.compress(b"caf\xe9"))
+    head = (
+        b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=latin1\r\n"
+        b"Transfer-Encoding: chunked\r\nContent-Encoding: gzip\r\n\r\n"
+    )
+
+    def record(kind, url, block, payload=body):
+        headers = {"WARC-Type": kind, "WARC-Target-URI": url, "Content-Type": "application/http"}
+        digest = f"sha1:{hashlib.sha1(payload).hexdigest()}"
+        return pack_record(headers | {"WARC-Payload-Digest": digest}, block)
+
+    (tmp_path / "a.warc.gz").write_bytes(SOUND + record("response", "first", head + body))
+    (tmp_path / "b.warc.gz").write_bytes(
+        record("revisit", "again", head)
+        + record("revisit", "orphan", head, b"lost")
+        + record("response", "damaged", head + b"other")
+    )
+
+    pages = archived_pages(read_warc(spark, str(tmp_path), strict=False))
+
+    expected = {"first": "café", "again": "café", "orphan": None, "damaged": None}
+    assert tuples(pages.select("url", "html")) == sorted(expected.items())
