@@ -6,13 +6,12 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platetrace.llm.batches import as_lists, as_struct, map_slices
 from platetrace.llm.columns import text_or_empty, unused_name
-from platetrace.llm.words import Words, split_words
+from platetrace.llm.words import Words, number_runs, split_words
 from platetrace.llm.wu_manber import PatternSet
 from platetrace.scale.scratch import materialize
 
@@ -26,7 +25,7 @@ def find_contamination(
     text: str = "text",
     window_words: int = 13,
     min_hit_percent: int = 5,
-    part_bytes: int = 4 << 20,
+    part_bytes: int = 16 << 20,
 ) -> DataFrame:
     """Add ``n_words, n_hit, hit_positions, item_ids, contaminated`` to every row.
 
@@ -86,14 +85,12 @@ class _WindowIndex:
         self._sets: list[tuple[PatternSet, pa.ListArray]] = []
         lengths = np.repeat(np.minimum(words.counts(), window_words), words.counts())
         fits = words.words_left() >= lengths
-        for length in np.unique(lengths):
+        for length in np.unique(lengths).tolist():
             starts = np.flatnonzero(fits & (lengths == length))
-            windows = sliding_window_view(words.ids, length)[starts]
-            patterns, rows, uses = np.unique(
-                windows, axis=0, return_inverse=True, return_counts=True
-            )
-            owners = words.text_of(starts)[np.argsort(rows.ravel())]
-            self._sets.append((PatternSet(patterns), as_lists(owners, uses)))
+            numbers = number_runs(words.ids, starts, length)
+            starts, uses = starts[np.argsort(numbers)], np.bincount(numbers)
+            patterns = PatternSet(words.ids, starts[np.cumsum(uses) - 1], length)
+            self._sets.append((patterns, as_lists(words.text_of(starts).astype(np.int32), uses)))
 
     def find(self, texts: pa.Array) -> pa.StructArray:
         words = _words(texts)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from platetrace.llm.batches import as_struct, map_slices
 from platetrace.llm.columns import text_or_empty
 from platetrace.llm.isolation_forest import IsolationForest
-from platetrace.llm.words import WHITE_SPACE, Words, hash_runs, split_words
+from platetrace.llm.words import WHITE_SPACE, Words, hash_runs, number_runs, split_words
 from platetrace.scale.scratch import materialize
 
 _WINDOW_WORDS = 5
@@ -180,9 +180,9 @@ def _in_repeated_window(words: Words) -> np.ndarray:
     repeated = pa.array(ordered[1:][ordered[1:] == ordered[:-1]])
     suspect = pc.is_in(hashes, repeated).to_numpy(zero_copy_only=False)
 
-    starts, kinds = starts[suspect], texts[suspect]
-    for offset in range(_WINDOW_WORDS):
-        kinds = np.unique(kinds << 32 | words.ids[starts + offset], return_inverse=True)[1]
+    starts, texts = starts[suspect], texts[suspect]
+    numbers = number_runs(words.ids, starts, _WINDOW_WORDS)
+    kinds = np.unique(texts << 32 | numbers, return_inverse=True)[1]
     starts = starts[np.bincount(kinds)[kinds] > 1]
     covered = np.zeros(len(words.ids), bool)
     for offset in range(_WINDOW_WORDS):

@@ -70,3 +70,16 @@ def hash_runs(ids: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
         hashes += ids[starts + offset].astype(np.uint64)
         hashes *= np.uint64(0x9E3779B97F4A7C15)
     return hashes
+
+
+def number_runs(ids: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """Number the runs of ``length`` ids from 0, so that exactly the equal ones share a number."""
+    width = max(int(ids.max(initial=0)).bit_length(), 1)
+    # As many ids as fit are packed behind a run's number so far, which saves sorts.
+    at_once = (63 - len(starts).bit_length()) // width
+    numbers = np.zeros(len(starts), np.int64)
+    for first in range(0, length, at_once):
+        for offset in range(first, min(first + at_once, length)):
+            numbers = numbers << width | ids[starts + offset]
+        numbers = np.unique(numbers, return_inverse=True)[1]
+    return numbers

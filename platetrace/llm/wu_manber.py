@@ -6,11 +6,14 @@ from platetrace.llm.words import hash_runs
 
 _BLOCK = 3
 _LANE = 256
+_SLOTS_PER_BLOCK = 16
 _MAX_TABLE_BITS = 25
 
 
 class PatternSet:
-    """Distinct patterns of one length, as the rows of a matrix.
+    """Distinct patterns of one length, given by their starts in a sequence of symbols.
+
+    Patterns may overlap there, so the windows of a text take hardly more room than the text.
 
     The search looks only at the block of symbols that ends its window. The shift table tells how
     far the window can move before that block could line up with any pattern. Where it cannot move,
@@ -18,14 +21,14 @@ class PatternSet:
     compared with the window symbol by symbol.
     """
 
-    def __init__(self, patterns: np.ndarray) -> None:
-        count, self.length = patterns.shape
-        self._patterns = patterns
-        self._block = min(_BLOCK, self.length)
-        self._table_bits = min((4 * patterns.size).bit_length(), _MAX_TABLE_BITS)
+    def __init__(self, symbols: np.ndarray, starts: np.ndarray, length: int) -> None:
+        self.length = length
+        self._symbols, self._starts = symbols, starts.astype(np.int32)
+        self._block = min(_BLOCK, length)
+        blocks = min(len(starts) * length, len(symbols))
+        self._table_bits = min((_SLOTS_PER_BLOCK * blocks).bit_length(), _MAX_TABLE_BITS)
 
-        symbols, starts = patterns.ravel(), np.arange(count) * self.length
-        longest_shift = self.length - self._block + 1
+        longest_shift = min(length - self._block + 1, np.iinfo(np.uint8).max)
         self._shifts = np.full(1 << self._table_bits, longest_shift, np.uint8)
         for shift in reversed(range(longest_shift)):
             self._shifts[self._suffix_hash(symbols, starts - shift)] = shift
@@ -35,7 +38,7 @@ class PatternSet:
         self._buckets = buckets[self._members]
 
     def search(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The start and the pattern's row of every occurrence, overlapping ones included."""
+        """The start and the pattern's number of every occurrence, overlapping ones included."""
         starts = self.stops(symbols)
         buckets = self._bucket(symbols, starts)
         member, end = (np.searchsorted(self._buckets, buckets, side) for side in ("left", "right"))
@@ -43,9 +46,10 @@ class PatternSet:
         waiting = np.flatnonzero(member < end)
         while len(waiting):
             rows = self._members[member[waiting]]
+            own, theirs = starts[waiting], self._starts[rows]
             equal = np.ones(len(waiting), bool)
             for offset in range(self.length):
-                equal &= symbols[starts[waiting] + offset] == self._patterns[rows, offset]
+                equal &= symbols[own + offset] == self._symbols[theirs + offset]
             found[waiting[equal]] = rows[equal]
             member[waiting] += 1
             waiting = waiting[~equal & (member[waiting] < end[waiting])]

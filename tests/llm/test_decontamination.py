@@ -7,11 +7,17 @@ from hypothesis import strategies as st
 
 from platetrace.llm.corpus import Corpus
 from platetrace.llm.decontamination import find_contamination
+from platetrace.llm.words import number_runs
 from platetrace.llm.wu_manber import PatternSet
 from tests.comparison import physical_plan, tuples
 from tests.llm import corpora
 
 
+def pattern_set(rows):
+    count, length = rows.shape
+    return PatternSet(rows.ravel(), np.arange(count) * length, length)
+
+
 def items(spark, *rows):
     return spark.createDataFrame(list(rows), "item_id bigint, text string")
 
@@ -25,14 +31,14 @@ def test_search_finds_what_trying_every_position_finds(length, alphabet, size, s
     rows = {tuple(pattern): row for row, pattern in enumerate(patterns)}
     windows = ((start, tuple(symbols[start : start + length])) for start in range(size))
 
-    found = sorted(zip(*PatternSet(patterns).search(symbols)))
+    found = sorted(zip(*pattern_set(patterns).search(symbols)))
 
     assert found == [(start, rows[window]) for start, window in windows if window in rows]
 
 
 def test_the_shift_table_skips_nearly_all_of_an_unrelated_text():
     random = np.random.default_rng(0)
-    patterns = PatternSet(random.integers(5000, size=(2000, 13)))
+    patterns = pattern_set(random.integers(5000, size=(2000, 13)))
 
     assert len(patterns.stops(random.integers(5000, size=100_000))) < 500
 
@@ -81,3 +87,22 @@ def test_an_empty_benchmark_hits_nothing(spark):
     found = find_contamination(corpora.frame(spark, ["some words", None]), items(spark))
 
     assert tuples(found.select("n_words", "contaminated")) == [(0, False), (2, False)]
+
+
+@pytest.mark.parametrize("largest_id", [0, 1, 2**31 - 1])
+def test_exactly_the_equal_windows_share_a_number(largest_id):
+    ids = np.random.default_rng(0).choice([0, largest_id], 5000).astype(np.int32)
+    windows = np.lib.stride_tricks.sliding_window_view(ids, 13)
+
+    numbers = number_runs(ids, np.arange(len(windows)), 13)
+
+    assert numbers.tolist() == np.unique(windows, axis=0, return_inverse=True)[1].ravel().tolist()
+
+
+def test_a_window_may_be_longer_than_the_longest_shift(spark):
+    item = corpora.prose(400, seed=1)
+    docs = corpora.frame(spark, [f"{corpora.prose(700, seed=2)} {item}", item[:2000]])
+
+    found = find_contamination(docs, items(spark, (1, item)), window_words=300)
+
+    assert tuples(found.select("doc_id", "n_hit")) == [(0, 400), (1, 0)]
