@@ -5,9 +5,12 @@ return the columns they were given, so other columns pass through whatever their
 accepts an empty table and nulls in any column.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platetrace.folders import Folder
 from platetrace.llm import byte_bpe, language
 from platetrace.llm.columns import text_or_empty
 from platetrace.llm.corpus import Corpus, configure_for_texts
@@ -15,7 +18,7 @@ from platetrace.llm.decontamination import find_contamination
 from platetrace.llm.line_dedup import remove_boilerplate
 from platetrace.llm.queries import BYTE_BPE_FILE, is_held_out, tokenizer_path
 from platetrace.llm.simhash import drop_near_duplicates
-from platetrace.scale.scratch import materialize
+from platetrace.scale.scratch import new_folder, scratch_scope
 
 # Well below the 0.5 of a text that mixes two learned languages, and above an unknown script.
 MIN_LANGUAGE_SCORE = 0.15
@@ -84,11 +87,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, writing each result to shared storage for the next."""
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, writing each result to shared storage for the next.
+
+    A result appears as ``<out_dir>/<stage name>`` only once it is complete, and a stage whose result
+    is there is not run again. So a run that failed goes on where it stopped if it is given the same
+    folder, and a changed corpus needs a new one. A stage's scratch tables are deleted as it ends.
+    """
     docs = Corpus(spark, sf_dir).documents
+    results = Folder(spark, out_dir or new_folder(spark, "corpus"))
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        if not results.has(name):
+            attempt = f"_attempts/{name}-{uuid.uuid4().hex}"
+            with scratch_scope():
+                stage(spark, docs, sf_dir).write.parquet(results / attempt)
+            results.rename(attempt, name)
+        docs = spark.read.parquet(results / name)
     return docs
 
 
