@@ -1,11 +1,13 @@
 """The five stages together, on cases planted among realistic documents."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from platetrace.llm.corpus import Corpus
-from platetrace.scale.scratch import materialize
+from platetrace.scale.scratch import materialize, new_folder
 from tests.llm import corpora
 
 
@@ -67,3 +69,27 @@ def test_without_any_labels_texts_with_letters_stay(spark, tmp_path):
 
 def test_an_empty_corpus_gives_no_rows(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).collect() == []
+
+
+def test_a_failed_run_goes_on_at_its_stage_and_leaves_no_scratch(spark, tmp_path, monkeypatch):
+    calls = []
+
+    def first(spark, docs, sf_dir):
+        calls.append("first")
+        return materialize(docs, "working").where("doc_id > 1")
+
+    def second(spark, docs, sf_dir):
+        calls.append("second")
+        return docs.where(F.assert_true((F.col("doc_id") < 3) | F.lit(len(calls) > 2)).isNull())
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    folder = corpora.write(tmp_path, documents=[(1, "a"), (2, "b"), (3, "c")])
+
+    with pytest.raises(Exception, match="is not true"):
+        corpus_pipeline.run(spark, folder, f"{folder}/out")
+    kept = corpus_pipeline.run(spark, folder, f"{folder}/out")
+
+    assert sorted(row.doc_id for row in kept.collect()) == [2, 3]
+    assert calls == ["first", "second", "second"]
+    scratch = Path(new_folder(spark, "any").removeprefix("file:")).parent
+    assert scratch.is_dir() and not list(scratch.glob("working-*"))
