@@ -12,28 +12,39 @@ from platetrace.scale.scratch import materialize
 _ERROR_FACTOR = 1.04
 _DOUBTFUL_ERRORS = 8
 _ARTICLE_PERCENT = 90
+_OWNER = ("row_key", "doc_id", "all_chars")
 
 
-def boilerplate_lines(
-    docs: DataFrame,
-    text: str = "text",
-    site: str = "source",
-    min_sites: int = 5,
-    sketch_bits: int = 10,
+def hash_lines(
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", site: str = "source"
 ) -> DataFrame:
-    """``line_hash, n_sites, exact`` of the lines that occur on at least ``min_sites`` sites.
+    """A stored row for each line that is not blank: its ``number, line_hash, chars`` and ``site``.
+
+    Lines end at a line feed and are hashed without outer spaces, tabs and carriage returns. Each
+    row also has the ``row_key, doc_id, all_chars`` of its text; line feeds are not counted.
+    """
+    all_chars = F.length(F.replace(text, F.lit("\n"))).cast("bigint")
+    # In the same select as the lines, these columns would be worked out anew for each line.
+    texts = docs.select(row_key(doc_id, text), doc_id, all_chars, F.col(site).cast("string"), text)
+    described = F.transform(
+        F.split("text", "\n"),
+        lambda line, number: F.struct(number, _line_hash(line), F.length(line)),
+    )
+    lines = texts.toDF(*_OWNER, "site", "text").select(
+        *_OWNER, "site", F.inline(described).alias("number", "line_hash", "chars")
+    )
+    return materialize(lines.dropna(subset="line_hash"), "lines")
+
+
+def boilerplate_lines(lines: DataFrame, min_sites: int = 5, sketch_bits: int = 10) -> DataFrame:
+    """``line_hash, n_sites, exact`` of those :func:`hash_lines` on at least ``min_sites`` sites.
 
     Each task sketches the sites of its lines in ``2 ** sketch_bits`` registers and the sketches
     are merged, so a line on every page costs one row per task. Lines whose estimate is within eight
-    standard errors of the threshold have their sites counted ``exact``-ly.
-
-    Lines end at a line feed and are compared without outer spaces, tabs and carriage returns. Blank
-    lines are never boilerplate. A null site is no site, and repeats within a site count once.
+    standard errors of the threshold have their sites counted ``exact``-ly. A null site is no site,
+    and repeats within a site count once.
     """
-    hashes = F.transform(F.split(text, "\n"), _line_hash)
-    sightings = docs.select(F.explode(hashes), F.col(site).cast("string")).toDF("line_hash", "site")
-    sightings = materialize(sightings.dropna(), "line-sites")
-
+    sightings = lines.select("line_hash", "site").dropna()
     doubt = min_sites * _DOUBTFUL_ERRORS * _ERROR_FACTOR / math.sqrt(1 << sketch_bits)
     sketch = F.hll_sketch_agg(F.xxhash64("site"), sketch_bits)
     spread = sightings.groupBy("line_hash").agg(F.hll_sketch_estimate(sketch).alias("n_sites"))
@@ -65,12 +76,13 @@ def remove_boilerplate(
     the same article, the one with the least id stays whole, so that the corpus keeps it once. A
     null id counts as greatest, and the hash of the text breaks ties. With None, nothing is spared.
 
-    All rows stay, also those without an id, and repeated rows get equal results. Other lines are
-    untouched. A null text stays null, and a text that loses all its lines becomes empty. Lines
-    travel only as hashes and numbers; a text is shuffled at most once, whole.
+    All rows stay, also those without an id, and repeated rows get equal results. Blank and other
+    lines are untouched. A null text stays null, and a text that loses all its lines becomes empty.
+    Lines travel only as hashes and numbers; a text is read twice and shuffled at most once, whole.
     """
     key, numbers = unused_name(docs, "row_key"), unused_name(docs, "cuts")
-    cuts = _cuts(docs, boilerplate_lines(docs, text, site, min_sites), doc_id, text)
+    hashed = hash_lines(docs, doc_id, text, site)
+    cuts = _cuts(hashed, boilerplate_lines(hashed, min_sites))
     if min_article_chars is not None:
         cuts = cuts.join(_first_carriers(cuts, min_article_chars), "row_key", "left_anti")
 
@@ -87,26 +99,17 @@ def remove_boilerplate(
     )
 
 
-def _cuts(docs: DataFrame, unwanted: DataFrame, doc_id: str, text: str) -> DataFrame:
+def _cuts(lines: DataFrame, unwanted: DataFrame) -> DataFrame:
     """For each text with unwanted lines: their ``numbers``, joint ``passage`` hash and size."""
-    owner = ("row_key", "doc_id", "all_chars")
-    all_chars = F.length(F.replace(text, F.lit("\n"))).cast("bigint")
-    # In the same select as the lines, these columns would be worked out anew for each line.
-    texts = docs.select(row_key(doc_id, text), doc_id, all_chars, text).toDF(*owner, "text")
-    lines = F.transform(
-        F.split("text", "\n"),
-        lambda line, number: F.struct(number, _line_hash(line), F.length(line)),
-    )
     cuts = (
-        texts.select(*owner, F.inline(lines).alias("number", "line_hash", "chars"))
-        .join(unwanted, "line_hash", "left_semi")
+        lines.join(unwanted, "line_hash", "left_semi")
         .withColumn("line", F.struct("number", "chars", F.xxhash64("line_hash").alias("hash")))
-        .groupBy(*owner)
+        .groupBy(*_OWNER)
         .agg(F.sort_array(F.collect_set("line")).alias("lines"))
     )
     chars = F.aggregate("lines.chars", F.lit(0).cast("bigint"), lambda total, own: total + own)
     described = cuts.select(
-        *owner,
+        *_OWNER,
         F.col("lines.number").alias("numbers"),
         F.xxhash64("lines.hash").alias("passage"),
         chars.alias("chars"),

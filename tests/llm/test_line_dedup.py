@@ -1,6 +1,6 @@
 """Cross-site boilerplate."""
 
-from platetrace.llm.line_dedup import boilerplate_lines, remove_boilerplate
+from platetrace.llm.line_dedup import boilerplate_lines, hash_lines, remove_boilerplate
 from tests.comparison import tuples
 from tests.llm import corpora
 
@@ -63,10 +63,9 @@ def test_an_article_needs_a_hundred_characters_and_nine_tenths_of_its_text(spark
 def test_lines_near_the_threshold_are_counted_exactly(spark):
     spreads = [50, *range(990, 1011), 3000]
     rows = [(n, "\n".join(f"on {k}" for k in spreads if n < k), f"s{n}") for n in range(3000)]
+    lines = hash_lines(spark.createDataFrame(rows, SCHEMA))
 
-    found = tuples(
-        boilerplate_lines(spark.createDataFrame(rows, SCHEMA), min_sites=1000, sketch_bits=8)
-    )
+    found = tuples(boilerplate_lines(lines, min_sites=1000, sketch_bits=8))
 
     assert sorted(n_sites for _, n_sites, exact in found if exact) == list(range(1000, 1011))
     assert [2400 < n_sites < 3600 for _, n_sites, exact in found if not exact] == [True]
