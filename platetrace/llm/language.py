@@ -6,6 +6,7 @@ machine inside a family sees only two related languages, so its weights go to wh
 
 import math
 import re
+import sys
 from collections.abc import Mapping
 from dataclasses import dataclass
 from itertools import combinations
@@ -13,7 +14,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from platetrace.llm.batches import as_lists, as_struct, map_slices
@@ -50,6 +51,8 @@ _PENALTY = 4.0
 _EPOCHS = 8
 _MARGIN_SLOPE = 4.0
 _MAX_MODEL_BYTES = 256 << 20
+_ALPHABET_PERCENT = 1
+_NO_LETTER, _KNOWN_LETTER, _FOREIGN_LETTER = range(3)
 
 
 @dataclass(frozen=True)
@@ -82,19 +85,28 @@ class Vote:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The vote among families, and for each family the vote among its languages."""
+    """The vote among families, and for each family the vote among its languages.
+
+    ``alphabet`` tells for each code point whether it is no letter, a known or a foreign one.
+    """
 
     families: Vote
     languages: dict[str, Vote]
+    alphabet: np.ndarray
 
     def predict(self, text: str) -> tuple[str, float]:
-        """The language of a whole text and the lower of the two steps' confidences."""
-        if not self.languages or not regex.search(_LETTER, text):
+        """The language of a whole text and its score.
+
+        That is the lower of the two steps' confidences times the share of known letters. The
+        n-grams alone cannot expose a foreign script, since its hashes collide with learned ones.
+        """
+        _, known, foreign = np.bincount(self.alphabet[_code_points(text)], minlength=3).tolist()
+        if not self.languages or not known + foreign:
             return UNDETERMINED, 0.0
         features = ngram_features(text)
         family, family_confidence = self.families.winner(*features)
         language, confidence = self.languages[family].winner(*features)
-        return language, min(family_confidence, confidence)
+        return language, min(family_confidence, confidence) * (known / (known + foreign))
 
 
 def fit_language_model(
@@ -146,14 +158,14 @@ def fit_language_model(
     for machine in machines.collect():
         weights[machine.vote][machine.pair] = np.frombuffer(machine.weights, np.float32)
     fitted = {vote: Vote(list(classes), weights[vote]) for vote, classes in votes.items()}
-    return LanguageModel(fitted.pop(_ALL_FAMILIES), fitted)
+    return LanguageModel(fitted.pop(_ALL_FAMILIES), fitted, _alphabet(examples))
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """Add ``lang_pred`` and a ``score`` from 0 to 1, from the text alone and without a shuffle.
 
     Clear prose scores above 0.9, an even mix of two learned languages about 0.5, and an unknown
-    script near 0; a model of one language scores everything 1. A text that is null or has no letter
+    script 0; a model of one language scores by letters alone. A text that is null or has no letter
     is ``und`` with score 0, as is every text if the model learned nothing. Repeated rows all stay.
     """
 
@@ -167,7 +179,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text")
 
 def ngram_features(text: str) -> tuple[np.ndarray, np.ndarray]:
     """A sparse unit vector: the hashed 1- to 4-grams and the square roots of their frequencies."""
-    points = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), np.uint32)
+    points = _code_points(f" {text} ")
     wordlike = (points >= ord("À")) | ((points >= ord("a")) & (points <= ord("z")))
     points = np.where(wordlike, points, ord(" "))[wordlike | np.append(True, wordlike[:-1])]
     counts = np.zeros(1 << _SLOT_BITS, np.int32)
@@ -179,6 +191,26 @@ def ngram_features(text: str) -> tuple[np.ndarray, np.ndarray]:
     return slots, np.sqrt(counts[slots] / counts[slots].sum()).astype(np.float32)
 
 
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.lower().encode("utf-32-le"), np.uint32)
+
+
+def _alphabet(examples: DataFrame) -> np.ndarray:
+    """A letter is known if a hundredth of a language's texts have it, not for a stray quote."""
+    # A null is added to the characters of every text, and so counts the texts.
+    characters = F.explode(F.array_append("characters", F.lit(None).cast("int"))).alias("point")
+    uses = examples.where(F.col("view") == 0).select("label", characters)
+    uses = uses.groupBy("label", "point").count()
+    texts = F.max("count").over(Window.partitionBy("label"))
+    uses = uses.withColumn("usual", 100 * F.col("count") >= _ALPHABET_PERCENT * texts)
+    usual = {point for (point,) in uses.where("usual").select("point").distinct().collect()}
+
+    alphabet = np.full(sys.maxunicode + 1, _NO_LETTER, np.uint8)
+    for point in map(ord, regex.findall(_LETTER, "".join(map(chr, range(len(alphabet)))))):
+        alphabet[point] = _KNOWN_LETTER if point in usual else _FOREIGN_LETTER
+    return alphabet
+
+
 def _family(language: str, families: Mapping[str, str]) -> str:
     code = re.split("[-_]", language.lower())[0]
     return next((name for name, codes in families.items() if code in codes.split()), _OTHER_FAMILY)
@@ -186,11 +218,14 @@ def _family(language: str, families: Mapping[str, str]) -> str:
 
 def _examples(sample: DataFrame) -> DataFrame:
     def featurize(texts: pa.Array) -> pa.StructArray:
-        slots, values = zip(*map(ngram_features, texts.to_pylist()))
+        contents = texts.to_pylist()
+        slots, values = zip(*map(ngram_features, contents))
         sizes = list(map(len, slots))
+        characters = [list(map(ord, set(content.lower()))) for content in contents]
         return as_struct(
             slots=as_lists(np.concatenate(slots).astype(np.int32), sizes),
             values=as_lists(np.concatenate(values), sizes),
+            characters=pa.array(characters, pa.list_(pa.int32())),
         )
 
     snippets = []
@@ -198,10 +233,10 @@ def _examples(sample: DataFrame) -> DataFrame:
         start = F.pmod(F.hash("text", size), F.greatest(F.length("text") - size, F.lit(1)))
         snippets.append(F.substr("text", start + 1, size))
     views = F.posexplode(F.array("text", *snippets)).alias("view", "text")
-    features = map_slices(featurize, F.col("text"), "slots array<int>, values array<float>")
-    return sample.select("label", "place", views).select(
-        "label", "place", "view", *(features[name].alias(name) for name in ("slots", "values"))
-    )
+    schema = "slots array<int>, values array<float>, characters array<int>"
+    features = map_slices(featurize, F.col("text"), schema)
+    described = sample.select("label", "place", views).withColumn("features", features)
+    return described.select("label", "place", "view", "features.*")
 
 
 def _fit_machine(examples: pa.Table) -> pa.Table:

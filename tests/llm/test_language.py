@@ -80,6 +80,17 @@ def test_texts_without_letters_or_in_an_unknown_script(spark, model):
     corpora.assert_clashing_columns_kept(found)
 
 
+@pytest.mark.parametrize("languages", [["en"], ["en", "fr"]])
+def test_a_foreign_script_scores_nothing_however_much_was_learned(spark, languages):
+    texts = [(language, corpora.prose(300, seed=n)) for n, language in enumerate(languages * 200)]
+    docs = spark.createDataFrame([*texts, ("en", SENTENCES["ru"])], "lang string, text string")
+
+    model = fit_language_model(docs)
+
+    assert model.predict(SENTENCES["ru"])[1] == model.predict("ο καιρός είναι καλός")[1] == 0
+    assert model.predict(corpora.prose(300, seed=999))[1] > 0.45
+
+
 def test_the_sample_is_bounded_and_copies_count_once(spark, small_dir):
     docs = Corpus(spark, small_dir).documents.select("lang", "text")
     copies = spark.range(5000).select(F.lit("xx"), F.lit("the same text"))
