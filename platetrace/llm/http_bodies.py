@@ -19,8 +19,8 @@ def body_text(
     """Undo the ``codings``, last first, and decode the characters.
 
     The character set is that of a UTF-16 byte order mark, the content type or a meta element, and
-    else UTF-8. Bytes that it lacks become U+FFFD. The result is None if a coding is not ``chunked``,
-    ``gzip`` or ``deflate``, or if the body is broken, cut off or inflates beyond ``max_bytes``.
+    else UTF-8. Bytes that it lacks become U+FFFD. The result is None for a coding other than
+    chunked, gzip or deflate, and for a body that is broken, cut off or inflates over ``max_bytes``.
     """
     try:
         for coding in reversed(re.findall(r"[^,\s]+", (codings or "").lower())):

@@ -103,7 +103,7 @@ def read_warc(
     """One row per record of the ``*.warc.gz`` files at or below ``path``.
 
     Archives are divided among tasks and each is streamed from start to end. ``payload`` is the
-    block without its HTTP head, still in its HTTP ``codings``; ``payload_digest`` is its hexadecimal
+    block without its HTTP head, still in its ``codings``; ``payload_digest`` is its hexadecimal
     SHA-1. A revisit has a null payload, with the length and digest that it states for the original.
     ``page_id`` and ``refers_to`` are null in archives that :func:`write_warc` did not write.
 
