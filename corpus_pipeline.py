@@ -90,9 +90,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``, writing each result to shared storage for the next.
 
-    A result appears as ``<out_dir>/<stage name>`` only once it is complete, and a stage whose result
-    is there is not run again. So a run that failed goes on where it stopped if it is given the same
-    folder, and a changed corpus needs a new one. A stage's scratch tables are deleted as it ends.
+    A result appears as ``<out_dir>/<stage name>`` only once it is complete, and is not made again.
+    So a run that failed goes on where it stopped if it is given the same folder, and a changed
+    corpus needs a new one. A stage's scratch tables are deleted as it ends.
     """
     docs = Corpus(spark, sf_dir).documents
     results = Folder(spark, out_dir or new_folder(spark, "corpus"))
