@@ -13,6 +13,7 @@ from platetrace.operators.hops import (
     only_paired,
 )
 from platetrace.operators.tracks import track_steps
+from platetrace.scale.scratch import materialize
 from platetrace.settings import DEFAULT_RULE, DetectionRule
 
 WARNING_COLUMNS = (
@@ -103,10 +104,11 @@ def detect_by_travel_time(
         F.col("to_device").alias("device_id"),
         "fastest_s",
     )
-    return (
-        only_paired(steps)
-        .withColumn("gap_s", seconds_between("prev_time", "pass_time") + rule.pad_s)
-        .join(fastest, ["prev_device_id", "device_id"])
-        .where(F.col("gap_s") * speedup < F.col("fastest_s"))
-        .select(*PAIR_COLUMNS, "gap_s", "fastest_s")
-    )
+    devices = ["prev_device_id", "device_id"]
+    gap_s = seconds_between("prev_time", "pass_time") + rule.pad_s
+    timed = only_paired(steps).withColumn("gap_s", gap_s)
+    too_quick = F.col("gap_s") * speedup < F.col("fastest_s")
+    # Only the few pairs whose quickest step warns meet the log, which then needs no shuffle.
+    quickest = timed.groupBy(devices).agg(F.min("gap_s").alias("gap_s"))
+    limits = materialize(quickest.join(fastest, devices).where(too_quick).drop("gap_s"), "limits")
+    return timed.join(limits, devices).where(too_quick).select(*PAIR_COLUMNS, "gap_s", "fastest_s")
