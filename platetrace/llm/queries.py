@@ -124,7 +124,7 @@ def token_shards(
 
 
 def boilerplate_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the lines that five or more sources share."""
+    """Each text without the lines that five or more sources share; a shared article stays once."""
     cleaned = remove_boilerplate(Corpus(spark, data_dir).documents)
     return cleaned.select("doc_id", "text", "n_removed_lines")
 
