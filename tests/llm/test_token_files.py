@@ -53,7 +53,8 @@ def test_unsorted_numbers_and_indices_out_of_range_are_refused():
 
 
 def test_a_full_cache_forgets_its_newer_words_and_changes_no_id(spark, monkeypatch):
-    def encode_new(words):
+    def encode_new(new):
+        words = new.to_pylist()
         asked.extend(words)
         return pa.array([list(word.encode()) for word in words], piece_cache.ID_LISTS)
 
