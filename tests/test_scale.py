@@ -17,7 +17,7 @@ from platetrace.scale.quantiles import percentiles
 from platetrace.scale.ranking import with_global_rank
 from platetrace.scale.scratch import materialize, new_folder, scratch_scope
 from platetrace.scale.timeline import Timeline, previous_name
-from tests.comparison import assert_same_rows, tuples
+from tests.comparison import assert_same_rows, physical_plan, tuples
 
 ORDER = ["time", "place"]
 
@@ -193,3 +193,14 @@ def test_a_failing_action_is_raised_after_the_others_finish(spark):
         run_together(spark, lambda: 1 / 0, lambda: finished.append(spark.range(3).count()))
 
     assert finished == [3]
+
+
+def test_pairs_are_tested_in_the_join_that_forms_them(spark):
+    members = spark.range(200).select("id", F.lit(0).alias("signature"))
+    traits = spark.range(200).select("id", (F.col("id") % 198).alias("kind"))
+
+    pairs = pairs_with_equal_signature(members, "id", traits, F.expr("abs(kind_a - kind_b) < 1"))
+
+    conditions = [line for line in physical_plan(pairs).splitlines() if "Join condition" in line]
+    assert any("kind_a" in line and "id_a" in line for line in conditions)
+    assert tuples(pairs) == [(0, 198), (1, 199)]
