@@ -38,3 +38,12 @@ def test_meetings_of_strangers_never_leave_their_task(rush_hour):
     met = meetings.meetings_of_frequent_pairs(travellers.union(elsewhere), 3, crowd=50)
 
     assert tuples(met.select("plate_a", "plate_b", "device_id")) == [("x", "y", d) for d in "ABCDE"]
+
+
+def test_groups_are_linked_without_joining_the_buckets(rush_hour, writes):
+    pairs = companions.companion_pairs(companions.bucket_entries(rush_hour))
+
+    groups = companions.companion_groups(pairs, min_days=1)
+
+    assert tuples(groups) == [("x", "x", 2, 1), ("y", "x", 2, 1)]
+    assert not any("Join" in plan for plan in writes() if "heading" in plan)
