@@ -47,3 +47,10 @@ def test_groups_are_linked_without_joining_the_buckets(rush_hour, writes):
 
     assert tuples(groups) == [("x", "x", 2, 1), ("y", "x", 2, 1)]
     assert not any("Join" in plan for plan in writes() if "heading" in plan)
+
+
+def test_followers_are_found_without_collecting_seconds(rush_hour, writes):
+    found = companions.follower_pairs(rush_hour)
+
+    assert tuples(found) == [("y", "x", 5, 5, 9.0)]
+    assert not any("collect_set" in plan or "Join" in plan for plan in writes())
