@@ -54,3 +54,13 @@ def test_followers_are_found_without_collecting_seconds(rush_hour, writes):
 
     assert tuples(found) == [("y", "x", 5, 5, 9.0)]
     assert not any("collect_set" in plan or "Join" in plan for plan in writes())
+
+
+def test_only_leading_companions_are_shuffled(spark, rush_hour, monkeypatch):
+    monkeypatch.setattr("platetrace.scale.blocks._MAX_BLOCK_ROWS", 100)
+    suspects = spark.sql("SELECT 'x' AS plate")
+
+    found = companions.suspect_companions(companions.bucket_entries(rush_hour), suspects, limit=2)
+
+    assert count_steps(physical_plan(found), "Exchange") == 1
+    assert tuples(found) == [("x", 1, "y", 5, 5), ("x", 2, "A0", 1, 1)]
