@@ -3,21 +3,27 @@
 A *stage* is one link of the road driven by a group in which every vehicle departs and arrives
 close behind another. One stage *continues* into a later one that its members drive next, and a
 convoy is a set of stages connected that way. Groups are found by sorting and continuations by
-following each plate, so vehicles are never compared pairwise.
+following each plate, so vehicles are never compared pairwise. Stages go by numbers while they are
+shuffled, and get their long names last.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platetrace.functions.clock import seconds_between
 from platetrace.graphs.components import connected_components
 from platetrace.operators.tracks import LINK
+from platetrace.scale.hot_keys import hot_key_predicate
 from platetrace.scale.scratch import materialize
 from platetrace.scale.timeline import Timeline
 
+_BY_DEPARTURE = ["from_time", "to_time", "plate"]
+_BY_ARRIVAL = ["to_time", "from_time", "plate"]
+_DEPARTURE = [*LINK, "departure_no"]
+_STAGE = [*_DEPARTURE, "arrival_no"]
+
 
 @dataclass(frozen=True)
 class ConvoyRule:
@@ -48,31 +54,34 @@ def moving_convoys(legs: DataFrame, rule: ConvoyRule = ConvoyRule()) -> DataFram
     members = materialize(_stage_members(legs, rule), "stage-members")
     moves = materialize(_moves(members, rule), "convoy-moves")
     continuations = materialize(
-        moves.groupBy("prev_stage_id", "stage_id")
+        moves.groupBy("prev_stage", "stage")
         .agg(F.count("*").alias("carried"))
         .where(F.col("carried") >= rule.min_carried),
         "continuations",
     )
     convoys = materialize(_convoy_stages(continuations, rule), "convoys")
-    stays = moves.join(convoys, "stage_id").join(
-        convoys.withColumnRenamed("stage_id", "prev_stage_id"), ["prev_stage_id", "convoy_id"]
+    stays = moves.join(convoys, "stage").join(
+        convoys.withColumnRenamed("stage", "prev_stage"), ["prev_stage", "convoy"]
     )
-
-    def tally(rows: DataFrame, stage: str, name: str, *more: str) -> DataFrame:
-        return rows.groupBy(F.col(stage).alias("stage_id"), *more).agg(F.count("*").alias(name))
+    ends = (
+        F.struct(F.col(stage).alias("stage"), F.lit(came).alias("came"))
+        for stage, came in (("stage", True), ("prev_stage", False))
+    )
+    marks = stays.select("plate", F.inline(F.array(*ends)))
+    member, came = Window.partitionBy("stage", "plate"), F.col("came")
 
     def by_count(name: str, none: str, one: str, several: str) -> Column:
         return F.when(F.isnull(name), none).when(F.col(name) == 1, one).otherwise(several)
 
     return (
-        members.join(convoys, "stage_id")
-        .join(tally(continuations, "stage_id", "before"), "stage_id", "left")
-        .join(tally(continuations, "prev_stage_id", "after"), "stage_id", "left")
-        .join(tally(stays, "stage_id", "came", "plate"), ["stage_id", "plate"], "left")
-        .join(tally(stays, "prev_stage_id", "goes", "plate"), ["stage_id", "plate"], "left")
+        members.unionByName(marks, allowMissingColumns=True)
+        .join(materialize(_described(convoys, members, continuations), "stages"), "stage")
+        .withColumn("entries", F.count_if(came).over(member))
+        .withColumn("exits", F.count_if(~came).over(member))
+        .where(F.isnull("came"))
         .select(
             "convoy_id",
-            "stage_id",
+            _stage_id().alias("stage_id"),
             *LINK,
             "vehicles",
             by_count("before", "formed", "continued", "merged").alias("begins"),
@@ -80,55 +89,90 @@ def moving_convoys(legs: DataFrame, rule: ConvoyRule = ConvoyRule()) -> DataFram
             "plate",
             "from_time",
             "to_time",
-            F.isnull("came").alias("joins"),
-            F.isnull("goes").alias("leaves"),
+            (F.col("entries") == 0).alias("joins"),
+            (F.col("exits") == 0).alias("leaves"),
         )
     )
 
 
+def _stage_id() -> Column:
+    """Ids sort by time, so a convoy is named after its first stage."""
+    return F.concat_ws("/", F.date_format("start", "yyyyMMdd'T'HHmmss"), *LINK, "arrival_no")
+
+
+def _described(convoys: DataFrame, members: DataFrame, continuations: DataFrame) -> DataFrame:
+    """Each ``stage`` of a convoy with its ``convoy_id`` and the stages ``before`` and ``after``."""
+
+    def tally(stage: str, name: str) -> DataFrame:
+        return continuations.groupBy(F.col(stage).alias("stage")).agg(F.count("*").alias(name))
+
+    stages = members.where(F.col("member") == F.col("stage")).join(convoys, "stage")
+    names = stages.groupBy("convoy").agg(F.min(_stage_id()).alias("convoy_id"))
+    return (
+        convoys.join(tally("stage", "before"), "stage", "left")
+        .join(tally("prev_stage", "after"), "stage", "left")
+        .join(names, "convoy")
+        .drop("convoy")
+    )
+
+
 def _convoy_stages(continuations: DataFrame, rule: ConvoyRule) -> DataFrame:
-    """``stage_id, convoy_id`` of the connected stages in which a full group goes on at least once.
+    """``stage, convoy`` of the connected stages in which a full group goes on at least once.
 
     Without that, ordinary queues in dense traffic would pass for convoys that keep changing.
     """
-    edges = continuations.select("prev_stage_id", "stage_id").toDF("a", "b")
-    connected = connected_components(edges).toDF("stage_id", "convoy_id")
-    proven = continuations.where(F.col("carried") >= rule.min_vehicles).join(connected, "stage_id")
-    return connected.join(proven.select("convoy_id").distinct(), "convoy_id")
+    edges = continuations.select("prev_stage", "stage").toDF("a", "b")
+    connected = connected_components(edges).toDF("stage", "convoy")
+    proven = continuations.where(F.col("carried") >= rule.min_vehicles).join(connected, "stage")
+    return connected.join(proven.select("convoy").distinct(), "convoy")
 
 
 def _stage_members(legs: DataFrame, rule: ConvoyRule) -> DataFrame:
-    """Chain the legs of each link by departure, then each such chain by arrival."""
-    legs = materialize(legs.select(*LINK, "from_time", "to_time", "plate"), "legs")
-    departures = _chains(legs, LINK, ["from_time", "to_time", "plate"], "departure_no", rule)
-    departures = materialize(departures, "departures")
-    group = [*LINK, "departure_no"]
-    arrivals = _chains(departures, group, ["to_time", "from_time", "plate"], "arrival_no", rule)
-    # Ids sort by time, so a convoy is named after its first stage.
-    stage_id = F.concat_ws("/", F.date_format("start", "yyyyMMdd'T'HHmmss"), *LINK, "arrival_no")
-    return arrivals.groupBy(stage_id.alias("stage_id"), *LINK, "vehicles", "plate").agg(
-        F.min("from_time").alias("from_time"), F.max("to_time").alias("to_time")
+    """Chain the legs of each link by departure, then each such chain by arrival.
+
+    An ordinary link takes one shuffle for all of that. Only hot links are sliced step by step.
+    """
+    legs = materialize(legs.select(*LINK, *_BY_DEPARTURE).dropna(subset=list(LINK)), "legs")
+    hot = hot_key_predicate(legs, LINK)
+    figures = {"stage": F.min("member"), "vehicles": F.count("plate"), "start": F.min("from_time")}
+
+    ordinary = legs if hot is None else legs.where(~hot)
+    departures = _chains(ordinary, Timeline(LINK, _BY_DEPARTURE), "departure_no", rule)
+    members = _members(departures, Timeline(_DEPARTURE, _BY_ARRIVAL), rule).withColumns(
+        {name: figure.over(Window.partitionBy(*_STAGE)) for name, figure in figures.items()}
+    )
+    if hot is not None:
+        sliced = _chains(legs.where(hot), Timeline(LINK, _BY_DEPARTURE, hot), "departure_no", rule)
+        sliced = materialize(sliced, "departures")
+        busy = _members(sliced, Timeline.of(sliced, _DEPARTURE, _BY_ARRIVAL), rule)
+        # Negative numbers keep these members apart from those of the ordinary links.
+        busy = materialize(busy.withColumn("member", -1 - F.col("member")), "arrivals")
+        stages = busy.groupBy(*_STAGE).agg(*(f.alias(name) for name, f in figures.items()))
+        members = members.unionByName(busy.join(stages, _STAGE))
+    return members.where(F.col("vehicles") >= rule.min_vehicles).drop("departure_no")
+
+
+def _members(departures: DataFrame, timeline: Timeline, rule: ConvoyRule) -> DataFrame:
+    """One row for each plate of each chain of arrivals, with a ``member`` number of its own."""
+    return (
+        _chains(departures, timeline, "arrival_no", rule)
+        .groupBy(*_STAGE, "plate")
+        .agg(F.min("from_time").alias("from_time"), F.max("to_time").alias("to_time"))
+        .withColumn("member", F.monotonically_increasing_id())
     )
 
 
-def _chains(
-    legs: DataFrame, keys: Sequence[str], order: Sequence[str], number: str, rule: ConvoyRule
-) -> DataFrame:
-    """Number the runs of closely spaced legs, and keep those with enough distinct plates."""
-    timeline = Timeline.of(legs, keys, order)
+def _chains(legs: DataFrame, timeline: Timeline, number: str, rule: ConvoyRule) -> DataFrame:
+    """Number the runs of closely spaced legs."""
     runs = timeline.with_run_number(timeline.distinct_with_previous(legs), number, rule.headway_s)
-    runs = runs.select(*keys, *order, number)
-    sizes = runs.groupBy(*keys, number).agg(
-        F.count_distinct("plate").alias("vehicles"), F.min("from_time").alias("start")
-    )
-    return runs.join(sizes.where(F.col("vehicles") >= rule.min_vehicles), [*keys, number])
+    return runs.select(*timeline.keys, *timeline.order, number)
 
 
 def _moves(members: DataFrame, rule: ConvoyRule) -> DataFrame:
-    """``plate, prev_stage_id, stage_id`` wherever a plate drives one stage soon after another."""
-    timeline = Timeline.of(members, ["plate"], ["from_time", "to_time", "stage_id"])
+    """``plate, prev_stage, stage`` wherever a plate drives one stage soon after another."""
+    timeline = Timeline.of(members, ["plate"], ["from_time", "to_time", "stage"])
     return (
         timeline.distinct_with_previous(members)
         .where(seconds_between("prev_to_time", "from_time") <= rule.max_pause_s)
-        .select("plate", "prev_stage_id", "stage_id")
+        .select("plate", "prev_stage", "stage")
     )

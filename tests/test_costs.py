@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from platetrace.operators import companions, meetings
+from platetrace.operators import companions, convoys, meetings, tracks
 from tests import town
 from tests.comparison import physical_plan, tuples
 from tests.town import read
@@ -64,3 +64,18 @@ def test_only_leading_companions_are_shuffled(spark, rush_hour, monkeypatch):
 
     assert count_steps(physical_plan(found), "Exchange") == 1
     assert tuples(found) == [("x", 1, "y", 5, 5), ("x", 2, "A0", 1, 1)]
+
+
+@pytest.mark.parametrize("hot_device", [None, "B"])
+def test_ordinary_links_are_chained_in_one_shuffle(spark, writes, monkeypatch, hot_device):
+    hot = F.col("from_device") == hot_device if hot_device else None
+    monkeypatch.setattr(convoys, "hot_key_predicate", lambda *_: hot)
+    passages = [read(p, device, 200 * n) for p in "abc" for n, device in enumerate("ABC")]
+
+    found = convoys.moving_convoys(tracks.legs(town.log(spark, passages)))
+
+    first, second = "20240302T080000/A/B/1", "20240302T080320/B/C/1"
+    expected = [(first, first, 3, True, False)] * 3 + [(first, second, 3, False, True)] * 3
+    assert tuples(found.select("convoy_id", "stage_id", "vehicles", "joins", "leaves")) == expected
+    if hot is None:
+        assert [count_steps(p, "Exchange") for p in writes() if "departure_no" in p] == [1]
