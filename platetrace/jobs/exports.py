@@ -10,6 +10,7 @@ from platetrace import schemas
 from platetrace.intervals import SECOND, Interval
 from platetrace.operators.flow import flow_figures
 from platetrace.operators.state import last_seen_per_plate
+from platetrace.scale.joins import broadcast_if_small
 from platetrace.scale.parallelism import run_together
 from platetrace.sinks import cells
 from platetrace.sinks.keyed import FIRST_BATCH, KeyedTable
@@ -95,7 +96,8 @@ class CellStores:
         table, batch = self._stores.companions, interval.label
         filed = table.written(batch)
         known = table.lookup(filed.select("minute", "plate"), before=batch)
-        new = cells.companion_cells(filed).subtract(cells.companion_cells(known))
+        known = broadcast_if_small(cells.companion_cells(known), "known-cells")
+        new = cells.companion_cells(filed, are_distinct=True).join(known, known.columns, "anti")
         self.companions.append(new, batch)
 
     def _state(self, interval: Interval) -> None:

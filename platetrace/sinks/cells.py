@@ -61,15 +61,23 @@ def parse_warning_cells(cells: DataFrame) -> DataFrame:
     return cells.withColumns({"sightings_text": sightings, "speed_mps": speed.try_cast("double")})
 
 
-def companion_cells(entries: DataFrame) -> DataFrame:
-    """``<device>-<direction>-<minute>`` to a plate, with one cell for each plate of a key."""
+def companion_cells(entries: DataFrame, are_distinct: bool = False) -> DataFrame:
+    """``<device>-<direction>-<minute>`` to a plate, with one cell for each plate of a key.
+
+    If the entries ``are_distinct``, only those whose key another bucket could spell are shuffled.
+    """
     key = join_fields(
         "-",
         F.col("device_id"),
         F.coalesce("direction", F.lit("null")),
         F.date_format("minute", COMPANION_MINUTE_FORMAT),
     )
-    return _cells(entries, key, F.col("plate")).distinct()
+    if not are_distinct:
+        return _cells(entries, key, F.col("plate")).distinct()
+    device, direction = F.col("device_id"), F.col("direction")
+    unique = (device != "") & (direction != "null") & ~F.concat(device, direction).contains("-")
+    ambiguous = companion_cells(entries.where(~unique.eqNullSafe(True)))
+    return _cells(entries.where(unique), key, F.col("plate")).union(ambiguous)
 
 
 def state_cells(last_seen: DataFrame, *extra: Column) -> DataFrame:

@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from platetrace.folders import Folder
+from platetrace.functions.clock import MINUTE_S, slot_number
+from platetrace.scale.joins import broadcast_if_small, fits_broadcast, hashed_size
+from platetrace.scale.scratch import materialize
 from platetrace.sinks.journal import Journal
 from platetrace.sinks.tables import BATCH, day_of, no_rows
 
@@ -28,8 +31,6 @@ _AMENDMENT = "."
 
 _PART = "part"
 _REMOVED = "removed"
-_MAX_BROADCAST_BYTES = 64 << 20
-_BYTES_PER_HASHED_ROW = 64
 _MAX_RANGES = 32
 
 
@@ -79,6 +80,7 @@ class KeyedTable:
         self._folder = Folder(spark, path)
         self._journal = Journal(spark, self._folder / "_journal")
         self._compact_every = compact_every
+        self._is_dated = dated_by is not None
         self._sorted_by = dated_by or self.keys[0]
         part = day_of(dated_by) if dated_by else F.pmod(F.xxhash64(self._sorted_by), buckets)
         self._part = part.cast("string").alias(_PART)
@@ -164,22 +166,22 @@ class KeyedTable:
 
         ``wanted`` has only key columns, among them the one that decides the part. Just those parts
         are opened, and in them just the row groups within the wanted range. If the measured size of
-        ``wanted`` allows, it is broadcast, and then only matching rows are ever shuffled.
+        ``wanted`` allows, it is broadcast, and then only matching rows are ever shuffled. In a
+        dated table, only the wanted rows from minutes that it has count towards that size.
         """
         version = self._version(before)
         if not version.batch:
             return self.read(before)
-        size = F.octet_length(F.concat_ws("", *wanted.columns)) + _BYTES_PER_HASHED_ROW
-        bounds = (bound(self._sorted_by).cast("string") for bound in (F.min, F.max))
-        spans = wanted.groupBy(self._part).agg(F.sum(size), *bounds)
-        spans = spans.toDF(_PART, "size", "low", "high").collect()
-
-        stored = self._scan(self._folders(version, {span[_PART] for span in spans}))
-        if len(spans) <= _MAX_RANGES:
-            stored = stored.where(reduce(or_, map(self._within, spans), F.isnull(self._sorted_by)))
-        same_key = [F.col(f"s.{c}").eqNullSafe(F.col(f"w.{c}")) for c in wanted.columns]
-        if sum(span["size"] for span in spans) <= _MAX_BROADCAST_BYTES:
+        stored, is_small = self._candidates(version, wanted)
+        if not is_small and self._is_dated:
+            minute = slot_number(self._sorted_by, MINUTE_S)
+            minutes = broadcast_if_small(stored.select(minute.alias("_at")).distinct(), "minutes")
+            wanted = wanted.join(minutes, minute == F.col("_at"), "left_semi")
+            wanted = materialize(wanted.distinct(), "wanted")
+            stored, is_small = self._candidates(version, wanted)
+        if is_small:
             wanted = F.broadcast(wanted)
+        same_key = [F.col(f"s.{c}").eqNullSafe(F.col(f"w.{c}")) for c in wanted.columns]
         matching = stored.alias("s").join(wanted.alias("w"), same_key, "left_semi")
         return self._resolved(matching, version)
 
@@ -252,6 +254,16 @@ class KeyedTable:
             return no_rows(self.spark, self._stored)
         return self.spark.read.schema(self._stored).parquet(*(self._folder / f for f in folders))
 
+    def _candidates(self, version: _Version, wanted: DataFrame) -> tuple[DataFrame, bool]:
+        """The stored rows in the wanted parts and ranges, and whether to broadcast ``wanted``."""
+        bounds = (bound(self._sorted_by).cast("string") for bound in (F.min, F.max))
+        spans = wanted.groupBy(self._part).agg(hashed_size(wanted), *bounds)
+        spans = spans.toDF(_PART, "size", "low", "high").collect()
+        stored = self._scan(self._folders(version, {span[_PART] for span in spans}))
+        if len(spans) <= _MAX_RANGES:
+            stored = stored.where(reduce(or_, map(self._within, spans), F.isnull(self._sorted_by)))
+        return stored, fits_broadcast(sum(span["size"] for span in spans))
+
     def _within(self, span: Row) -> Column:
         kind = self._stored[self._sorted_by].dataType
         return F.col(self._sorted_by).between(*(F.lit(span[e]).cast(kind) for e in ("low", "high")))

@@ -4,6 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from platetrace.operators import companions, convoys, meetings, tracks
+from platetrace.scale import joins
+from platetrace.sinks import cells
+from platetrace.sinks.keyed import KeyedTable
 from tests import town
 from tests.comparison import physical_plan, tuples
 from tests.town import read
@@ -79,3 +82,39 @@ def test_ordinary_links_are_chained_in_one_shuffle(spark, writes, monkeypatch, h
     assert tuples(found.select("convoy_id", "stage_id", "vehicles", "joins", "leaves")) == expected
     if hot is None:
         assert [count_steps(p, "Exchange") for p in writes() if "departure_no" in p] == [1]
+
+
+@pytest.fixture
+def nothing_is_small(monkeypatch):
+    monkeypatch.setattr(joins, "_MAX_BROADCAST_BYTES", 0)
+
+
+def minutes(spark, first, last):
+    """One row a minute. Every third key is null."""
+    numbers = spark.range(first, last, numPartitions=1)
+    return numbers.selectExpr("string(nullif(id % 3, 0)) key", "timestamp_seconds(60 * id) time")
+
+
+@pytest.fixture
+def dated(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "key string, time timestamp", ["key", "time"], "time")
+    table.upsert(minutes(spark, 0, 10), "001")
+    return table
+
+
+def test_a_large_lookup_keeps_only_keys_of_stored_minutes(spark, dated, nothing_is_small):
+    found = dated.lookup(minutes(spark, 6, 500))
+
+    narrowed = [path for path in found.inputFiles() if "/wanted-" in path]
+    assert tuples(found) == tuples(spark.read.parquet(*narrowed)) == tuples(minutes(spark, 6, 10))
+
+
+def test_distinct_buckets_that_spell_one_key_share_a_cell(spark):
+    buckets = [("A-1", "2"), ("A", "1-2"), ("A", None), ("A", "null"), ("A", "1")]
+    entries = spark.createDataFrame(buckets, "device_id string, direction string").selectExpr(
+        "*", "timestamp_seconds(0) AS minute", "'P' AS plate"
+    )
+
+    found = cells.companion_cells(entries, are_distinct=True)
+
+    assert tuples(found) == [(f"A-{key}-1970-01-01 00:00", "P") for key in ("1", "1-2", "null")]
