@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from platetrace.intervals import Moment, to_utc
 from platetrace.jobs.progress import Progress
+from platetrace.scale.joins import broadcast_if_small
 from platetrace.scale.parallelism import run_together
+from platetrace.scale.scratch import scratch_scope
 from platetrace.sinks.keyed import KeyedTable
 from platetrace.sinks.stores import Stores
 
@@ -32,13 +34,17 @@ def purge(stores: Stores, cutoff: Moment, held: DataFrame) -> list[str]:
         raise ValueError("finish the interrupted run first, since its retry needs the old versions")
 
     def erase(table: KeyedTable, time: str) -> None:
-        expired = F.col(time) < F.lit(to_utc(cutoff))
-        table.erase(lambda rows: rows.where(expired).join(held, "plate", "left_anti"))
-
-    run_together(
-        stores.spark,
-        partial(erase, stores.warnings, "pass_time"),
-        partial(erase, stores.companions, "minute"),
-        partial(erase, stores.last_seen, "pass_time"),
-    )
+        expired = (F.col(time) < F.lit(to_utc(cutoff))).eqNullSafe(True)
+        stays = ~expired | F.isnotnull("held")
+        table.retain(lambda rows: rows.join(marks, "plate", "left").where(stays).drop("held"))
+
+    with scratch_scope():
+        marks = held.select("plate").distinct().withColumn("held", F.lit(True))
+        marks = broadcast_if_small(marks, "held-plates")
+        run_together(
+            stores.spark,
+            partial(erase, stores.warnings, "pass_time"),
+            partial(erase, stores.companions, "minute"),
+            partial(erase, stores.last_seen, "pass_time"),
+        )
     return stores.superseded()

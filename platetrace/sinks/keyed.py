@@ -111,8 +111,7 @@ class KeyedTable:
 
     def amend(self, rows: DataFrame, remove: DataFrame | None = None) -> str:
         """Upsert between a job's last batch and its next, and return the name this was given."""
-        last, _, number = (self.last_batch() or FIRST_BATCH).partition(_AMENDMENT)
-        batch = f"{last}{_AMENDMENT}{int(number or 0) + 1:09d}"
+        batch = self._next_amendment()
         self.upsert(rows, batch, remove)
         return batch
 
@@ -123,13 +122,12 @@ class KeyedTable:
             return
         changed = self._scan(current.changes).select(self._part).distinct()
         parts = {row[_PART] for row in changed.collect()}
-        # Within a snapshot a row keeps the batch that first inserted its key.
-        first_batch = F.min(BATCH).over(Window.partitionBy(*self.keys))
-        rows = self._scan(self._folders(current, parts)).withColumn("_first", first_batch)
-        rows = self._newest(rows).withColumn(BATCH, F.col("_first")).to(self._stored)
+        folders = self._folders(current, parts)
 
         folder = f"snapshots/id={uuid.uuid4().hex}"
-        laid_out = rows.select("*", self._part).hint("rebalance", _PART)
+        laid_out = self._folded(folders).select("*", self._part)
+        if len(folders) > 1:
+            laid_out = laid_out.hint("rebalance", _PART)
         laid_out = laid_out.sortWithinPartitions(_PART, self._sorted_by)
         laid_out.write.partitionBy(_PART).parquet(self._folder / folder)
         written = Folder(self.spark, self._folder / folder).partition_values(_PART)
@@ -137,17 +135,15 @@ class KeyedTable:
         snapshot |= {part: f"{folder}/{_PART}={part}" for part in written}
         self._commit(replace(current, changes=[], snapshot=snapshot))
 
-    def erase(self, unwanted: Callable[[DataFrame], DataFrame]) -> None:
-        """Remove the rows that ``unwanted`` selects from all but the :meth:`superseded` folders."""
-        rows = self.read()
-        self.amend(rows.limit(0), remove=unwanted(rows))
+    def retain(self, staying: Callable[[DataFrame], DataFrame]) -> None:
+        """Keep only the rows that ``staying`` selects, except in the :meth:`superseded` folders."""
+        current, batch = self._version(), self._next_amendment()
+        remaining = self._store(staying(self._folded(self._folders(current))), batch)
+        initial = current.initial
+        if initial:
+            initial = self._store(staying(self._scan([initial])), FIRST_BATCH)
+        self._commit(_Version(batch, [remaining], initial=initial, retriable=False))
         self.compact()
-        current = replace(self._version(), retriable=False)
-        if current.initial:
-            rows = self._scan([current.initial])
-            staying = rows.subtract(unwanted(rows).select(rows.columns))
-            current = replace(current, initial=self._write(staying, FIRST_BATCH))
-        self._commit(current)
 
     def read(self, before: str | None = None) -> DataFrame:
         """The current rows, or the rows as they stood before a batch."""
@@ -217,12 +213,27 @@ class KeyedTable:
         ]
         return [self._folder / folder for folder in stored if folder not in needed]
 
+    def _next_amendment(self) -> str:
+        last, _, number = (self.last_batch() or FIRST_BATCH).partition(_AMENDMENT)
+        return f"{last}{_AMENDMENT}{int(number or 0) + 1:09d}"
+
     def _write(self, changes: DataFrame, batch: str) -> str:
+        return self._store(changes.withColumn(BATCH, F.lit(batch)), batch)
+
+    def _store(self, rows: DataFrame, batch: str) -> str:
         folder = f"changes/id={batch}-{uuid.uuid4().hex}"
-        changes = changes.withColumn(BATCH, F.lit(batch)).to(self._stored)
-        changes.sortWithinPartitions(self._sorted_by).write.parquet(self._folder / folder)
+        rows = rows.to(self._stored).sortWithinPartitions(self._sorted_by)
+        rows.write.parquet(self._folder / folder)
         return folder
 
+    def _folded(self, folders: list[str]) -> DataFrame:
+        """The newest row of each key in the folders, with the batch that first inserted the key."""
+        rows = self._scan(folders)
+        if len(folders) <= 1:
+            return rows.where(~F.col(_REMOVED))
+        rows = rows.withColumn("_first", F.min(BATCH).over(Window.partitionBy(*self.keys)))
+        return self._newest(rows).withColumn(BATCH, F.col("_first")).to(self._stored)
+
     def _commit(self, version: _Version) -> None:
         self._journal.append(asdict(version))
 

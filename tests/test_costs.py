@@ -118,3 +118,11 @@ def test_distinct_buckets_that_spell_one_key_share_a_cell(spark):
     found = cells.companion_cells(entries, are_distinct=True)
 
     assert tuples(found) == [(f"A-{key}-1970-01-01 00:00", "P") for key in ("1", "1-2", "null")]
+
+
+def test_erasing_from_a_single_batch_shuffles_no_record(spark, dated, writes):
+    dated.retain(lambda rows: rows.where(F.unix_seconds("time") >= 240))
+
+    assert not any("Exchange" in plan for plan in writes())
+    assert tuples(dated.read()) == tuples(minutes(spark, 4, 10))
+    assert tuples(dated.inserted_per_batch()) == [("001", 6)]
