@@ -7,6 +7,7 @@ from platetrace.scale.scratch import materialize
 
 _MAX_BROADCAST_BYTES = 64 << 20
 _BYTES_PER_HASHED_ROW = 64
+_SIEVE_WORDS = 1 << 19
 
 
 def hashed_size(rows: DataFrame) -> Column:
@@ -23,3 +24,21 @@ def broadcast_if_small(rows: DataFrame, purpose: str) -> DataFrame:
     rows = materialize(rows, purpose)
     (size,) = rows.agg(hashed_size(rows)).first()
     return F.broadcast(rows) if fits_broadcast(size or 0) else rows
+
+
+def sieved(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """All rows that match a row of ``keys``, null matching null, and a share of the others.
+
+    Each key sets two bits of a table of fixed size, which is broadcast however many keys there are.
+    Of the other rows, about one in a hundred passes a million keys, and a fifth ten million.
+    """
+    key_hash = F.xxhash64(*keys.columns)
+    word = F.pmod(F.shiftright(key_hash, 12), F.lit(_SIEVE_WORDS))
+    first, second = (
+        F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(place, F.lit(64)).cast("int"))
+        for place in (key_hash, F.shiftright(key_hash, 6))
+    )
+    bits = first.bitwiseOR(second)
+    sieve = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(sieve), passes, "left_semi")

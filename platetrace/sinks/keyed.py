@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from platetrace.folders import Folder
 from platetrace.functions.clock import MINUTE_S, slot_number
-from platetrace.scale.joins import broadcast_if_small, fits_broadcast, hashed_size
+from platetrace.scale.joins import broadcast_if_small, fits_broadcast, hashed_size, sieved
 from platetrace.scale.scratch import materialize
 from platetrace.sinks.journal import Journal
 from platetrace.sinks.tables import BATCH, day_of, no_rows
@@ -175,6 +175,8 @@ class KeyedTable:
             wanted = wanted.join(minutes, minute == F.col("_at"), "left_semi")
             wanted = materialize(wanted.distinct(), "wanted")
             stored, is_small = self._candidates(version, wanted)
+            if not is_small:
+                stored = sieved(stored, wanted.to(stored.select(wanted.columns).schema))
         if is_small:
             wanted = F.broadcast(wanted)
         same_key = [F.col(f"s.{c}").eqNullSafe(F.col(f"w.{c}")) for c in wanted.columns]

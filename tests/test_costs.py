@@ -126,3 +126,11 @@ def test_erasing_from_a_single_batch_shuffles_no_record(spark, dated, writes):
     assert not any("Exchange" in plan for plan in writes())
     assert tuples(dated.read()) == tuples(minutes(spark, 4, 10))
     assert tuples(dated.inserted_per_batch()) == [("001", 6)]
+
+
+def test_a_sieve_keeps_every_match_and_few_other_rows(spark):
+    keys = minutes(spark, 0, 300)
+
+    passed = tuples(joins.sieved(minutes(spark, 0, 30_000), keys))
+
+    assert set(tuples(keys)) <= set(passed) and len(passed) < 310
