@@ -47,8 +47,12 @@ def extend_trips(trips: DataFrame, new_points: DataFrame) -> DataFrame:
     Points of one half hour always share a trip, so they are summed up before anything is sorted,
     and a plate brings at most two rows per half hour to its task.
     """
-    pieces = new_points.groupBy("plate", slot_number("pass_time", TRIP_GAP_S)).agg(
-        *_summary_of_points()
+    # Points are shuffled as they are: a summary is far wider, and a task has few of one half hour.
+    pieces = (
+        new_points.withColumn("half_hour", slot_number("pass_time", TRIP_GAP_S))
+        .repartition("plate", "half_hour")
+        .groupBy("plate", "half_hour")
+        .agg(*_summary_of_points())
     )
     pieces = pieces.select("plate", *TRIP_COLUMNS, F.lit(True).alias("changed")).union(
         trips.select("plate", *TRIP_COLUMNS, F.lit(False))

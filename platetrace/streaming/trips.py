@@ -8,6 +8,7 @@ from platetrace.functions.clock import HOUR_S, slot_start
 from platetrace.intervals import SECOND
 from platetrace.operators.tracks import TRACK_ORDER, track_points
 from platetrace.operators.trips import TRIP_COLUMNS, extend_trips
+from platetrace.scale.joins import broadcast_if_small
 from platetrace.scale.scratch import cached, materialize
 from platetrace.settings import TRIP_GAP_S
 from platetrace.sinks.keyed import KeyedTable
@@ -42,13 +43,13 @@ class TripStream(StreamJob):
 
     def _apply(self, rows: DataFrame, batch: str) -> None:
         with cached(track_points(rows)) as points:
-            known = self._points.lookup(points, before=batch)
+            known = broadcast_if_small(self._points.lookup(points, before=batch), "known-points")
             self._points.upsert(points.join(known, self._points.keys, "left_anti"), batch)
         new_points = self._points.written(batch)
 
         time, reach = F.col("pass_time"), F.lit(TRIP_GAP_S * SECOND)
         in_reach = _filed(new_points, time - reach, time + reach).select("plate", "filed_under")
-        copies = self._trips.lookup(materialize(in_reach.distinct(), "hours"), before=batch)
+        copies = self._trips.lookup(in_reach, before=batch)
         nearby = materialize(copies.drop("filed_under").distinct(), "nearby-trips")
         with cached(extend_trips(nearby, new_points)) as trips:
             superseded = nearby.join(trips, ["plate", "start_time"], "left_anti")

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from platetrace.operators import companions, convoys, meetings, tracks
+from platetrace.operators import companions, convoys, meetings, tracks, trips
 from platetrace.scale import joins
 from platetrace.sinks import cells
 from platetrace.sinks.keyed import KeyedTable
@@ -134,3 +134,14 @@ def test_a_sieve_keeps_every_match_and_few_other_rows(spark):
     passed = tuples(joins.sieved(minutes(spark, 0, 30_000), keys))
 
     assert set(tuples(keys)) <= set(passed) and len(passed) < 310
+
+
+def test_points_are_shuffled_before_they_are_summed_up(spark):
+    passages = town.log(spark, [read("P", "A", 0), read("P", "B", 9), read("P", "C", 1809)])
+
+    found = trips.extend_trips(trips.plate_trips(passages).limit(0), tracks.track_points(passages))
+
+    shuffles = [step for step in physical_plan(found).split("\n\n") if ") Exchange" in step]
+    assert shuffles and not any("min#" in step for step in shuffles)
+    ends = found.select("origin_device_id", "destination_device_id", "points")
+    assert tuples(ends) == [("A", "C", 3)]
