@@ -3,7 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from platetrace.intervals import DAY
 from platetrace.operators import companions, convoys, meetings, tracks, trips
+from platetrace.operators.passages import split_by_interval
 from platetrace.scale import joins
 from platetrace.sinks import cells
 from platetrace.sinks.keyed import KeyedTable
@@ -145,3 +147,10 @@ def test_points_are_shuffled_before_they_are_summed_up(spark):
     assert shuffles and not any("min#" in step for step in shuffles)
     ends = found.select("origin_device_id", "destination_device_id", "points")
     assert tuples(ends) == [("A", "C", 3)]
+
+
+def test_a_backlog_is_split_into_days_without_a_shuffle(spark, writes):
+    passages = town.log(spark, [read("P", "A", second) for second in (0, 1, 86_400)])
+
+    assert [rows.count() for _, rows in split_by_interval(passages, DAY)] == [2, 1]
+    assert not any("Exchange" in plan for plan in writes())
