@@ -1,14 +1,17 @@
 """Jobs shuffle, sort and hold no more than they need to. All plates and devices are made up."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from platetrace.intervals import DAY
+from platetrace.intervals import DAY, Interval
 from platetrace.operators import companions, convoys, meetings, tracks, trips
 from platetrace.operators.passages import split_by_interval
 from platetrace.scale import joins
 from platetrace.sinks import cells
 from platetrace.sinks.keyed import KeyedTable
+from platetrace.sources.landing import Landing
+from platetrace.streaming.intake import PassageStream
 from tests import town
 from tests.comparison import physical_plan, tuples
 from tests.town import read
@@ -154,3 +157,16 @@ def test_a_backlog_is_split_into_days_without_a_shuffle(spark, writes):
 
     assert [rows.count() for _, rows in split_by_interval(passages, DAY)] == [2, 1]
     assert not any("Exchange" in plan for plan in writes())
+
+
+def test_a_stream_has_a_file_open_for_each_day_of_a_week(spark, tmp_path):
+    session, days = spark.newSession(), range(7)
+    landing = Landing(session, str(tmp_path / "landing"))
+    passages = town.log(session, [read("P", "A", 86_400 * day) for day in days])
+    landing.land(passages.coalesce(1), Interval.of(town.at(0), town.at(0) + len(days) * DAY))
+
+    PassageStream(session, str(tmp_path)).drain(landing.read_stream())
+
+    assert int(session.conf.get("spark.sql.maxConcurrentOutputFileWriters")) > len(days)
+    files = tmp_path.glob("passages/day=*/*.parquet")
+    assert [pq.read_metadata(file).num_rows for file in files] == [1] * len(days)
