@@ -7,11 +7,14 @@ from platetrace.functions.clock import HOUR_S, MINUTE_S, seconds_between, slot_n
 from platetrace.functions.parsing import has_plate
 from platetrace.operators.devices import location_entries, name_entries
 from platetrace.operators.passages import typed_passages, usable_passages
+from platetrace.scale.parallelism import shuffle_partitions
 from platetrace.scale.quantiles import FREQUENCY, percentiles
 from platetrace.scale.scratch import materialize
 from platetrace.schemas import READ_COLUMNS
 from platetrace.settings import UNMEASURED_SPEED
 
+_READS_PER_TASK = 500_000
+
 
 def control_totals(passages: DataFrame, locations: DataFrame, *groups: Column) -> DataFrame:
     """Per group, or overall: rows read, sightings among them, and device pairs with a distance."""
@@ -37,9 +40,11 @@ def device_quality_report(raw_passages: DataFrame) -> DataFrame:
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("copies")).otherwise(0))
 
-    reads = raw_passages.groupBy(*READ_COLUMNS, F.to_date("ingest_time").alias("ingest_date")).agg(
-        F.count("*").alias("copies")
-    )
+    # Nearly all reads differ, so merging copies before the shuffle would only fill the memory.
+    reads = raw_passages.select(*READ_COLUMNS, F.to_date("ingest_time").alias("ingest_date"))
+    tasks = max(shuffle_partitions(reads.sparkSession), reads.count() // _READS_PER_TASK + 1)
+    reads = reads.repartition(tasks, *reads.columns)
+    reads = reads.groupBy(*reads.columns).agg(F.count("*").alias("copies"))
     return (
         typed_passages(reads)
         .groupBy("device_id", "ingest_date")

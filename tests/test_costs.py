@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from platetrace.intervals import DAY, Interval
-from platetrace.operators import companions, convoys, meetings, tracks, trips
+from platetrace.operators import companions, convoys, health, meetings, tracks, trips
 from platetrace.operators.passages import split_by_interval
 from platetrace.scale import joins
 from platetrace.sinks import cells
@@ -170,3 +170,12 @@ def test_a_stream_has_a_file_open_for_each_day_of_a_week(spark, tmp_path):
     assert int(session.conf.get("spark.sql.maxConcurrentOutputFileWriters")) > len(days)
     files = tmp_path.glob("passages/day=*/*.parquet")
     assert [pq.read_metadata(file).num_rows for file in files] == [1] * len(days)
+
+
+def test_reads_are_spread_over_more_tasks_as_they_grow(rush_hour, monkeypatch):
+    monkeypatch.setattr(health, "_READS_PER_TASK", 20)
+
+    report = health.device_quality_report(rush_hour)
+
+    assert ", 12), REPARTITION_BY_NUM" in physical_plan(report)
+    assert tuples(report.select("passages", "repeats")) == [(44, 2)] * 5
