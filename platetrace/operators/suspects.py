@@ -8,6 +8,7 @@ from platetrace.operators.hops import arrival_timeline, measure_hops
 from platetrace.operators.passages import sightings
 from platetrace.operators.state import ARRIVAL_ORDER, STATE_COLUMNS
 from platetrace.operators.tracks import TRACK_ORDER, track_timeline
+from platetrace.scale.joins import broadcast_if_small
 from platetrace.scale.ranking import with_global_rank
 from platetrace.scale.scratch import materialize
 from platetrace.settings import DEFAULT_RULE, DetectionRule
@@ -62,6 +63,7 @@ def count_warnings_so_far(
     """Each distinct sighting with ``warnings_so_far``: its plate's warnings up to and including it.
 
     ``before`` has each plate's previous sighting and its ``warnings_so_far`` at that point.
+    ``may_be_last`` is true for each plate's last sighting, and for a few others of a hot plate.
     """
     columns = ["plate", *ARRIVAL_ORDER]
     rows = sightings(passages).select(*columns)
@@ -71,12 +73,14 @@ def count_warnings_so_far(
     hops = measure_hops(hops, locations, rule)
     earlier = F.col("warnings_so_far")
     suspects = before.where(earlier > 0).select("plate", earlier.alias("earlier"))
+    suspects = broadcast_if_small(suspects, "suspects")
     total = F.col("raised") + F.coalesce("earlier", F.lit(0))
     return (
         timeline.with_running_total(hops, "raised", warns(rule).cast("int"))
+        .withColumn("may_be_last", F.isnull(F.lead("pass_time").over(timeline.window)))
         .where(F.isnotnull("ingest_time"))
         .join(suspects, "plate", "left")
-        .select(*columns, total.alias("warnings_so_far"))
+        .select(*columns, total.alias("warnings_so_far"), "may_be_last")
     )
 
 

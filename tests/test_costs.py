@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from platetrace.intervals import DAY, Interval
-from platetrace.operators import companions, convoys, health, meetings, tracks, trips
+from platetrace.operators import companions, convoys, health, meetings, suspects, tracks, trips
 from platetrace.operators.passages import split_by_interval
 from platetrace.scale import joins
 from platetrace.sinks import cells
@@ -179,3 +179,16 @@ def test_reads_are_spread_over_more_tasks_as_they_grow(rush_hour, monkeypatch):
 
     assert ", 12), REPARTITION_BY_NUM" in physical_plan(report)
     assert tuples(report.select("passages", "repeats")) == [(44, 2)] * 5
+
+
+def test_the_sort_that_counts_warnings_also_marks_the_last_sighting(spark):
+    passages = town.log(spark, [read("P", "A", 0), read("P", "C", 5), read("Q", "B", 0)] * 2)
+    before = tracks.track_points(passages).withColumn("warnings_so_far", F.lit(0)).limit(0)
+
+    counted = suspects.count_warnings_so_far(passages, before, town.detector(spark).locations)
+
+    assert tuples(counted.select("plate", "device_id", "warnings_so_far", "may_be_last")) == [
+        ("P", "A", 0, False),
+        ("P", "C", 1, True),
+        ("Q", "B", 0, True),
+    ]
