@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from platetrace.intervals import DAY, Interval
 from platetrace.operators import companions, convoys, health, meetings, suspects, tracks, trips
 from platetrace.operators.passages import split_by_interval
+from platetrace.plans import loading
 from platetrace.scale import joins
 from platetrace.sinks import cells
 from platetrace.sinks.keyed import KeyedTable
@@ -192,3 +193,13 @@ def test_the_sort_that_counts_warnings_also_marks_the_last_sighting(spark):
         ("P", "C", 1, True),
         ("Q", "B", 0, True),
     ]
+
+
+def test_table_and_quarantine_can_be_open_at_once(spark, tmp_path):
+    folder = town.write_dataset(tmp_path, [read("P", "A", 0), read("P", None, 0)])
+    session = spark.newSession()
+
+    rows = loading.normalize_passages(session, folder)
+
+    assert tuples(rows.select("reject_reason")) == [(None,), ("no_device",)]
+    assert int(session.conf.get("spark.sql.maxConcurrentOutputFileWriters")) > 2
