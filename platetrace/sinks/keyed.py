@@ -179,6 +179,8 @@ class KeyedTable:
                 stored = sieved(stored, wanted.to(stored.select(wanted.columns).schema))
         if is_small:
             wanted = F.broadcast(wanted)
+        elif set(wanted.columns) == set(self.keys):
+            return self._newest_of(stored, wanted)
         same_key = [F.col(f"s.{c}").eqNullSafe(F.col(f"w.{c}")) for c in wanted.columns]
         matching = stored.alias("s").join(wanted.alias("w"), same_key, "left_semi")
         return self._resolved(matching, version)
@@ -289,3 +291,13 @@ class KeyedTable:
     def _newest(self, stored: DataFrame) -> DataFrame:
         successor = F.lead(BATCH).over(Window.partitionBy(*self.keys).orderBy(BATCH))
         return stored.withColumn("_next", successor).where(F.isnull("_next") & ~F.col(_REMOVED))
+
+    def _newest_of(self, stored: DataFrame, keys: DataFrame) -> DataFrame:
+        """Match and resolve in one shuffle: a wanted key sorts directly behind its newest row."""
+        in_order = Window.partitionBy(*self.keys).orderBy(F.asc_nulls_last(BATCH))
+        return (
+            stored.unionByName(keys, allowMissingColumns=True)
+            .withColumn("_wanted", F.lead(F.isnull(BATCH)).over(in_order))
+            .where(F.col("_wanted") & ~F.col(_REMOVED))
+            .select(*self.columns)
+        )

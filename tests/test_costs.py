@@ -203,3 +203,18 @@ def test_table_and_quarantine_can_be_open_at_once(spark, tmp_path):
 
     assert tuples(rows.select("reject_reason")) == [(None,), ("no_device",)]
     assert int(session.conf.get("spark.sql.maxConcurrentOutputFileWriters")) > 2
+
+
+def test_a_large_lookup_matches_and_resolves_in_one_shuffle(spark, tmp_path, nothing_is_small):
+    def rows(*values):
+        return spark.createDataFrame(list(values), "key string, value bigint").coalesce(1)
+
+    table = KeyedTable(spark, str(tmp_path), "key string, value bigint", ["key"])
+    table.upsert(rows(("a", 1), ("b", 1), ("c", 1), (None, 1)), "001")
+    table.upsert(rows(("a", 2), ("c", 2)), "002", remove=rows(("b", 0)))
+
+    found = table.lookup(rows(*((key, 0) for key in ("a", "a", "b", "d", None))).select("key"))
+
+    plan = physical_plan(found)
+    assert count_steps(plan, "Exchange") == 1 and "Join" not in plan
+    assert tuples(found) == [(None, 1), ("a", 2)]
