@@ -103,7 +103,7 @@ def write_flow(stores: Stores, passages: DataFrame, batch: str) -> None:
 
 def write_warnings(stores: Stores, passages: DataFrame, batch: str, detector: Detector) -> None:
     """Add the batch's warnings; each plate's first sighting meets its stored one."""
-    plates = filter_valid_plates(passages).select("plate").distinct()
+    plates = materialize(filter_valid_plates(passages).select("plate").distinct(), "plates")
     stored = stores.last_seen.lookup(plates, before=batch)
     warnings = detect_cloned_plates(
         passages, detector.locations, detector.names, stored, detector.rule

@@ -5,12 +5,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from platetrace.intervals import DAY, Interval
+from platetrace.jobs import updates
 from platetrace.operators import companions, convoys, health, meetings, suspects, tracks, trips
 from platetrace.operators.passages import split_by_interval
 from platetrace.plans import loading
 from platetrace.scale import joins
 from platetrace.sinks import cells
 from platetrace.sinks.keyed import KeyedTable
+from platetrace.sinks.stores import Stores
 from platetrace.sources.landing import Landing
 from platetrace.streaming.intake import PassageStream
 from tests import town
@@ -218,3 +220,13 @@ def test_a_large_lookup_matches_and_resolves_in_one_shuffle(spark, tmp_path, not
     plan = physical_plan(found)
     assert count_steps(plan, "Exchange") == 1 and "Join" not in plan
     assert tuples(found) == [(None, 1), ("a", 2)]
+
+
+def test_the_plates_of_a_batch_are_worked_out_once(spark, tmp_path, writes):
+    stores, detector = Stores(spark, str(tmp_path)), town.detector(spark).loaded()
+    updates.seed_last_seen(stores, tracks.track_points(town.log(spark, [read("P", "A", 0)])))
+
+    updates.write_warnings(stores, town.log(spark, [read("P", "C", 5)]), "001", detector)
+
+    assert count_steps(writes()[-1], "HashAggregate") == 0
+    assert tuples(stores.warnings.read().select("prev_device_id", "device_id")) == [("A", "C")]
