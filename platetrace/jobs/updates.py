@@ -76,11 +76,17 @@ def seed_last_seen(stores: Stores, stored: DataFrame) -> None:
 
 def merged_flow(stores: Stores, passages: DataFrame, before: str | None = None) -> DataFrame:
     """The flow rows that the passages change, each with what it ``was`` if it is already stored."""
-    dates = F.collect_set(F.to_date("ingest_time")).alias("dates")
+    # Collecting a set makes Spark sort its input, so passages are first summed up by date.
     load = (
         counted_passages(passages)
-        .groupBy("device_id", flow.pass_minute())
-        .agg(*flow.totals(), dates, F.max("ingest_time").alias("last_ingest_time"))
+        .groupBy("device_id", flow.pass_minute(), F.to_date("ingest_time").alias("date"))
+        .agg(*flow.totals(), F.max("ingest_time").alias("last_ingest_time"))
+        .groupBy(*flow.FLOW_KEY)
+        .agg(
+            *flow.summed_totals(),
+            F.collect_set("date").alias("dates"),
+            F.max("last_ingest_time").alias("last_ingest_time"),
+        )
     )
     load = materialize(load, "flow-load")
     added = (*flow.TOTAL_COLUMNS, "loads")

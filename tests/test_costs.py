@@ -230,3 +230,14 @@ def test_the_plates_of_a_batch_are_worked_out_once(spark, tmp_path, writes):
 
     assert count_steps(writes()[-1], "HashAggregate") == 0
     assert tuples(stores.warnings.read().select("prev_device_id", "device_id")) == [("A", "C")]
+
+
+def test_flow_is_summed_up_before_its_dates_are_collected(spark, tmp_path, writes):
+    speeds = {0: "40", 1: "N/A", 86_400: "60"}
+    passages = town.log(spark, [read("P", "A", 0, when, speed) for when, speed in speeds.items()])
+
+    merged = updates.merged_flow(Stores(spark, str(tmp_path)), passages)
+
+    assert count_steps(writes()[0], "HashAggregate") == 2
+    totals = merged.select("speed_sum", "speed_count", "vehicle_count", "loads")
+    assert tuples(totals) == [(100.0, 2, 3, 2)]
