@@ -9,7 +9,7 @@ from platetrace.jobs import updates
 from platetrace.operators import companions, convoys, health, meetings, suspects, tracks, trips
 from platetrace.operators.passages import split_by_interval
 from platetrace.plans import loading
-from platetrace.scale import joins
+from platetrace.scale import blocks, joins
 from platetrace.sinks import cells
 from platetrace.sinks.keyed import KeyedTable
 from platetrace.sinks.stores import Stores
@@ -60,6 +60,27 @@ def test_groups_are_linked_without_joining_the_buckets(rush_hour, writes):
     assert not any("Join" in plan for plan in writes() if "heading" in plan)
 
 
+def test_pairs_are_summed_up_without_a_shuffle(rush_hour, monkeypatch):
+    monkeypatch.setattr(blocks, "_MAX_BLOCK_ROWS", 100)
+
+    pairs = companions.companion_pairs(companions.bucket_entries(rush_hour))
+
+    assert count_steps(physical_plan(pairs), "Exchange") == 0
+    assert tuples(pairs) == [("x", "y", 5, 5, 1, town.at(0), town.at(0))]
+
+
+def test_rows_are_shuffled_to_their_blocks_in_small_parcels(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "_BYTES_DEALT_AT_ONCE", 300_000)
+    rows = spark.range(50_000, numPartitions=1).selectExpr("'plate-' || (1000 + id % 999) plate")
+
+    dealt = blocks._dealt(rows, "plate", 3).select(F.spark_partition_id(), "parcel").toArrow()
+
+    plates = [blocks._from_bytes(parcel)["plate"].to_pylist() for parcel in dealt["parcel"]]
+    homes = {(plate, part) for part, some in zip(dealt[0].to_pylist(), plates) for plate in some}
+    assert sum(map(len, plates)) == 50_000 and len(homes) == 999
+    assert len(dealt) == 9 and dealt["parcel"].nbytes < 2 * 50_000
+
+
 def test_followers_are_found_without_collecting_seconds(rush_hour, writes):
     found = companions.follower_pairs(rush_hour)
 
